@@ -140,3 +140,13 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def forget_last_batch(checkpoint: str | Path) -> None:
+    """Make Spark run the last batch of each stream again, as after a crash at the worst moment."""
+    folders = list(Path(checkpoint).rglob("commits"))
+    assert folders
+    for commits in folders:
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)

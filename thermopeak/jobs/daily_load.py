@@ -12,7 +12,10 @@ from thermopeak.operators.maxima import window_max
 from thermopeak.session import work_folder
 from thermopeak.sources.tables import Log, Table, store
 
-HISTORY_SCHEMA = "load_day DATE, sensor_key STRING, window_start_ms BIGINT, old_max INT, new_max INT"
+MAXIMA_SCHEMA = "sensor_key STRING, window_start_ms BIGINT, max_reading INT"
+HISTORY_SCHEMA = (
+    "load_day DATE, sensor_key STRING, window_start_ms BIGINT, old_max INT, new_max INT"
+)
 
 _KEYS = ["sensor_key", "window_start_ms"]
 
@@ -24,7 +27,8 @@ def load_days(readings: DataFrame, folder: str, size_ms: int = TOPIC_WINDOW_MS)
     are complete.
     """
     spark = readings.sparkSession
-    maxima, history = Table(spark, f"{folder}/maxima"), Log(spark, f"{folder}/history")
+    maxima = Table(spark, f"{folder}/maxima", MAXIMA_SCHEMA)
+    history = Log(spark, f"{folder}/history", HISTORY_SCHEMA)
     if (finished := maxima.latest()) is not None:
         next_day = F.timestamp_millis(F.lit((finished + 1) * DAY_MS))
         readings = readings.where(F.col("arrived_at") >= next_day)
@@ -36,17 +40,17 @@ def load_days(readings: DataFrame, folder: str, size_ms: int = TOPIC_WINDOW_MS)
     day_number, section = F.unix_date("load_day"), section_by_day(F.col("window_start_ms"))
     for day, touched in sorted(pending.groupBy(day_number).agg(F.collect_set(section)).collect()):
         _load(day, pending.where(day_number == day), touched, maxima, history)
-    return history.read() if history.numbers() else spark.createDataFrame([], HISTORY_SCHEMA)
+    return history.read()
 
 
 def _load(
     day: int, arrivals: DataFrame, touched: Collection[int], maxima: Table, history: Log
 ) -> None:
     """The history is written first and the table from it, so a load cut short can be repeated."""
-    stored = arrivals.limit(0) if maxima.latest() is None else maxima.read(touched)
+    stored = maxima.read(touched).withColumnRenamed("max_reading", "old_max")
     changes = (
         arrivals.withColumnRenamed("max_reading", "new_max")
-        .join(stored.select(*_KEYS, F.col("max_reading").alias("old_max")), _KEYS, "left")
+        .join(stored, _KEYS, "left")
         .where(F.col("old_max").isNull() | (F.col("new_max") > F.col("old_max")))
     )
     history.append(day, changes.select("load_day", *_KEYS, "old_max", "new_max"))

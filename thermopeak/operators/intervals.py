@@ -13,7 +13,7 @@ Aggregate = Callable[[str], Column]
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], gap: int, **folds: Aggregate
+    intervals: DataFrame, keys: Sequence[str], gap: int, /, **folds: Aggregate
 ) -> DataFrame:
     """Merge each key's intervals wherever one starts at most ``gap`` after the one before ends.
 
@@ -30,7 +30,9 @@ def merge_intervals(
     return _merge_within(pieces, keys, F.when(inside, start), gap, folds)
 
 
-def merge_events(events: DataFrame, keys: Sequence[str], gap: int, **folds: Aggregate) -> DataFrame:
+def merge_events(
+    events: DataFrame, keys: Sequence[str], gap: int, /, **folds: Aggregate
+) -> DataFrame:
     """``merge_intervals`` for events of any density.
 
     Events that start in the same stretch of length ``gap`` always belong together, so a partial

@@ -15,7 +15,7 @@ group is large, all that remains is the plain window.
 import json
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +57,9 @@ class _Running:
     def summary(self, order: Sequence[str]) -> Column:
         return self.fold.aggregate(self.value)
 
+    def from_other_slices(self, summary: str, keys: Sequence[str]) -> Column:
+        return replace(self, with_own_row=False).over(summary, keys, [_SLICE])
+
     def combine(self, near: Column, far: Column) -> Column:
         return self.fold.combine(near, far)
 
@@ -73,6 +76,9 @@ class _Neighbour:
     def summary(self, order: Sequence[str]) -> Column:
         return (F.min_by if self.looks_ahead else F.max_by)(self.value, F.struct(*order))
 
+    def from_other_slices(self, summary: str, keys: Sequence[str]) -> Column:
+        return self.over(summary, keys, [_SLICE])
+
     def combine(self, near: Column, far: Column) -> Column:
         return F.coalesce(near, far)
 
@@ -111,7 +117,7 @@ def from_here(fold: Fold, value: Column | str) -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 
@@ -135,7 +141,7 @@ def scan(
     carried = summaries.select(
         F.struct(*keys, _SLICE).alias("_into"),
         *(
-            measure.over(name, keys, [_SLICE]).alias(f"_carried_{name}")
+            measure.from_other_slices(name, keys).alias(f"_carried_{name}")
             for name, measure in measures.items()
         ),
     )

@@ -8,7 +8,6 @@ from thermopeak.operators.results import published_max, report_line
 from thermopeak.plans.places import Places
 from thermopeak.sources.feeds import at_address, read_table, table_path
 from thermopeak.sources.replay import deliveries
-from thermopeak.sources.tables import Log
 from thermopeak.streaming import queue_max
 
 
@@ -46,14 +45,14 @@ def max_receiver_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Consume the result address, and return the log that accounts for every message."""
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
     queue_max.run_receiver(spark, source, at.output, at.checkpoint)
-    return Log(spark, at.output).read()
+    return queue_max.read_received(spark, at.output)
 
 
 def queue_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the maxima, receive them, and return the receiver's report."""
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
     queue_max.run_queue_round_trip(spark, source, at.output, at.checkpoint, close_last_window=True)
-    received = Log(spark, f"{at.output}/received").read()
+    received = queue_max.read_received(spark, f"{at.output}/received")
     return received.select(F.col("message_id").alias("window_start_ms"), report_line())
 
 

@@ -39,10 +39,7 @@ def topic_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Publish every update, consume them, and return each window's latest value."""
     source, at = table_path(data_dir, "topic_records"), Places.under(spark, work_dir)
     topic_max.run_topic_round_trip(spark, source, at.output, at.checkpoint)
-    windows = Table(spark, f"{at.output}/latest").read()
-    return windows.select(
-        "source_key", "window_start_ms", "updates", F.col("latest.value_text").alias("max_text")
-    )
+    return topic_max.read_consumed(spark, f"{at.output}/latest")
 
 
 def topic_max_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

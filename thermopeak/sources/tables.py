@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermopeak.sources.files import Folder
@@ -31,10 +32,14 @@ def _holding(folders: Sequence[str], sections: Collection[int]) -> list[str]:
 
 
 class _Commits:
-    """A folder of numbered commits, each with a small summary of what it holds."""
+    """A folder of numbered commits, each with a small summary of what it holds.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Reading it before the first commit is an error, unless a ``schema`` says what no rows look like.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark = spark
+        self._schema = schema
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -57,6 +62,8 @@ class _Commits:
 
     def _summary(self, number: int | None) -> dict:
         number = self.latest() if number is None else number
+        if number is None and self._schema:
+            return {"schema": StructType.fromDDL(self._schema).jsonValue(), "folders": []}
         if number is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return json.loads(self._folder.read_text(f"{_commit_name(number)}/{_SUMMARY_FILE}"))
@@ -73,6 +80,9 @@ class _Commits:
 
     def _read(self, names: Sequence[str], summary: dict) -> DataFrame:
         schema = StructType.fromJson(summary["schema"])
+        if not names:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self._spark.range(0).select(*columns).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in names)).select(schema.names)
 
@@ -101,8 +111,8 @@ class Table(_Commits):
     long-running job does not pile up versions. It never removes what another run wrote.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        super().__init__(spark, path, schema)
         self._own: set[str] = set()
 
     def read(self, sections: Collection[int] | None = None) -> DataFrame:

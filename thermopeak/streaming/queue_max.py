@@ -33,6 +33,7 @@ from thermopeak.streaming.runner import (
 )
 
 RESULT_SCHEMA = f"{SCHEMAS['queue_messages']}, window_start_ms BIGINT, readings BIGINT"
+RECEIPT_SCHEMA = "message_id BIGINT, arrived_at TIMESTAMP, outcome STRING, shown_text STRING"
 
 
 def with_ticks(readings: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -209,6 +210,11 @@ def run_receiver(
     return run_batches(outcomes, process, output, checkpoint, pace)
 
 
+def read_received(spark: SparkSession, output: str) -> DataFrame:
+    """The log that a receiver has written."""
+    return Log(spark, output, RECEIPT_SCHEMA).read()
+
+
 def run_queue_round_trip(
     spark: SparkSession,
     source: str,

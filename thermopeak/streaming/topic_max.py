@@ -20,6 +20,10 @@ from thermopeak.sources.tables import Log, Table
 from thermopeak.streaming.in_order import InArrivalOrder
 from thermopeak.streaming.runner import CATCH_UP, Pace, record_stream, run_batches
 
+CONSUMED_SCHEMA = (
+    "source_key STRING, window_start_ms BIGINT, updates BIGINT, latest STRUCT<value_text: STRING>"
+)
+
 
 def _weight(rows: DataFrame) -> Column:
     """How many readings a row stands for: one if it is new, its window's count if it is carried."""
@@ -111,6 +115,14 @@ def run_update_consumer(
     return run_batches(updates, process, output, checkpoint, pace)
 
 
+def read_consumed(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of the table that ``run_update_consumer`` keeps."""
+    windows = Table(spark, output, CONSUMED_SCHEMA).read()
+    return windows.select(
+        "source_key", "window_start_ms", "updates", F.col("latest.value_text").alias("max_text")
+    )
+
+
 def run_topic_round_trip(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
