@@ -89,8 +89,8 @@ def _payload(chance: random.Random, degrees: int) -> bytes | None:
 
 
 def _messages(chance: random.Random, sends: list[tuple]) -> list[tuple]:
-    messages = []
-    for number, (publisher, seconds, degrees) in zip(chance.sample(range(-99, 10**5), 10**4), sends):
+    messages, numbers = [], chance.sample(range(-99, 10**5), 10**4)
+    for number, (publisher, seconds, degrees) in zip(numbers, sends):
         address = chance.choice(_ODD_ADDRESSES) if chance.random() < 0.08 else "temperature"
         kind = chance.choice(["value"] * 30 + ["data"] * 20 + ["other", "VALUE", None])
         payload = _payload(chance, degrees)
@@ -133,10 +133,11 @@ def _commits(chance: random.Random, records: list[tuple]) -> list[tuple]:
     commits = []
     for number, (offset, topic, partition, *_, arrived) in enumerate(chance.sample(records, 80)):
         stopped = arrived > at(50_000) or partition == 2
-        group = chance.choice(["Max-Service", "board"] + [] if stopped else ["max-service"])
+        group = chance.choice(["Max-Service", "board"] if stopped else ["max-service"])
         position = chance.choice([offset, offset, offset + 5, None])
         committed = arrived - timedelta(microseconds=chance.choice([0, 0, 1, 10**12]))
-        commits.append((number, group, topic, chance.choice([partition] * 9 + [9]), position, committed))
+        partition = chance.choice([partition] * 9 + [9])
+        commits.append((number, group, topic, partition, position, committed))
     return commits
 
 
@@ -158,7 +159,7 @@ def _land_in_order(
     ordered = sorted(rows + copies, key=lambda row: [row[index] for index in order])
     for number in range(FILES):
         first, last = (len(ordered) * edge // FILES for edge in (number, number + 1))
-        redelivered = ordered[max(first - 2, 0) : first] + chance.sample(ordered[:first], first // 50)
-        part = ordered[first:last] + redelivered
+        earlier = ordered[:first]
+        part = ordered[first:last] + earlier[-2:] + chance.sample(earlier, first // 50)
         chance.shuffle(part)
         land(folder, table, part)

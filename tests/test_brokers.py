@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import at
+from tests.support import at, land, message, record, rows
+from thermopeak.plans.live import live_broker_max_job
 from thermopeak.sources.brokers import bootstrap_servers
 from thermopeak.streaming import live
 from thermopeak.streaming.queue_max import stop_when_idle
@@ -13,6 +14,12 @@ KAFKA_SCHEMA = (
 )
 
 
+@pytest.fixture(autouse=True)
+def no_real_brokers(monkeypatch):
+    monkeypatch.delenv("KAFKA_BOOTSTRAP_SERVERS", raising=False)
+    monkeypatch.delenv("KAFKA_SERVICE_HOST", raising=False)
+
+
 def fetch(spark, folder, topic: str, values: dict[int, bytes]):
     fetched = [(None, value, topic, 0, offset, at(offset)) for offset, value in values.items()]
     path = f"{folder}/fetched"
@@ -28,9 +35,16 @@ def test_brokers_are_found_in_the_environment():
     assert bootstrap_servers({}) is None
 
 
-def test_a_job_without_brokers_says_so(spark, tmp_path, monkeypatch):
-    monkeypatch.delenv("KAFKA_BOOTSTRAP_SERVERS", raising=False)
-    monkeypatch.delenv("KAFKA_SERVICE_HOST", raising=False)
+def test_the_plan_reports_that_it_used_folders_when_no_broker_is_named(spark, tmp_path):
+    land(tmp_path, "queue_messages", [message(1, 0, 9), message(2, 1, 23), message(3, 5, 20)])
+    land(tmp_path, "topic_records", [record(0, 0, 30), record(1, 1, 31), record(2, 2, 29)])
+    assert rows(live_broker_max_job(spark, str(tmp_path))) == [
+        ("folders", "kafka.max", 3, 31),
+        ("folders", "max", 2, 23),
+    ]
+
+
+def test_a_job_without_brokers_says_so(spark, tmp_path):
     with pytest.raises(ValueError, match="KAFKA_BOOTSTRAP_SERVERS"):
         live.run_live_topic_max(spark, str(tmp_path))
 
@@ -41,7 +55,7 @@ def test_the_topic_job_sends_a_window_s_updates_in_order(spark, tmp_path):
         fetched = fetch(spark, tmp_path, "in", values)
         live.start_topic_job(
             fetched,
-            lambda rows: sent.extend(rows.collect()),
+            lambda part: sent.extend(part.collect()),
             f"{tmp_path}/checkpoint",
             "in",
             "out",
@@ -56,7 +70,7 @@ def test_the_queue_job_sends_one_maximum_per_window(spark, tmp_path):
     fetched = fetch(spark, tmp_path, "in", {0: b"9", 1: b"+023", 2: b"warm"})
     stop_when_idle(
         live.start_queue_job(
-            fetched, lambda rows: sent.extend(rows.collect()), f"{tmp_path}/checkpoint", "in", "out"
+            fetched, lambda part: sent.extend(part.collect()), f"{tmp_path}/checkpoint", "in", "out"
         )
     )
     assert sent == [("out", b"23")]

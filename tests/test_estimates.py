@@ -47,7 +47,8 @@ def test_delay_quantiles(spark, data_dir):
 def test_active_publishers(spark, data_dir):
     periods = select(
         data_dir,
-        """SELECT address, grain, epoch_ms(date_trunc(grain, arrived_at)), count(DISTINCT publisher_id)
+        """SELECT address, grain, epoch_ms(date_trunc(grain, arrived_at)),
+                  count(DISTINCT publisher_id)
            FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM messages)
            WHERE publisher_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )

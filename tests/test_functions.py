@@ -39,8 +39,9 @@ def test_every_spelling_of_a_number_is_a_reading(spark):
 
 
 def test_nothing_else_is_a_reading(spark):
-    texts = ["2147483648", "-2147483649", "23.5", "23.0", "abc", "", None, " 23", "23\n", "+", "1e2"]
-    assert_maps(spark, payloads.parse_reading, dict.fromkeys([*texts, "٢٣", "﻿23", "23\0"]))
+    texts = ["2147483648", "-2147483649", "23.5", "23.0", "1e2", "abc", "+", "", None]
+    look_alikes = [" 23", "23\n", "23\0", "\ufeff23", "٢٣"]
+    assert_maps(spark, payloads.parse_reading, dict.fromkeys(texts + look_alikes))
 
 
 @FEW_EXAMPLES

@@ -90,7 +90,7 @@ def test_each_grain_of_the_rollup_can_be_read_alone(spark, tmp_path):
 
 def test_daily_loads_continue_after_the_last_and_never_repeat(spark, tmp_path):
     day = 86_400
-    arrivals = [record(0, 0, 20), record(day, 1, 25), record(2 * day, 2, 25), record(3 * day, 3, 26)]
+    arrivals = [record(number * day, 0, text) for number, text in enumerate([20, 25, 25, 26])]
     for known in (2, 4, 4):
         readings = topic_readings(frame(spark, "topic_records", arrivals[:known]))
         history = load_days(readings, str(tmp_path))
@@ -159,5 +159,6 @@ def test_the_bridge_numbers_each_partition_in_arrival_order(
 
     as_topic = topic_readings(read_feed(spark, f"{tmp_path}/records", "topic_records"))
     assert rows(maxima.window_max(as_topic, time="record_ts")) == select(
-        awkward_dir, "SELECT window_start_ms, max(reading) FROM queue_readings GROUP BY 1 ORDER BY 1"
+        awkward_dir,
+        "SELECT window_start_ms, max(reading) FROM queue_readings GROUP BY 1 ORDER BY 1",
     )

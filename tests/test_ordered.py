@@ -43,9 +43,10 @@ def fold(how, part: list[tuple]):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_equals_brute_force(spark, keys, slice_rows):
     data = skewed_rows()
+    copies = data[::7] + data[:2] * 250
     with settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: slice_rows}):
         found = ordered.scan(
-            table(spark, "key time id value", data),
+            table(spark, "key time id value", data + copies),
             keys,
             ["time", "id"],
             previous=ordered.previous("id"),
@@ -78,13 +79,27 @@ def test_a_hot_key_on_one_instant_is_spread_over_all_tasks(spark):
     assert max(per_task)[0] < 20_000 / 3
 
 
+def test_a_flood_of_copies_is_reduced_before_the_shuffle(spark, capsys):
+    flooded = spark.range(9_000).select(F.greatest("id", F.lit(3_000)).alias("id"))
+    numbered = ordered.scan(flooded, [], ["id"], place=ordered.so_far(SUM, F.lit(1)))
+    numbered.explain()
+    assert "HashAggregate(keys=[id" in capsys.readouterr().out
+    assert rows(numbered) == [(number, number - 2_999) for number in range(3_000, 9_000)]
+
+
+def test_thousands_of_slices_as_on_a_large_cluster(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1100"}):
+        linked = ordered.scan(spark.range(100_000), [], ["id"], previous=ordered.previous("id"))
+    assert linked.where(F.col("previous") == F.col("id") - 1).count() == 99_999
+
+
 @pytest.mark.parametrize("length", [1, 7, 400])
 def test_span_totals_equal_brute_force(spark, length):
     data = [(key, time, number, number * 7 % 50) for key, time, number, _ in skewed_rows()]
     found = span_totals(
         table(spark, "key time id reading", data),
         ["key"],
-        identity="id",
+        identity=["id"],
         time=F.col("time"),
         length=length,
         is_event=F.col("id") < 600,
@@ -111,7 +126,7 @@ def test_events_merge_across_blocks(spark, gap):
     wanted = []
     for key, instants in times.items():
         instants = sorted(instants)
-        breaks = [n for n, pair in enumerate(itertools.pairwise(instants), 1) if pair[1] - pair[0] > gap]
+        breaks = [n for n in range(1, len(instants)) if instants[n] - instants[n - 1] > gap]
         for first, last in itertools.pairwise([0, *breaks, len(instants)]):
             wanted.append((key, instants[first], instants[last - 1], last - first))
     assert rows(found) == sorted(wanted)

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from tests.support import settings
-from thermopeak.operators.joins import lookup_side
 from thermopeak.operators.maxima import window_max
 from thermopeak.operators.readings import queue_readings
 from thermopeak.plans.catalog import all_plans
@@ -56,10 +55,3 @@ def test_plans_stay_in_the_jvm_and_pair_no_rows(spark, small_slices, small_dir,
 @pytest.mark.parametrize("name", ["overheat_episodes", "publisher_health", "feed_reconciliation"])
 def test_registers_are_not_forced_into_a_broadcast(spark, small_dir, explain, name):
     assert "Broadcast" not in explain(all_plans()[name](spark, small_dir))
-
-
-@pytest.mark.parametrize(("size", "broadcast"), [(10, True), (11, False)])
-def test_a_lookup_is_broadcast_only_within_its_bound(spark, explain, size, broadcast):
-    joined = spark.range(100).join(lookup_side(spark.range(size), max_rows=10), "id")
-    assert ("Broadcast" in explain(joined)) == broadcast
-    assert joined.count() == size

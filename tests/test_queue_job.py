@@ -79,7 +79,8 @@ def test_readings_are_counted_once_in_a_backlog_of_several_batches(spark, awkwar
 
 
 def test_rises_are_found_across_batches(spark, awkward_dir, tmp_path):
-    places = (table_path(awkward_dir, "queue_messages"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    source = table_path(awkward_dir, "queue_messages")
+    places = (source, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     alerts.run_rapid_rises(spark, *places, Pace(files_per_batch=1), close_last_window=True)
     assert_as_stated(alerts.read_rapid_rises(spark, places[1]), "stream_rapid_rises", awkward_dir)
 

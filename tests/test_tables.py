@@ -38,7 +38,7 @@ def test_a_rerun_replaces_all_rows_and_leaves_other_files_alone(spark, tmp_path)
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     add(table, 0, pairs(spark, (1, 10)))
-    failing = spark.range(2).selectExpr("int(id) AS key", "if(id = 0, 1, raise_error('x')) AS total")
+    failing = spark.range(2).selectExpr("id AS key", "if(id = 0, 1, raise_error('x')) AS total")
     with pytest.raises(PySparkException):
         table.replace(failing, number=1)
     assert rows(table.read()) == [(1, 10)]

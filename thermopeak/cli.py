@@ -16,7 +16,7 @@ from thermopeak.plans.catalog import all_plans
 from thermopeak.session import build_session
 from thermopeak.streaming import alerts, copies, current, live, queue_max, topic_max
 from thermopeak.streaming.feed_match import run_feed_match
-from thermopeak.streaming.runner import Pace
+from thermopeak.streaming.runner import Pace, stop_between_batches
 from thermopeak.streaming.takeover import run_takeover
 
 STREAMS = {
@@ -115,7 +115,7 @@ def _wait(queries: Sequence[StreamingQuery]) -> None:
         for number, handler in handlers.items():
             signal.signal(number, handler)
         for query in queries:
-            query.stop()
+            stop_between_batches(query)
     for query in queries:
         query.awaitTermination()
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.operators.ordered import SUM, scan, so_far
+from thermopeak.operators.repeats import once_per_message
 from thermopeak.session import materialize
 
 # Centres have settled once none moves further than this, in degrees.
@@ -25,7 +26,7 @@ _POINT = ("mean_reading", "stddev_reading")
 def publisher_profiles(readings: DataFrame) -> DataFrame:
     """Each publisher's ``mean_reading`` and population ``stddev_reading``."""
     return (
-        readings.distinct()
+        once_per_message(readings)
         .groupBy("publisher_id")
         .agg(F.avg("reading").alias(_POINT[0]), F.stddev_pop("reading").alias(_POINT[1]))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.functions.times import DAY_MS, MICROS_PER_MS
+from thermopeak.operators.repeats import once_per_message
 
 
 def fit_drift(readings: DataFrame, min_span_ms: int = DAY_MS) -> DataFrame:
@@ -17,7 +18,7 @@ def fit_drift(readings: DataFrame, min_span_ms: int = DAY_MS) -> DataFrame:
     slope = F.when(varies, F.regr_slope("reading", micros)).otherwise(0.0)
     last_past_mean = F.max(micros) - F.avg(micros.cast("decimal(19, 0)"))
     return (
-        readings.distinct()
+        once_per_message(readings)
         .groupBy("publisher_id")
         .agg(
             F.count("*").alias("readings"),

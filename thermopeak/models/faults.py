@@ -42,10 +42,9 @@ def describe_inspections(
         F.col("inspection_id").alias("id"),
         F.stack(F.lit(2), "from_ts", F.lit(-1), "to_ts", F.lit(1)).alias("at", "sign"),
     )
-    inspected = readings.join(bounded.select("publisher_id").distinct(), "publisher_id", "semi")
     is_reading = F.col("sign").isNull()
     timeline = (
-        materialize(_steps(inspected))
+        materialize(_steps(readings))
         .unionByName(edges, allowMissingColumns=True)
         .withColumn("is_reading", is_reading.cast("int"))
     )
@@ -70,7 +69,7 @@ def _steps(readings: DataFrame) -> DataFrame:
     last = previous(F.struct("arrived_at", "reading"))
     pause = F.unix_micros("arrived_at") - F.unix_micros("last.arrived_at")
     step = F.abs(F.col("reading").cast("long") - F.col("last.reading"))
-    return scan(readings.distinct(), ["publisher_id"], MESSAGE_ORDER, last=last).select(
+    return scan(readings, ["publisher_id"], MESSAGE_ORDER, last=last).select(
         "publisher_id",
         F.col("message_id").alias("id"),
         F.col("arrived_at").alias("at"),

@@ -6,11 +6,13 @@ features that are relative to that maximum, so freezers and kilns teach it the s
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import WINDOW_MS
 from thermopeak.functions.times import window_start
+from thermopeak.operators.maxima import with_nearby_windows
+from thermopeak.operators.repeats import once_per_message
 
 HISTORY_WINDOWS = 3
 RIDGE_PENALTY = 0.01
@@ -21,36 +23,32 @@ _STATISTICS = {"max": F.max, "mean": F.avg, "min": F.min}
 def window_summaries(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """The ``max``, ``mean`` and ``min`` of each publisher's windows."""
     return (
-        readings.distinct()
+        once_per_message(readings)
         .groupBy("publisher_id", window_start("arrived_at", size_ms))
         .agg(*(how("reading").alias(name) for name, how in _STATISTICS.items()))
     )
 
 
 def forecast_cases(windows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Each window with a full history: ``previous_max``, ``actual_max`` and ``features``.
-
-    A window's summary is sent to the few cases that it belongs to, so no series has to be sorted.
-    """
-
-    def at_age(age: int, name: str) -> Column:
-        return F.max(F.when(F.col("age") == age, F.col(name)))
-
-    ages = range(HISTORY_WINDOWS + 1)
-    previous_max = at_age(1, "max")
-    history = [(age, name) for age in ages[1:] for name in _STATISTICS if (age, name) != (1, "max")]
-    case_start = F.col("window_start_ms") + F.col("age").cast("long") * size_ms
+    """Each window with a full history: ``previous_max``, ``actual_max`` and ``features``."""
+    reach_ms = HISTORY_WINDOWS * size_ms
+    history = {
+        f"{name}_{age}": F.lag(name, age)
+        for age in range(1, HISTORY_WINDOWS + 1)
+        for name in _STATISTICS
+    }
+    oldest = F.lag("window_start_ms", HISTORY_WINDOWS)
+    features = (F.col(name) - F.col("max_1") for name in history if name != "max_1")
     return (
-        windows.withColumn("age", F.explode(F.lit(list(ages))))
-        .groupBy("publisher_id", case_start.alias("window_start_ms"))
-        .agg(
-            previous_max.alias("previous_max"),
-            at_age(0, "max").alias("actual_max"),
-            F.array(*(at_age(*each) - previous_max for each in history)).alias("features"),
-            F.count("*").alias("windows"),
+        with_nearby_windows(windows, ["publisher_id"], reach_ms, oldest=oldest, **history)
+        .where(F.col("oldest") == F.col("window_start_ms") - reach_ms)
+        .select(
+            "publisher_id",
+            "window_start_ms",
+            F.col("max_1").alias("previous_max"),
+            F.col("max").alias("actual_max"),
+            F.array(*features).alias("features"),
         )
-        .where(F.col("windows") == len(ages))
-        .drop("windows")
     )
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,18 @@ class CutRule:
                 best, greatest = int(allowed[index]), saving
         return best
 
+    def bounds(self, prefix: np.ndarray) -> np.ndarray:
+        """Where a series' final segments start and end, given its running sums from 0."""
+        found, open_spans = [0, len(prefix) - 1], [(0, len(prefix) - 1)]
+        while open_spans:
+            low, high = open_spans.pop()
+            sums = prefix[low : high + 1] - prefix[low]
+            cut = self.best(np.arange(len(sums)), sums, high - low, int(sums[-1]))
+            if cut is not None:
+                found.append(low + cut)
+                open_spans += [(low, low + cut), (low + cut, high)]
+        return np.sort(found)
+
 
 def steady_segments(
     maxima: DataFrame, rule: CutRule = CutRule(), task_windows: int = 500_000
@@ -86,38 +98,35 @@ def steady_segments(
         pending = halves.drop("cut_after")
 
 
-def _cut_in_tasks(series: DataFrame, rule: CutRule) -> DataFrame:
+def _cut_in_tasks(maxima: DataFrame, rule: CutRule) -> DataFrame:
     """Finish each segment in one task."""
 
-    def finish(frame: pd.DataFrame) -> pd.DataFrame:
-        starts = frame["window_start_ms"].to_numpy()
-        in_time = np.argsort(starts)
-        starts = starts[in_time]
-        prefix = np.append(0, np.cumsum(frame["max_reading"].to_numpy(np.int64)[in_time]))
-        publisher = frame["publisher_id"].iat[0]
-        segments, open_spans = [], [(0, len(starts))]
-        while open_spans:
-            low, high = open_spans.pop()
-            size, sums = high - low, prefix[low : high + 1] - prefix[low]
-            cut = rule.best(np.arange(size + 1), sums, size, int(sums[-1]))
-            if cut is None:
-                segments.append((publisher, starts[low], starts[high - 1], size, sums[-1] / size))
-            else:
-                open_spans += [(low, low + cut), (low + cut, high)]
-        return pd.DataFrame(segments)
+    def finish(series: pa.Table) -> pa.Table:
+        series = series.sort_by("window_start_ms")
+        starts = series["window_start_ms"].to_numpy()
+        prefix = np.append(0, np.cumsum(series["max_reading"].to_numpy(), dtype=np.int64))
+        bounds = rule.bounds(prefix)
+        return pa.table(
+            {
+                "publisher_id": series["publisher_id"][: len(bounds) - 1],
+                "first_window_ms": starts[bounds[:-1]],
+                "last_window_ms": starts[bounds[1:] - 1],
+                "window_count": np.diff(bounds),
+                "mean_max": np.diff(prefix[bounds]) / np.diff(bounds),
+            }
+        )
 
-    return series.groupBy(*_SEGMENT).applyInPandas(finish, SEGMENT_SCHEMA)
+    return maxima.groupBy(*_SEGMENT).applyInArrow(finish, SEGMENT_SCHEMA)
 
 
 def _best_cuts(series: DataFrame, rule: CutRule, task_windows: int) -> DataFrame:
     """The window after which to cut each long segment: the best of each block's best."""
 
-    def keep_best(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("left_count")
-        counts, sums = frame["left_count"].to_numpy(), frame["left_sum"].to_numpy()
-        size, total = int(frame["window_count"].iat[0]), int(frame["total"].iat[0])
-        best = rule.best(counts, sums, size, total)
-        return frame.iloc[[] if best is None else [best]]
+    def keep_best(cuts: pa.Table) -> pa.Table:
+        cuts = cuts.sort_by("left_count")
+        counts, sums = cuts["left_count"].to_numpy(), cuts["left_sum"].to_numpy()
+        best = rule.best(counts, sums, cuts["window_count"][0].as_py(), cuts["total"][0].as_py())
+        return cuts.slice(0, 0) if best is None else cuts.slice(best, 1)
 
     candidates = scan(
         series,
@@ -127,5 +136,5 @@ def _best_cuts(series: DataFrame, rule: CutRule, task_windows: int) -> DataFrame
         left_sum=so_far(SUM, "max_reading"),
     ).withColumn("block", F.floor(F.col("left_count") / task_windows))
     for keys in ([*_SEGMENT, "block"], _SEGMENT):
-        candidates = candidates.groupBy(*keys).applyInPandas(keep_best, candidates.schema)
+        candidates = candidates.groupBy(*keys).applyInArrow(keep_best, candidates.schema)
     return candidates.select(*_SEGMENT, F.col("window_start_ms").alias("cut_after"))

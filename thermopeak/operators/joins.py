@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Joins of a large, skewed side to a lookup table that may or may not be small."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +6,43 @@ from pyspark.sql import functions as F
 from thermopeak.session import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+# A key is hot from this share of all rows, so at most a thousand keys are.
+HOT_KEY_SHARE = 0.001
+
+
+def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a count shows that a narrow table is small enough to send to every executor."""
+    return rows.count() <= max_rows
 
 
 def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table once, and broadcast it if a count shows that it is small.
+    """Compute a narrow aggregate once, and broadcast it if it turns out to be small.
 
     Spark cannot estimate the size of an aggregate, and would shuffle the large side before finding
     out. Above the bound the join does shuffle, and adaptive execution splits its hot keys.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
+
+
+def join_register(
+    rows: DataFrame,
+    register: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner or left join of single rows to a register that holds each key once.
+
+    A small register is broadcast. Of a large one only the entries of the hot keys are, so that a
+    gateway's rows, and those without a key, stay out of the shuffle that joins the rest.
+    """
+    if fits_broadcast(register, max_rows):
+        return rows.join(F.broadcast(register), key, how)
+    (frequent,) = rows.dropna(subset=key).freqItems([key], HOT_KEY_SHARE).first()
+    hot = F.col(key).isNull() | F.col(key).isin(frequent)
+    return (
+        rows.where(hot)
+        .join(F.broadcast(register.where(hot)), key, how)
+        .union(rows.where(~hot).join(register, key, how))
+    )

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.functions.times import SECOND_MS, floor_to, window_start
-from thermopeak.operators.joins import lookup_side
+from thermopeak.operators.joins import fits_broadcast, lookup_side
 from thermopeak.operators.ordered import MIN, from_here, scan
-from thermopeak.sources.schemas import RECORD_ORDER
+from thermopeak.operators.repeats import count_once
+from thermopeak.session import materialize
+from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
 
 
 def flag_overdue(readings: DataFrame, size_ms: int, **waits_ms: int) -> DataFrame:
@@ -23,7 +25,7 @@ def flag_overdue(readings: DataFrame, size_ms: int, **waits_ms: int) -> DataFram
     Rather than sort all readings to run the clock, this finds each window's deadline, the first
     arrival that moved the clock far enough, and joins that small table back.
     """
-    deadlines = lookup_side(_deadlines(readings, size_ms, waits_ms))
+    deadlines = _deadlines(readings, size_ms, waits_ms)
     arrival = F.struct(*RECORD_ORDER)
     return (
         readings.withColumn("_window_end", window_start("record_ts", size_ms) + size_ms)
@@ -42,7 +44,7 @@ def _deadlines(readings: DataFrame, size_ms: int, waits_ms: dict[str, int]) -> D
     ends = [floor_to(time, size_ms) + size_ms]
     ends += [floor_to(time - wait, size_ms) for wait in waits_ms.values()]
     names = [f"_end_{index}" for index in range(len(ends))]
-    closers = (
+    closers = materialize(
         readings.groupBy(*(end.alias(name) for end, name in zip(ends, names)))
         .agg(F.min(F.struct(*RECORD_ORDER)).alias("arrival"))
         .select("arrival", F.posexplode(F.array(*names)).alias("wait_no", "_window_end"))
@@ -55,7 +57,8 @@ def _deadlines(readings: DataFrame, size_ms: int, waits_ms: dict[str, int]) -> D
         )
     )
     earliest = {name: from_here(MIN, f"_{name}") for name in waits_ms}
-    return scan(closers, [], ["_window_end"], **earliest).select("_window_end", *waits_ms)
+    deadlines = scan(closers, [], ["_window_end"], **earliest).select("_window_end", *waits_ms)
+    return F.broadcast(deadlines) if fits_broadcast(closers) else deadlines
 
 
 def is_overdue(clock: Column, size_ms: int, wait_ms: int) -> Column:
@@ -75,7 +78,7 @@ def expired_readings(readings: DataFrame, size_ms: int, retention_ms: int) -> Da
     return (
         flagged.where("expired")
         .distinct()
-        .join(kept_maxima, "window_start_ms", "left")
+        .join(lookup_side(kept_maxima), "window_start_ms", "left")
         .select(
             "partition_id",
             "record_offset",
@@ -92,15 +95,16 @@ def retention_losses(
 ) -> DataFrame:
     """One row per retention: the readings and window maxima that it would keep, lose or lower."""
     flags = {f"dropped_{seconds}": seconds for seconds in retentions_seconds}
-    narrow = readings.select(*RECORD_ORDER, "record_ts", "reading").distinct()
     waits_ms = {flag: seconds * SECOND_MS for flag, seconds in flags.items()}
+    flagged = flag_overdue(readings, size_ms, **waits_ms)
+    windowed = flagged.select("*", window_start("record_ts", size_ms))
     windows = (
-        flag_overdue(narrow, size_ms, **waits_ms)
-        .groupBy(window_start("record_ts", size_ms))
+        count_once(windowed, ["window_start_ms", *flags], RECORD_IDENTITY, reading=F.max)
+        .groupBy("window_start_ms")
         .agg(
-            F.count("*").alias("readings"),
+            F.sum("count").alias("readings"),
             F.max("reading").alias("max_reading"),
-            *(F.count_if(flag).alias(flag) for flag in flags),
+            *(F.sum(F.col("count") * F.col(flag).cast("int")).alias(flag) for flag in flags),
             *(F.max(F.when(~F.col(flag), F.col("reading"))).alias(f"max_{flag}") for flag in flags),
         )
     )

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import WINDOW_MS
-from thermopeak.functions.times import SECOND_MS, floor_to, utc_day, window_start
+from thermopeak.functions.times import SECOND_MS, epoch_day, floor_to, utc_day, window_start
 from thermopeak.operators.ordered import MAX, SUM, scan, so_far
+from thermopeak.operators.repeats import count_once
 from thermopeak.sources.schemas import MESSAGE_ORDER, RECORD_ORDER
 
 
@@ -32,6 +33,25 @@ def with_window_end(windows: DataFrame, size_ms: int) -> DataFrame:
     return windows.withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
 
 
+def with_nearby_windows(
+    windows: DataFrame, keys: Sequence[str], reach_ms: int, /, **shifted: Column
+) -> DataFrame:
+    """Add ``lag`` or ``lead`` columns along each key's windows; past ``reach_ms`` they may be null.
+
+    Each day is sorted by itself, with a margin copied from its neighbours, so no task gets more
+    than a day's windows of one key.
+    """
+    start = F.col("window_start_ms")
+    days = F.sequence(epoch_day(start - reach_ms), epoch_day(start + reach_ms))
+    in_order = Window.partitionBy(*keys, "_day").orderBy(start)
+    return (
+        windows.withColumn("_day", F.explode(days))
+        .withColumns({name: column.over(in_order) for name, column in shifted.items()})
+        .where(F.col("_day") == epoch_day(start))
+        .drop("_day")
+    )
+
+
 def sliding_window_max(
     readings: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SECOND_MS
 ) -> DataFrame:
@@ -42,18 +62,14 @@ def sliding_window_max(
     """
     if slide_ms > size_ms:
         raise ValueError("Windows that slide by more than their size would skip readings.")
-    panes = (
-        readings.select(*MESSAGE_ORDER, "reading")
-        .distinct()
-        .groupBy(window_start("arrived_at", math.gcd(size_ms, slide_ms)).alias("pane"))
-        .agg(F.max("reading").alias("max_reading"), F.count("*").alias("readings"))
-    )
+    pane = window_start("arrived_at", math.gcd(size_ms, slide_ms))
+    panes = count_once(readings.withColumn("pane", pane), ["pane"], ["message_id"], reading=F.max)
     first = floor_to(F.col("pane") - size_ms, slide_ms) + slide_ms
     starts = F.sequence(first, F.col("pane"), F.lit(slide_ms).cast("long"))
     return (
         panes.withColumn("window_start_ms", F.explode(starts))
         .groupBy("window_start_ms")
-        .agg(F.max("max_reading").alias("max_reading"), F.sum("readings").alias("readings"))
+        .agg(F.max("reading").alias("max_reading"), F.sum("count").alias("readings"))
     )
 
 
@@ -96,8 +112,7 @@ def max_changelog(readings: DataFrame, size_ms: int, weight: Column | None = Non
     """Give each topic reading its sensor's and window's maximum so far, in arrival order.
 
     Adds ``window_start_ms``, ``max_reading``, ``max_text`` and ``update_no``, which counts the
-    window's readings from 1. A row counts as ``weight`` readings if that is given. Repeated rows
-    must have been removed.
+    window's readings from 1. A row counts as ``weight`` readings if that is given.
     """
     updates = scan(
         readings.select("*", window_start("record_ts", size_ms)),

@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import SOURCE_TOPIC
+from thermopeak.functions.bitmaps import bit_of, word_bits, word_of
 from thermopeak.functions.payloads import has_supported_body, message_payload
-from thermopeak.operators.joins import lookup_side
+from thermopeak.operators.joins import join_register, lookup_side
 from thermopeak.operators.ordered import MAX, SUM, previous, scan, so_far
 from thermopeak.operators.readings import decode_records
+from thermopeak.operators.repeats import count_once
+from thermopeak.session import materialize
 from thermopeak.sources.feeds import of_topic
 from thermopeak.sources.schemas import MESSAGE_ORDER
 
@@ -23,20 +26,14 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     Offsets are packed 64 to a word before the shuffle, and only words next to a gap are unpacked.
     """
     offset, first, last = F.col("record_offset"), F.col("first"), F.col("last")
-
-    def bit(position: Column) -> Column:
-        return position.bitwiseAND(63).cast("int")
-
-    words = records.groupBy(*PARTITION, F.shiftright(offset, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(offset))).alias("bits"),
-        F.min(offset).alias("first"),
-        F.max(offset).alias("last"),
+    words = records.groupBy(*PARTITION, word_of(offset)).agg(
+        word_bits(offset), F.min(offset).alias("first"), F.max(offset).alias("last")
     )
     has_hole = F.bit_count("bits") <= last - first
-    present = F.filter(F.sequence(first, last), lambda each: F.getbit("bits", bit(each)) == 1)
+    present = F.filter(F.sequence(first, last), lambda each: F.getbit("bits", bit_of(each)) == 1)
     preceding = F.coalesce(F.get("present", F.col("place") - 1), "last_before")
     return (
-        scan(words, PARTITION, ["word"], last_before=previous(last))
+        scan(materialize(words), PARTITION, ["word"], last_before=previous(last))
         .where(has_hole | (F.col("last_before") + 1 < first))
         .withColumn("present", present)
         .select("*", F.posexplode("present").alias("place", "record_offset"))
@@ -55,15 +52,13 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
     Records and commits share one timeline, on which a running maximum does the as-of join.
     """
-    appended = records.groupBy(*PARTITION, F.col("arrived_at").alias("at")).agg(
-        F.max("record_offset").alias("record_offset")
-    )
+    appended = records.select(*PARTITION, F.col("arrived_at").alias("at"), "record_offset")
     # At the same instant a commit comes after the records, so that it sees them.
     moment = 2 * F.unix_micros("at") + F.col("commit_id").isNotNull().cast("long")
     timeline = (
         commits.withColumnRenamed("committed_at", "at")
         .unionByName(appended, allowMissingColumns=True)
-        .withColumns({"moment": moment, "id": F.coalesce("commit_id", F.unix_micros("at"))})
+        .withColumns({"moment": moment, "id": F.coalesce("commit_id", "record_offset")})
     )
     log_end = F.col("newest") + 1
     return (
@@ -96,18 +91,22 @@ def stop_points(records: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` this acts like such a consumer, and fails with an error that names a bad record.
     """
     offset, stop, bad = F.col("record_offset"), F.col("stop_offset"), F.col("reading").isNull()
-    parsed = decode_records(records, strict).select(*PARTITION, "record_offset", "reading")
+    parsed = decode_records(records, strict)
     stops = parsed.where(bad).groupBy(*PARTITION).agg(F.min(offset).alias("stop_offset"))
-    passes = stop.isNull() | (offset < stop)
+    fates = {"passes": stop.isNull() | (offset < stop), "waits": offset > stop, "is_bad": bad}
+    judged = parsed.join(lookup_side(stops), PARTITION, "left").withColumns(fates)
+
+    def records_where(fate: str) -> Column:
+        return F.sum(F.when(F.col(fate), F.col("count")).otherwise(0))
+
     return (
-        parsed.distinct()
-        .join(lookup_side(stops), PARTITION, "left")
+        count_once(judged, [*PARTITION, "stop_offset", *fates], ["record_offset"], reading=F.max)
         .groupBy(*PARTITION, "stop_offset")
         .agg(
-            F.count_if(passes).alias("passed"),
-            F.max(F.when(passes, F.col("reading"))).alias("max_passed"),
-            F.count_if(offset > stop).alias("blocked"),
-            F.count_if(bad).alias("bad_records"),
+            records_where("passes").alias("passed"),
+            F.max(F.when(F.col("passes"), F.col("reading"))).alias("max_passed"),
+            records_where("waits").alias("blocked"),
+            records_where("is_bad").alias("bad_records"),
         )
     )
 
@@ -122,12 +121,13 @@ def messages_as_records(
     keys = publishers.select("publisher_id", F.col("sensor_key").cast("binary").alias("record_key"))
     key = F.col("record_key")
     route = F.when(key.isNull(), F.xxhash64("arrived_at", "message_id")).otherwise(F.xxhash64(key))
-    routed = (
-        messages.where(has_supported_body())
-        .select(*MESSAGE_ORDER, "publisher_id", message_payload().alias("record_value"))
-        .distinct()
-        .join(keys, "publisher_id", "left")
+    payloads = messages.where(has_supported_body()).select(
+        *MESSAGE_ORDER, "publisher_id", message_payload().alias("record_value")
+    )
+    routed = materialize(
+        join_register(payloads, keys, "publisher_id", "left")
         .withColumn("partition_id", F.pmod(route, partitions))
+        .drop("publisher_id")
     )
     return scan(routed, ["partition_id"], MESSAGE_ORDER, place=so_far(SUM, F.lit(1))).select(
         (F.col("place") - 1).alias("record_offset"),

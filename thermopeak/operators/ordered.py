@@ -12,7 +12,9 @@ The sample only decides where the work is split; the answers are exact for any c
 group is large, all that remains is the plain window.
 """
 
+import functools
 import json
+import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -25,8 +27,11 @@ DEFAULT_MIN_SLICE_ROWS = 32_768
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+_FLOOD_SAMPLES = 4
 _SLICE = "_slice"
 
+Position = tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -48,6 +53,10 @@ class _Running:
     looks_ahead: bool
     with_own_row: bool
 
+    @property
+    def minds_copies(self) -> bool:
+        return self.fold is SUM
+
     def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*groups).orderBy(*map(direction, order))
@@ -68,6 +77,7 @@ class _Running:
 class _Neighbour:
     value: Column | str
     looks_ahead: bool
+    minds_copies = False
 
     def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
         shift = F.lead if self.looks_ahead else F.lag
@@ -121,33 +131,38 @@ def scan(
 ) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 
-    The order columns are integers or timestamps and never null. The last should be the finest,
-    such as an id: rows that tie in all of them cannot be split, so remove copies first.
+    The order columns are integers or timestamps, never null, and the last is the finest, such as an
+    id. Rows that are equal in keys and order are copies, of which one is kept. They lie side by
+    side once sorted, so that takes no shuffle of its own.
     """
-    cuts = _choose_cuts(rows, keys, order)
+    sample = _sample_positions(rows, keys, order)
+    rows = _thin_floods(rows, order, sample)
+    cuts = _choose_cuts(sample)
     if not cuts:
-        return rows.withColumns(_over(measures, keys, order))
+        return _without_copies(rows, keys, order).withColumns(_over(measures, keys, order))
 
     large = _group_hash(keys).isin(list({cut[0] for cut in cuts}))
-    slice_number = _cuts_passed(_position(rows, keys, order), cuts)
-    sliced = rows.withColumn(_SLICE, F.when(large, slice_number))
+    sliced = _with_slice(rows, F.when(large, _position(rows, keys, order)), cuts)
+    groups = [*keys, _SLICE]
+    unique = _without_copies(sliced, groups, order)
 
     # At most two rows per cut, whatever the size of the input: safe to broadcast.
     summaries = (
-        sliced.where(large)
-        .groupBy(*keys, _SLICE)
+        (unique if any(measure.minds_copies for measure in measures.values()) else sliced)
+        .where(large)
+        .groupBy(*groups)
         .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
     )
     carried = summaries.select(
-        F.struct(*keys, _SLICE).alias("_into"),
+        F.struct(*groups).alias("_into"),
         *(
             measure.from_other_slices(name, keys).alias(f"_carried_{name}")
             for name, measure in measures.items()
         ),
     )
     return (
-        sliced.withColumns(_over(measures, [*keys, _SLICE], order))
-        .join(F.broadcast(carried), F.struct(*keys, _SLICE) == F.col("_into"), "left")
+        unique.withColumns(_over(measures, groups, order))
+        .join(F.broadcast(carried), F.struct(*groups) == F.col("_into"), "left")
         .select(
             *rows.columns,
             *(
@@ -173,6 +188,13 @@ def _over(
     return {name: each.over(each.value, groups, order) for name, each in measures.items()}
 
 
+def _without_copies(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+    same = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order)
+    is_copy = functools.reduce(operator.and_, same)
+    return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
@@ -182,37 +204,49 @@ def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Col
     return F.array(_group_hash(keys), *as_integers(rows, order))
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[list[int]]:
-    """Positions that split the groups larger than a slice, at most a few per shuffle partition."""
+def _sample_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Position]:
+    """The positions of some rows; their number depends on the shuffle width, not on the input."""
     settings = rows.sparkSession.conf
     slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slices = _SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
     wanted = _SAMPLES_PER_SLICE * slices
 
-    # Unlike a random number, a hash of one column is pushed below earlier shuffles to the scan.
-    draw = F.xxhash64(order[-1]) / 2.0**64 + 0.5
-    candidates = (
-        rows.where(draw < _SAMPLES_PER_SLICE / slice_rows)
-        .select(_position(rows, keys, order))
-        .persist()
-    )
+    positions = rows.select(_position(rows, keys, order))
+    candidates = positions.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).persist()
     try:
         share = wanted / max(candidates.count(), wanted)
-        sample = sorted(position for (position,) in candidates.sample(share, seed=0).collect())
+        return [tuple(position) for (position,) in candidates.sample(share, seed=1).collect()]
     finally:
         candidates.unpersist()
 
-    cuts = sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+
+def _thin_floods(rows: DataFrame, order: Sequence[str], sample: list[Position]) -> DataFrame:
+    """No cut can split the copies of one row, so reduce a flood of them before the shuffle."""
+    floods = [position[-1] for position, seen in Counter(sample).items() if seen >= _FLOOD_SAMPLES]
+    if not floods:
+        return rows
+    flooded = as_integers(rows, order)[-1].isin(floods)
+    return rows.where(~flooded).union(rows.where(flooded).distinct())
+
+
+def _choose_cuts(sample: list[Position]) -> list[Position]:
+    """Evenly spaced positions within the groups that are larger than a slice."""
+    cuts = sorted(set(sample))[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
     cuts_in_group = Counter(cut[0] for cut in cuts)
     return [cut for cut in cuts if cuts_in_group[cut[0]] > 1]
 
 
-def _cuts_passed(position: Column, cuts: list[list[int]]) -> Column:
-    """A number that rises with each cut at or before ``position``, found by binary search."""
+def _with_slice(rows: DataFrame, position: Column, cuts: list[Position]) -> DataFrame:
+    """Add a slice number that rises with each cut passed; null where ``position`` is null.
+
+    It is a binary search with one projection per level, which keeps it inside generated code.
+    """
     depth = len(cuts).bit_length()
     padded = cuts + [cuts[-1]] * (2**depth - 1 - len(cuts))
-    levels = [padded[2**height - 1 :: 2 ** (height + 1)] for height in reversed(range(depth))]
-    tree = F.from_json(F.lit(json.dumps(levels)), "array<array<array<bigint>>>")
-    return F.aggregate(
-        tree, F.lit(0), lambda node, level: 2 * node + (position >= level[node]).cast("int")
-    )
+    node = F.col(_SLICE)
+    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    for height in reversed(range(depth)):
+        level = json.dumps(padded[2**height - 1 :: 2 ** (height + 1)])
+        pivot = F.from_json(F.lit(level), "array<array<bigint>>")[node]
+        rows = rows.withColumn(_SLICE, 2 * node + (F.col("_position") >= pivot).cast("int"))
+    return rows.drop("_position")

@@ -131,7 +131,7 @@ def reported_maxima(records: DataFrame) -> DataFrame:
 def regressions(records: DataFrame) -> DataFrame:
     """Updates that report less than an earlier update of their key, as after a loss of state."""
     reports = scan(
-        reported_maxima(records).distinct(),
+        reported_maxima(records),
         ["window_start_ms", "source_key"],
         RECORD_ORDER,
         earlier_max=before(MAX, "reading"),

@@ -16,8 +16,9 @@ from thermopeak.functions.times import (
     window_start,
 )
 from thermopeak.operators.intervals import merge_intervals
-from thermopeak.operators.maxima import window_max
+from thermopeak.operators.maxima import window_max, with_nearby_windows
 from thermopeak.operators.ordered import SUM, following, previous, scan, so_far
+from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.spans import span_totals
 from thermopeak.sources.schemas import MESSAGE_ORDER
 
@@ -27,9 +28,9 @@ PUBLISHER = ("publisher_id",)
 def trailing_max(readings: DataFrame, span_ms: int = WINDOW_MS) -> DataFrame:
     """Give each reading the maximum and number of its publisher's readings in the latest span."""
     totals = span_totals(
-        readings.distinct(),
+        readings,
         PUBLISHER,
-        identity="message_id",
+        identity=["message_id"],
         time=F.unix_micros("arrived_at"),
         length=span_ms * MICROS_PER_MS,
         is_event=F.lit(True),
@@ -49,11 +50,11 @@ def filled_window_max(
 ) -> DataFrame:
     """Each publisher's window maxima, with the last one held through short silences."""
     start = F.col("window_start_ms")
-    maxima = scan(
+    maxima = with_nearby_windows(
         window_max(readings, PUBLISHER, size_ms),
         PUBLISHER,
-        ["window_start_ms"],
-        next_start=following(start),
+        hold_windows * size_ms,
+        next_start=F.lead(start),
     )
     empty_after = ((F.col("next_start") - start) / size_ms).cast("long") - 1
     ages = F.sequence(F.lit(0), F.least(empty_after, F.lit(hold_windows)).cast("int"))
@@ -73,9 +74,7 @@ def despiked_window_max(
     A reading is smoothed only if its publisher is known and both neighbours are within reach.
     """
     own = F.struct(F.unix_micros("arrived_at").alias("micros"), "reading")
-    rows = scan(
-        readings.distinct(), PUBLISHER, MESSAGE_ORDER, earlier=previous(own), later=following(own)
-    )
+    rows = scan(readings, PUBLISHER, MESSAGE_ORDER, earlier=previous(own), later=following(own))
 
     def near(side: str) -> Column:
         distance = F.abs(F.col(side)["micros"] - F.unix_micros("arrived_at"))
@@ -103,7 +102,7 @@ def window_stats(readings: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
     arrival = F.struct(*MESSAGE_ORDER)
     varies = F.min("reading") < F.max("reading")
     return (
-        readings.distinct()
+        once_per_message(readings)
         .groupBy("publisher_id", window_start("arrived_at", size_ms))
         .agg(
             F.count("*").alias("readings"),
@@ -121,7 +120,7 @@ def window_stats(readings: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:
 def window_totals(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Each publisher's windows in the form that ``roll_up`` takes and gives."""
     return (
-        readings.distinct()
+        once_per_message(readings)
         .groupBy("publisher_id", window_start("arrived_at", size_ms).alias("period_start_ms"))
         .agg(
             F.max("reading").alias("max_reading"),
@@ -146,7 +145,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     if min_readings < 2:
         raise ValueError("A run of repeated values has at least two readings.")
     numbered = scan(
-        readings.distinct(),
+        readings,
         PUBLISHER,
         MESSAGE_ORDER,
         place=so_far(SUM, F.lit(1)),
@@ -172,12 +171,8 @@ def skipped_ticks(messages: DataFrame, longest_gap_seconds: int = 10) -> DataFra
     A gap longer than ``longest_gap_seconds`` is a pause between bursts, not a skip.
     """
     micros = F.unix_micros("arrived_at")
-    sends = scan(
-        messages.select(*PUBLISHER, *MESSAGE_ORDER).distinct(),
-        PUBLISHER,
-        MESSAGE_ORDER,
-        previous_micros=previous(micros),
-    )
+    times = messages.select(*PUBLISHER, *MESSAGE_ORDER)
+    sends = scan(times, PUBLISHER, MESSAGE_ORDER, previous_micros=previous(micros))
     gap = F.floor((micros - F.col("previous_micros")) / MICROS_PER_SECOND + 0.5)
     skipped = F.when(gap.between(2, longest_gap_seconds), gap - 1).otherwise(0)
     return (

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from thermopeak.functions.times import HOUR_MS, floor_to, utc_day, window_start
 from thermopeak.operators.joins import lookup_side
 from thermopeak.operators.readings import identified
+from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.traffic import delay_ms
-from thermopeak.sources.schemas import MESSAGE_ORDER, RECORD_ORDER
+from thermopeak.sources.schemas import RECORD_ORDER
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -25,8 +26,7 @@ def _quantiles(value: Column | str, **shares: float) -> list[Column]:
 def reading_quantiles(readings: DataFrame) -> DataFrame:
     """Hourly percentiles of queue readings, beside their exact number and maximum."""
     return (
-        readings.select(*MESSAGE_ORDER, "reading")
-        .distinct()
+        once_per_message(readings)
         .groupBy(window_start("arrived_at", HOUR_MS).alias("hour_start_ms"))
         .agg(
             F.count("*").alias("readings"),

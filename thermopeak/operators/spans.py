@@ -15,7 +15,7 @@ _OWN_EVENT, _EARLIER_EVENT, _PROBE = range(3)
 def span_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    identity: str,
+    identity: Sequence[str],
     time: Column,
     length: int,
     is_event: Column,
@@ -24,7 +24,7 @@ def span_totals(
     """The probe rows, each with the number and greatest ``reading`` of its key's recent events.
 
     ``span_events`` and ``span_max`` cover the events later than ``time - length`` and not later
-    than ``time``. A row may be both an event and a probe.
+    than ``time``. A row may be both an event and a probe; rows of equal ``identity`` count once.
 
     A range join or a sliding frame would visit every pair, which is quadratic for a busy key.
     With time cut into blocks of one ``length``, a span is instead the end of one block plus the
@@ -46,7 +46,7 @@ def span_totals(
     totals = scan(
         placed,
         ["_block", *keys],
-        ["_phase", "_part", identity],
+        ["_phase", "_part", *identity],
         _own_events=so_far(SUM, own.cast("long")),
         _own_max=so_far(MAX, F.when(own, F.col("reading"))),
         _earlier_events=after(SUM, earlier.cast("long")),

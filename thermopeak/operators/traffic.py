@@ -7,6 +7,7 @@ from thermopeak.functions.times import HOUR_MS, MINUTE_MS, window_start
 from thermopeak.operators.maxima import window_max
 from thermopeak.operators.ordered import SUM, after, previous, scan, so_far
 from thermopeak.operators.readings import decode_messages, identified, record_texts
+from thermopeak.operators.repeats import count_once
 from thermopeak.session import materialize
 from thermopeak.sources.schemas import RECORD_ORDER
 
@@ -18,15 +19,18 @@ def delay_ms() -> Column:
 
 def address_traffic(messages: DataFrame, addresses: DataFrame) -> DataFrame:
     """Messages, redeliveries and senders per address and hour, and how the address is declared."""
-    hour = window_start("arrived_at", HOUR_MS).alias("hour_start_ms")
+    keys = ["address", "hour_start_ms"]
+    hourly = messages.withColumns(
+        {"hour_start_ms": window_start("arrived_at", HOUR_MS), "deliveries": F.lit(1)}
+    )
     traffic = (
-        messages.groupBy("address", hour, "publisher_id")
-        .agg(F.count_distinct("message_id").alias("messages"), F.count("*").alias("deliveries"))
-        .groupBy("address", "hour_start_ms")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum(F.col("deliveries") - F.col("messages")).alias("redeliveries"),
-            F.count("publisher_id").alias("senders"),
+        count_once(hourly, keys, ["message_id"], deliveries=F.sum)
+        .join(hourly.groupBy(*keys).agg(F.count_distinct("publisher_id").alias("senders")), keys)
+        .select(
+            *keys,
+            F.col("count").alias("messages"),
+            (F.col("deliveries") - F.col("count")).alias("redeliveries"),
+            "senders",
         )
     )
     declarations = addresses.select(
@@ -64,7 +68,6 @@ def clock_skew(records: DataFrame) -> DataFrame:
         record_texts(records)
         .select("sensor_key", *RECORD_ORDER, "record_ts")
         .where(F.col("sensor_key").isNotNull() & F.col("record_ts").isNotNull())
-        .distinct()
     )
     histogram = (
         scan(timed, ["sensor_key"], RECORD_ORDER, previous_ts=previous("record_ts"))
@@ -91,17 +94,17 @@ def clock_skew(records: DataFrame) -> DataFrame:
     )
 
 
-def with_sensor_key(rows: DataFrame, publishers: DataFrame) -> DataFrame:
-    """The rows whose publisher has a ``sensor_key``, with that key."""
-    keys = publishers.where(F.col("sensor_key").isNotNull()).select("publisher_id", "sensor_key")
-    return rows.join(keys, "publisher_id")
+def sensor_keys(publishers: DataFrame) -> DataFrame:
+    """The ``sensor_key`` of each publisher that has one."""
+    return publishers.where(F.col("sensor_key").isNotNull()).select("publisher_id", "sensor_key")
 
 
 def reconcile_feeds(
     queue: DataFrame, topic: DataFrame, publishers: DataFrame, size_ms: int = MINUTE_MS
 ) -> DataFrame:
     """Compare, window by window, the maxima of the sensors that have readings in both feeds."""
-    from_queue = with_sensor_key(window_max(queue, ["publisher_id"], size_ms), publishers)
+    per_publisher = window_max(queue, ["publisher_id"], size_ms)
+    from_queue = per_publisher.join(sensor_keys(publishers), "publisher_id")
     from_topic = window_max(topic, ["sensor_key"], size_ms, "record_ts")
     windows = (
         from_queue.withColumnRenamed("max_reading", "queue_max")

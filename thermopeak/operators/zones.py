@@ -13,6 +13,7 @@ from thermopeak.operators.graphs import connected_components, subtree_totals
 from thermopeak.operators.intervals import merge_events, merge_intervals
 from thermopeak.operators.maxima import window_max
 from thermopeak.operators.ordered import following, scan
+from thermopeak.operators.repeats import once_per_message
 from thermopeak.session import materialize
 from thermopeak.sources.schemas import MESSAGE_ORDER
 
@@ -65,7 +66,7 @@ def time_over_limit(readings: DataFrame, placed: DataFrame, hold_ms: int = WINDO
     micros = F.unix_micros("arrived_at")
     held = F.least(F.col("next_micros") - micros, F.lit(hold_ms * MICROS_PER_MS))
     time_at_reading = (
-        scan(readings.distinct(), ["publisher_id"], MESSAGE_ORDER, next_micros=following(micros))
+        scan(readings, ["publisher_id"], MESSAGE_ORDER, next_micros=following(micros))
         .groupBy("publisher_id", utc_day("arrived_at"), "reading")
         .agg(F.sum(held).alias("held"))
     )
@@ -90,7 +91,7 @@ def time_over_limit(readings: DataFrame, placed: DataFrame, hold_ms: int = WINDO
 def zone_tree_max(readings: DataFrame, placed: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's daily maximum over itself and all zones inside it, to any depth."""
     own = (
-        readings.distinct()
+        once_per_message(readings)
         .groupBy("publisher_id", utc_day("arrived_at"))
         .agg(F.max("reading").alias("max_reading"), F.count("*").alias("readings"))
         .join(placed, "publisher_id")

@@ -10,6 +10,7 @@ from thermopeak.plans import (
     audits,
     estimates,
     intake,
+    live,
     maxima,
     models,
     monitoring,
@@ -26,6 +27,7 @@ THEMES = (
     publishing,
     queue_job,
     topic_job,
+    live,
     series,
     zones,
     monitoring,

@@ -9,6 +9,7 @@ from thermopeak.jobs import quarantine
 from thermopeak.jobs.backfill import backfill_maxima
 from thermopeak.operators import readings
 from thermopeak.operators.offsets import messages_as_records
+from thermopeak.operators.repeats import count_once
 from thermopeak.plans.places import Places
 from thermopeak.session import work_folder
 from thermopeak.sources.feeds import at_address, of_topic, read_table, table_path
@@ -24,8 +25,8 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_topic(read_table(spark, data_dir, "topic_records"), SOURCE_TOPIC)
 
 
-def _total_bytes(first: str, second: str) -> Column:
-    return F.sum(F.zeroifnull(F.octet_length(first)) + F.zeroifnull(F.octet_length(second)))
+def _bytes_in(first: str, second: str) -> Column:
+    return F.zeroifnull(F.octet_length(first)) + F.zeroifnull(F.octet_length(second))
 
 
 def queue_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +104,12 @@ def queue_archive(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Archive the whole queue, and count what the archive holds per address and day."""
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
     copies.run_queue_archive(spark, source, at.output, at.checkpoint)
-    return (
-        copies.read_archive(spark, at.output)
-        .groupBy("address", "utc_day")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct("message_id").alias("messages"),
-            _total_bytes("body_text", "body_bytes").alias("body_size"),
-        )
+    archived = copies.read_archive(spark, at.output).withColumns(
+        {"deliveries": F.lit(1), "body_size": _bytes_in("body_text", "body_bytes")}
     )
+    keys = ["address", "utc_day"]
+    totals = count_once(archived, keys, ["message_id"], deliveries=F.sum, body_size=F.sum)
+    return totals.select(*keys, "deliveries", F.col("count").alias("messages"), "body_size")
 
 
 def topic_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -123,7 +121,7 @@ def topic_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None
         F.count("*").alias("records"),
         F.min("record_offset").alias("first_offset"),
         F.max("record_offset").alias("last_offset"),
-        _total_bytes("record_key", "record_value").alias("stored_size"),
+        F.sum(_bytes_in("record_key", "record_value")).alias("stored_size"),
     )
 
 

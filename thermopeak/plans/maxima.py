@@ -67,7 +67,7 @@ def keyed_window_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's running window maximum, with one update per stored record."""
     readings = sensor_readings(read_table(spark, data_dir, "topic_records"))
-    return maxima.max_changelog(readings.distinct(), TOPIC_WINDOW_MS).select(
+    return maxima.max_changelog(readings, TOPIC_WINDOW_MS).select(
         "partition_id", "record_offset", "sensor_key", "window_start_ms", "max_reading", "max_text"
     )
 
@@ -75,7 +75,7 @@ def max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_max_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load the topic day by day into a table of sensor maxima, and return what each load changed."""
+    """Load the topic day by day into a table of sensor maxima, and list what each load changed."""
     readings = sensor_readings(read_table(spark, data_dir, "topic_records"))
     return load_days(readings, work_folder(spark, work_dir))
 

@@ -50,7 +50,8 @@ def address_max_fanout(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Publish the five-second maxima of every source address to its own result address."""
-    sources = read_table(spark, data_dir, "queue_messages").where(F.col("address") != RESULT_ADDRESS)
+    stored = read_table(spark, data_dir, "queue_messages")
+    sources = stored.where(F.col("address") != RESULT_ADDRESS)
     maxima = window_max(only_readings(sources, message_text()), ["address"])
     messages = results.encode_results(maxima, results.result_address(F.col("address")))
     return write_messages(messages, f"{work_folder(spark, work_dir)}/messages").select(
@@ -79,7 +80,7 @@ def windowed_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sink(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the result topic from stored records, however late, and read it back."""
     readings = rekey(topic_readings(read_table(spark, data_dir, "topic_records")))
-    updates = results.encode_updates(max_changelog(readings.distinct(), TOPIC_WINDOW_MS))
+    updates = results.encode_updates(max_changelog(readings, TOPIC_WINDOW_MS))
     records = updates.select("topic", "record_key", "record_value", "record_ts", *RECORD_ORDER)
     written = write_records(records, f"{work_folder(spark, work_dir)}/records")
     return written.select("partition_id", "record_offset", *results.printable_record())

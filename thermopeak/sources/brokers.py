@@ -35,6 +35,12 @@ def subscribe(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     )
 
 
+def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """All records that a topic holds now."""
+    options = {"subscribe": topic, "kafka.bootstrap.servers": servers}
+    return spark.read.format("kafka").load(**options)
+
+
 def as_records(fetched: DataFrame) -> DataFrame:
     """Rows of the Kafka source as topic records. They arrive with their micro-batch."""
     return fetched.select(

@@ -29,6 +29,9 @@ SCHEMAS = {
     ),
 }
 
+# What identifies a record within one topic.
+RECORD_IDENTITY = ("partition_id", "record_offset")
+
 # Arrival order within the queue, and within one topic. Rows equal in these columns are copies.
 MESSAGE_ORDER = ("arrived_at", "message_id")
-RECORD_ORDER = ("arrived_at", "partition_id", "record_offset")
+RECORD_ORDER = ("arrived_at", *RECORD_IDENTITY)

@@ -8,14 +8,16 @@ from thermopeak.defaults import SOURCE_ADDRESS, WINDOW_MS
 from thermopeak.functions.folders import section_by_day
 from thermopeak.functions.times import HOUR_MS, MICROS_PER_MS, SECOND_MS, utc_day, window_start
 from thermopeak.operators.intervals import merge_events
+from thermopeak.operators.joins import join_register
 from thermopeak.operators.ordered import MAX, before, previous, scan
 from thermopeak.operators.readings import identified, publisher_readings
+from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.zones import placements
 from thermopeak.session import materialize
 from thermopeak.sources.feeds import at_address, read_feed
 from thermopeak.sources.schemas import MESSAGE_ORDER
 from thermopeak.sources.tables import Log, Table
-from thermopeak.streaming.in_order import InArrivalOrder, Step
+from thermopeak.streaming.in_order import InArrivalOrder
 from thermopeak.streaming.queue_max import run_on_arrival_time
 from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, run_batches, run_to_files
 
@@ -24,14 +26,6 @@ RISE_SCHEMA = (
 )
 
 
-def _run_to_log(
-    stream: DataFrame, step: Step, output: str, checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    spark = stream.sparkSession
-    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, Log(spark, output).append)
-    return run_batches(stream, process, output, checkpoint, pace)
-
-
 def _as_instants(rows: DataFrame) -> DataFrame:
     """Give each row an interval that starts and ends at its arrival."""
     return rows.withColumns(dict.fromkeys(("start", "end"), F.unix_micros("arrived_at")))
@@ -68,7 +62,8 @@ def run_record_highs(
         return highs, todays_best.select("publisher_id", "best.*")
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    return _run_to_log(readings, step, output, checkpoint, pace)
+    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, Log(spark, output).append)
+    return run_batches(readings, process, output, checkpoint, pace)
 
 
 def run_overheat_alerts(
@@ -87,19 +82,16 @@ def run_overheat_alerts(
     Readings in between change nothing, and every other one sets the state by itself. So an alert
     is just a decisive reading that differs from the one before.
     """
-    placed = placements(
-        read_feed(spark, publishers, "publishers"), read_feed(spark, zones, "zones")
-    )
-    excess = F.col("reading").cast("long") - F.col("limit_c")
-    verdict = F.when(excess > 0, "raised").when(excess <= -clear_margin, "cleared")
     columns = ("message_id", "publisher_id", "arrived_at", "reading", "alert")
-    decisive = (
-        publisher_readings(message_stream(spark, source, pace), address)
-        .join(placed, "publisher_id")
-        .withColumn("alert", verdict)
-        .where(F.col("alert").isNotNull())
-        .select(*columns)
-    )
+
+    def decisive(batch: DataFrame) -> DataFrame:
+        placed = placements(
+            read_feed(spark, publishers, "publishers"), read_feed(spark, zones, "zones")
+        )
+        excess = F.col("reading").cast("long") - F.col("limit_c")
+        verdict = F.when(excess > 0, "raised").when(excess <= -clear_margin, "cleared")
+        judged = join_register(batch, placed, "publisher_id").withColumn("alert", verdict)
+        return judged.where(F.col("alert").isNotNull()).select(*columns)
 
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
         compared = scan(rows, ["publisher_id"], MESSAGE_ORDER, state=previous("alert"))
@@ -112,7 +104,10 @@ def run_overheat_alerts(
         )
         return compared.where(changes & ~F.col("carried")).select(*columns), open_alerts
 
-    return _run_to_log(decisive, step, output, checkpoint, pace)
+    readings = publisher_readings(message_stream(spark, source, pace), address)
+    log = Log(spark, output)
+    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, log.append, decisive)
+    return run_batches(readings, process, output, checkpoint, pace)
 
 
 def run_rapid_rises(
@@ -183,6 +178,9 @@ def run_sessions(
     table = Table(spark, output)
     gap = gap_ms * MICROS_PER_MS
 
+    def prepare(batch: DataFrame) -> DataFrame:
+        return _as_instants(once_per_message(batch)).withColumn("readings", F.lit(1))
+
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
         sessions = materialize(
             merge_events(rows, ["publisher_id"], gap, readings=F.sum, reading=F.max)
@@ -203,9 +201,8 @@ def run_sessions(
         table.merge(batch_id, revised, ["publisher_id", "started_at"], folds, section)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, publish)
-    instants = _as_instants(readings).withColumn("readings", F.lit(1))
-    return run_batches(instants, process, output, checkpoint, pace)
+    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, publish, prepare)
+    return run_batches(readings, process, output, checkpoint, pace)
 
 
 def run_silence_alerts(
@@ -230,4 +227,5 @@ def run_silence_alerts(
 
     messages = identified(at_address(message_stream(spark, source, pace), address))
     sends = _as_instants(messages.select("publisher_id", *MESSAGE_ORDER))
-    return _run_to_log(sends, step, output, checkpoint, pace)
+    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, Log(spark, output).append)
+    return run_batches(sends, process, output, checkpoint, pace)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from thermopeak.defaults import SOURCE_ADDRESS, SOURCE_TOPIC
 from thermopeak.functions.folders import section_by_day
 from thermopeak.functions.times import MICROS_PER_MS, SECOND_MS
+from thermopeak.operators.joins import join_register
 from thermopeak.operators.readings import only_readings, publisher_readings, record_texts
 from thermopeak.operators.spans import span_totals
-from thermopeak.operators.traffic import with_sensor_key
+from thermopeak.operators.traffic import sensor_keys
 from thermopeak.sources.arrival_log import ArrivalLog
 from thermopeak.sources.feeds import of_topic, read_feed
 from thermopeak.sources.tables import Table
@@ -28,7 +29,7 @@ def count_twins(readings: DataFrame, tolerance_us: int) -> DataFrame:
     totals = span_totals(
         readings,
         _MATCHED_ON,
-        identity="source_id",
+        identity=["partition_id", "source_id"],
         time=F.unix_micros("arrived_at") + F.when(from_queue, tolerance_us).otherwise(0),
         length=2 * tolerance_us + 1,
         is_event=~from_queue,
@@ -64,7 +65,15 @@ def run_feed_match(
     table = Table(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen.append_unseen(batch_id, batch)
+        register = sensor_keys(read_feed(spark, publishers, "publishers"))
+        batch.persist()
+        try:
+            queue = batch.where("from_queue").drop("sensor_key")
+            keyed = join_register(queue, register, "publisher_id")
+            both = keyed.unionByName(batch.where(~F.col("from_queue")))
+            seen.append_unseen(batch_id, both.drop("publisher_id"))
+        finally:
+            batch.unpersist()
         # A new record affects readings one tolerance away, whose other twins lie one further.
         # Readings at the very edge may be undercounted, which the stored maximum ignores.
         confirmed = count_twins(seen.around(batch_id, 2 * tolerance), tolerance)
@@ -72,16 +81,16 @@ def run_feed_match(
         section = section_by_day(F.unix_millis("arrived_at"))
         table.merge(batch_id, confirmed, keys, {"twins": F.max}, section)
 
-    queue = with_sensor_key(
-        publisher_readings(message_stream(spark, queue_source, pace), address),
-        read_feed(spark, publishers, "publishers"),
-    ).withColumns(
-        {"from_queue": F.lit(True), "partition_id": F.lit(0), "source_id": F.col("message_id")}
+    from_queue = (
+        publisher_readings(message_stream(spark, queue_source, pace), address)
+        .withColumnRenamed("message_id", "source_id")
+        .withColumns({"from_queue": F.lit(True), "partition_id": F.lit(0)})
     )
     records = record_texts(of_topic(record_stream(spark, topic_source, pace), topic))
-    logged = only_readings(records.dropna(subset="sensor_key"), F.col("payload_text")).withColumns(
-        {"from_queue": F.lit(False), "source_id": F.col("record_offset")}
+    from_topic = (
+        only_readings(records.dropna(subset="sensor_key"), F.col("payload_text"))
+        .withColumns({"from_queue": F.lit(False), "source_id": F.col("record_offset")})
+        .select(*_IDENTITY, *_MATCHED_ON, "arrived_at")
     )
-    columns = [*_IDENTITY, *_MATCHED_ON, "arrived_at"]
-    both = queue.select(columns).union(logged.select(columns))
-    return run_batches(both, process, output, checkpoint, pace)
+    readings = from_queue.unionByName(from_topic, allowMissingColumns=True)
+    return run_batches(readings, process, output, checkpoint, pace)

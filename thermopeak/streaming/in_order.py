@@ -24,11 +24,13 @@ Publish = Callable[[int, DataFrame], None]
 
 
 class InArrivalOrder:
-    """A ``foreachBatch`` function that gives each row to ``step`` once.
+    """A ``foreachBatch`` function that shows ``step`` each row in one batch only.
 
-    Rows may lie in any order within a batch, but batches must follow each other in the arrival
-    ``order``. Rows from before the position already consumed are normally redeliveries. In case
-    they are not, they are reported and kept in the log ``behind``.
+    Rows may lie in any order within a batch, copies included, but batches must follow each other in
+    the arrival ``order``. Rows from before the position already consumed are normally redeliveries.
+    In case they are not, they are reported and kept in the log ``behind``.
+
+    A step reads its rows several times. ``prepare`` is for work that should be done just once.
     """
 
     def __init__(
@@ -38,17 +40,19 @@ class InArrivalOrder:
         order: Sequence[str],
         step: Step,
         publish: Publish,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._memory = Table(spark, f"{checkpoint}/carried")
         self._behind = Log(spark, f"{checkpoint}/behind")
         self._order = order
         self._step = step
         self._publish = publish
+        self._prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._memory.includes(batch_id):
             return
-        batch = batch.distinct().persist()
+        batch = (self._prepare(batch) if self._prepare else batch).persist()
         try:
             self._process(batch, batch_id)
         finally:
@@ -56,20 +60,25 @@ class InArrivalOrder:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         position = F.array(*as_integers(batch, self._order))
-        first, last = batch.agg(F.min(position), F.max(position)).first()
+        newest = batch.orderBy(*map(F.desc, self._order)).select(position).take(1)
+        reached = [row[0] for row in newest]
         rows = batch.withColumn("carried", F.lit(False))
 
         consumed = None if self._memory.latest() is None else self._memory.note()
         if consumed:
-            if first and first < consumed:
-                self._behind.append(batch_id, batch.where(position < F.lit(consumed)))
-                logger.warning("Set old rows of batch %d aside in %s", batch_id, self._behind.path)
+            reached.append(consumed)
+            self._set_aside(batch_id, batch.where(position < F.lit(consumed)))
             carried = self._memory.read().withColumn("carried", F.lit(True))
             rows = rows.where(position > F.lit(consumed))
             rows = rows.unionByName(carried, allowMissingColumns=True)
-            last = max(consumed, last or consumed)
 
-        now = F.timestamp_micros(F.lit(last and last[0]).cast("long"))
+        last = max(reached, default=None)
+        now = F.timestamp_micros(F.lit(last[0] if last else None).cast("long"))
         results, to_carry = self._step(rows, now)
         self._publish(batch_id, results)
         self._memory.replace(to_carry.drop("carried"), number=batch_id, note=last)
+
+    def _set_aside(self, batch_id: int, rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            self._behind.append(batch_id, rows)
+            logger.warning("Set old rows of batch %d aside in %s", batch_id, self._behind.path)

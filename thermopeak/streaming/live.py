@@ -4,18 +4,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_ADDRESS, RESULT_TOPIC, SOURCE_ADDRESS, SOURCE_TOPIC
 from thermopeak.operators.readings import queue_readings, rekey, topic_readings
 from thermopeak.operators.results import encode_results
 from thermopeak.sources import brokers
-from thermopeak.sources.schemas import RECORD_ORDER
-from thermopeak.streaming.in_order import InArrivalOrder
 from thermopeak.streaming.queue_max import wall_clock_maxima
 from thermopeak.streaming.runner import LIVE, Pace, launch
-from thermopeak.streaming.topic_max import changelog_step
+from thermopeak.streaming.topic_max import changelog_batches
 
 Send = Callable[[DataFrame], None]
 
@@ -39,11 +36,10 @@ def start_topic_job(
     """Run the topic job from rows of the Kafka source to rows for its sink."""
 
     def publish(batch_id: int, updates: DataFrame) -> None:
-        send(brokers.from_updates(updates.withColumn("topic", F.lit(result_topic))))
+        send(brokers.from_updates(updates))
 
     readings = rekey(topic_readings(brokers.as_records(fetched), topic))
-    spark = fetched.sparkSession
-    process = InArrivalOrder(spark, checkpoint, RECORD_ORDER, changelog_step, publish)
+    process = changelog_batches(fetched.sparkSession, checkpoint, publish, result_topic)
     return launch(readings.writeStream.foreachBatch(process), checkpoint, pace)
 
 
@@ -70,9 +66,10 @@ def run_live_topic_max(
     spark: SparkSession,
     checkpoint: str,
     servers: str | None = None,
+    pace: Pace = LIVE,
     topic: str = SOURCE_TOPIC,
     result_topic: str = RESULT_TOPIC,
 ) -> StreamingQuery:
     """Run the topic job against the brokers given, or else those named in the environment."""
     fetched, send = _connect(spark, servers, topic)
-    return start_topic_job(fetched, send, checkpoint, topic, result_topic, LIVE)
+    return start_topic_job(fetched, send, checkpoint, topic, result_topic, pace)

@@ -8,13 +8,14 @@ no sensor sends.
 
 import time
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_ADDRESS, SOURCE_ADDRESS, WINDOW_MS
+from thermopeak.functions.bitmaps import word_bits, word_of
 from thermopeak.functions.times import SECOND_MS, window_start
 from thermopeak.operators.readings import queue_readings
 from thermopeak.operators.results import decode_results, encode_results
@@ -30,6 +31,7 @@ from thermopeak.streaming.runner import (
     message_stream,
     run_batches,
     run_to_files,
+    stop_between_batches,
 )
 
 RESULT_SCHEMA = f"{SCHEMAS['queue_messages']}, window_start_ms BIGINT, readings BIGINT"
@@ -47,16 +49,19 @@ def stream_window_max(
 ) -> DataFrame:
     """``max_reading`` of each closed window of a watermarked stream; ticks alone give no row.
 
-    ``count_readings`` adds ``readings``. To count a redelivery once, it holds every message id of
-    the open windows, whereas the maximum alone needs one number per window.
+    ``count_readings`` adds ``readings``. To count a redelivery once, it holds a bitmap of the
+    open windows' message ids, whereas the maximum alone needs one number per window.
     """
     window = F.window(
         "arrived_at", f"{size_ms} milliseconds", startTime=f"{origin_ms % size_ms} milliseconds"
     )
     greatest = F.max("reading").alias("max_reading")
     if count_readings:
-        messages = clocked.groupBy(window, "message_id").agg(F.max("reading").alias("reading"))
-        windows = messages.groupBy("window").agg(greatest, F.count("reading").alias("readings"))
+        words = clocked.groupBy(window, word_of(F.col("message_id"))).agg(
+            word_bits(F.col("message_id")), F.max("reading").alias("reading")
+        )
+        counted = F.sum(F.bit_count("bits")).alias("readings")
+        windows = words.groupBy("window").agg(greatest, counted)
     else:
         windows = clocked.groupBy(window).agg(greatest)
     return (
@@ -176,20 +181,22 @@ def run_wall_clock_max(
 
 def stop_when_idle(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
     """Stop a job on the live clock once it has published every window that got input."""
-    busy_at = None
     try:
-        while not query.awaitTermination(0.2):
-            for progress in query.recentProgress:
-                feed = progress.sources[0]
-                started = datetime.fromisoformat(progress.timestamp).timestamp()
-                if busy_at is None or feed.startOffset != feed.endOffset:
-                    busy_at = max(started, busy_at or started)
-            watermark = query.lastProgress and query.lastProgress.eventTime.get("watermark")
-            if busy_at and watermark:
-                if datetime.fromisoformat(watermark).timestamp() >= busy_at + size_ms / SECOND_MS:
-                    return
+        while not query.awaitTermination(0.1) and not _is_idle(query, size_ms):
+            pass
     finally:
-        query.stop()
+        stop_between_batches(query, patience_seconds=2)
+
+
+def _is_idle(query: StreamingQuery, size_ms: int) -> bool:
+    """Whether the watermark is a whole window past the last batch that took anything."""
+    batches = query.recentProgress
+    if not batches or "watermark" not in batches[-1].eventTime:
+        return False
+    busy = [each for each in batches if each.sources[0].startOffset != each.sources[0].endOffset]
+    last_busy = datetime.fromisoformat((busy[-1] if busy else batches[0]).timestamp)
+    watermark = datetime.fromisoformat(batches[-1].eventTime["watermark"])
+    return watermark >= last_busy + timedelta(milliseconds=size_ms)
 
 
 def run_receiver(

@@ -1,5 +1,6 @@
 """Start streaming queries, either to catch up and stop or to keep running."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -63,6 +64,17 @@ def launch(writer: DataStreamWriter, checkpoint: str, pace: Pace) -> StreamingQu
     return query
 
 
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = 20) -> None:
+    """Stop a running query, if possible once its batch is done.
+
+    A batch that has to be cut short is run again on the next start.
+    """
+    give_up = time.monotonic() + patience_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < give_up:
+        time.sleep(0.02)
+    query.stop()
+
+
 def run_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],

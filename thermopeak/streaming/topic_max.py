@@ -1,7 +1,5 @@
 """The topic job: one update per record, and the jobs that share its rule for late records."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +10,13 @@ from thermopeak.functions.times import MINUTE_MS, window_start
 from thermopeak.operators.lateness import flag_overdue, is_overdue
 from thermopeak.operators.maxima import contender, max_changelog, unpack_winner
 from thermopeak.operators.readings import rekey, sensor_readings, topic_readings
+from thermopeak.operators.repeats import count_once
 from thermopeak.operators.results import encode_updates, keyed_updates
 from thermopeak.session import materialize
 from thermopeak.sources.feeds import TOPIC_FOLDER, of_topic, with_topic_folder
-from thermopeak.sources.schemas import RECORD_ORDER
+from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
 from thermopeak.sources.tables import Log, Table
-from thermopeak.streaming.in_order import InArrivalOrder
+from thermopeak.streaming.in_order import InArrivalOrder, Publish
 from thermopeak.streaming.runner import CATCH_UP, Pace, record_stream, run_batches
 
 CONSUMED_SCHEMA = (
@@ -25,38 +24,46 @@ CONSUMED_SCHEMA = (
 )
 
 
-def _weight(rows: DataFrame) -> Column:
-    """How many readings a row stands for: one if it is new, its window's count if it is carried."""
-    return F.coalesce("readings", F.lit(1)) if "readings" in rows.columns else F.lit(1)
-
-
 def _clock(rows: DataFrame) -> Column:
     return rows.agg(F.max("record_ts")).scalar()
 
 
-def changelog_step(
-    rows: DataFrame, now: Column, size_ms: int = TOPIC_WINDOW_MS, retention_ms: int = RETENTION_MS
-) -> tuple[DataFrame, DataFrame]:
-    """One result record per new reading that is in time, and one carried row per retained window.
+def changelog_batches(
+    spark: SparkSession,
+    checkpoint: str,
+    publish: Publish,
+    result_topic: str = RESULT_TOPIC,
+    size_ms: int = TOPIC_WINDOW_MS,
+    retention_ms: int = RETENTION_MS,
+) -> InArrivalOrder:
+    """A batch function that publishes one result record per reading that is in time.
 
-    A carried row is its window's winner, with the window's count and latest ``record_ts``, so the
-    carried rows restore the clock as well. Expired windows are not carried on.
+    It carries one row per retained window: the winner, with the window's count of ``readings`` and
+    its latest ``record_ts``, which restores the clock as well. Expired windows are not carried on.
     """
-    weight = _weight(rows)
-    kept = flag_overdue(rows, size_ms, expired=retention_ms).where(~F.col("expired"))
-    updates = encode_updates(max_changelog(kept, size_ms, weight).where(~F.col("carried")))
-    retained = (
-        rows.where(~is_overdue(_clock(rows), size_ms, retention_ms))
-        .groupBy("sensor_key", window_start("record_ts", size_ms))
-        .agg(
-            F.max(contender()).alias("winner"),
-            F.max("record_ts").alias("record_ts"),
-            F.sum(weight).alias("readings"),
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.distinct().withColumn("readings", F.lit(1))
+
+    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+        kept = flag_overdue(rows, size_ms, expired=retention_ms).where(~F.col("expired"))
+        changelog = max_changelog(kept, size_ms, weight=F.col("readings"))
+        updates = encode_updates(changelog.where(~F.col("carried")), result_topic).select(
+            "topic", "record_key", "record_value", "record_ts", *RECORD_ORDER, "update_no"
         )
-        .select("sensor_key", "winner.*", "record_ts", "readings")
-    )
-    columns = ("topic", "record_key", "record_value", "record_ts", *RECORD_ORDER, "update_no")
-    return updates.select(*columns), retained
+        retained = (
+            rows.where(~is_overdue(_clock(rows), size_ms, retention_ms))
+            .groupBy("sensor_key", window_start("record_ts", size_ms))
+            .agg(
+                F.max(contender()).alias("winner"),
+                F.max("record_ts").alias("record_ts"),
+                F.sum("readings").alias("readings"),
+            )
+            .select("sensor_key", "winner.*", "record_ts", "readings")
+        )
+        return updates, retained
+
+    return InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, publish, prepare)
 
 
 def run_topic_max(
@@ -85,11 +92,9 @@ def run_topic_max(
     results = Log(spark, output)
 
     def publish(batch_id: int, updates: DataFrame) -> None:
-        addressed = with_topic_folder(updates.withColumn("topic", F.lit(result_topic)))
-        results.append(batch_id, addressed, [TOPIC_FOLDER])
+        results.append(batch_id, with_topic_folder(updates), [TOPIC_FOLDER])
 
-    step = partial(changelog_step, size_ms=size_ms, retention_ms=retention_ms)
-    process = InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, publish)
+    process = changelog_batches(spark, checkpoint, publish, result_topic, size_ms, retention_ms)
     return run_batches(readings, process, output, checkpoint, pace)
 
 
@@ -153,14 +158,16 @@ def run_late_updates(
 
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
         flagged = flag_overdue(rows, size_ms, late=0, expired=retention_ms)
-        revisions = flagged.where(~F.col("expired") & ~F.col("carried")).select(
+        kept = flagged.where(~F.col("expired") & ~F.col("carried")).select(
             "sensor_key",
             window_start("record_ts", size_ms),
             contender().alias("winner"),
             F.col("late").cast("long").alias("late_readings"),
         )
-        clock_setter = rows.agg(F.max(F.struct("record_ts", *RECORD_ORDER)).alias("newest"))
-        return revisions, clock_setter.dropna().select("newest.*")
+        # Only the late readings are counted, so only their copies matter.
+        late = F.col("late_readings") > 0
+        revisions = kept.where(~late).union(kept.where(late).distinct())
+        return revisions, rows.orderBy(F.desc("record_ts")).limit(1)
 
     def publish(batch_id: int, revisions: DataFrame) -> None:
         keys, folds = ["sensor_key", "window_start_ms"], {"winner": F.max, "late_readings": F.sum}
@@ -191,22 +198,25 @@ def run_closed_window_max(
     """Log one final maximum per window of sensor time, after waiting for stragglers."""
 
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-        windows = materialize(
+        kept = (
             flag_overdue(rows, size_ms, overdue=wait_ms)
-            .where(~F.col("overdue"))
-            .groupBy(window_start("record_ts", size_ms))
-            .agg(
-                F.max("reading").alias("reading"),
-                F.sum(_weight(rows)).alias("readings"),
-                F.max("record_ts").alias("record_ts"),
-                *(F.min(name).alias(name) for name in RECORD_ORDER),
-            )
+            .where(~F.col("overdue") & ~F.col("carried"))
+            .withColumn("window_start_ms", window_start("record_ts", size_ms))
+        )
+        folds = {"reading": F.max, "record_ts": F.max, "arrived_at": F.min}
+        new = count_once(kept, ["window_start_ms"], RECORD_IDENTITY, **folds)
+        windows = materialize(
+            new.unionByName(rows.where("carried"), allowMissingColumns=True)
+            .groupBy("window_start_ms")
+            .agg(*(how(name).alias(name) for name, how in {"count": F.sum, **folds}.items()))
         )
         closed = is_overdue(_clock(windows), size_ms, wait_ms)
         final = windows.where(closed).select(
-            "window_start_ms", F.col("reading").alias("max_reading"), "readings"
+            "window_start_ms",
+            F.col("reading").alias("max_reading"),
+            F.col("count").alias("readings"),
         )
-        return final, windows.where(~closed).drop("window_start_ms")
+        return final, windows.where(~closed)
 
     readings = topic_readings(record_stream(spark, source, pace), topic)
     process = InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, Log(spark, output).append)
