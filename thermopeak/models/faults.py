@@ -96,7 +96,13 @@ def train_classifier(described: DataFrame, model_path: str) -> None:
             weightCol="weight",
             seed=0,
         )
-        training = labelled.select("features", label.alias("label"), weights[label].alias("weight"))
+        # A fixed layout makes the forest depend on the training rows alone.
+        training = (
+            labelled.select("inspection_id", "features", label.alias("label"))
+            .repartition("inspection_id")
+            .sortWithinPartitions("inspection_id")
+            .withColumn("weight", weights[F.col("label")])
+        )
         forest.fit(training).save(f"{model_path}/forest")
     Folder(described.sparkSession, model_path).write_text(_VERDICTS_FILE, json.dumps(verdicts))
 

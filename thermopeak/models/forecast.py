@@ -20,17 +20,13 @@ RIDGE_PENALTY = 0.01
 _STATISTICS = {"max": F.max, "mean": F.avg, "min": F.min}
 
 
-def window_summaries(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """The ``max``, ``mean`` and ``min`` of each publisher's windows."""
-    return (
+def forecast_cases(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Each window with a full history: ``previous_max``, ``actual_max`` and ``features``."""
+    windows = (
         once_per_message(readings)
         .groupBy("publisher_id", window_start("arrived_at", size_ms))
         .agg(*(how("reading").alias(name) for name, how in _STATISTICS.items()))
     )
-
-
-def forecast_cases(windows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Each window with a full history: ``previous_max``, ``actual_max`` and ``features``."""
     reach_ms = HISTORY_WINDOWS * size_ms
     history = {
         f"{name}_{age}": F.lag(name, age)
@@ -53,20 +49,17 @@ def forecast_cases(windows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def train_forecast(cases: DataFrame, model_path: str) -> None:
-    """Fit the model and save it at a path that is not taken yet.
-
-    One neutral case is added as a prior, so that with no history the model predicts no change.
-    """
-    change = (F.col("actual_max") - F.col("previous_max")).alias("label")
-    width = HISTORY_WINDOWS * len(_STATISTICS) - 1
-    prior = cases.sparkSession.range(0, 1, 1, 1).select(F.lit([0.0] * width), F.lit(0))
-    training = _vectorized(cases.select("features", change).union(prior))
+    """Fit the model to at least one case, and save it at a path that is not taken yet."""
+    training = _vectorized(cases).withColumn("label", F.col("actual_max") - F.col("previous_max"))
     LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(training).save(model_path)
 
 
-def predict_maxima(cases: DataFrame, model_path: str) -> DataFrame:
-    """Replace the cases' features by the saved model's ``predicted_max``."""
-    scored = LinearRegressionModel.load(model_path).transform(_vectorized(cases))
+def predict_maxima(cases: DataFrame, model_path: str | None) -> DataFrame:
+    """Replace the features by the saved model's ``predicted_max``; without one, by no change."""
+    if model_path is None:
+        scored = cases.withColumn("prediction", F.lit(0.0))
+    else:
+        scored = LinearRegressionModel.load(model_path).transform(_vectorized(cases))
     predicted = F.col("previous_max") + F.col("prediction")
     return scored.withColumn("predicted_max", predicted).drop("features", "prediction")
 

@@ -1,4 +1,4 @@
-"""Merge intervals that follow each other closely: episodes, sessions, runs."""
+"""Merge intervals of time that follow each other closely into episodes or sessions."""
 
 from collections.abc import Callable, Sequence
 

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.thermopeak.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
 
+# Slices are hashed to tasks, which evens out only if there are many more of them than tasks.
 _SLICES_PER_TASK = 4
+_SPARE_SLICES = 128
 _SAMPLES_PER_SLICE = 16
 _FLOOD_SAMPLES = 4
 _SLICE = "_slice"
@@ -208,8 +210,8 @@ def _sample_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     """The positions of some rows; their number depends on the shuffle width, not on the input."""
     settings = rows.sparkSession.conf
     slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = _SLICES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLES_PER_SLICE * slices
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    wanted = _SAMPLES_PER_SLICE * (_SLICES_PER_TASK * tasks + _SPARE_SLICES)
 
     positions = rows.select(_position(rows, keys, order))
     candidates = positions.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).persist()

@@ -15,11 +15,11 @@ from thermopeak.functions.times import (
     floor_to,
     window_start,
 )
-from thermopeak.operators.intervals import merge_intervals
 from thermopeak.operators.maxima import window_max, with_nearby_windows
 from thermopeak.operators.ordered import SUM, following, previous, scan, so_far
 from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.spans import span_totals
+from thermopeak.session import materialize
 from thermopeak.sources.schemas import MESSAGE_ORDER
 
 PUBLISHER = ("publisher_id",)
@@ -144,25 +144,27 @@ def stuck_runs(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     """Runs in which a publisher sent the same number at least ``min_readings`` times in a row."""
     if min_readings < 2:
         raise ValueError("A run of repeated values has at least two readings.")
-    numbered = scan(
+    rows = scan(
         readings,
         PUBLISHER,
         MESSAGE_ORDER,
         place=so_far(SUM, F.lit(1)),
-        opening=previous(F.struct(*MESSAGE_ORDER, "reading")),
+        earlier=previous("reading"),
+        later=following("reading"),
     )
-    repeats = numbered.where(F.col("reading") == F.col("opening.reading")).withColumns(
-        {"start": F.col("place"), "end": F.col("place")}
-    )
-    runs = merge_intervals(repeats, [*PUBLISHER, "reading"], 1, opening=F.min, arrived_at=F.max)
-    return runs.select(
-        F.col("opening.message_id").alias("first_message_id"),
+    repeats, repeated = (F.col("reading").eqNullSafe(F.col(side)) for side in ("earlier", "later"))
+    # Only the first and the last reading of each run remain, so that they are neighbours.
+    ends = materialize(rows.where(repeats != repeated).drop("earlier"))
+    runs = scan(ends, PUBLISHER, ["place"], last=following(F.struct("place", "arrived_at")))
+    length = F.col("last.place") - F.col("place") + 1
+    return runs.where(repeated & (length >= min_readings)).select(
+        F.col("message_id").alias("first_message_id"),
         "publisher_id",
-        F.col("opening.arrived_at").alias("started_at"),
-        F.col("arrived_at").alias("ended_at"),
+        F.col("arrived_at").alias("started_at"),
+        F.col("last.arrived_at").alias("ended_at"),
         "reading",
-        (F.col("end") - F.col("start") + 2).alias("readings"),
-    ).where(F.col("readings") >= min_readings)
+        length.alias("readings"),
+    )
 
 
 def skipped_ticks(messages: DataFrame, longest_gap_seconds: int = 10) -> DataFrame:

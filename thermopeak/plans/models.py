@@ -52,11 +52,13 @@ def window_anomalies(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def next_max_forecast(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train and save a forecast of the next five-second maximum, and run it on the latest day."""
-    windows = materialize(forecast.window_summaries(plausible(_readings(spark, data_dir))))
-    start = F.col("window_start_ms")
-    held_out = start >= last_day_start(windows, start)
-    cases, model_path = forecast.forecast_cases(windows), _new_model_path(spark, work_dir)
-    forecast.train_forecast(cases.where(~held_out), model_path)
+    readings = plausible(_readings(spark, data_dir))
+    held_out = F.col("window_start_ms") >= last_day_start(readings, F.unix_millis("arrived_at"))
+    cases = materialize(forecast.forecast_cases(readings))
+    history, model_path = cases.where(~held_out), None
+    if not history.isEmpty():
+        model_path = _new_model_path(spark, work_dir)
+        forecast.train_forecast(history, model_path)
     return forecast.predict_maxima(cases.where(held_out), model_path)
 
 
