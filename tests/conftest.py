@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_data
 from tests.support import land, settings
-from thermopeak.operators.ordered import MIN_SLICE_ROWS_SETTING
+from thermopeak.operators.slices import MIN_SLICE_ROWS_SETTING
 from thermopeak.session import build_session
 from thermopeak.sources.schemas import SCHEMAS
 

@@ -6,7 +6,7 @@ from tests.support import at, land, message, record, rows
 from thermopeak.plans.live import live_broker_max_job
 from thermopeak.sources.brokers import bootstrap_servers
 from thermopeak.streaming import live
-from thermopeak.streaming.queue_max import stop_when_idle
+from thermopeak.streaming.clocks import stop_when_idle
 from thermopeak.streaming.runner import CATCH_UP
 
 KAFKA_SCHEMA = (

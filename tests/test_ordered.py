@@ -11,6 +11,7 @@ from tests.support import rows, settings
 from thermopeak.operators import ordered
 from thermopeak.operators.intervals import merge_events
 from thermopeak.operators.ordered import MAX, MIN, SUM
+from thermopeak.operators.slices import MIN_SLICE_ROWS_SETTING
 from thermopeak.operators.spans import span_totals
 
 pytestmark = pytest.mark.usefixtures("small_slices")
@@ -44,7 +45,7 @@ def fold(how, part: list[tuple]):
 def test_scan_equals_brute_force(spark, keys, slice_rows):
     data = skewed_rows()
     copies = data[::7] + data[:2] * 250
-    with settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: slice_rows}):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
         found = ordered.scan(
             table(spark, "key time id value", data + copies),
             keys,

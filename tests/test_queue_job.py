@@ -9,6 +9,7 @@ from thermopeak.operators.results import published_max
 from thermopeak.plans.queue_job import wall_clock_max_job
 from thermopeak.sources.feeds import table_path
 from thermopeak.streaming import alerts, queue_max
+from thermopeak.streaming.clocks import stop_when_idle
 from thermopeak.streaming.runner import LIVE, Pace
 
 
@@ -89,7 +90,7 @@ def test_the_live_clock_closes_idle_windows_and_keeps_its_grid_over_a_restart(sp
     started = time.time() - START_MS / 1_000
     for readings in ([(0, 21), (99, 24)], [(0, 22)]):
         queue.send(*readings)
-        queue_max.stop_when_idle(queue_max.run_wall_clock_max(spark, *queue.places))
+        stop_when_idle(queue_max.run_wall_clock_max(spark, *queue.places))
     (first, first_max), (second, second_max) = queue.published()
     assert (first_max, second_max) == (24, 22)
     assert started - 1 <= first < second <= time.time() - START_MS / 1_000 - 5

@@ -89,7 +89,8 @@ def test_an_arrival_log_reads_only_commits_of_the_same_times(spark, tmp_path):
     day = 86_400
     batches = [[(1, 0), (1, 0)], [(2, day)], [(1, 0), (3, 1), (4, 2 * day)]]
     for number, batch in enumerate(batches):
-        log = ArrivalLog(spark, str(tmp_path), ["message_id"])
-        log.append_unseen(number, frame(spark, "queue_messages", [message(*m, 20) for m in batch]))
+        log = ArrivalLog(spark, str(tmp_path))
+        messages = frame(spark, "queue_messages", [message(*each, 20) for each in batch])
+        log.add(number, messages, once_per=["message_id"])
     assert rows(log.read(), "message_id") == [(1,), (2,), (3,), (4,)]
     assert not any("commit=1" in file for file in log.around(2, margin_us=0).inputFiles())

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermopeak.operators.ordered import SUM, scan, so_far
+from thermopeak.operators.ordered import row_number, scan
 from thermopeak.operators.repeats import once_per_message
 from thermopeak.session import materialize
 
@@ -73,7 +73,7 @@ def _starts(points: DataFrame, clusters: int) -> list[Centres]:
         points.withColumn("nanodegrees", F.floor(level * 1e9)),
         [],
         ["nanodegrees", "publisher_id"],
-        place=so_far(SUM, F.lit(1)),
+        place=row_number(),
     )
     means = (
         ranked.select(*_POINT, F.posexplode(F.array(group, band)).alias("start", "cluster"))

@@ -25,6 +25,9 @@ STEP_SIZES = (0, 2, 4, 8, 16, 32)
 # A change across a longer pause than this says nothing about the sensor.
 LONGEST_STEP_MS = MINUTE_MS
 
+# The kinds of row on a timeline. Edges sort first, so a stretch includes its start but not its end.
+_START, _END, _READING = range(3)
+
 _VERDICTS_FILE = "verdicts.json"
 
 
@@ -36,27 +39,22 @@ def describe_inspections(
     Counts for a stretch are running counts at its end minus those at its start, so stretches may
     be long or overlap without ever being joined to their readings.
     """
-    bounded = inspections.where(F.col("to_ts") > F.col("from_ts"))
-    edges = bounded.select(
+    edges = inspections.where(F.col("to_ts") > F.col("from_ts")).select(
         "publisher_id",
         F.col("inspection_id").alias("id"),
-        F.stack(F.lit(2), "from_ts", F.lit(-1), "to_ts", F.lit(1)).alias("at", "sign"),
-    )
-    is_reading = F.col("sign").isNull()
-    timeline = (
-        materialize(_steps(readings))
-        .unionByName(edges, allowMissingColumns=True)
-        .withColumn("is_reading", is_reading.cast("int"))
+        F.stack(F.lit(2), "from_ts", F.lit(_START), "to_ts", F.lit(_END)).alias("at", "kind"),
     )
+    timeline = materialize(_steps(readings)).unionByName(edges, allowMissingColumns=True)
+    is_reading, sign = F.col("kind") == _READING, F.when(F.col("kind") == _END, 1).otherwise(-1)
 
     larger = {f"over_{size}": F.col("step") > size for size in STEP_SIZES}
     counted = {"readings": is_reading, **larger}
     running = {name: so_far(SUM, test.cast("long")) for name, test in counted.items()}
     totals = (
-        scan(timeline, ["publisher_id"], ["at", "is_reading", "id"], **running)
+        scan(timeline, ["publisher_id"], ["at", "kind", "id"], **running)
         .where(~is_reading)
         .groupBy(F.col("id").alias("inspection_id"))
-        .agg(*(F.sum(F.col("sign") * F.zeroifnull(name)).alias(name) for name in counted))
+        .agg(*(F.sum(sign * F.zeroifnull(name)).alias(name) for name in counted))
         .where(F.col("readings") >= min_readings)
     )
     features = F.array(*(F.try_divide(name, "readings") for name in larger))
@@ -73,6 +71,7 @@ def _steps(readings: DataFrame) -> DataFrame:
         "publisher_id",
         F.col("message_id").alias("id"),
         F.col("arrived_at").alias("at"),
+        F.lit(_READING).alias("kind"),
         F.when(pause <= LONGEST_STEP_MS * MICROS_PER_MS, step).alias("step"),
     )
 

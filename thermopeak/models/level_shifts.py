@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermopeak.operators.ordered import SUM, scan, so_far
+from thermopeak.operators.ordered import SUM, row_number, scan, so_far
 from thermopeak.session import materialize
 
 # This is the only module that runs in Python workers. It travels with its tasks, so that executors
@@ -132,7 +132,7 @@ def _best_cuts(series: DataFrame, rule: CutRule, task_windows: int) -> DataFrame
         series,
         _SEGMENT,
         ["window_start_ms"],
-        left_count=so_far(SUM, F.lit(1)),
+        left_count=row_number(),
         left_sum=so_far(SUM, "max_reading"),
     ).withColumn("block", F.floor(F.col("left_count") / task_windows))
     for keys in ([*_SEGMENT, "block"], _SEGMENT):

@@ -3,11 +3,12 @@
 Every pass is checkpointed, so the loss of an executor costs at most one pass.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermopeak.functions.folds import Aggregate, folded
 from thermopeak.session import materialize
 
 
@@ -56,7 +57,7 @@ def _rename(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
 
 def subtree_totals(
-    links: DataFrame, values: DataFrame, keys: Sequence[str], **folds: Callable[[str], Column]
+    links: DataFrame, values: DataFrame, keys: Sequence[str], /, **folds: Aggregate
 ) -> DataFrame:
     """Fold ``values`` over each node and everything below it, separately for each of ``keys``.
 
@@ -66,7 +67,6 @@ def subtree_totals(
     Totals are handed 1, 2, 4, ... levels up (pointer doubling), so even a long chain needs no table
     of all ancestor pairs.
     """
-    folded = [how(name).alias(name) for name, how in folds.items()]
     jumps, trapped = _doubling_jumps(links)
     totals = values
     for jump in jumps:
@@ -75,11 +75,11 @@ def subtree_totals(
             totals.join(jump, "node", "left")
             .select(receivers.alias("node"), *keys, *folds)
             .groupBy("node", *keys)
-            .agg(*folded)
+            .agg(*folded(folds))
         )
 
     on_cycles = trapped.select(F.col("target").alias("node"), "cycle").distinct()
-    cycle_totals = values.join(trapped, "node").groupBy("cycle", *keys).agg(*folded)
+    cycle_totals = values.join(trapped, "node").groupBy("cycle", *keys).agg(*folded(folds))
     return totals.join(on_cycles, "node", "left_anti").unionByName(
         cycle_totals.join(on_cycles, "cycle").drop("cycle")
     )

@@ -1,15 +1,15 @@
 """Merge intervals of time that follow each other closely into episodes or sessions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermopeak.functions.folds import Aggregate, folded
 from thermopeak.functions.times import floor_to
 
 _STEPS_PER_BLOCK = 4_096
-
-Aggregate = Callable[[str], Column]
+_BOUNDS = {"start": F.min, "end": F.max}
 
 
 def merge_intervals(
@@ -39,11 +39,7 @@ def merge_events(
     aggregate thins them out before anything is shuffled.
     """
     stretches = events.groupBy(*keys, floor_to(F.col("start"), gap).alias("_stretch"))
-    return merge_intervals(stretches.agg(*_folded(folds)), keys, gap, **folds)
-
-
-def _folded(folds: dict[str, Aggregate]) -> list[Column]:
-    return [how(name).alias(name) for name, how in {"start": F.min, "end": F.max, **folds}.items()]
+    return merge_intervals(stretches.agg(*folded(_BOUNDS | folds)), keys, gap, **folds)
 
 
 def _merge_within(
@@ -56,6 +52,6 @@ def _merge_within(
         .withColumn("_apart", apart)
         .withColumn("_island", F.count_if("_apart").over(in_order))
         .groupBy(*keys, "_part", "_island")
-        .agg(*_folded(folds))
+        .agg(*folded(_BOUNDS | folds))
         .drop("_part", "_island")
     )

@@ -16,7 +16,7 @@ def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 
 
 def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow aggregate once, and broadcast it if it turns out to be small.
+    """Compute a narrow lookup table once, and broadcast it if it turns out to be small.
 
     Spark cannot estimate the size of an aggregate, and would shuffle the large side before finding
     out. Above the bound the join does shuffle, and adaptive execution splits its hot keys.

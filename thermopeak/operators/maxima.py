@@ -108,18 +108,18 @@ def keyed_window_max(readings: DataFrame, size_ms: int) -> DataFrame:
     return unpack_winner(windows.agg(F.max(contender()).alias("winner")))
 
 
-def max_changelog(readings: DataFrame, size_ms: int, weight: Column | None = None) -> DataFrame:
+def max_changelog(readings: DataFrame, size_ms: int, weight: Column | int = 1) -> DataFrame:
     """Give each topic reading its sensor's and window's maximum so far, in arrival order.
 
     Adds ``window_start_ms``, ``max_reading``, ``max_text`` and ``update_no``, which counts the
-    window's readings from 1. A row counts as ``weight`` readings if that is given.
+    window's readings from 1. A row that stands for several readings can be given that ``weight``.
     """
     updates = scan(
         readings.select("*", window_start("record_ts", size_ms)),
         ["window_start_ms", "sensor_key"],
         RECORD_ORDER,
         winner=so_far(MAX, contender()),
-        update_no=so_far(SUM, F.lit(1) if weight is None else weight),
+        update_no=so_far(SUM, F.lit(weight)),
     )
     return unpack_winner(updates)
 

@@ -10,7 +10,7 @@ from thermopeak.defaults import SOURCE_TOPIC
 from thermopeak.functions.bitmaps import bit_of, word_bits, word_of
 from thermopeak.functions.payloads import has_supported_body, message_payload
 from thermopeak.operators.joins import join_register, lookup_side
-from thermopeak.operators.ordered import MAX, SUM, previous, scan, so_far
+from thermopeak.operators.ordered import MAX, previous, row_number, scan, so_far
 from thermopeak.operators.readings import decode_records
 from thermopeak.operators.repeats import count_once
 from thermopeak.session import materialize
@@ -53,17 +53,19 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     Records and commits share one timeline, on which a running maximum does the as-of join.
     """
     appended = records.select(*PARTITION, F.col("arrived_at").alias("at"), "record_offset")
-    # At the same instant a commit comes after the records, so that it sees them.
-    moment = 2 * F.unix_micros("at") + F.col("commit_id").isNotNull().cast("long")
+    is_commit = F.col("commit_id").isNotNull()
     timeline = (
         commits.withColumnRenamed("committed_at", "at")
         .unionByName(appended, allowMissingColumns=True)
-        .withColumns({"moment": moment, "id": F.coalesce("commit_id", "record_offset")})
+        .withColumn("is_commit", is_commit.cast("int"))
+        .withColumn("id", F.coalesce("commit_id", "record_offset"))
     )
+    # At the same instant a commit comes after the records, so that it sees them.
+    order = ["at", "is_commit", "id"]
     log_end = F.col("newest") + 1
     return (
-        scan(timeline, PARTITION, ["moment", "id"], newest=so_far(MAX, "record_offset"))
-        .where(F.col("commit_id").isNotNull())
+        scan(timeline, PARTITION, order, newest=so_far(MAX, "record_offset"))
+        .where(is_commit)
         .select(
             "commit_id",
             "group_name",
@@ -129,7 +131,7 @@ def messages_as_records(
         .withColumn("partition_id", F.pmod(route, partitions))
         .drop("publisher_id")
     )
-    return scan(routed, ["partition_id"], MESSAGE_ORDER, place=so_far(SUM, F.lit(1))).select(
+    return scan(routed, ["partition_id"], MESSAGE_ORDER, place=row_number()).select(
         (F.col("place") - 1).alias("record_offset"),
         F.lit(topic).alias("topic"),
         "partition_id",

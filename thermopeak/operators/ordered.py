@@ -1,45 +1,34 @@
 """Window functions that survive a hot key.
 
 ``Window.partitionBy(key).orderBy(time)`` sorts each key in one task, which stalls when a gateway
-sends a third of all rows or when there is no key at all. ``scan`` gives the same answers in three
-steps:
+sends a third of all rows or when there is no key at all. ``scan`` gives the same answers, and still
+shuffles the rows only once:
 
-1. A small sample picks cut points that split the large groups into slices of even size.
+1. Large groups are cut into slices of even size.
 2. Ordinary window functions run inside each slice.
-3. One summary row per slice carries the result over to the slices next to it.
+3. One summary row per slice carries the results over to the other slices of its group.
 
-The sample only decides where the work is split; the answers are exact for any cut points. If no
-group is large, all that remains is the plain window.
+If no group is large, all that remains is the plain window.
 """
 
 import functools
-import json
 import operator
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS_SETTING = "spark.thermopeak.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 32_768
-
-# Slices are hashed to tasks, which evens out only if there are many more of them than tasks.
-_SLICES_PER_TASK = 4
-_SPARE_SLICES = 128
-_SAMPLES_PER_SLICE = 16
-_FLOOD_SAMPLES = 4
-_SLICE = "_slice"
-
-Position = tuple[int, ...]
+from thermopeak.functions.folds import Aggregate, folded
+from thermopeak.operators.repeats import count_once
+from thermopeak.operators.slices import SLICE, slice_groups
 
 
 @dataclass(frozen=True)
 class Fold:
     """An aggregate, and the way to combine its results over two stretches of rows."""
 
-    aggregate: Callable[[Column | str], Column]
+    aggregate: Aggregate
     combine: Callable[[Column, Column], Column]
 
 
@@ -50,26 +39,24 @@ SUM = Fold(F.sum, lambda near, far: F.coalesce(near + far, near, far))
 
 @dataclass(frozen=True)
 class _Running:
+    """A fold over all rows on one side."""
+
     fold: Fold
     value: Column | str
     looks_ahead: bool
     with_own_row: bool
 
-    @property
-    def minds_copies(self) -> bool:
-        return self.fold is SUM
-
-    def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
+    def within(self, groups: Sequence[str], order: Sequence[str]) -> Column:
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-        end = Window.currentRow if self.with_own_row else -1
-        return self.fold.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if self.with_own_row else -1)
+        return self.fold.aggregate(self.value).over(frame)
 
-    def summary(self, order: Sequence[str]) -> Column:
-        return self.fold.aggregate(self.value)
+    def to_summarise(self, order: Sequence[str]) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
 
     def from_other_slices(self, summary: str, keys: Sequence[str]) -> Column:
-        return replace(self, with_own_row=False).over(summary, keys, [_SLICE])
+        return replace(self, value=summary, with_own_row=False).within(keys, [SLICE])
 
     def combine(self, near: Column, far: Column) -> Column:
         return self.fold.combine(near, far)
@@ -77,19 +64,24 @@ class _Running:
 
 @dataclass(frozen=True)
 class _Neighbour:
+    """The value in the next row on one side. A slice is summarised by its outermost row."""
+
     value: Column | str
     looks_ahead: bool
-    minds_copies = False
 
-    def over(self, value: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
+    @property
+    def fold(self) -> Fold:
+        return MIN if self.looks_ahead else MAX
+
+    def within(self, groups: Sequence[str], order: Sequence[str]) -> Column:
         shift = F.lead if self.looks_ahead else F.lag
-        return shift(value).over(Window.partitionBy(*groups).orderBy(*order))
+        return shift(self.value).over(Window.partitionBy(*groups).orderBy(*order))
 
-    def summary(self, order: Sequence[str]) -> Column:
-        return (F.min_by if self.looks_ahead else F.max_by)(self.value, F.struct(*order))
+    def to_summarise(self, order: Sequence[str]) -> Column:
+        return F.named_struct(F.lit("place"), F.struct(*order), F.lit("value"), self.value)
 
     def from_other_slices(self, summary: str, keys: Sequence[str]) -> Column:
-        return self.over(summary, keys, [_SLICE])
+        return replace(self, value=f"{summary}.value").within(keys, [SLICE])
 
     def combine(self, near: Column, far: Column) -> Column:
         return F.coalesce(near, far)
@@ -128,127 +120,61 @@ def from_here(fold: Fold, value: Column | str) -> Measure:
     return _Running(fold, value, looks_ahead=True, with_own_row=True)
 
 
+def row_number() -> Measure:
+    """The row's place in its group, from 1."""
+    return so_far(SUM, F.lit(1))
+
+
 def scan(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 
-    The order columns are integers or timestamps, never null, and the last is the finest, such as an
-    id. Rows that are equal in keys and order are copies, of which one is kept. They lie side by
-    side once sorted, so that takes no shuffle of its own.
+    ``order`` is a sort column, followed by the columns that identify a row in its group unless the
+    first does so itself. All are integers or timestamps, and never null. Of a row's copies one is
+    kept; they lie side by side once sorted, so that takes no shuffle of its own.
     """
-    sample = _sample_positions(rows, keys, order)
-    rows = _thin_floods(rows, order, sample)
-    cuts = _choose_cuts(sample)
-    if not cuts:
-        return _without_copies(rows, keys, order).withColumns(_over(measures, keys, order))
-
-    large = _group_hash(keys).isin(list({cut[0] for cut in cuts}))
-    sliced = _with_slice(rows, F.when(large, _position(rows, keys, order)), cuts)
-    groups = [*keys, _SLICE]
-    unique = _without_copies(sliced, groups, order)
+    sliced = slice_groups(rows, keys, order)
+    groups, identity = [*keys, SLICE], order[1:] or order
+    same = (previous(name).within(groups, order).eqNullSafe(F.col(name)) for name in identity)
+    measured = (
+        sliced.rows.withColumn("_copy", functools.reduce(operator.and_, same))
+        .where(~F.col("_copy"))
+        .withColumns({name: each.within(groups, order) for name, each in measures.items()})
+    )
+    if sliced.is_split is None:
+        return measured.select(*rows.columns, *measures)
 
     # At most two rows per cut, whatever the size of the input: safe to broadcast.
-    summaries = (
-        (unique if any(measure.minds_copies for measure in measures.values()) else sliced)
-        .where(large)
-        .groupBy(*groups)
-        .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
-    )
-    carried = summaries.select(
+    carried = _summaries(sliced.rows.where(sliced.is_split), groups, order, identity, measures)
+    carried = carried.select(
         F.struct(*groups).alias("_into"),
-        *(
-            measure.from_other_slices(name, keys).alias(f"_carried_{name}")
-            for name, measure in measures.items()
-        ),
+        *(each.from_other_slices(name, keys).alias(_far(name)) for name, each in measures.items()),
     )
+    whole = {name: each.combine(F.col(name), F.col(_far(name))) for name, each in measures.items()}
     return (
-        unique.withColumns(_over(measures, groups, order))
-        .join(F.broadcast(carried), F.struct(*groups) == F.col("_into"), "left")
-        .select(
-            *rows.columns,
-            *(
-                measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-                for name, measure in measures.items()
-            ),
-        )
+        measured.join(F.broadcast(carried), F.struct(*groups) == F.col("_into"), "left")
+        .withColumns(whole)
+        .select(*rows.columns, *measures)
     )
 
 
-def as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
-    """The order columns as 64-bit integers that sort the same way."""
-    types = dict(rows.dtypes)
-    return [
-        F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("long")
-        for name in order
-    ]
-
-
-def _over(
-    measures: dict[str, Measure], groups: Sequence[str], order: Sequence[str]
-) -> dict[str, Column]:
-    return {name: each.over(each.value, groups, order) for name, each in measures.items()}
-
+def _far(name: str) -> str:
+    return f"_far_{name}"
 
-def _without_copies(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*groups).orderBy(*order)
-    same = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order)
-    is_copy = functools.reduce(operator.and_, same)
-    return rows.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
 
-
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
-
-
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A row's place when all groups are laid end to end."""
-    return F.array(_group_hash(keys), *as_integers(rows, order))
-
-
-def _sample_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Position]:
-    """The positions of some rows; their number depends on the shuffle width, not on the input."""
-    settings = rows.sparkSession.conf
-    slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLES_PER_SLICE * (_SLICES_PER_TASK * tasks + _SPARE_SLICES)
-
-    positions = rows.select(_position(rows, keys, order))
-    candidates = positions.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).persist()
-    try:
-        share = wanted / max(candidates.count(), wanted)
-        return [tuple(position) for (position,) in candidates.sample(share, seed=1).collect()]
-    finally:
-        candidates.unpersist()
-
-
-def _thin_floods(rows: DataFrame, order: Sequence[str], sample: list[Position]) -> DataFrame:
-    """No cut can split the copies of one row, so reduce a flood of them before the shuffle."""
-    floods = [position[-1] for position, seen in Counter(sample).items() if seen >= _FLOOD_SAMPLES]
-    if not floods:
-        return rows
-    flooded = as_integers(rows, order)[-1].isin(floods)
-    return rows.where(~flooded).union(rows.where(flooded).distinct())
-
-
-def _choose_cuts(sample: list[Position]) -> list[Position]:
-    """Evenly spaced positions within the groups that are larger than a slice."""
-    cuts = sorted(set(sample))[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    cuts_in_group = Counter(cut[0] for cut in cuts)
-    return [cut for cut in cuts if cuts_in_group[cut[0]] > 1]
-
-
-def _with_slice(rows: DataFrame, position: Column, cuts: list[Position]) -> DataFrame:
-    """Add a slice number that rises with each cut passed; null where ``position`` is null.
-
-    It is a binary search with one projection per level, which keeps it inside generated code.
-    """
-    depth = len(cuts).bit_length()
-    padded = cuts + [cuts[-1]] * (2**depth - 1 - len(cuts))
-    node = F.col(_SLICE)
-    rows = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
-    for height in reversed(range(depth)):
-        level = json.dumps(padded[2**height - 1 :: 2 ** (height + 1)])
-        pivot = F.from_json(F.lit(level), "array<array<bigint>>")[node]
-        rows = rows.withColumn(_SLICE, 2 * node + (F.col("_position") >= pivot).cast("int"))
-    return rows.drop("_position")
+def _summaries(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    identity: Sequence[str],
+    measures: dict[str, Measure],
+) -> DataFrame:
+    """Each measure's fold over each slice, by partial aggregates. Only sums mind copies."""
+    rows = rows.withColumns({name: each.to_summarise(order) for name, each in measures.items()})
+    folds = {name: each.fold.aggregate for name, each in measures.items()}
+    if sums := [name for name, each in measures.items() if each.fold is SUM]:
+        others = {name: how for name, how in folds.items() if name not in sums}
+        counted = count_once(rows, [*groups, *sums], identity, **others)
+        rows = counted.withColumns({name: F.col(name) * F.col("count") for name in sums})
+    return rows.groupBy(*groups).agg(*folded(folds))

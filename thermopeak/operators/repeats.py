@@ -3,12 +3,13 @@
 Both reduce copies before the shuffle, so even a flood of one message loads no single task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.functions.bitmaps import word_bits, word_of
+from thermopeak.functions.folds import Aggregate, folded
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:
@@ -17,21 +18,16 @@ def once_per_message(messages: DataFrame) -> DataFrame:
 
 
 def count_once(
-    rows: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    /,
-    **folds: Callable[[str], Column],
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str], /, **folds: Aggregate
 ) -> DataFrame:
     """Per key, the exact ``count`` of distinct identities, and ``folds`` of other columns.
 
     The last identity column is an integer id. It is shuffled as a bitmap, not row by row.
     """
     *scope, identifier = identity
-    folded = [how(name).alias(name) for name, how in folds.items()]
-    words = rows.groupBy(*keys, *scope, word_of(F.col(identifier)))
     return (
-        words.agg(word_bits(F.col(identifier)), *folded)
+        rows.groupBy(*keys, *scope, word_of(F.col(identifier)))
+        .agg(word_bits(F.col(identifier)), *folded(folds))
         .groupBy(*keys)
-        .agg(F.sum(F.bit_count("bits")).alias("count"), *folded)
+        .agg(F.sum(F.bit_count("bits")).alias("count"), *folded(folds))
     )

@@ -16,7 +16,7 @@ from thermopeak.functions.times import (
     window_start,
 )
 from thermopeak.operators.maxima import window_max, with_nearby_windows
-from thermopeak.operators.ordered import SUM, following, previous, scan, so_far
+from thermopeak.operators.ordered import following, previous, row_number, scan
 from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.spans import span_totals
 from thermopeak.session import materialize
@@ -148,7 +148,7 @@ def stuck_runs(readings: DataFrame, min_readings: int = 20) -> DataFrame:
         readings,
         PUBLISHER,
         MESSAGE_ORDER,
-        place=so_far(SUM, F.lit(1)),
+        place=row_number(),
         earlier=previous("reading"),
         later=following("reading"),
     )

@@ -11,8 +11,9 @@ from thermopeak.plans.places import Places
 from thermopeak.sources import brokers
 from thermopeak.sources.feeds import table_path
 from thermopeak.sources.tables import Log
+from thermopeak.streaming.clocks import stop_when_idle
 from thermopeak.streaming.live import run_live_queue_max, run_live_topic_max
-from thermopeak.streaming.queue_max import read_results, run_queue_max, stop_when_idle
+from thermopeak.streaming.queue_max import read_results, run_queue_max
 from thermopeak.streaming.runner import CATCH_UP
 from thermopeak.streaming.topic_max import run_topic_max
 

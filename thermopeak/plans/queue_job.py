@@ -9,6 +9,7 @@ from thermopeak.plans.places import Places
 from thermopeak.sources.feeds import at_address, read_table, table_path
 from thermopeak.sources.replay import deliveries
 from thermopeak.streaming import queue_max
+from thermopeak.streaming.clocks import stop_when_idle
 
 
 def queue_max_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def wall_clock_max_job(
     Messages are timed by when the job takes them, so a stored backlog falls into one window.
     """
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
-    queue_max.stop_when_idle(queue_max.run_wall_clock_max(spark, source, at.output, at.checkpoint))
+    stop_when_idle(queue_max.run_wall_clock_max(spark, source, at.output, at.checkpoint))
     return queue_max.read_results(spark, at.output).select(
         "window_start_ms", F.unix_millis("arrived_at").alias("window_end_ms"), published_max()
     )

@@ -1,4 +1,4 @@
-"""A log that stores each message or record once, however far apart its copies are delivered."""
+"""A log that finds rows by arrival time, for example to store each message or record only once."""
 
 import functools
 import operator
@@ -30,26 +30,32 @@ def _overlap(these: Ranges, those: Ranges) -> bool:
 
 
 class ArrivalLog(Log):
-    """A log that knows which arrival times each commit covers.
+    """A log that knows which arrival times each commit covers, and reads only those it needs."""
 
-    Copies share their arrival time, so a batch is compared only with the stored rows of its own
-    times. That is exact for any delivery order, and needs neither a watermark nor a state store.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._identity = list(identity)
         self._ranges: dict[int, Ranges] = {number: self.note(number) for number in self.numbers()}
 
-    def append_unseen(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add one copy of each row whose identity the log does not hold yet."""
+    def add(
+        self,
+        number: int,
+        rows: DataFrame,
+        once_per: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Add ``rows`` as commit ``number``; with ``once_per``, only identities that are new.
+
+        Copies share their arrival time, so a batch is compared only with the stored rows of its own
+        times. That is exact for any delivery order, and needs no watermark and no state store.
+        """
         if number in self._ranges:
             return
-        ranges = arrival_ranges(rows)
-        unseen = rows.distinct()
-        if self._covering(ranges):
-            unseen = unseen.join(self._within(ranges), self._identity, "left_anti")
-        self.append(number, unseen.select(rows.columns), partition_by, note=ranges)
+        ranges, columns = arrival_ranges(rows), rows.columns
+        if once_per:
+            rows = rows.distinct()
+            if self._covering(ranges):
+                rows = rows.join(self._within(ranges), list(once_per), "left_anti").select(columns)
+        self.append(number, rows, partition_by, note=ranges)
         self._ranges[number] = ranges
 
     def around(self, number: int, margin_us: int) -> DataFrame:

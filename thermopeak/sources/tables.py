@@ -8,12 +8,13 @@ this needs a file system with atomic renames and one writer per output.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermopeak.functions.folds import Aggregate, folded
 from thermopeak.sources.files import Folder
 
 _COMMIT = "commit="
@@ -146,7 +147,7 @@ class Table(_Commits):
         number: int,
         rows: DataFrame,
         keys: Sequence[str],
-        folds: Mapping[str, Callable[[str], Column]],
+        folds: Mapping[str, Aggregate],
         section: Column,
         touched: Collection[int] | None = None,
     ) -> None:
@@ -158,18 +159,14 @@ class Table(_Commits):
         """
         if self.includes(number):
             return
-
-        def fold(frame: DataFrame) -> DataFrame:
-            return frame.groupBy(*keys).agg(*(how(name).alias(name) for name, how in folds.items()))
-
         folders = self._current_folders()
-        merged = changes = fold(rows)
+        merged = changes = rows.groupBy(*keys).agg(*folded(folds))
         try:
             if folders:
                 if touched is None:
                     sections = changes.persist().select(section).distinct()
                     touched = [value for (value,) in sections.collect()]
-                merged = fold(changes.unionByName(self.read(touched)))
+                merged = changes.unionByName(self.read(touched)).groupBy(*keys).agg(*folded(folds))
                 folders = sorted(set(folders) - set(_holding(folders, touched)))
             staged = self._stage(merged.withColumn(_SECTION, section), [_SECTION])
         finally:

@@ -17,8 +17,8 @@ from thermopeak.session import materialize
 from thermopeak.sources.feeds import at_address, read_feed
 from thermopeak.sources.schemas import MESSAGE_ORDER
 from thermopeak.sources.tables import Log, Table
+from thermopeak.streaming.clocks import run_on_stored_clock
 from thermopeak.streaming.in_order import InArrivalOrder
-from thermopeak.streaming.queue_max import run_on_arrival_time
 from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, run_batches, run_to_files
 
 RISE_SCHEMA = (
@@ -152,7 +152,7 @@ def run_rapid_rises(
         )
         return run_to_files(rises, output, checkpoint, pace)
 
-    return run_on_arrival_time(
+    return run_on_stored_clock(
         spark, source, checkpoint, pace, run, address, size_ms, close_last_window
     )
 

@@ -14,7 +14,7 @@ from thermopeak.sources.feeds import (
     with_address_folder,
     with_topic_folder,
 )
-from thermopeak.sources.schemas import SCHEMAS
+from thermopeak.sources.schemas import RECORD_IDENTITY, SCHEMAS
 from thermopeak.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -49,9 +49,9 @@ def run_topic_mirror(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Store each record of every topic exactly once, in folders by topic."""
-    mirror = ArrivalLog(spark, output, ["topic", "partition_id", "record_offset"])
+    mirror = ArrivalLog(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        mirror.append_unseen(batch_id, with_topic_folder(batch), [TOPIC_FOLDER])
+        mirror.add(batch_id, with_topic_folder(batch), ["topic", *RECORD_IDENTITY], [TOPIC_FOLDER])
 
     return run_batches(record_stream(spark, source, pace), process, output, checkpoint, pace)

@@ -61,7 +61,7 @@ def run_feed_match(
     the stretches of time that it touches. One feed may thus lag the other by any amount.
     """
     tolerance = tolerance_ms * MICROS_PER_MS
-    seen = ArrivalLog(spark, f"{checkpoint}/readings", _IDENTITY)
+    seen = ArrivalLog(spark, f"{checkpoint}/readings")
     table = Table(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,7 @@ def run_feed_match(
             queue = batch.where("from_queue").drop("sensor_key")
             keyed = join_register(queue, register, "publisher_id")
             both = keyed.unionByName(batch.where(~F.col("from_queue")))
-            seen.append_unseen(batch_id, both.drop("publisher_id"))
+            seen.add(batch_id, both.drop("publisher_id"))
         finally:
             batch.unpersist()
         # A new record affects readings one tolerance away, whose other twins lie one further.

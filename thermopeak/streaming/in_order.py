@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermopeak.operators.ordered import as_integers
+from thermopeak.operators.slices import as_integers
 from thermopeak.sources.tables import Log, Table
 
 logger = logging.getLogger(__name__)

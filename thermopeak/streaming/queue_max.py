@@ -1,14 +1,4 @@
-"""The queue job: one final maximum per window of arrival time, and its receiver.
-
-Windows live in Spark's state store and are published once the watermark passes their end. Only
-rows can move a watermark, so the readings are joined by *ticks*: rows that hold nothing but a time.
-A tick closes the last window of a finished feed, and a tick a second keeps a live job on time while
-no sensor sends.
-"""
-
-import time
-from collections.abc import Callable
-from datetime import datetime, timedelta
+"""The queue job, which publishes one final maximum per window of arrival time, and its receiver."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_ADDRESS, SOURCE_ADDRESS, WINDOW_MS
 from thermopeak.functions.bitmaps import word_bits, word_of
-from thermopeak.functions.times import SECOND_MS, window_start
 from thermopeak.operators.readings import queue_readings
 from thermopeak.operators.results import decode_results, encode_results
 from thermopeak.sources.arrival_log import ArrivalLog
-from thermopeak.sources.feeds import ADDRESS_FOLDER, at_address, read_feed, with_address_folder
-from thermopeak.sources.files import Folder
+from thermopeak.sources.feeds import ADDRESS_FOLDER, at_address, with_address_folder
 from thermopeak.sources.schemas import SCHEMAS
 from thermopeak.sources.tables import Log
+from thermopeak.streaming.clocks import first_start_ms, on_live_clock, run_on_stored_clock
 from thermopeak.streaming.runner import (
     CATCH_UP,
     LIVE,
@@ -31,19 +20,12 @@ from thermopeak.streaming.runner import (
     message_stream,
     run_batches,
     run_to_files,
-    stop_between_batches,
 )
 
 RESULT_SCHEMA = f"{SCHEMAS['queue_messages']}, window_start_ms BIGINT, readings BIGINT"
 RECEIPT_SCHEMA = "message_id BIGINT, arrived_at TIMESTAMP, outcome STRING, shown_text STRING"
 
 
-def with_ticks(readings: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Readings and ticks as one stream, whose watermark is the latest ``arrived_at`` of either."""
-    both = readings.unionByName(ticks, allowMissingColumns=True)
-    return both.withWatermark("arrived_at", "0 seconds")
-
-
 def stream_window_max(
     clocked: DataFrame, size_ms: int = WINDOW_MS, origin_ms: int = 0, count_readings: bool = False
 ) -> DataFrame:
@@ -71,45 +53,6 @@ def stream_window_max(
     )
 
 
-def _tick(spark: SparkSession, epoch_ms: int) -> DataFrame:
-    return spark.range(0, 1, 1, 1).select(F.timestamp_millis(F.lit(epoch_ms)).alias("arrived_at"))
-
-
-def run_on_arrival_time(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    pace: Pace,
-    run: Callable[[DataFrame], StreamingQuery],
-    address: str,
-    size_ms: int,
-    close_last_window: bool,
-) -> StreamingQuery:
-    """Give ``run`` the watermarked readings of an address, timed by their stored ``arrived_at``.
-
-    The newest window stays open for the next run unless ``close_last_window`` declares it complete.
-    Later runs can then go on with later windows only.
-    """
-    ticks = Log(spark, f"{checkpoint}/ticks")
-    Folder(spark, ticks.path).create()
-    tick_stream = spark.readStream.schema("arrived_at TIMESTAMP")
-    clocked = with_ticks(
-        queue_readings(message_stream(spark, source, pace), address),
-        tick_stream.parquet(ticks.path, recursiveFileLookup=True),
-    )
-    if close_last_window:
-        if pace.every:
-            raise ValueError("A job that keeps running has no last window to close.")
-        stored = at_address(read_feed(spark, source, "queue_messages"), address)
-        (end_ms,) = stored.agg(F.max(window_start("arrived_at", size_ms)) + size_ms).first()
-        if pace.files_per_batch:
-            # The tick must not overtake files that are left for later batches.
-            run(clocked)
-        if end_ms is not None:
-            ticks.append(end_ms, _tick(spark, end_ms))
-    return run(clocked)
-
-
 def _publish(messages: DataFrame, output: str, checkpoint: str, pace: Pace) -> StreamingQuery:
     return run_to_files(with_address_folder(messages), output, checkpoint, pace, (ADDRESS_FOLDER,))
 
@@ -132,7 +75,7 @@ def run_queue_max(
         maxima = stream_window_max(clocked, size_ms, count_readings=count_readings)
         return _publish(encode_results(maxima, result_address, size_ms), output, checkpoint, pace)
 
-    return run_on_arrival_time(
+    return run_on_stored_clock(
         spark, source, checkpoint, pace, run, address, size_ms, close_last_window
     )
 
@@ -149,15 +92,8 @@ def wall_clock_maxima(
 
     Windows count from the job's first start, which the checkpoint remembers.
     """
-    spark = readings.sparkSession
-    starts = Log(spark, f"{checkpoint}/first_start")
-    if starts.latest() is None:
-        now_ms = int(time.time()) * SECOND_MS
-        starts.append(now_ms, _tick(spark, now_ms))
-    arrival = F.current_timestamp().alias("arrived_at")
-    seconds = spark.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
-    clocked = with_ticks(readings.withColumn("arrived_at", arrival), seconds.select(arrival))
-    return stream_window_max(clocked, size_ms, starts.latest(), count_readings)
+    origin_ms = first_start_ms(readings.sparkSession, checkpoint)
+    return stream_window_max(on_live_clock(readings), size_ms, origin_ms, count_readings)
 
 
 def run_wall_clock_max(
@@ -179,26 +115,6 @@ def run_wall_clock_max(
     return _publish(encode_results(maxima, result_address, size_ms), output, checkpoint, pace)
 
 
-def stop_when_idle(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
-    """Stop a job on the live clock once it has published every window that got input."""
-    try:
-        while not query.awaitTermination(0.1) and not _is_idle(query, size_ms):
-            pass
-    finally:
-        stop_between_batches(query, patience_seconds=2)
-
-
-def _is_idle(query: StreamingQuery, size_ms: int) -> bool:
-    """Whether the watermark is a whole window past the last batch that took anything."""
-    batches = query.recentProgress
-    if not batches or "watermark" not in batches[-1].eventTime:
-        return False
-    busy = [each for each in batches if each.sources[0].startOffset != each.sources[0].endOffset]
-    last_busy = datetime.fromisoformat((busy[-1] if busy else batches[0]).timestamp)
-    watermark = datetime.fromisoformat(batches[-1].eventTime["watermark"])
-    return watermark >= last_busy + timedelta(milliseconds=size_ms)
-
-
 def run_receiver(
     spark: SparkSession,
     source: str,
@@ -208,11 +124,11 @@ def run_receiver(
     address: str = RESULT_ADDRESS,
 ) -> StreamingQuery:
     """Log every message of the result address once, as shown, malformed or discarded."""
-    received = ArrivalLog(spark, output, ["message_id"])
+    received = ArrivalLog(spark, output)
     outcomes = decode_results(at_address(message_stream(spark, source, pace), address))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        received.append_unseen(batch_id, batch)
+        received.add(batch_id, batch, once_per=["message_id"])
 
     return run_batches(outcomes, process, output, checkpoint, pace)
 

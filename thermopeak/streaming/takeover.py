@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from thermopeak.defaults import CONSUMER_GROUP, SOURCE_TOPIC, TOPIC_WINDOW_MS
 from thermopeak.functions.folders import section_by_day
 from thermopeak.functions.times import window_start
+from thermopeak.operators.joins import join_register
 from thermopeak.operators.offsets import committed_positions
 from thermopeak.operators.readings import decode_records
 from thermopeak.sources.arrival_log import ArrivalLog
 from thermopeak.sources.feeds import of_topic, read_feed
-from thermopeak.sources.schemas import RECORD_ORDER
+from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
 from thermopeak.sources.tables import Table
 from thermopeak.streaming.runner import CATCH_UP, Pace, record_stream, run_batches
 
@@ -34,14 +35,14 @@ def run_takeover(
     """
     committed = committed_positions(read_feed(spark, commits, "offset_commits"), group, topic)
     starts = Table(spark, f"{checkpoint}/starts").replace(committed, number=0).read()
-    consumed = ArrivalLog(spark, f"{checkpoint}/consumed", ["partition_id", "record_offset"])
+    consumed = ArrivalLog(spark, f"{checkpoint}/consumed")
     maxima, positions = Table(spark, f"{output}/maxima"), Table(spark, f"{output}/positions")
     offset = F.col("record_offset")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         due = F.coalesce(offset >= F.col("next_offset"), F.lit(True))
-        waiting = batch.join(starts, "partition_id", "left").where(due).drop("next_offset")
-        consumed.append_unseen(batch_id, waiting)
+        waiting = join_register(batch, starts, "partition_id", "left").where(due)
+        consumed.add(batch_id, waiting.drop("next_offset"), once_per=RECORD_IDENTITY)
         fresh = consumed.read([batch_id])
 
         readings = fresh.dropna(subset=["record_ts", "reading"]).select(

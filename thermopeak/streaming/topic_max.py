@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_TOPIC, RETENTION_MS, SOURCE_TOPIC, TOPIC_WINDOW_MS, WINDOW_MS
 from thermopeak.functions.folders import section_by_day
+from thermopeak.functions.folds import folded
 from thermopeak.functions.times import MINUTE_MS, window_start
 from thermopeak.operators.lateness import flag_overdue, is_overdue
 from thermopeak.operators.maxima import contender, max_changelog, unpack_winner
@@ -38,30 +39,27 @@ def changelog_batches(
 ) -> InArrivalOrder:
     """A batch function that publishes one result record per reading that is in time.
 
-    It carries one row per retained window: the winner, with the window's count of ``readings`` and
-    its latest ``record_ts``, which restores the clock as well. Expired windows are not carried on.
+    It carries one row per retained window: the winner, with the number of ``others`` that it has
+    beaten and the window's latest ``record_ts``, which restores the clock as well. Expired windows
+    are not carried on.
     """
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.distinct().withColumn("readings", F.lit(1))
-
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
         kept = flag_overdue(rows, size_ms, expired=retention_ms).where(~F.col("expired"))
-        changelog = max_changelog(kept, size_ms, weight=F.col("readings"))
+        changelog = max_changelog(kept, size_ms, weight=1 + F.col("others"))
         updates = encode_updates(changelog.where(~F.col("carried")), result_topic).select(
             "topic", "record_key", "record_value", "record_ts", *RECORD_ORDER, "update_no"
         )
-        retained = (
-            rows.where(~is_overdue(_clock(rows), size_ms, retention_ms))
-            .groupBy("sensor_key", window_start("record_ts", size_ms))
-            .agg(
-                F.max(contender()).alias("winner"),
-                F.max("record_ts").alias("record_ts"),
-                F.sum("readings").alias("readings"),
-            )
-            .select("sensor_key", "winner.*", "record_ts", "readings")
+        retained = rows.where(~is_overdue(_clock(rows), size_ms, retention_ms)).select(
+            "*", window_start("record_ts", size_ms), contender().alias("winner")
         )
-        return updates, retained
+        folds = dict.fromkeys(("winner", "record_ts", "others"), F.max)
+        windows = count_once(retained, ["sensor_key", "window_start_ms"], RECORD_IDENTITY, **folds)
+        others = (F.col("others") + F.col("count") - 1).alias("others")
+        return updates, windows.select("sensor_key", "winner.*", "record_ts", others)
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("others", F.lit(0))
 
     return InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, publish, prepare)
 
@@ -208,7 +206,7 @@ def run_closed_window_max(
         windows = materialize(
             new.unionByName(rows.where("carried"), allowMissingColumns=True)
             .groupBy("window_start_ms")
-            .agg(*(how(name).alias(name) for name, how in {"count": F.sum, **folds}.items()))
+            .agg(*folded({"count": F.sum, **folds}))
         )
         closed = is_overdue(_clock(windows), size_ms, wait_ms)
         final = windows.where(closed).select(
