@@ -52,15 +52,16 @@ def test_a_merge_applies_once_and_rewrites_only_its_sections(spark, tmp_path):
     for number in (1, 1, 0):
         add(table, number, pairs(spark, (2, 1), (2, 1), (3, 30)))
     assert rows(table.read()) == [(1, 10), (2, 22), (3, 30)]
-    assert rows(table.read([1, 7])) == [(1, 10)]
+    assert rows(table.read_near(pairs(spark, (1, 0), (7, 0)), F.col("key"))) == [(1, 10)]
     rewritten = {folder.name for folder in tmp_path.glob("commit=1/section=*")}
     assert rewritten == {"section=2", "section=3"}
 
 
-def test_a_replaced_table_can_be_merged_into(spark, tmp_path):
+def test_a_table_divided_in_another_way_is_divided_anew(spark, tmp_path):
     table = Table(spark, str(tmp_path)).replace(pairs(spark, (1, 10), (2, 20)))
     add(table, 1, pairs(spark, (2, 1)))
-    assert rows(table.read()) == [(1, 10), (2, 21)]
+    table.merge(2, pairs(spark, (2, 1)), ["key"], {"total": F.sum}, F.col("key") + 5)
+    assert rows(table.read()) == [(1, 10), (2, 22)]
 
 
 def test_a_table_removes_only_the_outdated_commits_of_its_own_run(spark, tmp_path):

@@ -50,6 +50,9 @@ STREAMS = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="thermopeak", description="Windowed temperature maxima.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     kinds = parser.add_subparsers(required=True)
 
     streams = kinds.add_parser("stream", help="run a streaming job")
@@ -124,4 +127,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     handler = options.pop("handler")
-    handler(SparkSession.getActiveSession() or build_session(), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    handler(SparkSession.getActiveSession() or build_session(settings=settings), **options)

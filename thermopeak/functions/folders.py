@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermopeak.functions.times import epoch_day
+from thermopeak.functions.times import DAY_MS
 
 _PLAIN_NAME = r"\A[a-z]([a-z0-9._-]{0,62}[a-z0-9])?\z"
 
@@ -19,14 +19,14 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat_ws("~", label, digest))
 
 
-def section_by_day(epoch_ms: Column, sections: int = 64) -> Column:
-    """One section per day, so that a merge of recent rows rewrites only recent sections.
+def section_by_time(epoch_ms: Column, span_ms: int = DAY_MS, sections: int = 4_096) -> Column:
+    """One section per span of time, so that a merge of recent rows rewrites only recent sections.
 
-    Days wrap around, which keeps broken sender clocks from creating folders without end.
+    Section numbers wrap around, which keeps broken sender clocks from creating folders without end.
     """
-    return F.pmod(epoch_day(epoch_ms), sections)
+    return F.pmod(F.floor(epoch_ms / span_ms), sections)
 
 
-def section_by_hash(key: str, sections: int = 8) -> Column:
+def section_by_hash(key: str, sections: int) -> Column:
     """Even sections for a table whose key holds no time."""
     return F.pmod(F.xxhash64(key), sections)

@@ -1,12 +1,10 @@
 """Load topic readings day by day into a table of sensor maxima, with a history of the changes."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import TOPIC_WINDOW_MS
-from thermopeak.functions.folders import section_by_day
+from thermopeak.functions.folders import section_by_time
 from thermopeak.functions.times import DAY_MS, utc_day
 from thermopeak.operators.maxima import window_max
 from thermopeak.session import work_folder
@@ -37,17 +35,16 @@ def load_days(readings: DataFrame, folder: str, size_ms: int = TOPIC_WINDOW_MS)
     dated = readings.select("*", utc_day("arrived_at").alias("load_day"))
     reduced = window_max(dated, ["load_day", "sensor_key"], size_ms, "record_ts")
     pending = store(reduced, work_folder(spark), ["load_day"])
-    day_number, section = F.unix_date("load_day"), section_by_day(F.col("window_start_ms"))
-    for day, touched in sorted(pending.groupBy(day_number).agg(F.collect_set(section)).collect()):
-        _load(day, pending.where(day_number == day), touched, maxima, history)
+    day_number = F.unix_date("load_day")
+    for (day,) in sorted(pending.select(day_number).distinct().collect()):
+        _load(day, pending.where(day_number == day), maxima, history)
     return history.read()
 
 
-def _load(
-    day: int, arrivals: DataFrame, touched: Collection[int], maxima: Table, history: Log
-) -> None:
+def _load(day: int, arrivals: DataFrame, maxima: Table, history: Log) -> None:
     """The history is written first and the table from it, so a load cut short can be repeated."""
-    stored = maxima.read(touched).withColumnRenamed("max_reading", "old_max")
+    section = section_by_time(F.col("window_start_ms"))
+    stored = maxima.read_near(arrivals, section).withColumnRenamed("max_reading", "old_max")
     changes = (
         arrivals.withColumnRenamed("max_reading", "new_max")
         .join(stored, _KEYS, "left")
@@ -55,5 +52,4 @@ def _load(
     )
     history.append(day, changes.select("load_day", *_KEYS, "old_max", "new_max"))
     raised = history.read([day]).withColumnRenamed("new_max", "max_reading")
-    section = section_by_day(F.col("window_start_ms"))
-    maxima.merge(day, raised, _KEYS, {"max_reading": F.max}, section, touched)
+    maxima.merge(day, raised, _KEYS, {"max_reading": F.max}, section)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import WINDOW_MS
-from thermopeak.functions.folders import section_by_day
+from thermopeak.functions.folders import section_by_time
 from thermopeak.functions.payloads import (
     DATA_BODY,
     has_supported_body,
@@ -96,7 +96,7 @@ def replay_rejected(
         with_window_end(logged, size_ms).withColumnRenamed("new_max", "max_reading"),
         ["window_start_ms", "window_end_ms"],
         {"max_reading": F.max},
-        section_by_day(F.col("window_start_ms")),
+        section_by_time(F.col("window_start_ms")),
     )
     quarantine.replace(rejected.where(repaired.isNull()), number=number)
     return corrections.read()

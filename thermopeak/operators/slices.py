@@ -45,7 +45,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     integers = as_integers(rows, order)
     position = F.array(group_hash, *integers)
 
-    sample = _sample(rows.select(position))
+    sample = _sample(rows, position)
     rows = _thin_floods(rows, integers[-1], sample)
     cuts = _choose_cuts(sample)
     if not cuts:
@@ -63,19 +63,22 @@ def as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     ]
 
 
-def _sample(positions: DataFrame) -> list[Position]:
-    """Some of the positions, in one pass. The shuffle width bounds their number."""
-    settings = positions.sparkSession.conf
+def _sample(rows: DataFrame, position: Column) -> list[Position]:
+    """The positions of random rows, in one pass and without knowing how many rows there are.
+
+    Candidates compete for a fixed number of seats, which bounds the sample for any input.
+    """
+    settings = rows.sparkSession.conf
     slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = _SAMPLES_PER_SLICE * (_SLICES_PER_TASK * tasks + _SPARE_SLICES)
-
-    candidates = positions.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).persist()
-    try:
-        share = wanted / max(candidates.count(), wanted)
-        return [tuple(position) for (position,) in candidates.sample(share, seed=1).collect()]
-    finally:
-        candidates.unpersist()
+    seats = _SAMPLES_PER_SLICE * (_SLICES_PER_TASK * tasks + _SPARE_SLICES)
+    seated = (
+        rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
+        .withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+        .groupBy(F.pmod("_lot", seats))
+        .agg(F.min_by(position, "_lot"))
+    )
+    return [tuple(found) for _, found in seated.collect()]
 
 
 def _thin_floods(rows: DataFrame, identifier: Column, sample: list[Position]) -> DataFrame:

@@ -8,7 +8,7 @@ this needs a file system with atomic renames and one writer per output.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,6 @@ def _commit_name(number: int) -> str:
     return f"{_COMMIT}{number}"
 
 
-def _holding(folders: Sequence[str], sections: Collection[int]) -> list[str]:
-    """The folders of these sections, and whole commits, which are not divided into sections."""
-    wanted = {"", *(f"{_SECTION}={section}" for section in sections)}
-    return [name for name in folders if name.partition("/")[2] in wanted]
-
-
 class _Commits:
     """A folder of numbered commits, each with a small summary of what it holds.
 
@@ -116,11 +110,10 @@ class Table(_Commits):
         super().__init__(spark, path, schema)
         self._own: set[str] = set()
 
-    def read(self, sections: Collection[int] | None = None) -> DataFrame:
-        """The table's current rows; with ``sections``, only folders that may hold those."""
+    def read(self) -> DataFrame:
+        """The table's current rows."""
         summary = self._summary(None)
-        folders = summary["folders"]
-        return self._read(folders if sections is None else _holding(folders, sections), summary)
+        return self._read(summary["folders"], summary)
 
     def includes(self, number: int) -> bool:
         """Whether the table has reached or passed commit ``number``."""
@@ -149,31 +142,40 @@ class Table(_Commits):
         keys: Sequence[str],
         folds: Mapping[str, Aggregate],
         section: Column,
-        touched: Collection[int] | None = None,
     ) -> None:
         """Upsert ``rows`` by ``keys`` as commit ``number``, unless the table includes it.
 
         ``folds`` gives each other column the aggregate that combines stored and new values.
-        ``section`` derives one of a fixed number of sections from the keys. Only the sections that
-        ``rows`` touch are read and rewritten; a caller that knows them can save a pass.
+        ``section`` derives one of a limited number of sections from the keys, and only those that
+        ``rows`` touch are read and rewritten. A table divided in another way is rewritten whole.
         """
         if self.includes(number):
             return
-        folders = self._current_folders()
         merged = changes = rows.groupBy(*keys).agg(*folded(folds))
+        folders = self._current_folders()
         try:
             if folders:
-                if touched is None:
-                    sections = changes.persist().select(section).distinct()
-                    touched = [value for (value,) in sections.collect()]
-                merged = changes.unionByName(self.read(touched)).groupBy(*keys).agg(*folded(folds))
-                folders = sorted(set(folders) - set(_holding(folders, touched)))
+                touched = self._touched(changes.persist(), section)
+                stored = self._read(touched, self._summary(None))
+                merged = changes.unionByName(stored).groupBy(*keys).agg(*folded(folds))
+                folders = sorted(set(folders) - set(touched))
             staged = self._stage(merged.withColumn(_SECTION, section), [_SECTION])
         finally:
             changes.unpersist()
         written = [name for name in self._folder.names(staged) if name.startswith(_SECTION)]
         folders += [f"{_commit_name(number)}/{name}" for name in written]
-        self._advance(staged, number, merged.schema, folders, None)
+        self._advance(staged, number, merged.schema, folders, note=str(section))
+
+    def read_near(self, rows: DataFrame, section: Column) -> DataFrame:
+        """The stored rows that a merge of ``rows`` would have to read."""
+        return self._read(self._touched(rows, section), self._summary(None))
+
+    def _touched(self, rows: DataFrame, section: Column) -> list[str]:
+        folders = self._current_folders()
+        if not folders or self.note() != str(section):
+            return folders
+        wanted = {f"{_SECTION}={value}" for (value,) in rows.select(section).distinct().collect()}
+        return [name for name in folders if name.partition("/")[2] in wanted]
 
     def _current_folders(self) -> list[str]:
         latest = self.latest()

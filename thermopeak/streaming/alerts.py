@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import SOURCE_ADDRESS, WINDOW_MS
-from thermopeak.functions.folders import section_by_day
-from thermopeak.functions.times import HOUR_MS, MICROS_PER_MS, SECOND_MS, utc_day, window_start
+from thermopeak.functions.folders import section_by_time
+from thermopeak.functions.times import DAY_MS, HOUR_MS, MICROS_PER_MS, SECOND_MS, utc_day
+from thermopeak.operators.alerts import (
+    RAISED,
+    alert_changes,
+    decisive_readings,
+    rapid_rises,
+    record_highs,
+)
 from thermopeak.operators.intervals import merge_events
-from thermopeak.operators.joins import join_register
-from thermopeak.operators.ordered import MAX, before, previous, scan
 from thermopeak.operators.readings import identified, publisher_readings
 from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.zones import placements
@@ -26,6 +31,12 @@ RISE_SCHEMA = (
 )
 
 
+def _greatest_per_publisher(rows: DataFrame, *columns: str) -> DataFrame:
+    """Of each publisher's rows, these columns of the one that is greatest by them."""
+    greatest = rows.groupBy("publisher_id").agg(F.max(F.struct(*columns)).alias("greatest"))
+    return greatest.select("publisher_id", "greatest.*")
+
+
 def _as_instants(rows: DataFrame) -> DataFrame:
     """Give each row an interval that starts and ends at its arrival."""
     return rows.withColumns(dict.fromkeys(("start", "end"), F.unix_micros("arrived_at")))
@@ -42,24 +53,13 @@ def run_record_highs(
     """Log a reading only when it raises its publisher's maximum for the UTC day."""
 
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-        dated = rows.select("*", utc_day("arrived_at"))
-        compared = scan(
-            dated, ["publisher_id", "utc_day"], MESSAGE_ORDER, previous_max=before(MAX, "reading")
-        )
-        is_high = F.coalesce(F.col("reading") > F.col("previous_max"), F.lit(True))
-        highs = compared.where(is_high & ~F.col("carried")).select(
-            "message_id",
-            "publisher_id",
-            "utc_day",
-            F.col("reading").alias("max_reading"),
-            "previous_max",
-        )
-        todays_best = (
-            dated.where(F.col("utc_day") == utc_day(now))
-            .groupBy("publisher_id")
-            .agg(F.max(F.struct("reading", *MESSAGE_ORDER)).alias("best"))
+        highs = record_highs(rows).where(~F.col("carried"))
+        columns = ("message_id", "publisher_id", "utc_day", "max_reading", "previous_max")
+        today = rows.where(utc_day("arrived_at") == utc_day(now))
+        return (
+            highs.withColumnRenamed("reading", "max_reading").select(*columns),
+            _greatest_per_publisher(today, "reading", *MESSAGE_ORDER),
         )
-        return highs, todays_best.select("publisher_id", "best.*")
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
     process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, Log(spark, output).append)
@@ -77,32 +77,21 @@ def run_overheat_alerts(
     address: str = SOURCE_ADDRESS,
     clear_margin: int = 3,
 ) -> StreamingQuery:
-    """Raise an alert above a zone's limit, and clear it ``clear_margin`` degrees below.
+    """Log an alert above a zone's limit, and its end ``clear_margin`` degrees below.
 
-    Readings in between change nothing, and every other one sets the state by itself. So an alert
-    is just a decisive reading that differs from the one before.
+    The registers are read anew for every batch, so changes to them need no restart.
     """
-    columns = ("message_id", "publisher_id", "arrived_at", "reading", "alert")
 
     def decisive(batch: DataFrame) -> DataFrame:
         placed = placements(
             read_feed(spark, publishers, "publishers"), read_feed(spark, zones, "zones")
         )
-        excess = F.col("reading").cast("long") - F.col("limit_c")
-        verdict = F.when(excess > 0, "raised").when(excess <= -clear_margin, "cleared")
-        judged = join_register(batch, placed, "publisher_id").withColumn("alert", verdict)
-        return judged.where(F.col("alert").isNotNull()).select(*columns)
+        return decisive_readings(batch, placed, clear_margin)
 
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-        compared = scan(rows, ["publisher_id"], MESSAGE_ORDER, state=previous("alert"))
-        changes = F.col("alert") != F.coalesce("state", F.lit("cleared"))
-        open_alerts = (
-            rows.groupBy("publisher_id")
-            .agg(F.max(F.struct(*MESSAGE_ORDER, "alert")).alias("last"))
-            .select("publisher_id", "last.*")
-            .where(F.col("alert") == "raised")
-        )
-        return compared.where(changes & ~F.col("carried")).select(*columns), open_alerts
+        changes = alert_changes(rows).where(~F.col("carried")).drop("carried")
+        states = _greatest_per_publisher(rows, *MESSAGE_ORDER, "alert")
+        return changes, states.where(F.col("alert") == RAISED)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
     log = Log(spark, output)
@@ -121,36 +110,10 @@ def run_rapid_rises(
     min_rise: int = 10,
     close_last_window: bool = False,
 ) -> StreamingQuery:
-    """Log a warning when a publisher's maximum jumps from one window to the next.
-
-    A sliding window of twice the size sees each two neighbours together, so one aggregate does it.
-    """
+    """Log a warning when a publisher's maximum jumps from one window to the next."""
 
     def run(clocked: DataFrame) -> StreamingQuery:
-        # Filtering on the publisher would remove the ticks too, so anonymous readings are blanked.
-        pairs = clocked.select(
-            "publisher_id",
-            F.when(F.col("publisher_id").isNotNull(), F.col("reading")).alias("reading"),
-            window_start("arrived_at", size_ms),
-            F.window("arrived_at", f"{2 * size_ms} milliseconds", f"{size_ms} milliseconds"),
-        )
-        in_first = F.col("window_start_ms") == F.unix_millis("window.start")
-        rises = (
-            pairs.groupBy("publisher_id", "window")
-            .agg(
-                F.max(F.when(in_first, F.col("reading"))).alias("previous_max"),
-                F.max(F.when(~in_first, F.col("reading"))).alias("max_reading"),
-            )
-            .select(
-                "publisher_id",
-                (F.unix_millis("window.start") + size_ms).alias("window_start_ms"),
-                "previous_max",
-                "max_reading",
-                (F.col("max_reading").cast("long") - F.col("previous_max")).alias("rise"),
-            )
-            .where(F.col("rise") >= min_rise)
-        )
-        return run_to_files(rises, output, checkpoint, pace)
+        return run_to_files(rapid_rises(clocked, min_rise, size_ms), output, checkpoint, pace)
 
     return run_on_stored_clock(
         spark, source, checkpoint, pace, run, address, size_ms, close_last_window
@@ -170,6 +133,7 @@ def run_sessions(
     pace: Pace = CATCH_UP,
     address: str = SOURCE_ADDRESS,
     gap_ms: int = 30 * SECOND_MS,
+    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of the bursts in which each publisher sent, open ones included.
 
@@ -197,7 +161,7 @@ def run_sessions(
         )
         # A session only ever grows, so its greatest values are its newest.
         folds = dict.fromkeys(("ended_at", "readings", "max_reading"), F.max)
-        section = section_by_day(F.unix_millis("started_at"))
+        section = section_by_time(F.unix_millis("started_at"), section_ms)
         table.merge(batch_id, revised, ["publisher_id", "started_at"], folds, section)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)

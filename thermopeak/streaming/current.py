@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import SOURCE_ADDRESS, SOURCE_TOPIC, WINDOW_MS
-from thermopeak.functions.folders import section_by_day, section_by_hash
-from thermopeak.functions.times import window_start
+from thermopeak.functions.folders import section_by_hash, section_by_time
+from thermopeak.functions.times import DAY_MS, window_start
 from thermopeak.operators.readings import (
     only_readings,
     publisher_readings,
@@ -46,6 +46,7 @@ def run_latest_readings(
     checkpoint: str,
     pace: Pace = CATCH_UP,
     topic: str = SOURCE_TOPIC,
+    sections: int = 8,
 ) -> StreamingQuery:
     """Keep a table of every sensor's current temperature and all-time maximum."""
     readings = sensor_readings(record_stream(spark, source, pace), topic).select(
@@ -53,7 +54,8 @@ def run_latest_readings(
         F.struct("record_ts", *RECORD_ORDER, "reading").alias("latest"),
         F.col("reading").alias("max_reading"),
     )
-    process = _keep_greatest(Table(spark, output), ["sensor_key"], section_by_hash("sensor_key"))
+    section = section_by_hash("sensor_key", sections)
+    process = _keep_greatest(Table(spark, output), ["sensor_key"], section)
     return run_batches(readings, process, output, checkpoint, pace)
 
 
@@ -78,12 +80,13 @@ def run_zone_max(
     pace: Pace = CATCH_UP,
     address: str = SOURCE_ADDRESS,
     size_ms: int = WINDOW_MS,
+    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of each zone's window maxima, compared with its limit.
 
     The registers are read anew for every batch, so changes to them need no restart.
     """
-    section = section_by_day(F.col("window_start_ms"))
+    section = section_by_time(F.col("window_start_ms"), section_ms)
     merge = _keep_greatest(Table(spark, output), ["zone_id", "window_start_ms"], section)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -106,6 +109,7 @@ def run_both_feeds_max(
     address: str = SOURCE_ADDRESS,
     topic: str = SOURCE_TOPIC,
     size_ms: int = WINDOW_MS,
+    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of window maxima over the queue and the topic, whichever of them is ahead."""
 
@@ -120,13 +124,18 @@ def run_both_feeds_max(
         .unionByName(side(from_topic, "topic_max"), allowMissingColumns=True)
         .withColumn("max_reading", F.coalesce("queue_max", "topic_max"))
     )
-    section = section_by_day(F.col("window_start_ms"))
+    section = section_by_time(F.col("window_start_ms"), section_ms)
     process = _keep_greatest(Table(spark, output), ["window_start_ms"], section)
     return run_batches(both, process, output, checkpoint, pace)
 
 
 def run_compaction(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    pace: Pace = CATCH_UP,
+    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Fold a result topic into a table of the latest record per windowed key.
 
@@ -136,7 +145,8 @@ def run_compaction(
     deleted = F.col("record_value").isNull().alias("deleted")
     updates = keyed_updates(stream_feed(spark, source, "remote_updates", pace.files_per_batch))
     latest = updates.select(*keys, F.struct(*RECORD_ORDER, deleted, "value_text").alias("latest"))
-    section = section_by_day(F.col("window_start_ms"), sections=16)
+    # Damaged keys decode to windows all over time, so the sections wrap around sooner here.
+    section = section_by_time(F.col("window_start_ms"), section_ms, sections=32)
     process = _keep_greatest(Table(spark, output), keys, section)
     return run_batches(latest, process, output, checkpoint, pace)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_TOPIC, RETENTION_MS, SOURCE_TOPIC, TOPIC_WINDOW_MS, WINDOW_MS
-from thermopeak.functions.folders import section_by_day
+from thermopeak.functions.folders import section_by_time
 from thermopeak.functions.folds import folded
-from thermopeak.functions.times import MINUTE_MS, window_start
+from thermopeak.functions.times import DAY_MS, MINUTE_MS, window_start
 from thermopeak.operators.lateness import flag_overdue, is_overdue
 from thermopeak.operators.maxima import contender, max_changelog, unpack_winner
 from thermopeak.operators.readings import rekey, sensor_readings, topic_readings
@@ -103,6 +103,7 @@ def run_update_consumer(
     checkpoint: str,
     pace: Pace = CATCH_UP,
     topic: str = RESULT_TOPIC,
+    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of each window's ``latest`` update from the topic job, and of their number."""
     table = Table(spark, output)
@@ -113,7 +114,8 @@ def run_update_consumer(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folds = {"latest": F.max, "updates": F.sum}
-        table.merge(batch_id, batch, keys, folds, section_by_day(F.col("window_start_ms")))
+        section = section_by_time(F.col("window_start_ms"), section_ms)
+        table.merge(batch_id, batch, keys, folds, section)
 
     return run_batches(updates, process, output, checkpoint, pace)
 
@@ -146,6 +148,7 @@ def run_late_updates(
     topic: str = SOURCE_TOPIC,
     size_ms: int = TOPIC_WINDOW_MS,
     retention_ms: int = RETENTION_MS,
+    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of each sensor's window maxima, which late readings revise until they expire.
 
@@ -169,7 +172,8 @@ def run_late_updates(
 
     def publish(batch_id: int, revisions: DataFrame) -> None:
         keys, folds = ["sensor_key", "window_start_ms"], {"winner": F.max, "late_readings": F.sum}
-        table.merge(batch_id, revisions, keys, folds, section_by_day(F.col("window_start_ms")))
+        section = section_by_time(F.col("window_start_ms"), section_ms)
+        table.merge(batch_id, revisions, keys, folds, section)
 
     readings = sensor_readings(record_stream(spark, source, pace), topic)
     process = InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, publish)
