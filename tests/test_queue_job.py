@@ -50,6 +50,13 @@ def test_an_open_window_survives_restarts_until_it_is_closed(queue):
     assert queue.run(close_last_window=True) == [(0, 24), (5, 20), (15, 23), (20, 19)]
 
 
+def test_no_arrival_time_is_too_early_and_any_window_size_is_aligned(queue):
+    epoch = -START_MS // 1_000
+    queue.send((epoch - 8, 21), (epoch - 7, 22), (epoch - 0.000001, 23), (epoch, 24))
+    published = queue.run(size_ms=13_000, close_last_window=True)
+    assert published == [(epoch - 13, 23), (epoch, 24)]
+
+
 def test_an_output_is_refused_under_another_checkpoint(spark, queue):
     queue.run()
     source, output, checkpoint = queue.places

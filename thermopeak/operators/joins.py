@@ -10,11 +10,6 @@ MAX_BROADCAST_ROWS = 500_000
 HOT_KEY_SHARE = 0.001
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a count shows that a narrow table is small enough to send to every executor."""
-    return rows.count() <= max_rows
-
-
 def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow lookup table once, and broadcast it if it turns out to be small.
 
@@ -22,7 +17,7 @@ def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
     out. Above the bound the join does shuffle, and adaptive execution splits its hot keys.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def join_register(
@@ -32,12 +27,12 @@ def join_register(
     how: str = "inner",
     max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """An inner or left join of single rows to a register that holds each key once.
+    """An inner or left join of single rows to a narrow table that holds each key once.
 
     A small register is broadcast. Of a large one only the entries of the hot keys are, so that a
     gateway's rows, and those without a key, stay out of the shuffle that joins the rest.
     """
-    if fits_broadcast(register, max_rows):
+    if register.count() <= max_rows:
         return rows.join(F.broadcast(register), key, how)
     (frequent,) = rows.dropna(subset=key).freqItems([key], HOT_KEY_SHARE).first()
     hot = F.col(key).isNull() | F.col(key).isin(frequent)

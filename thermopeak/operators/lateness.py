@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.functions.times import SECOND_MS, floor_to, window_start
-from thermopeak.operators.joins import fits_broadcast, lookup_side
+from thermopeak.operators.joins import join_register, lookup_side
 from thermopeak.operators.ordered import MIN, from_here, scan
 from thermopeak.operators.repeats import count_once
 from thermopeak.session import materialize
@@ -25,15 +25,12 @@ def flag_overdue(readings: DataFrame, size_ms: int, **waits_ms: int) -> DataFram
     Rather than sort all readings to run the clock, this finds each window's deadline, the first
     arrival that moved the clock far enough, and joins that small table back.
     """
+    windowed = readings.withColumn("_window_end", window_start("record_ts", size_ms) + size_ms)
     deadlines = _deadlines(readings, size_ms, waits_ms)
     arrival = F.struct(*RECORD_ORDER)
-    return (
-        readings.withColumn("_window_end", window_start("record_ts", size_ms) + size_ms)
-        .join(deadlines, "_window_end", "left")
-        .select(
-            *readings.columns,
-            *(F.coalesce(arrival > F.col(name), F.lit(False)).alias(name) for name in waits_ms),
-        )
+    return join_register(windowed, deadlines, "_window_end", "left").select(
+        *readings.columns,
+        *(F.coalesce(arrival > F.col(name), F.lit(False)).alias(name) for name in waits_ms),
     )
 
 
@@ -57,8 +54,8 @@ def _deadlines(readings: DataFrame, size_ms: int, waits_ms: dict[str, int]) -> D
         )
     )
     earliest = {name: from_here(MIN, f"_{name}") for name in waits_ms}
-    deadlines = scan(closers, [], ["_window_end"], **earliest).select("_window_end", *waits_ms)
-    return F.broadcast(deadlines) if fits_broadcast(closers) else deadlines
+    deadlines = scan(closers, [], ["_window_end"], **earliest)
+    return materialize(deadlines.select("_window_end", *waits_ms))
 
 
 def is_overdue(clock: Column, size_ms: int, wait_ms: int) -> Column:

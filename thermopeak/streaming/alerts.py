@@ -22,7 +22,7 @@ from thermopeak.session import materialize
 from thermopeak.sources.feeds import at_address, read_feed
 from thermopeak.sources.schemas import MESSAGE_ORDER
 from thermopeak.sources.tables import Log, Table
-from thermopeak.streaming.clocks import run_on_stored_clock
+from thermopeak.streaming.clocks import StoredClock
 from thermopeak.streaming.in_order import InArrivalOrder
 from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, run_batches, run_to_files
 
@@ -111,13 +111,9 @@ def run_rapid_rises(
     close_last_window: bool = False,
 ) -> StreamingQuery:
     """Log a warning when a publisher's maximum jumps from one window to the next."""
-
-    def run(clocked: DataFrame) -> StreamingQuery:
-        return run_to_files(rapid_rises(clocked, min_rise, size_ms), output, checkpoint, pace)
-
-    return run_on_stored_clock(
-        spark, source, checkpoint, pace, run, address, size_ms, close_last_window
-    )
+    clock = StoredClock(spark, source, checkpoint, pace, address, size_ms)
+    rises = clock.closed_windows(lambda readings: rapid_rises(readings, min_rise, size_ms))
+    return clock.run(lambda: run_to_files(rises, output, checkpoint, pace), close_last_window)
 
 
 def read_rapid_rises(spark: SparkSession, output: str) -> DataFrame:

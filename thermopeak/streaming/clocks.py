@@ -7,6 +7,7 @@ window of a finished feed, and a tick a second keeps a live job on time while no
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,47 +15,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import WINDOW_MS
-from thermopeak.functions.times import SECOND_MS, window_start
+from thermopeak.functions.times import DAY_MS, SECOND_MS, window_start
 from thermopeak.operators.readings import queue_readings
 from thermopeak.sources.feeds import at_address, read_feed
 from thermopeak.sources.files import Folder
 from thermopeak.sources.tables import Log
 from thermopeak.streaming.runner import Pace, message_stream, stop_between_batches
 
-
-def run_on_stored_clock(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    pace: Pace,
-    run: Callable[[DataFrame], StreamingQuery],
-    address: str,
-    size_ms: int,
-    close_last_window: bool,
-) -> StreamingQuery:
-    """Give ``run`` the watermarked readings of an address, timed by their stored ``arrived_at``.
-
-    The newest window stays open for the next run unless ``close_last_window`` declares it complete.
-    Later runs can then go on with later windows only.
-    """
-    if close_last_window and pace.every:
-        raise ValueError("A job that keeps running has no last window to close.")
-    ticks = Log(spark, f"{checkpoint}/ticks")
-    Folder(spark, ticks.path).create()
-    tick_reader = spark.readStream.schema("arrived_at TIMESTAMP")
-    clocked = _with_ticks(
-        queue_readings(message_stream(spark, source, pace), address),
-        tick_reader.parquet(ticks.path, recursiveFileLookup=True),
-    )
-    if close_last_window:
-        stored = at_address(read_feed(spark, source, "queue_messages"), address)
-        (end_ms,) = stored.agg(F.max(window_start("arrived_at", size_ms)) + size_ms).first()
-        if pace.files_per_batch:
-            # The tick must not overtake files that are left for later batches.
-            run(clocked)
-        if end_ms is not None:
-            ticks.append(end_ms, _tick(spark, end_ms))
-    return run(clocked)
+# Spark's watermark starts in 1970 and would discard earlier rows, so stored times pass through it
+# 2,000 years ahead. That shows only in a query's progress reports.
+WATERMARK_LEAD_MS = 730_485 * DAY_MS
+
+
+@dataclass(frozen=True)
+class StoredClock:
+    """Closes the windows of one address by the ``arrived_at`` stored with its messages."""
+
+    spark: SparkSession
+    source: str
+    checkpoint: str
+    pace: Pace
+    address: str
+    size_ms: int
+
+    def closed_windows(self, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stream the readings through a windowed aggregate that gives ``window_start_ms``."""
+        Folder(self.spark, self._ticks.path).create()
+        tick_reader = self.spark.readStream.schema("arrived_at TIMESTAMP")
+        ticks = tick_reader.parquet(self._ticks.path, recursiveFileLookup=True)
+        readings = queue_readings(message_stream(self.spark, self.source, self.pace), self.address)
+        lead_ms = WATERMARK_LEAD_MS - WATERMARK_LEAD_MS % self.size_ms
+        windows = aggregate(_with_ticks(readings, ticks, lead_ms))
+        return windows.withColumn("window_start_ms", F.col("window_start_ms") - lead_ms)
+
+    def run(self, start: Callable[[], StreamingQuery], close_last_window: bool) -> StreamingQuery:
+        """Run the query that ``start`` starts on the closed windows.
+
+        The newest window stays open for the next run unless ``close_last_window`` declares it
+        complete. Later runs can then go on with later windows only.
+        """
+        if close_last_window:
+            if self.pace.every:
+                raise ValueError("A job that keeps running has no last window to close.")
+            end_ms = self._end_of_last_window()
+            if self.pace.files_per_batch:
+                # The tick must not overtake files that are left for later batches.
+                start()
+            if end_ms is not None:
+                self._ticks.append(end_ms, _tick(self.spark, end_ms))
+        return start()
+
+    @property
+    def _ticks(self) -> Log:
+        return Log(self.spark, f"{self.checkpoint}/ticks")
+
+    def _end_of_last_window(self) -> int | None:
+        stored = at_address(read_feed(self.spark, self.source, "queue_messages"), self.address)
+        return stored.agg(F.max(window_start("arrived_at", self.size_ms)) + self.size_ms).first()[0]
 
 
 def on_live_clock(readings: DataFrame) -> DataFrame:
@@ -82,9 +99,10 @@ def stop_when_idle(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
         stop_between_batches(query, patience_seconds=2)
 
 
-def _with_ticks(readings: DataFrame, ticks: DataFrame) -> DataFrame:
+def _with_ticks(readings: DataFrame, ticks: DataFrame, lead_ms: int = 0) -> DataFrame:
     both = readings.unionByName(ticks, allowMissingColumns=True)
-    return both.withWatermark("arrived_at", "0 seconds")
+    ahead = both.withColumn("arrived_at", F.timestamp_millis(F.unix_millis("arrived_at") + lead_ms))
+    return ahead.withWatermark("arrived_at", "0 seconds")
 
 
 def _tick(spark: SparkSession, epoch_ms: int) -> DataFrame:

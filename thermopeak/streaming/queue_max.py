@@ -1,5 +1,7 @@
 """The queue job, which publishes one final maximum per window of arrival time, and its receiver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,7 @@ from thermopeak.sources.arrival_log import ArrivalLog
 from thermopeak.sources.feeds import ADDRESS_FOLDER, at_address, with_address_folder
 from thermopeak.sources.schemas import SCHEMAS
 from thermopeak.sources.tables import Log
-from thermopeak.streaming.clocks import first_start_ms, on_live_clock, run_on_stored_clock
+from thermopeak.streaming.clocks import StoredClock, first_start_ms, on_live_clock
 from thermopeak.streaming.runner import (
     CATCH_UP,
     LIVE,
@@ -70,14 +72,10 @@ def run_queue_max(
     close_last_window: bool = False,
 ) -> StreamingQuery:
     """Publish each window's maximum as one message to the result address."""
-
-    def run(clocked: DataFrame) -> StreamingQuery:
-        maxima = stream_window_max(clocked, size_ms, count_readings=count_readings)
-        return _publish(encode_results(maxima, result_address, size_ms), output, checkpoint, pace)
-
-    return run_on_stored_clock(
-        spark, source, checkpoint, pace, run, address, size_ms, close_last_window
-    )
+    clock = StoredClock(spark, source, checkpoint, pace, address, size_ms)
+    aggregate = partial(stream_window_max, size_ms=size_ms, count_readings=count_readings)
+    messages = encode_results(clock.closed_windows(aggregate), result_address, size_ms)
+    return clock.run(lambda: _publish(messages, output, checkpoint, pace), close_last_window)
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
