@@ -3,6 +3,7 @@
 import os
 import signal
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +27,11 @@ def test_every_command_explains_itself(capsys):
         assert "usage: thermopeak" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_plans() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_query_saves_its_result(spark, tmp_path):
     land(tmp_path, "queue_messages", [message(1, 0, 9), message(2, 1, 23)])
     main(["query", "window_max", "--data-dir", str(tmp_path), "--save", f"{tmp_path}/result"])

@@ -14,21 +14,24 @@ def no_automatic_broadcasts(spark):
         yield
 
 
-@pytest.mark.parametrize(("size", "broadcast"), [(10, True), (11, False)])
-def test_a_lookup_is_broadcast_only_within_its_bound(spark, capsys, size, broadcast):
-    joined = spark.range(100).join(lookup_side(spark.range(size), max_rows=10), "id")
+@pytest.mark.parametrize(
+    ("size", "width", "broadcast"), [(10, 10, True), (100, 10, False), (10, 500, False)]
+)
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, capsys, size, width, broadcast):
+    lookup = spark.range(size).withColumn("text", F.lit("x" * width))
+    joined = spark.range(100).join(lookup_side(lookup, max_bytes=1_000), "id")
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == broadcast
     assert joined.count() == size
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_rows", [10, 10_000])
-def test_a_register_join_equals_a_plain_join_and_spreads_hot_keys(spark, how, max_rows):
+@pytest.mark.parametrize("max_bytes", [1_000, 1_000_000])
+def test_a_register_join_equals_a_plain_join_and_spreads_hot_keys(spark, how, max_bytes):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END")
     messages = spark.range(9_000, numPartitions=8).withColumn("key", key)
     register = spark.range(5_000).select(F.col("id").alias("key"), (-F.col("id")).alias("entry"))
-    joined = join_register(messages, register, "key", how, max_rows)
+    joined = join_register(messages, register, "key", how, max_bytes)
     assert rows(joined) == rows(messages.join(register, "key", how))
     placed = joined.withColumn("task", F.spark_partition_id())
     assert len(set(rows(placed.where("key = 7"), "task"))) == 8

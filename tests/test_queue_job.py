@@ -3,8 +3,9 @@
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import START_MS, assert_as_stated, land, message, rows, select
+from tests.support import START_MS, assert_as_stated, at, land, message, rows, select
 from thermopeak.operators.results import published_max
 from thermopeak.plans.queue_job import wall_clock_max_job
 from thermopeak.sources.feeds import table_path
@@ -57,6 +58,16 @@ def test_no_arrival_time_is_too_early_and_any_window_size_is_aligned(queue):
     assert published == [(epoch - 13, 23), (epoch, 24)]
 
 
+def test_a_strict_job_skips_unsupported_bodies_but_stops_at_a_bad_number(queue):
+    unsupported = (-1, "temperature", at(0), 1, "other", "no reading", None)
+    land(queue.folder, "queue_messages", [unsupported, message(-2, 0, "damp", address="humidity")])
+    queue.send((0, 21), (5, 22))
+    assert queue.run(strict=True) == [(0, 21)]
+    queue.send((6, "22.5"))
+    with pytest.raises(StreamingQueryException, match='Not a reading.*"message_id":2'):
+        queue.run(strict=True)
+
+
 def test_an_output_is_refused_under_another_checkpoint(spark, queue):
     queue.run()
     source, output, checkpoint = queue.places

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import settings
-from thermopeak.session import SHARED_FOLDER_SETTING, shared_folder, work_folder
+from thermopeak.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder, work_folder
+from thermopeak.sources.files import Folder
 
 
 def session_without_a_folder(master: str, chosen: list[str]) -> SimpleNamespace:
@@ -25,6 +26,14 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark, tmp_path):
     assert work_folder(spark, "chosen") == "chosen"
 
 
+def test_a_scratch_folder_goes_away_and_takes_nothing_else_with_it(spark):
+    other = Folder(spark, work_folder(spark))
+    other.write_text("kept", "")
+    with scratch_folder(spark) as path:
+        Folder(spark, path).write_text("temporary", "")
+    assert (Folder(spark, path).names(), other.names()) == ([], ["kept"])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(session_without_a_folder("yarn", []))

@@ -4,8 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, message, rows
-from thermopeak.sources.arrival_log import ArrivalLog, arrival_ranges
+from tests.support import START_MS, frame, message, rows
+from thermopeak.sources.arrival_log import MAX_RANGES, ArrivalLog, arrival_ranges
 from thermopeak.sources.tables import Log, Table, store
 
 
@@ -80,10 +80,13 @@ def test_an_unwritten_output_is_an_error_unless_its_schema_is_known(spark, tmp_p
     assert Log(spark, str(tmp_path), "key INT").read().dtypes == [("key", "int")]
 
 
-def test_arrival_ranges_leave_out_long_silences(spark):
-    messages = frame(spark, "queue_messages", [message(0, t, 1) for t in (0, 3_599, 3_600, 90_000)])
-    (first, last), (later, latest) = arrival_ranges(messages)
-    assert (last - first, later - first, latest - later) == (3_600e6, 90_000e6, 0)
+def test_a_few_arrival_ranges_cover_all_rows_and_leave_out_the_long_silence(spark):
+    seconds = [*range(0, 7_200, 70), 90_000]
+    ranges = arrival_ranges(frame(spark, "queue_messages", [message(0, t, 1) for t in seconds]))
+    instants = [START_MS * 1_000 + second * 1_000_000 for second in seconds]
+    assert len(ranges) == MAX_RANGES
+    assert all(any(first <= instant <= last for first, last in ranges) for instant in instants)
+    assert ranges[-1] == (instants[-1], instants[-1])
 
 
 def test_an_arrival_log_reads_only_commits_of_the_same_times(spark, tmp_path):

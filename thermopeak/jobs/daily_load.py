@@ -7,7 +7,7 @@ from thermopeak.defaults import TOPIC_WINDOW_MS
 from thermopeak.functions.folders import section_by_time
 from thermopeak.functions.times import DAY_MS, utc_day
 from thermopeak.operators.maxima import window_max
-from thermopeak.session import work_folder
+from thermopeak.session import scratch_folder
 from thermopeak.sources.tables import Log, Table, store
 
 MAXIMA_SCHEMA = "sensor_key STRING, window_start_ms BIGINT, max_reading INT"
@@ -34,10 +34,11 @@ def load_days(readings: DataFrame, folder: str, size_ms: int = TOPIC_WINDOW_MS)
     # One pass over the feed reduces all days, and each load reads only its own folder.
     dated = readings.select("*", utc_day("arrived_at").alias("load_day"))
     reduced = window_max(dated, ["load_day", "sensor_key"], size_ms, "record_ts")
-    pending = store(reduced, work_folder(spark), ["load_day"])
     day_number = F.unix_date("load_day")
-    for (day,) in sorted(pending.select(day_number).distinct().collect()):
-        _load(day, pending.where(day_number == day), maxima, history)
+    with scratch_folder(spark) as scratch:
+        pending = store(reduced, scratch, ["load_day"])
+        for (day,) in sorted(pending.select(day_number).distinct().collect()):
+            _load(day, pending.where(day_number == day), maxima, history)
     return history.read()
 
 

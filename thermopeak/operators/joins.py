@@ -5,19 +5,24 @@ from pyspark.sql import functions as F
 
 from thermopeak.session import materialize
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 # A key is hot from this share of all rows, so at most a thousand keys are.
 HOT_KEY_SHARE = 0.001
 
 
-def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table once, and broadcast it if it turns out to be small.
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The measured size of a table as JSON, which is close to its size in memory."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def lookup_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a lookup table once, and broadcast it if it turns out to be small.
 
     Spark cannot estimate the size of an aggregate, and would shuffle the large side before finding
     out. Above the bound the join does shuffle, and adaptive execution splits its hot keys.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if _size_in_bytes(rows) <= max_bytes else rows
 
 
 def join_register(
@@ -25,14 +30,14 @@ def join_register(
     register: DataFrame,
     key: str,
     how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """An inner or left join of single rows to a narrow table that holds each key once.
+    """An inner or left join of single rows to a table that holds each key once.
 
     A small register is broadcast. Of a large one only the entries of the hot keys are, so that a
     gateway's rows, and those without a key, stay out of the shuffle that joins the rest.
     """
-    if register.count() <= max_rows:
+    if _size_in_bytes(register) <= max_bytes:
         return rows.join(F.broadcast(register), key, how)
     (frequent,) = rows.dropna(subset=key).freqItems([key], HOT_KEY_SHARE).first()
     hot = F.col(key).isNull() | F.col(key).isin(frequent)

@@ -37,7 +37,7 @@ def parse_readings(
     return rows.withColumn("reading", reading)
 
 
-def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``payload_text``, ``reading`` and a ``status`` of ok, malformed or unsupported."""
     texts = messages.withColumn("payload_text", message_text())
     status = (
@@ -45,8 +45,7 @@ def decode_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
         .when(F.col("reading").isNull(), "malformed")
         .otherwise("ok")
     )
-    parsed = parse_readings(texts, strict=strict, identity=["address", "message_id"])
-    return parsed.withColumn("status", status)
+    return parse_readings(texts).withColumn("status", status)
 
 
 def record_texts(records: DataFrame) -> DataFrame:
@@ -86,9 +85,19 @@ def only_readings(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def queue_readings(messages: DataFrame, address: str = SOURCE_ADDRESS) -> DataFrame:
-    """``message_id``, ``publisher_id``, ``arrived_at`` and ``reading`` of one address."""
-    readings = only_readings(at_address(messages, address), message_text())
+def queue_readings(
+    messages: DataFrame, address: str = SOURCE_ADDRESS, strict: bool = False
+) -> DataFrame:
+    """``message_id``, ``publisher_id``, ``arrived_at`` and ``reading`` of one address.
+
+    ``strict`` fails on a malformed payload. Unsupported bodies are left out either way.
+    """
+    messages = at_address(messages, address)
+    if strict:
+        texts = messages.where(has_supported_body()).withColumn("payload_text", message_text())
+        readings = parse_readings(texts, strict=True, identity=["address", "message_id"])
+    else:
+        readings = only_readings(messages, message_text())
     return readings.select("message_id", "publisher_id", "arrived_at", "reading")
 
 
@@ -105,7 +114,10 @@ def publisher_readings(messages: DataFrame, address: str = SOURCE_ADDRESS) -> Da
 def topic_readings(
     records: DataFrame, topic: str = SOURCE_TOPIC, strict: bool = False
 ) -> DataFrame:
-    """The timed readings of one topic, with their place in arrival order and original text."""
+    """The timed readings of one topic, with their place in arrival order and original text.
+
+    ``strict`` fails on a malformed value. Untimed records are left out either way.
+    """
     records = of_topic(records, topic)
     if strict:
         readings, _ = split_rejects(decode_records(records, strict=True))

@@ -15,6 +15,7 @@ from thermopeak.session import work_folder
 from thermopeak.sources.feeds import at_address, of_topic, read_table, table_path
 from thermopeak.sources.tables import Log, Table, store
 from thermopeak.streaming import copies
+from thermopeak.streaming.runner import CATCH_UP, message_stream, record_stream, run_to_files
 
 
 def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +30,28 @@ def _bytes_in(first: str, second: str) -> Column:
     return F.zeroifnull(F.octet_length(first)) + F.zeroifnull(F.octet_length(second))
 
 
-def queue_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery to the temperature address, as a consumer gets it."""
-    messages = _queue(spark, data_dir)
+def _consume(stream: DataFrame, work_dir: str | None) -> DataFrame:
+    """Everything that a stream has delivered so far, read back from where it was landed."""
+    spark = stream.sparkSession
+    at = Places.under(spark, work_dir)
+    run_to_files(stream, at.output, at.checkpoint, CATCH_UP)
+    return spark.read.schema(stream.schema).parquet(at.output)
+
+
+def queue_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Subscribe to the temperature address, and return every delivery."""
+    queue = message_stream(spark, table_path(data_dir, "queue_messages"), CATCH_UP)
+    messages = _consume(at_address(queue, SOURCE_ADDRESS), work_dir)
     return messages.withColumn("body_hex", F.hex("body_bytes")).drop("address", "body_bytes")
 
 
-def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetch from the temperature topic, with its key and value as text."""
-    return readings.record_texts(_topic(spark, data_dir)).select(
+def topic_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Subscribe to the temperature topic from its start, and return every fetch as text."""
+    log = record_stream(spark, table_path(data_dir, "topic_records"), CATCH_UP)
+    texts = readings.record_texts(of_topic(log, SOURCE_TOPIC)).select(
         "partition_id", "record_offset", "record_ts", "sensor_key", "payload_text"
     )
+    return _consume(texts, work_dir)
 
 
 def decode_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate data."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from thermopeak.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # These only make the jobs faster or tidier. No result depends on a session setting.
@@ -50,10 +54,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
-    return chosen or f"{shared_folder(spark)}/thermopeak-{uuid.uuid4().hex}"
+    return chosen or f"{shared_folder(spark)}/{_new_name()}"
+
+
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder, which is removed again when the block ends."""
+    shared, name = Folder(spark, shared_folder(spark)), _new_name()
+    try:
+        yield f"{shared.path}/{name}"
+    finally:
+        shared.remove(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _new_name() -> str:
+    return f"thermopeak-{uuid.uuid4().hex}"

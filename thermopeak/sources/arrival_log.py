@@ -1,28 +1,36 @@
 """A log that finds rows by arrival time, for example to store each message or record only once."""
 
 import functools
+import heapq
+import itertools
 import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermopeak.functions.times import HOUR_MS, MICROS_PER_MS, window_start
+from thermopeak.functions.times import MINUTE_MS, window_start
 from thermopeak.sources.tables import Log
 
 Ranges = list[tuple[int, int]]
 
+MAX_RANGES = 8
+
 
 def arrival_ranges(rows: DataFrame) -> Ranges:
-    """Closed ranges of epoch microseconds that cover every ``arrived_at``; at most one per hour."""
+    """A few closed ranges of epoch microseconds that cover every ``arrived_at``.
+
+    They are found from one row per minute of traffic, and leave out the longest silences.
+    """
     micros = F.unix_micros("arrived_at")
-    hours = rows.groupBy(window_start("arrived_at", HOUR_MS)).agg(F.min(micros), F.max(micros))
-    ranges: Ranges = []
-    for _, first, last in sorted(hours.collect()):
-        if ranges and first - ranges[-1][1] < HOUR_MS * MICROS_PER_MS:
-            first = ranges.pop()[0]
-        ranges.append((first, last))
-    return ranges
+    busy = rows.groupBy(window_start("arrived_at", MINUTE_MS)).agg(F.min(micros), F.max(micros))
+    minutes = sorted((first, last) for _, first, last in busy.collect())
+    if not minutes:
+        return []
+    pauses = [(earlier[1], later[0]) for earlier, later in itertools.pairwise(minutes)]
+    silences = heapq.nlargest(MAX_RANGES - 1, pauses, key=lambda pause: pause[1] - pause[0])
+    bounds = [minutes[0][0], *itertools.chain(*sorted(silences)), minutes[-1][1]]
+    return list(zip(bounds[::2], bounds[1::2]))
 
 
 def _overlap(these: Ranges, those: Ranges) -> bool:

@@ -38,12 +38,15 @@ class StoredClock:
     address: str
     size_ms: int
 
-    def closed_windows(self, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def closed_windows(
+        self, aggregate: Callable[[DataFrame], DataFrame], strict: bool = False
+    ) -> DataFrame:
         """Stream the readings through a windowed aggregate that gives ``window_start_ms``."""
         Folder(self.spark, self._ticks.path).create()
         tick_reader = self.spark.readStream.schema("arrived_at TIMESTAMP")
         ticks = tick_reader.parquet(self._ticks.path, recursiveFileLookup=True)
-        readings = queue_readings(message_stream(self.spark, self.source, self.pace), self.address)
+        messages = message_stream(self.spark, self.source, self.pace)
+        readings = queue_readings(messages, self.address, strict)
         lead_ms = WATERMARK_LEAD_MS - WATERMARK_LEAD_MS % self.size_ms
         windows = aggregate(_with_ticks(readings, ticks, lead_ms))
         return windows.withColumn("window_start_ms", F.col("window_start_ms") - lead_ms)

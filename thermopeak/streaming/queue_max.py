@@ -70,11 +70,16 @@ def run_queue_max(
     size_ms: int = WINDOW_MS,
     count_readings: bool = False,
     close_last_window: bool = False,
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Publish each window's maximum as one message to the result address."""
+    """Publish each window's maximum as one message to the result address.
+
+    The newest window waits for more input unless ``close_last_window`` is set. ``count_readings``
+    adds their number to each message, and ``strict`` fails the job on a malformed payload.
+    """
     clock = StoredClock(spark, source, checkpoint, pace, address, size_ms)
     aggregate = partial(stream_window_max, size_ms=size_ms, count_readings=count_readings)
-    messages = encode_results(clock.closed_windows(aggregate), result_address, size_ms)
+    messages = encode_results(clock.closed_windows(aggregate, strict), result_address, size_ms)
     return clock.run(lambda: _publish(messages, output, checkpoint, pace), close_last_window)
 
 
