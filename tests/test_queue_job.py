@@ -116,6 +116,6 @@ def test_the_live_clock_closes_idle_windows_and_keeps_its_grid_over_a_restart(sp
 
 
 def test_a_stored_backlog_falls_into_one_live_window(spark, small_dir):
-    ((start, end, greatest),) = rows(wall_clock_max_job(spark, small_dir))
+    ((start, end, *totals),) = rows(wall_clock_max_job(spark, small_dir))
     assert end - start == 5_000
-    assert [(greatest,)] == select(small_dir, "SELECT max(reading) FROM queue_readings")
+    assert [tuple(totals)] == select(small_dir, "SELECT max(reading), count(*) FROM queue_readings")

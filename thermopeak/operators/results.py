@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermopeak.defaults import RESULT_ADDRESS, RESULT_TOPIC, SOURCE_ADDRESS, WINDOW_MS
+from thermopeak.defaults import (
+    REPORT_FORMAT,
+    RESULT_ADDRESS,
+    RESULT_TOPIC,
+    SOURCE_ADDRESS,
+    WINDOW_MS,
+)
 from thermopeak.functions.payloads import (
     DATA_BODY,
     VALUE_BODY,
@@ -17,9 +23,6 @@ from thermopeak.operators.ordered import MAX, before, scan
 from thermopeak.operators.readings import only_readings
 from thermopeak.sources.schemas import RECORD_ORDER
 
-# The line with which a receiver reports a maximum.
-REPORT_FORMAT = "Received max = %s °C"
-
 
 def result_address(source: Column) -> Column:
     """Where the maxima of a source address are published."""

@@ -36,10 +36,11 @@ def wall_clock_max_job(
     Messages are timed by when the job takes them, so a stored backlog falls into one window.
     """
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
-    stop_when_idle(queue_max.run_wall_clock_max(spark, source, at.output, at.checkpoint))
-    return queue_max.read_results(spark, at.output).select(
-        "window_start_ms", F.unix_millis("arrived_at").alias("window_end_ms"), published_max()
-    )
+    job = queue_max.run_wall_clock_max(spark, source, at.output, at.checkpoint, count_readings=True)
+    stop_when_idle(job)
+    window_end = F.unix_millis("arrived_at").alias("window_end_ms")
+    published = queue_max.read_results(spark, at.output)
+    return published.select("window_start_ms", window_end, published_max(), "readings")
 
 
 def max_receiver_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -16,7 +16,6 @@ from thermopeak.sources.feeds import of_topic, read_feed
 from thermopeak.sources.tables import Table
 from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, record_stream, run_batches
 
-_IDENTITY = ["from_queue", "partition_id", "source_id"]
 _MATCHED_ON = ["sensor_key", "reading"]
 
 
@@ -66,15 +65,7 @@ def run_feed_match(
     table = Table(spark, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        register = sensor_keys(read_feed(spark, publishers, "publishers"))
-        batch.persist()
-        try:
-            queue = batch.where("from_queue").drop("sensor_key")
-            keyed = join_register(queue, register, "publisher_id")
-            both = keyed.unionByName(batch.where(~F.col("from_queue")))
-            seen.add(batch_id, both.drop("publisher_id"))
-        finally:
-            batch.unpersist()
+        seen.add(batch_id, _keyed(batch, read_feed(spark, publishers, "publishers")))
         # A new record affects readings one tolerance away, whose other twins lie one further.
         # Readings at the very edge may be undercounted, which the stored maximum ignores.
         confirmed = count_twins(seen.around(batch_id, 2 * tolerance), tolerance)
@@ -82,16 +73,34 @@ def run_feed_match(
         section = section_by_time(F.unix_millis("arrived_at"), section_ms)
         table.merge(batch_id, confirmed, keys, {"twins": F.max}, section)
 
-    from_queue = (
-        publisher_readings(message_stream(spark, queue_source, pace), address)
-        .withColumnRenamed("message_id", "source_id")
-        .withColumns({"from_queue": F.lit(True), "partition_id": F.lit(0)})
+    readings = _both_feeds(
+        publisher_readings(message_stream(spark, queue_source, pace), address),
+        of_topic(record_stream(spark, topic_source, pace), topic),
     )
-    records = record_texts(of_topic(record_stream(spark, topic_source, pace), topic))
-    from_topic = (
-        only_readings(records.dropna(subset="sensor_key"), F.col("payload_text"))
-        .withColumns({"from_queue": F.lit(False), "source_id": F.col("record_offset")})
-        .select(*_IDENTITY, *_MATCHED_ON, "arrived_at")
-    )
-    readings = from_queue.unionByName(from_topic, allowMissingColumns=True)
     return run_batches(readings, process, output, checkpoint, pace)
+
+
+def _both_feeds(queue_readings: DataFrame, records: DataFrame) -> DataFrame:
+    """One stream of readings. Those from the queue have a publisher, the others a sensor key."""
+    from_queue = queue_readings.withColumnRenamed("message_id", "source_id").withColumns(
+        {"from_queue": F.lit(True), "partition_id": F.lit(0)}
+    )
+    from_topic = only_readings(record_texts(records), F.col("payload_text")).select(
+        F.lit(False).alias("from_queue"),
+        "partition_id",
+        F.col("record_offset").alias("source_id"),
+        *_MATCHED_ON,
+        "arrived_at",
+    )
+    return from_queue.unionByName(from_topic, allowMissingColumns=True)
+
+
+def _keyed(readings: DataFrame, publishers: DataFrame) -> DataFrame:
+    """The readings that have a sensor key, their own or their publisher's."""
+    register = sensor_keys(publishers).withColumnRenamed("sensor_key", "registered_key")
+    return (
+        join_register(readings, register, "publisher_id", "left")
+        .withColumn("sensor_key", F.coalesce("sensor_key", "registered_key"))
+        .dropna(subset="sensor_key")
+        .drop("publisher_id", "registered_key")
+    )
