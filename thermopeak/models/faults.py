@@ -7,7 +7,7 @@ temperature's level, and a slow rise hardly shows in them.
 
 import json
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ HEALTHY = "ok"
 STEP_SIZES = (0, 2, 4, 8, 16, 32)
 # A change across a longer pause than this says nothing about the sensor.
 LONGEST_STEP_MS = MINUTE_MS
+# Some verdicts are wrong; the penalty keeps a model with few examples from fitting them.
+RIDGE_PENALTY = 0.01
 
 # The kinds of row on a timeline. Edges sort first, so a stretch includes its start but not its end.
 _START, _END, _READING = range(3)
@@ -77,9 +79,9 @@ def _steps(readings: DataFrame) -> DataFrame:
 
 
 def train_classifier(described: DataFrame, model_path: str) -> None:
-    """Fit a forest to the inspections with a verdict, and save it at a path not yet taken.
+    """Fit a logistic regression to the inspections with a verdict, and save it at a new path.
 
-    Every verdict weighs the same in total, so that rare faults are not voted down.
+    Every verdict weighs the same in total, so that rare faults are not drowned out.
     """
     labelled = described.where(F.col("verdict").isNotNull())
     counts = dict(sorted(labelled.groupBy("verdict").count().collect()))
@@ -87,22 +89,9 @@ def train_classifier(described: DataFrame, model_path: str) -> None:
     if len(verdicts) > 1:
         label = (F.array_position(F.lit(verdicts), F.col("verdict")) - 1).cast("int")
         weights = F.lit([max(counts.values()) / count for count in counts.values()])
-        forest = RandomForestClassifier(
-            numTrees=25,
-            maxDepth=4,
-            minInstancesPerNode=3,
-            bootstrap=False,
-            weightCol="weight",
-            seed=0,
-        )
-        # A fixed layout makes the forest depend on the training rows alone.
-        training = (
-            labelled.select("inspection_id", "features", label.alias("label"))
-            .repartition("inspection_id")
-            .sortWithinPartitions("inspection_id")
-            .withColumn("weight", weights[F.col("label")])
-        )
-        forest.fit(training).save(f"{model_path}/forest")
+        training = labelled.select("features", label.alias("label"), weights[label].alias("weight"))
+        regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=20, weightCol="weight")
+        regression.fit(training).save(f"{model_path}/regression")
     Folder(described.sparkSession, model_path).write_text(_VERDICTS_FILE, json.dumps(verdicts))
 
 
@@ -111,6 +100,6 @@ def predict_verdicts(described: DataFrame, model_path: str) -> DataFrame:
     verdicts = json.loads(Folder(described.sparkSession, model_path).read_text(_VERDICTS_FILE))
     if len(verdicts) == 1:
         return described.withColumn("predicted", F.lit(verdicts[0]))
-    scored = RandomForestClassificationModel.load(f"{model_path}/forest").transform(described)
+    scored = LogisticRegressionModel.load(f"{model_path}/regression").transform(described)
     predicted = F.lit(verdicts)[F.col("prediction").cast("int")]
     return scored.select(*described.columns, predicted.alias("predicted"))

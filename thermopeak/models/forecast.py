@@ -1,7 +1,8 @@
 """Predict a publisher's next window maximum from its three windows before.
 
-One ridge regression serves all publishers. It learns the change from the previous maximum, from
-features that are relative to that maximum, so freezers and kilns teach it the same thing.
+One ridge regression serves all publishers. It learns how far a maximum falls back towards the
+recent maxima and towards its own window's mean, which a spike leaves far behind. All of these are
+differences, so freezers and kilns teach it the same thing.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -15,9 +16,8 @@ from thermopeak.operators.maxima import with_nearby_windows
 from thermopeak.operators.repeats import once_per_message
 
 HISTORY_WINDOWS = 3
-RIDGE_PENALTY = 0.01
-
-_STATISTICS = {"max": F.max, "mean": F.avg, "min": F.min}
+# A few spikes make up most of the squared error; a strong penalty keeps them from steering the fit.
+RIDGE_PENALTY = 2.0
 
 
 def forecast_cases(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -25,26 +25,26 @@ def forecast_cases(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     windows = (
         once_per_message(readings)
         .groupBy("publisher_id", window_start("arrived_at", size_ms))
-        .agg(*(how("reading").alias(name) for name, how in _STATISTICS.items()))
+        .agg(F.max("reading").alias("actual_max"), F.avg("reading").alias("mean"))
     )
     reach_ms = HISTORY_WINDOWS * size_ms
-    history = {
-        f"{name}_{age}": F.lag(name, age)
-        for age in range(1, HISTORY_WINDOWS + 1)
-        for name in _STATISTICS
-    }
-    oldest = F.lag("window_start_ms", HISTORY_WINDOWS)
-    features = (F.col(name) - F.col("max_1") for name in history if name != "max_1")
-    return (
-        with_nearby_windows(windows, ["publisher_id"], reach_ms, oldest=oldest, **history)
-        .where(F.col("oldest") == F.col("window_start_ms") - reach_ms)
-        .select(
-            "publisher_id",
-            "window_start_ms",
-            F.col("max_1").alias("previous_max"),
-            F.col("max").alias("actual_max"),
-            F.array(*features).alias("features"),
-        )
+    maxima = {f"max_{age}": F.lag("actual_max", age) for age in range(1, HISTORY_WINDOWS + 1)}
+    with_history = with_nearby_windows(
+        windows,
+        ["publisher_id"],
+        reach_ms,
+        oldest=F.lag("window_start_ms", HISTORY_WINDOWS),
+        previous_mean=F.lag("mean"),
+        **maxima,
+    )
+    previous_max = F.col("max_1")
+    usual_max = sum(F.col(name) / HISTORY_WINDOWS for name in maxima)
+    return with_history.where(F.col("oldest") == F.col("window_start_ms") - reach_ms).select(
+        "publisher_id",
+        "window_start_ms",
+        previous_max.alias("previous_max"),
+        "actual_max",
+        F.array(usual_max - previous_max, F.col("previous_mean") - previous_max).alias("features"),
     )
 
 
