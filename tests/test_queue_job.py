@@ -51,6 +51,15 @@ def test_an_open_window_survives_restarts_until_it_is_closed(queue):
     assert queue.run(close_last_window=True) == [(0, 24), (5, 20), (15, 23), (20, 19)]
 
 
+def test_windows_wait_for_files_that_land_late(queue):
+    patient = Pace(disorder_ms=60_000)
+    queue.send((0, 21), (30, 22))
+    assert queue.run(pace=patient) == []
+    queue.send((1, 25), (65, 23))
+    assert queue.run(pace=patient) == [(0, 25)]
+    assert queue.run(pace=patient, close_last_window=True) == [(0, 25), (30, 22), (65, 23)]
+
+
 def test_no_arrival_time_is_too_early_and_any_window_size_is_aligned(queue):
     epoch = -START_MS // 1_000
     queue.send((epoch - 8, 21), (epoch - 7, 22), (epoch - 0.000001, 23), (epoch, 24))

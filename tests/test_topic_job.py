@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, land, record, rows
 from thermopeak.sources.tables import Log, Table
+from thermopeak.streaming.runner import Pace
 from thermopeak.streaming.takeover import run_takeover
 from thermopeak.streaming.topic_max import run_topic_max
 
@@ -69,6 +70,19 @@ def test_rows_from_behind_the_read_position_are_set_aside(spark, topic, caplog):
     assert topic.run() == ["21", "24", "24"]
 
 
+def test_records_stored_out_of_order_are_put_back_in_order(topic):
+    texts = {0: 20, 1: 21, 2: 30, 3: 22, 4: 23, 9: 24, 10: 25}
+    deliveries = [
+        ([3], 3_000, []),
+        ([0, 1, 4, 3], 3_000, ["20"]),
+        ([2, 9], 3_000, ["20", "21", "30", "30", "30"]),
+        ([10], 0, ["20", "21", "30", "30", "30", "30", "30"]),
+    ]
+    for offsets, disorder_ms, wanted in deliveries:
+        land(topic.folder, "topic_records", [record(each, 0, texts[each]) for each in offsets])
+        assert topic.run(pace=Pace(disorder_ms=disorder_ms)) == wanted
+
+
 def test_a_strict_job_stops_at_a_bad_number(topic):
     topic.send((0, 21), (1, "warm"))
     with pytest.raises(StreamingQueryException, match="Not a reading.*warm"):

@@ -4,6 +4,7 @@ A command's options are the parameters of the function behind it.
 """
 
 import argparse
+import dataclasses
 import inspect
 import signal
 import threading
@@ -80,6 +81,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         elif isinstance(default, Pace):
             command.add_argument("--every", default=default.every, help="keep running: '1 second'")
             command.add_argument("--files-per-batch", type=int, help="split a backlog into batches")
+            command.add_argument("--disorder-ms", type=int, default=0, help="wait for late files")
         elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
         elif default is None:
@@ -99,7 +101,7 @@ def _run_query(spark: SparkSession, function: Callable, save: str | None, **opti
 
 def _run_stream(spark: SparkSession, function: Callable, **options) -> None:
     if "every" in options:
-        options["pace"] = Pace(options.pop("every"), options.pop("files_per_batch"))
+        options["pace"] = Pace(*(options.pop(field.name) for field in dataclasses.fields(Pace)))
     started = function(spark, **options)
     _wait(started if isinstance(started, list) else [started])
 

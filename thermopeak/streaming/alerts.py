@@ -23,8 +23,8 @@ from thermopeak.sources.feeds import at_address, read_feed
 from thermopeak.sources.schemas import MESSAGE_ORDER
 from thermopeak.sources.tables import Log, Table
 from thermopeak.streaming.clocks import StoredClock
-from thermopeak.streaming.in_order import InArrivalOrder
-from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, run_batches, run_to_files
+from thermopeak.streaming.in_order import OrderedJob, run_in_order
+from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, run_to_files
 
 RISE_SCHEMA = (
     "publisher_id BIGINT, window_start_ms BIGINT, previous_max INT, max_reading INT, rise BIGINT"
@@ -62,8 +62,8 @@ def run_record_highs(
         )
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, Log(spark, output).append)
-    return run_batches(readings, process, output, checkpoint, pace)
+    job = OrderedJob(MESSAGE_ORDER, step, Log(spark, output).append)
+    return run_in_order(readings, job, output, checkpoint, pace)
 
 
 def run_overheat_alerts(
@@ -94,9 +94,8 @@ def run_overheat_alerts(
         return changes, states.where(F.col("alert") == RAISED)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    log = Log(spark, output)
-    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, log.append, decisive)
-    return run_batches(readings, process, output, checkpoint, pace)
+    job = OrderedJob(MESSAGE_ORDER, step, Log(spark, output).append, decisive)
+    return run_in_order(readings, job, output, checkpoint, pace)
 
 
 def run_rapid_rises(
@@ -139,11 +138,12 @@ def run_sessions(
     gap = gap_ms * MICROS_PER_MS
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return _as_instants(once_per_message(batch)).withColumn("readings", F.lit(1))
+        return _as_instants(batch).withColumn("readings", F.lit(1))
 
     def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+        once = once_per_message(rows.where(~F.col("carried"))).unionByName(rows.where("carried"))
         sessions = materialize(
-            merge_events(rows, ["publisher_id"], gap, readings=F.sum, reading=F.max)
+            merge_events(once, ["publisher_id"], gap, readings=F.sum, reading=F.max)
         )
         return sessions, sessions.where(F.col("end") + gap >= F.unix_micros(now))
 
@@ -161,8 +161,8 @@ def run_sessions(
         table.merge(batch_id, revised, ["publisher_id", "started_at"], folds, section)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, publish, prepare)
-    return run_batches(readings, process, output, checkpoint, pace)
+    job = OrderedJob(MESSAGE_ORDER, step, publish, prepare)
+    return run_in_order(readings, job, output, checkpoint, pace)
 
 
 def run_silence_alerts(
@@ -187,5 +187,5 @@ def run_silence_alerts(
 
     messages = identified(at_address(message_stream(spark, source, pace), address))
     sends = _as_instants(messages.select("publisher_id", *MESSAGE_ORDER))
-    process = InArrivalOrder(spark, checkpoint, MESSAGE_ORDER, step, Log(spark, output).append)
-    return run_batches(sends, process, output, checkpoint, pace)
+    job = OrderedJob(MESSAGE_ORDER, step, Log(spark, output).append)
+    return run_in_order(sends, job, output, checkpoint, pace)

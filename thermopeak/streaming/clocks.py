@@ -48,7 +48,7 @@ class StoredClock:
         messages = message_stream(self.spark, self.source, self.pace)
         readings = queue_readings(messages, self.address, strict)
         lead_ms = WATERMARK_LEAD_MS - WATERMARK_LEAD_MS % self.size_ms
-        windows = aggregate(_with_ticks(readings, ticks, lead_ms))
+        windows = aggregate(_with_ticks(readings, ticks, lead_ms, self.pace.disorder_ms))
         return windows.withColumn("window_start_ms", F.col("window_start_ms") - lead_ms)
 
     def run(self, start: Callable[[], StreamingQuery], close_last_window: bool) -> StreamingQuery:
@@ -65,7 +65,8 @@ class StoredClock:
                 # The tick must not overtake files that are left for later batches.
                 start()
             if end_ms is not None:
-                self._ticks.append(end_ms, _tick(self.spark, end_ms))
+                tick_ms = end_ms + self.pace.disorder_ms
+                self._ticks.append(tick_ms, _tick(self.spark, tick_ms))
         return start()
 
     @property
@@ -102,10 +103,12 @@ def stop_when_idle(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
         stop_between_batches(query, patience_seconds=2)
 
 
-def _with_ticks(readings: DataFrame, ticks: DataFrame, lead_ms: int = 0) -> DataFrame:
+def _with_ticks(
+    readings: DataFrame, ticks: DataFrame, lead_ms: int = 0, delay_ms: int = 0
+) -> DataFrame:
     both = readings.unionByName(ticks, allowMissingColumns=True)
     ahead = both.withColumn("arrived_at", F.timestamp_millis(F.unix_millis("arrived_at") + lead_ms))
-    return ahead.withWatermark("arrived_at", "0 seconds")
+    return ahead.withWatermark("arrived_at", f"{delay_ms} milliseconds")
 
 
 def _tick(spark: SparkSession, epoch_ms: int) -> DataFrame:

@@ -8,77 +8,111 @@ batch. They are kept in the checkpoint folder, with the last arrival position co
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from thermopeak.functions.times import MICROS_PER_MS
 from thermopeak.operators.slices import as_integers
 from thermopeak.sources.tables import Log, Table
+from thermopeak.streaming.runner import Pace, run_batches
 
 logger = logging.getLogger(__name__)
 
-# A step gets the carried and new rows, told apart by the column ``carried``, and the latest arrival
-# time. It returns the rows to publish and the rows to carry on.
-Step = Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
 Publish = Callable[[int, DataFrame], None]
 
 
-class InArrivalOrder:
-    """A ``foreachBatch`` function that shows ``step`` each row in one batch only.
+@dataclass(frozen=True)
+class OrderedJob:
+    """What a job does with the rows of one micro-batch.
+
+    Attributes:
+        order: the columns of the arrival order, starting with ``arrived_at``.
+        step: gets the carried and new rows, told apart by the column ``carried``, and the latest
+            arrival time. It returns the rows to publish and the rows to carry on. New rows come in
+            no particular order, copies included.
+        publish: writes a batch's results under its number. It may see the last batch twice.
+        prepare: work on the new rows that should be done once, as a step reads them several times.
+    """
 
-    Rows may lie in any order within a batch, copies included, but batches must follow each other in
-    the arrival ``order``. Rows from before the position already consumed are normally redeliveries.
-    In case they are not, they are reported and kept in the log ``behind``.
+    order: Sequence[str]
+    step: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+    publish: Publish
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+
+
+class InArrivalOrder:
+    """A ``foreachBatch`` function that shows a job each row in one batch only.
 
-    A step reads its rows several times. ``prepare`` is for work that should be done just once.
+    The newest ``disorder_ms`` of arrivals are held back for rows that are stored out of order. Rows
+    from before the position already consumed are normally redeliveries. In case they are not, they
+    are reported and kept in the log ``behind``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        checkpoint: str,
-        order: Sequence[str],
-        step: Step,
-        publish: Publish,
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, job: OrderedJob, checkpoint: str, disorder_ms: int = 0):
+        self._job = job
         self._memory = Table(spark, f"{checkpoint}/carried")
         self._behind = Log(spark, f"{checkpoint}/behind")
-        self._order = order
-        self._step = step
-        self._publish = publish
-        self._prepare = prepare
+        self._disorder_us = disorder_ms * MICROS_PER_MS
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self._memory.includes(batch_id):
             return
-        batch = (self._prepare(batch) if self._prepare else batch).persist()
+        batch = (self._job.prepare(batch) if self._job.prepare else batch).persist()
         try:
-            self._process(batch, batch_id)
+            self._process(batch.withColumn("carried", F.lit(False)), batch_id)
         finally:
             batch.unpersist()
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        position = F.array(*as_integers(batch, self._order))
-        newest = batch.orderBy(*map(F.desc, self._order)).select(position).take(1)
-        reached = [row[0] for row in newest]
-        rows = batch.withColumn("carried", F.lit(False))
-
-        consumed = None if self._memory.latest() is None else self._memory.note()
-        if consumed:
-            reached.append(consumed)
-            self._set_aside(batch_id, batch.where(position < F.lit(consumed)))
-            carried = self._memory.read().withColumn("carried", F.lit(True))
-            rows = rows.where(position > F.lit(consumed))
-            rows = rows.unionByName(carried, allowMissingColumns=True)
-
-        last = max(reached, default=None)
-        now = F.timestamp_micros(F.lit(last[0] if last else None).cast("long"))
-        results, to_carry = self._step(rows, now)
-        self._publish(batch_id, results)
-        self._memory.replace(to_carry.drop("carried"), number=batch_id, note=last)
-
-    def _set_aside(self, batch_id: int, rows: DataFrame) -> None:
-        if not rows.isEmpty():
-            self._behind.append(batch_id, rows)
+    def _process(self, new: DataFrame, batch_id: int) -> None:
+        carried, consumed = new.limit(0), []
+        if self._memory.latest() is not None:
+            remembered, consumed = self._memory.read(), self._memory.note()
+            carried = remembered.where("carried")
+            new = self._beyond(consumed, new, batch_id)
+            new = new.union(remembered.where(~F.col("carried")).select(new.columns))
+
+        due, held, reached = self._hold_back(new)
+        reached = max(reached, consumed)
+        now = F.timestamp_micros(F.lit(reached[0] if reached else None).cast("long"))
+        results, to_carry = self._job.step(due.unionByName(carried, allowMissingColumns=True), now)
+        self._job.publish(batch_id, results)
+
+        to_carry = to_carry.withColumn("carried", F.lit(True))
+        memory = to_carry.unionByName(held, allowMissingColumns=True)
+        self._memory.replace(memory, number=batch_id, note=reached)
+
+    def _beyond(self, consumed: list[int], rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows after the position consumed. Those before it are set aside."""
+        if not consumed:
+            return rows
+        behind = rows.where(self._position(rows) < F.lit(consumed))
+        if not behind.isEmpty():
+            self._behind.append(batch_id, behind.drop("carried"))
             logger.warning("Set old rows of batch %d aside in %s", batch_id, self._behind.path)
+        return rows.where(self._position(rows) > F.lit(consumed))
+
+    def _hold_back(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
+        """The rows that are due, those that have to wait, and the last position that is due."""
+        newest = self._last_position(rows)
+        if not (newest and self._disorder_us):
+            return rows, rows.limit(0), newest
+        is_due = F.unix_micros("arrived_at") < newest[0] - self._disorder_us
+        return rows.where(is_due), rows.where(~is_due), self._last_position(rows.where(is_due))
+
+    def _position(self, rows: DataFrame) -> Column:
+        return F.array(*as_integers(rows, self._job.order))
+
+    def _last_position(self, rows: DataFrame) -> list[int]:
+        last = rows.orderBy(*map(F.desc, self._job.order)).select(self._position(rows)).first()
+        return last[0] if last else []
+
+
+def run_in_order(
+    stream: DataFrame, job: OrderedJob, output: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Run an ordered job whose results go to the folder ``output``."""
+    process = InArrivalOrder(stream.sparkSession, job, checkpoint, pace.disorder_ms)
+    return run_batches(stream, process, output, checkpoint, pace)

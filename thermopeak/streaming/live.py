@@ -10,9 +10,10 @@ from thermopeak.defaults import RESULT_ADDRESS, RESULT_TOPIC, SOURCE_ADDRESS, SO
 from thermopeak.operators.readings import queue_readings, rekey, topic_readings
 from thermopeak.operators.results import encode_results
 from thermopeak.sources import brokers
+from thermopeak.streaming.in_order import InArrivalOrder
 from thermopeak.streaming.queue_max import wall_clock_maxima
 from thermopeak.streaming.runner import LIVE, Pace, launch
-from thermopeak.streaming.topic_max import changelog_batches
+from thermopeak.streaming.topic_max import changelog_job
 
 Send = Callable[[DataFrame], None]
 
@@ -39,7 +40,7 @@ def start_topic_job(
         send(brokers.from_updates(updates))
 
     readings = rekey(topic_readings(brokers.as_records(fetched), topic))
-    process = changelog_batches(fetched.sparkSession, checkpoint, publish, result_topic)
+    process = InArrivalOrder(fetched.sparkSession, changelog_job(publish, result_topic), checkpoint)
     return launch(readings.writeStream.foreachBatch(process), checkpoint, pace)
 
 

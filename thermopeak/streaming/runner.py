@@ -15,14 +15,17 @@ from thermopeak.sources.files import Folder
 class Pace:
     """How a job consumes its input.
 
-    By default it works through what is waiting and returns once it has stopped. With ``every``
-    (such as ``"1 second"``) it returns at once and keeps running. ``files_per_batch`` splits a
-    backlog into several micro-batches; jobs that depend on arrival order then need the files to
-    have landed in that order.
+    Attributes:
+        every: an interval such as ``"1 second"``, at which the job keeps running after its function
+            has returned. By default it works through what is waiting, and returns once stopped.
+        files_per_batch: splits a backlog into several micro-batches.
+        disorder_ms: how far a file may lag behind the newest arrival in earlier batches. Jobs that
+            depend on arrival order delay their results by this much; others have no need of it.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    disorder_ms: int = 0
 
 
 CATCH_UP = Pace()

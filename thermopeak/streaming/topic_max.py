@@ -17,7 +17,7 @@ from thermopeak.session import materialize
 from thermopeak.sources.feeds import TOPIC_FOLDER, of_topic, with_topic_folder
 from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
 from thermopeak.sources.tables import Log, Table
-from thermopeak.streaming.in_order import InArrivalOrder, Publish
+from thermopeak.streaming.in_order import OrderedJob, Publish, run_in_order
 from thermopeak.streaming.runner import CATCH_UP, Pace, record_stream, run_batches
 
 CONSUMED_SCHEMA = (
@@ -29,15 +29,13 @@ def _clock(rows: DataFrame) -> Column:
     return rows.agg(F.max("record_ts")).scalar()
 
 
-def changelog_batches(
-    spark: SparkSession,
-    checkpoint: str,
+def changelog_job(
     publish: Publish,
     result_topic: str = RESULT_TOPIC,
     size_ms: int = TOPIC_WINDOW_MS,
     retention_ms: int = RETENTION_MS,
-) -> InArrivalOrder:
-    """A batch function that publishes one result record per reading that is in time.
+) -> OrderedJob:
+    """The job that publishes one result record per reading that is in time.
 
     It carries one row per retained window: the winner, with the number of ``others`` that it has
     beaten and the window's latest ``record_ts``, which restores the clock as well. Expired windows
@@ -61,7 +59,7 @@ def changelog_batches(
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.withColumn("others", F.lit(0))
 
-    return InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, publish, prepare)
+    return OrderedJob(RECORD_ORDER, step, publish, prepare)
 
 
 def run_topic_max(
@@ -92,8 +90,8 @@ def run_topic_max(
     def publish(batch_id: int, updates: DataFrame) -> None:
         results.append(batch_id, with_topic_folder(updates), [TOPIC_FOLDER])
 
-    process = changelog_batches(spark, checkpoint, publish, result_topic, size_ms, retention_ms)
-    return run_batches(readings, process, output, checkpoint, pace)
+    job = changelog_job(publish, result_topic, size_ms, retention_ms)
+    return run_in_order(readings, job, output, checkpoint, pace)
 
 
 def run_update_consumer(
@@ -176,8 +174,8 @@ def run_late_updates(
         table.merge(batch_id, revisions, keys, folds, section)
 
     readings = sensor_readings(record_stream(spark, source, pace), topic)
-    process = InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, publish)
-    return run_batches(readings, process, output, checkpoint, pace)
+    job = OrderedJob(RECORD_ORDER, step, publish)
+    return run_in_order(readings, job, output, checkpoint, pace)
 
 
 def read_late_updates(spark: SparkSession, output: str) -> DataFrame:
@@ -221,7 +219,6 @@ def run_closed_window_max(
         return final, windows.where(~closed)
 
     readings = topic_readings(record_stream(spark, source, pace), topic)
-    process = InArrivalOrder(spark, checkpoint, RECORD_ORDER, step, Log(spark, output).append)
-    return run_batches(
-        readings.select(*RECORD_ORDER, "record_ts", "reading"), process, output, checkpoint, pace
-    )
+    numbers = readings.drop("sensor_key", "payload_text")
+    job = OrderedJob(RECORD_ORDER, step, Log(spark, output).append)
+    return run_in_order(numbers, job, output, checkpoint, pace)
