@@ -1,9 +1,12 @@
 """Stored feeds as tables and as streams, and the folders that published rows go to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from thermopeak.functions.folders import folder_name
+from thermopeak.sources.files import Folder
 from thermopeak.sources.schemas import SCHEMAS
 from thermopeak.sources.tables import store
 
@@ -16,9 +19,18 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, table: str
+) -> DataFrame:
+    """Folders supply a column if the feed is partitioned by one, and otherwise just hold files."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    plain = set(schema.names).isdisjoint(Folder(spark, path).partition_columns())
+    return reader.schema(schema).parquet(path, recursiveFileLookup=plain).select(schema.names)
+
+
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read ``path`` with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(path)
+    return _load(spark, spark.read, path, table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -33,10 +45,10 @@ def stream_feed(
 
     Without ``files_per_batch`` a micro-batch takes every file that is waiting.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _load(spark, reader, path, table)
 
 
 def at_address(messages: DataFrame, address: str) -> DataFrame:

@@ -29,6 +29,14 @@ class Folder:
         entries = self._system.listStatus(self._locate(within))
         return [entry.getPath().getName() for entry in entries]
 
+    def partition_columns(self) -> list[str]:
+        """The columns that nested ``column=value`` folders stand for, judging by the first."""
+        columns, within = [], self._locate("")
+        while found := self._system.globStatus(self._hadoop_path(within, "*=*")):
+            within = found[0].getPath()
+            columns.append(within.getName().partition("=")[0])
+        return columns
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._locate(name))
