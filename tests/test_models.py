@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.support import land, rows, select
+from tests.support import land, message, rows, select
 from thermopeak.models.clusters import cluster_profiles
 from thermopeak.models.level_shifts import steady_segments
 from thermopeak.plans import models
@@ -70,6 +70,30 @@ def test_ties_and_thresholds_are_exact_wherever_a_segment_is_cut(spark, task_win
     assert [count for key, _, _, count, _ in wanted if key <= 3] == [8, 6, 7, 32, 16, 17]
 
 
+def land_sends(folder, sends: list[tuple]) -> str:
+    land(folder, "queue_messages", [message(number, *send) for number, send in enumerate(sends)])
+    return str(folder)
+
+
+def test_a_trend_needs_a_full_day_and_is_exactly_zero_for_equal_readings(spark, tmp_path):
+    rising = [(0, 20, 1), (43_200, 21, 1), (86_400, 22, 1), (90_000, 151, 1)]
+    too_short = [(0, 20, 2), (86_399.999999, 22, 2)]
+    level = [(0.1, 7, 3), (50_000.3, 7, 3), (99_999.7, 7, 3)]
+    found = rows(models.publisher_drift(spark, land_sends(tmp_path, rising + too_short + level)))
+    assert found == [pytest.approx((1, 3, 2.0, 22.0)), (3, 3, 0.0, 7.0)]
+
+
+def test_a_baseline_needs_twelve_windows_and_a_score_of_five_is_still_normal(spark, tmp_path):
+    enough = [(5 * window, 20 + 4 * (window % 2), 1) for window in range(12)]
+    too_few = [(5 * window, 20, 2) for window in range(11)]
+    last_day = [(86_400, 32, 1), (86_405, 11, 1), (86_400, 99, 2)]
+    scored = models.window_anomalies(spark, land_sends(tmp_path, enough + too_few + last_day))
+    assert rows(scored.drop("window_start_ms")) == [
+        (1, 11, 22.0, 2.0, -5.5, True),
+        (1, 32, 22.0, 2.0, 5.0, False),
+    ]
+
+
 def assert_good_clusters(found: list[tuple]) -> None:
     table = np.array([row[1:] for row in found]).reshape(-1, 5)
     points, labels, centres = table[:, :2], table[:, 2], table[:, 3:]
