@@ -22,6 +22,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def names(self, within: str = "") -> list[str]:
         """What the folder, or one within it, holds; nothing if it does not exist."""
         if not self.has(within):
