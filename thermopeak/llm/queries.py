@@ -5,12 +5,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermopeak.llm import bpe, exact_dedup, language, mixing, quality, token_counts
+from thermopeak.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    language,
+    licences,
+    mixing,
+    quality,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from thermopeak.llm.documents import in_fold, read_documents
 from thermopeak.llm.vocabulary import Vocabulary, read_vocabulary
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+TOXIC_FROM = 0.7
 MIX = mixing.Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
@@ -27,6 +39,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes seen earlier, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(read_documents(spark, data_dir), min_bytes=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -46,6 +70,15 @@ def with_token_digests(coded: DataFrame) -> DataFrame:
     )
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that each document declares, and how sure that is."""
+    docs = read_documents(spark, data_dir)
+    found = licences.scan(docs, licences.train(docs))
+    families = F.array_join(F.array_distinct(F.col("notices.licence")), ",")
+    summary = {"n_notices": F.size("notices").cast("long"), "families": families}
+    return found.withColumns(summary).drop("notices")
+
+
 def document_lengths(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +88,27 @@ def document_lengths(
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, under links between texts that share 90% of their word triples."""
+    return jaccard.similarity_join(read_documents(spark, data_dir), n=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out third.
+
+    The model learns from the documents confirmed as toxic. The other labels only tell it their
+    share, the class prior.
+    """
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    is_toxic = F.col("toxic") == 1
+    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    confirmed = docs.join(labels.where(is_toxic).select("doc_id"), "doc_id", "left_semi")
+    scores = toxicity.score(docs, toxicity.train(confirmed, docs.where(~held_out), prior))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out fifth."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)

@@ -2,7 +2,7 @@
 
 import contextlib
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,21 +13,27 @@ Stage = Callable[[DataFrame], DataFrame]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and read it back. Spark then frees the shuffles that led to it."""
-    spark = rows.sparkSession
+@contextlib.contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextlib.contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """A function that stores a table until the block ends. Materialize what must last longer."""
     with scratch_folder(spark) as folder:
-        numbers = itertools.count()
-        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
+        paths = (f"{folder}/{number}" for number in itertools.count())
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = next(paths)
+            with releasing_shuffles(spark):
+                rows.write.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
