@@ -161,9 +161,11 @@ class _Product:
         popular = F.max(F.struct("height", "column"))["column"]
         bundles = self._prefixes.groupBy("row", "size").agg(_bundle(popular, settled=False))
         placed = self._place(self._stage(bundles))
-        if not complete and not placed.where("block.part > 0").isEmpty():
-            placed = self._place(self._stage(self._settle(placed)))
-        return self._multiply(placed, self._tiles(placed))
+        if complete or placed.where("parts > 1").isEmpty():
+            return self._multiply(placed, self._tiles(placed))
+        probed = self._multiply(placed, self._probes(placed))
+        placed = self._place(self._stage(self._settle(placed, probed)))
+        return probed.union(self._multiply(placed, self._tiles(placed)))
 
     def _shared(self, cells: DataFrame) -> DataFrame:
         """The cells whose column has others, with its ``height``.
@@ -193,14 +195,16 @@ class _Product:
         placed = salted_join(rows, bundles, "bundle", "row")
         return self._stage(placed.select("row", "size", "parts", block.alias("block")))
 
-    def _settle(self, placed: DataFrame) -> DataFrame:
+    def _probes(self, placed: DataFrame) -> DataFrame:
         blocks = placed.where("parts > 1").select("block").distinct()
         probes = blocks.groupBy("block.bundle").agg(F.min("block").alias("probe"))
-        tiles = blocks.join(probes, F.col("block.bundle") == F.col("bundle")).select(
+        return blocks.join(probes, F.col("block.bundle") == F.col("bundle")).select(
             F.col("block").alias("host"),
             F.explode(F.array_distinct(F.array("block", "probe"))).alias("guest"),
         )
-        components = _components(self._multiply(placed, tiles), self._stage)
+
+    def _settle(self, placed: DataFrame, probed: DataFrame) -> DataFrame:
+        components = _components(probed, self._stage)
         large = components.groupBy("component").count().where(F.col("count") > BLOCK_ROWS // 16)
         settled = salted_join(components, large, "component", "row")
         component = F.col("component")

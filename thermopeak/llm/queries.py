@@ -1,6 +1,7 @@
 """Each operator with production settings, as a report on the ``documents`` of a data folder."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return read_vocabulary(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
 
 
+def expected_sql(name: str) -> str:
+    """A DuckDB query that computes the report of this name the plain way."""
+    text = (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+    return text.replace("$stop_words", repr(quality.STOP_WORDS))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length, symbols and repetition, and whether the quality rules keep it."""
     verdicts = quality.assess(read_documents(spark, data_dir))

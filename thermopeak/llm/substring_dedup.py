@@ -172,22 +172,25 @@ def _spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         opening = np.sort(np.concatenate([tie_starts, ends]))
         closing = np.sort(np.concatenate([tie_ends, starts]))
         repeated = opening < closing
-        opening, closing = opening[repeated], closing[repeated] + (window - 1)
-
-        apart = np.ones(len(opening) + 1, bool)
-        apart[1:-1] = opening[1:] > closing[:-1]
-        opening, closing = opening[apart[:-1]], closing[apart[1:]]
+        opening, closing = _united(opening[repeated], closing[repeated] + (window - 1))
         spans = pa.StructArray.from_arrays([opening % 2**32, closing % 2**32], ["start", "end"])
         offsets = np.searchsorted(opening >> 32, np.arange(len(batch) + 1))
         yield batch.select(_DOCUMENT).append_column("spans", list_array(spans, offsets))
 
 
 def _ranges(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of each document's distinct runs of windows."""
+    """The starts and ends of the windows that each document's runs cover."""
     documents = owners(offsets_of(runs.value_lengths().fill_null(0).to_numpy()))
     starts, windows = (runs.flatten().field(name).to_numpy() for name in ("start", "windows"))
-    starts, once = np.unique(documents << 32 | starts, return_index=True)
-    return starts, starts + windows[once]
+    starts = documents << 32 | starts
+    return _united(np.sort(starts), np.sort(starts + windows))
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges given by their sorted starts and sorted ends, with those that touch made one."""
+    apart = np.ones(len(starts) + 1, bool)
+    apart[1:-1] = starts[1:] > ends[:-1]
+    return starts[apart[:-1]], ends[apart[1:]]
 
 
 def _cut(texts: DataFrame) -> DataFrame:
