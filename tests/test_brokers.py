@@ -1,38 +1,103 @@
-"""The broker jobs, with a file stream in the Kafka source's schema standing in for the broker."""
+"""The broker jobs, with a file stream in the Kafka source's schema standing in for the broker.
+
+All host names and credentials are made up for the tests.
+"""
+
+import threading
+from collections import defaultdict
 
 import pytest
 
 from tests.support import at, land, message, record, rows
-from thermopeak.plans.live import live_broker_max_job
-from thermopeak.sources.brokers import bootstrap_servers
+from thermopeak.plans.live import broker_receiver_job, live_broker_max_job
+from thermopeak.sources.brokers import Broker, queue_broker, topic_broker
 from thermopeak.streaming import live
-from thermopeak.streaming.clocks import stop_when_idle
+from thermopeak.streaming.clocks import stop_when_published
+from thermopeak.streaming.receivers import read_reports, run_result_receiver
 from thermopeak.streaming.runner import CATCH_UP
+from thermopeak.streaming.topic_max import read_consumed
 
 KAFKA_SCHEMA = (
-    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+    "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
 )
+WINDOW_KEY = bytes.fromhex("74656D700000018CC2306240")
+DAY = 86_400
+
+
+class FakeKafka:
+    """Topics as folders. It notes what is sent, and which servers are asked for each topic."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        self.sent, self.servers = [], defaultdict(set)
+
+    def produce(self, topic: str, *records: dict) -> None:
+        usual = {"key": None, "topic": topic, "partition": 0, "headers": None}
+        full = [usual | {"timestamp": at(each["offset"])} | each for each in records]
+        fetched = self.spark.createDataFrame(full, KAFKA_SCHEMA).coalesce(1)
+        fetched.write.mode("append").parquet(f"{self.folder}/{topic}")
+
+    def subscribe(self, broker: Broker, spark, topic: str, group=None):
+        self.servers[topic].add(broker.servers)
+        reader = spark.readStream.schema(KAFKA_SCHEMA).option("maxFilesPerTrigger", 1)
+        return reader.parquet(f"{self.folder}/{topic}")
+
+    def send(self, broker: Broker, part) -> None:
+        self.sent.extend(part.collect())
+
+    def read(self, broker: Broker, spark, topic: str):
+        self.servers[topic].add(broker.servers)
+        held = [(topic, each.value) for each in self.sent if each.topic == topic]
+        return spark.createDataFrame(held, "topic STRING, value BINARY")
 
 
 @pytest.fixture(autouse=True)
 def no_real_brokers(monkeypatch):
-    monkeypatch.delenv("KAFKA_BOOTSTRAP_SERVERS", raising=False)
-    monkeypatch.delenv("KAFKA_SERVICE_HOST", raising=False)
+    for name in ("KAFKA_BOOTSTRAP_SERVERS", "KAFKA_SERVICE_HOST", "QUEUE_BOOTSTRAP_SERVERS"):
+        monkeypatch.delenv(name, raising=False)
+
 
+@pytest.fixture
+def kafka(spark, tmp_path, monkeypatch) -> FakeKafka:
+    fake = FakeKafka(spark, tmp_path / "kafka")
+    monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "topics.invalid:1")
+    monkeypatch.setenv("QUEUE_BOOTSTRAP_SERVERS", "queues.invalid:1")
+    monkeypatch.setattr(Broker, "subscribe", lambda *given: fake.subscribe(*given))
+    monkeypatch.setattr(Broker, "send", lambda *given: fake.send(*given))
+    monkeypatch.setattr(Broker, "read", lambda *given: fake.read(*given))
+    return fake
 
-def fetch(spark, folder, topic: str, values: dict[int, bytes]):
-    fetched = [(None, value, topic, 0, offset, at(offset)) for offset, value in values.items()]
-    path = f"{folder}/fetched"
-    spark.createDataFrame(fetched, KAFKA_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-    return spark.readStream.schema(KAFKA_SCHEMA).parquet(path)
+
+def at_offsets(values: dict[int, bytes]) -> list[dict]:
+    return [{"offset": offset, "value": value} for offset, value in values.items()]
 
 
 def test_brokers_are_found_in_the_environment():
-    # The host names are made up for the test.
     service = {"KAFKA_SERVICE_HOST": "service.invalid", "KAFKA_SERVICE_PORT": "9093"}
-    assert bootstrap_servers(service) == "service.invalid:9093"
-    assert bootstrap_servers(service | {"KAFKA_BOOTSTRAP_SERVERS": "a.invalid:1"}) == "a.invalid:1"
-    assert bootstrap_servers({}) is None
+    assert topic_broker(service) == queue_broker(service) == Broker("service.invalid:9093")
+    named = {"KAFKA_BOOTSTRAP_SERVERS": "a.invalid:1", "QUEUE_BOOTSTRAP_SERVERS": "b.invalid:1"}
+    assert topic_broker(service | named) == Broker("a.invalid:1")
+    assert queue_broker(service | named) == Broker("b.invalid:1")
+    assert topic_broker({}) is queue_broker({}) is None
+
+
+def test_each_broker_gets_its_own_client_settings_and_does_not_print_them(tmp_path):
+    config = tmp_path / "client.properties"
+    config.write_text('#\nsecurity.protocol = SASL_SSL\n\nkafka.sasl.jaas.config=M pass="x=y";')
+    environment = {
+        "KAFKA_BOOTSTRAP_SERVERS": "a.invalid:1",
+        "KAFKA_CLIENT_CONFIG": str(config),
+        "QUEUE_BOOTSTRAP_SERVERS": "b.invalid:1",
+    }
+    assert topic_broker(environment).options("readers") == {
+        "kafka.bootstrap.servers": "a.invalid:1",
+        "kafka.security.protocol": "SASL_SSL",
+        "kafka.sasl.jaas.config": 'M pass="x=y";',
+        "kafka.group.id": "readers",
+    }
+    assert queue_broker(environment).options() == {"kafka.bootstrap.servers": "b.invalid:1"}
+    assert "x=y" not in repr(topic_broker(environment))
 
 
 def test_the_plan_reports_that_it_used_folders_when_no_broker_is_named(spark, tmp_path):
@@ -49,28 +114,92 @@ def test_a_job_without_brokers_says_so(spark, tmp_path):
         live.run_live_topic_max(spark, str(tmp_path))
 
 
-def test_the_topic_job_sends_a_window_s_updates_in_order(spark, tmp_path):
-    sent = []
+def test_the_topic_job_can_send_a_window_s_updates_in_order(spark, tmp_path, kafka):
     for values in ({2: b"+23", 0: b"9", 1: b"23"}, {3: b"warm", 4: b"20"}):
-        fetched = fetch(spark, tmp_path, "in", values)
-        live.start_topic_job(
-            fetched,
-            lambda part: sent.extend(part.collect()),
-            f"{tmp_path}/checkpoint",
-            "in",
-            "out",
-            CATCH_UP,
-        )
-    key = bytes.fromhex("74656D700000018CC2306240")
-    assert sent == [("out", key, value) for value in (b"9", b"23", b"+23", b"+23")]
-
-
-def test_the_queue_job_sends_one_maximum_per_window(spark, tmp_path):
-    sent = []
-    fetched = fetch(spark, tmp_path, "in", {0: b"9", 1: b"+023", 2: b"warm"})
-    stop_when_idle(
-        live.start_queue_job(
-            fetched, lambda part: sent.extend(part.collect()), f"{tmp_path}/checkpoint", "in", "out"
-        )
-    )
-    assert sent == [("out", b"23")]
+        kafka.produce("in", *at_offsets(values))
+        options = {"topic": "in", "result_topic": "out", "in_order": True}
+        live.run_live_topic_max(spark, f"{tmp_path}/checkpoint", pace=CATCH_UP, **options)
+    wanted = [("out", WINDOW_KEY, value) for value in (b"9", b"23", b"+23", b"+23")]
+    assert [each[:3] for each in kafka.sent] == wanted
+
+
+@pytest.mark.parametrize("batches", [[range(6)], [[0, 1], [2], [3], [4, 5]]])
+def test_only_its_own_partition_makes_a_reading_expire(spark, tmp_path, kafka, batches):
+    backlog = [(0, 0, 30), (0, 3 * DAY, 20), (0, 1, 99), (1, 2, 25), (1, 3, 35), (1, 3 * DAY, 21)]
+    records = [
+        {"partition": partition, "offset": offset, "timestamp": at(seconds), "value": b"%d" % value}
+        for offset, (partition, seconds, value) in enumerate(backlog)
+    ]
+    for batch in batches:
+        kafka.produce("in", *(records[number] for number in batch))
+    live.run_live_topic_max(spark, f"{tmp_path}/checkpoint", pace=CATCH_UP, topic="in")
+    updates = sorted((each.key, int(each.headers[0].value), int(each.value)) for each in kafka.sent)
+    assert [update[1:] for update in updates] == [(1, 30), (2, 30), (3, 35), (1, 20), (2, 21)]
+
+
+def test_the_queue_job_sends_one_maximum_per_window(spark, tmp_path, kafka):
+    kafka.produce("in", *at_offsets({0: b"9", 1: b"+023", 2: b"warm"}))
+    checkpoint = f"{tmp_path}/checkpoint"
+    job = live.run_live_queue_max(spark, checkpoint, address="in", result_address="out")
+    stop_when_published(job)
+    assert kafka.sent == [("out", b"23")]
+
+
+def test_the_plan_runs_both_jobs_and_returns_under_steady_input(spark, tmp_path, kafka):
+    finished = threading.Event()
+
+    def keep_sending() -> None:
+        for offset in range(1, 300):
+            if finished.wait(0.5):
+                return
+            kafka.produce("temperature", {"offset": offset, "value": b"21"})
+
+    kafka.produce("temperature", {"offset": 0, "value": b"24"})
+    kafka.produce("kafka.temperature", *at_offsets({0: b"30", 1: b"31"}))
+    sender = threading.Thread(target=keep_sending)
+    sender.start()
+    try:
+        published = live_broker_max_job(spark, str(tmp_path))
+        assert sender.is_alive()
+    finally:
+        finished.set()
+        sender.join()
+    assert rows(published.drop("results")) == [("kafka", "kafka.max", 31), ("kafka", "max", 24)]
+    assert kafka.servers["temperature"] == kafka.servers["max"] == {"queues.invalid:1"}
+    assert kafka.servers["kafka.temperature"] == kafka.servers["kafka.max"] == {"topics.invalid:1"}
+
+
+def test_the_update_consumer_goes_by_the_numbers_in_the_headers(spark, tmp_path, kafka):
+    updates = [
+        {"offset": offset, "key": WINDOW_KEY, "value": value, "headers": [("update_no", number)]}
+        for offset, (number, value) in enumerate([(b"9", b"23"), (b"10", b"24"), (b"8", b"22")])
+    ]
+    kafka.produce("kafka.max", *updates)
+    live.run_live_update_consumer(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", pace=CATCH_UP)
+    assert rows(read_consumed(spark, f"{tmp_path}/out"), "updates", "max_text") == [(3, "24")]
+
+
+def test_the_receiver_follows_both_brokers_and_repeats_nothing(spark, tmp_path, kafka):
+    kafka.produce("max", *at_offsets({0: b"+023", 1: b"warm"}))
+    kafka.produce("kafka.max", {"partition": 3, "offset": 7, "value": b"31"})
+    for _ in range(2):
+        assert rows(broker_receiver_job(spark, str(tmp_path), f"{tmp_path}/work")) == [
+            ("queue", 0, 0, "shown", "Received max = 23 °C"),
+            ("queue", 0, 1, "malformed", None),
+            ("topic", 3, 7, "shown", "Received max = 31 °C"),
+        ]
+    assert kafka.servers == {"max": {"queues.invalid:1"}, "kafka.max": {"topics.invalid:1"}}
+
+
+def test_each_consumer_group_keeps_its_own_positions(spark, tmp_path, kafka):
+    def receive(group: str) -> list[tuple]:
+        places = (f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        run_result_receiver(spark, queue, "kafka://other.invalid:1", *places, group=group)
+        return rows(read_reports(spark, places[0], group), "source_id")
+
+    queue = land(tmp_path, "queue_messages", [])
+    kafka.produce("kafka.max", {"offset": 0, "value": b"31"})
+    assert receive("a") == [(0,)]
+    kafka.produce("kafka.max", {"offset": 1, "value": b"32"})
+    assert receive("A") == [(0,), (1,)]
+    assert rows(read_reports(spark, f"{tmp_path}/out", "a"), "source_id") == [(0,)]

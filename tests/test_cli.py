@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import land, message, record, rows
-from thermopeak.cli import STREAMS, build_parser, main
+from thermopeak.cli import BATCHES, STREAMS, build_parser, main
 from thermopeak.plans.catalog import all_plans
 from thermopeak.streaming.current import read_latest_readings
 from thermopeak.streaming.queue_max import read_received
@@ -20,8 +20,8 @@ def places(source: str, folder) -> list[str]:
 
 def test_every_command_explains_itself(capsys):
     parser = build_parser()
-    commands = [("stream", name) for name in STREAMS] + [("query", name) for name in all_plans()]
-    for command in commands:
+    kinds = {"stream": STREAMS, "batch": BATCHES, "query": all_plans()}
+    for command in [(kind, name) for kind, names in kinds.items() for name in names]:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*command, "--help"])
         assert "usage: thermopeak" in capsys.readouterr().out

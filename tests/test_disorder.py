@@ -1,4 +1,7 @@
-"""Jobs that depend on arrival order still give the right rows when files land hours late."""
+"""Jobs that depend on arrival order still give the right rows when files are out of order.
+
+Files that are already waiting may lie in any order. For those that land late, the job needs a lag.
+"""
 
 import random
 import shutil
@@ -39,27 +42,41 @@ def thirds_as_stored(data_dir: str, feed: str) -> list[list]:
     return [stored[:third], stored[third:-third], stored[-third:]]
 
 
+def shuffled_backlog(data_dir: str, feed: str) -> list[list]:
+    """A feed's rows in files that overlap in time, the middle of the feed first."""
+    first, second, last = thirds_as_stored(data_dir, feed)
+    return [second[::2], first, last, second[1::2]]
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, side_by_side, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("disorder")
     patient = Pace(files_per_batch=1, disorder_ms=LAG_HOURS * HOUR_MS)
     registers = {name: table_path(awkward_dir, name) for name in ("publishers", "zones")}
 
-    def check(name: str) -> None:
-        (feed, run), folder = JOBS[name], root / name
+    def check(case: str) -> None:
+        files, name = case.split("-")
+        (feed, run), folder = JOBS[name], root / f"{files} {name}"
         if run is alerts.run_overheat_alerts:
             run = partial(run, **registers)
         shutil.copytree(awkward_dir, folder, ignore=shutil.ignore_patterns(f"{feed}*"))
-        at = Places.under(spark, str(folder))
-        first, second, last = thirds_as_stored(awkward_dir, feed)
-        land(folder, feed, first)
-        run(spark, land(folder, feed, second), at.output, at.checkpoint, pace=patient)
-        land(folder, feed, last)
+        at, source = Places.under(spark, str(folder)), table_path(str(folder), feed)
+        if files == "late":
+            *early, last = thirds_as_stored(awkward_dir, feed)
+        else:
+            early, last = shuffled_backlog(awkward_dir, feed), None
+        for part in early:
+            land(folder, feed, part)
+        pace = patient if last else Pace(files_per_batch=1)
+        run(spark, source, at.output, at.checkpoint, pace=pace)
+        if last:
+            land(folder, feed, last)
         assert_as_stated(all_plans()[name](spark, str(folder), str(folder)), name, awkward_dir)
+        assert not (folder / "checkpoint/behind").exists()
 
     return side_by_side(check)
 
 
-@pytest.mark.parametrize("case", JOBS)
-def test_late_files_change_nothing(outcomes, case):
+@pytest.mark.parametrize("case", [f"{how}-{name}" for how in ("late", "waiting") for name in JOBS])
+def test_the_order_of_files_changes_nothing(outcomes, case):
     outcomes[case].result()

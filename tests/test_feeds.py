@@ -1,8 +1,10 @@
 """A feed reads the same, as a table and as a stream, however its files are laid out."""
 
+import os
+
 import pytest
 
-from tests.support import frame, land, message, rows
+from tests.support import at, frame, land, message, rows
 from thermopeak.sources.feeds import at_address, read_feed, stream_feed
 from thermopeak.streaming.runner import CATCH_UP, run_to_files
 
@@ -36,3 +38,13 @@ def test_every_layout_gives_the_declared_columns(spark, tmp_path, layout):
 def test_one_address_is_read_from_its_own_folders(spark, tmp_path, capsys):
     at_address(read_feed(spark, partitioned(spark, tmp_path / "feed"), TABLE), "a/b").explain()
     assert "PartitionFilters: [isnotnull(address" in capsys.readouterr().out
+
+
+def test_a_file_dated_a_month_back_is_still_read(spark, tmp_path):
+    for each in MESSAGES:
+        path = land(tmp_path, TABLE, [each])
+        if each is MESSAGES[-1]:
+            os.utime(f"{path}/002.parquet", (at(-30 * 86_400).timestamp(),) * 2)
+        stream = stream_feed(spark, path, TABLE)
+        run_to_files(stream, f"{tmp_path}/out", f"{tmp_path}/state", CATCH_UP)
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == MESSAGES

@@ -94,6 +94,22 @@ def test_a_baseline_needs_twelve_windows_and_a_score_of_five_is_still_normal(spa
     ]
 
 
+def test_a_forecast_depends_on_nothing_from_its_own_window_or_later(spark, tmp_path):
+    chance = random.Random(3)
+    sends = [(day * 86_400 + t, chance.randint(15, 30), 1) for day in (0, 1) for t in range(200)]
+    changed_from = 86_400 + 100
+
+    def forecasts(name: str, shift: int) -> list[tuple]:
+        shifted = [(t, value + shift * (t >= changed_from), key) for t, value, key in sends]
+        found = models.next_max_forecast(spark, land_sends(tmp_path / name, shifted))
+        return [value for _, value in rows(found, "window_start_ms", "predicted_max")]
+
+    plain, altered = forecasts("plain", 0), forecasts("altered", 40)
+    through_first_changed = 100 // 5 - 3 + 1
+    assert plain[:through_first_changed] == pytest.approx(altered[:through_first_changed])
+    assert plain[through_first_changed] != pytest.approx(altered[through_first_changed])
+
+
 def assert_good_clusters(found: list[tuple]) -> None:
     table = np.array([row[1:] for row in found]).reshape(-1, 5)
     points, labels, centres = table[:, :2], table[:, 2], table[:, 3:]

@@ -5,12 +5,14 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_data import FILES
 from tests.support import START_MS, assert_as_stated, at, land, message, rows, select
 from thermopeak.operators.results import published_max
 from thermopeak.plans.queue_job import wall_clock_max_job
 from thermopeak.sources.feeds import table_path
+from thermopeak.sources.tables import Log, Table
 from thermopeak.streaming import alerts, queue_max
-from thermopeak.streaming.clocks import stop_when_idle
+from thermopeak.streaming.clocks import stop_when_published
 from thermopeak.streaming.runner import LIVE, Pace
 
 
@@ -60,6 +62,28 @@ def test_windows_wait_for_files_that_land_late(queue):
     assert queue.run(pace=patient, close_last_window=True) == [(0, 25), (30, 22), (65, 23)]
 
 
+def test_a_reading_for_a_closed_window_is_reported_and_kept(spark, queue, caplog):
+    queue.send((0, 20))
+    queue.run(close_last_window=True)
+    queue.send((1, 99), (5, 21))
+    assert queue.run(close_last_window=True) == [(0, 20), (5, 21)]
+    assert rows(Log(spark, f"{queue.places[2]}/behind").read(), "reading") == [(99,)]
+    assert "aside" in caplog.text
+
+
+def test_a_closing_that_was_cut_short_publishes_no_window_twice(queue, monkeypatch):
+    def crash(*args, **options):
+        raise OSError("lost the machine")
+
+    queue.send((0, 20))
+    queue.run()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the"):
+        patch.setattr(Table, "replace", crash)
+        queue.run(close_last_window=True)
+    queue.send((5, 21), (10, 22))
+    assert queue.run() == [(0, 20), (5, 21)]
+
+
 def test_no_arrival_time_is_too_early_and_any_window_size_is_aligned(queue):
     epoch = -START_MS // 1_000
     queue.send((epoch - 8, 21), (epoch - 7, 22), (epoch - 0.000001, 23), (epoch, 24))
@@ -100,7 +124,7 @@ def test_readings_are_counted_once_in_a_backlog_of_several_batches(spark, awkwar
         count_readings=True,
         close_last_window=True,
     )
-    assert query.lastProgress.batchId > 3
+    assert query.lastProgress.batchId + 1 == FILES
     published = queue_max.read_results(spark, output)
     counted = published.select("window_start_ms", published_max(), "readings")
     assert_as_stated(counted, "queue_max_restart", awkward_dir)
@@ -117,14 +141,16 @@ def test_the_live_clock_closes_idle_windows_and_keeps_its_grid_over_a_restart(sp
     started = time.time() - START_MS / 1_000
     for readings in ([(0, 21), (99, 24)], [(0, 22)]):
         queue.send(*readings)
-        stop_when_idle(queue_max.run_wall_clock_max(spark, *queue.places))
+        stop_when_published(queue_max.run_wall_clock_max(spark, *queue.places))
     (first, first_max), (second, second_max) = queue.published()
     assert (first_max, second_max) == (24, 22)
     assert started - 1 <= first < second <= time.time() - START_MS / 1_000 - 5
     assert (second - first) % 5 == 0
 
 
-def test_a_stored_backlog_falls_into_one_live_window(spark, small_dir):
-    ((start, end, *totals),) = rows(wall_clock_max_job(spark, small_dir))
-    assert end - start == 5_000
-    assert [tuple(totals)] == select(small_dir, "SELECT max(reading), count(*) FROM queue_readings")
+def test_each_live_delivery_gets_a_window_and_idle_windows_get_none(spark, small_dir):
+    starts, ends, maxima, counts = zip(*rows(wall_clock_max_job(spark, small_dir)))
+    assert [end - start for start, end in zip(starts, ends)] == [5_000] * 3
+    assert ends[-1] - starts[0] > 3 * 5_000
+    totals = select(small_dir, "SELECT max(reading), count(*) FROM queue_readings")
+    assert [(max(maxima), sum(counts))] == totals

@@ -1,11 +1,13 @@
-"""Logs and tables: repeated and failed writes, partial rewrites and tidying up."""
+"""Logs and tables: repeated and failed writes, merges, compaction and tidying up."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import START_MS, frame, message, rows
+from thermopeak.sources import arrival_log, tables
 from thermopeak.sources.arrival_log import MAX_RANGES, ArrivalLog, arrival_ranges
+from thermopeak.sources.files import Folder
 from thermopeak.sources.tables import Log, Table, store
 
 
@@ -15,7 +17,7 @@ def pairs(spark, *values):
 
 
 def add(table: Table, number: int, changes) -> None:
-    table.merge(number, changes, ["key"], {"total": F.sum}, F.col("key"))
+    table.merge(number, changes, ["key"], {"total": F.sum})
 
 
 def test_a_log_takes_each_commit_once_and_is_plain_parquet(spark, tmp_path):
@@ -46,31 +48,31 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     assert rows(table.read()) == [(1, 15)]
 
 
-def test_a_merge_applies_once_and_rewrites_only_its_sections(spark, tmp_path):
+def test_a_merge_applies_once_and_writes_only_its_own_keys(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     add(table, 0, pairs(spark, (1, 10), (2, 20)))
     for number in (1, 1, 0):
         add(table, number, pairs(spark, (2, 1), (2, 1), (3, 30)))
     assert rows(table.read()) == [(1, 10), (2, 22), (3, 30)]
-    assert rows(table.read_near(pairs(spark, (1, 0), (7, 0)), F.col("key"))) == [(1, 10)]
-    rewritten = {folder.name for folder in tmp_path.glob("commit=1/section=*")}
-    assert rewritten == {"section=2", "section=3"}
+    assert rows(spark.read.parquet(f"{tmp_path}/commit=1")) == [(2, 2), (3, 30)]
 
 
-def test_a_table_divided_in_another_way_is_divided_anew(spark, tmp_path):
+def test_a_table_that_was_stored_whole_takes_merges(spark, tmp_path):
     table = Table(spark, str(tmp_path)).replace(pairs(spark, (1, 10), (2, 20)))
     add(table, 1, pairs(spark, (2, 1)))
-    table.merge(2, pairs(spark, (2, 1)), ["key"], {"total": F.sum}, F.col("key") + 5)
+    add(table, 2, pairs(spark, (2, 1)))
     assert rows(table.read()) == [(1, 10), (2, 22)]
 
 
-def test_a_table_removes_only_the_outdated_commits_of_its_own_run(spark, tmp_path):
+def test_a_table_compacts_and_removes_only_commits_of_its_own_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FAN_IN", 2)
     add(Table(spark, str(tmp_path)), 0, pairs(spark, (2, 1)))
     table = Table(spark, str(tmp_path))
     add(table, 1, pairs(spark, (1, 1)))
     for number in range(2, 6):
         add(table, number, pairs(spark, (2, 1)))
-    assert table.numbers() == [0, 1, 4, 5]
+    assert table.numbers() == [0, 3, 4, 5]
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"commit=3", "commit=5"}
     assert rows(table.read()) == [(1, 1), (2, 5)]
 
 
@@ -81,7 +83,7 @@ def test_an_unwritten_output_is_an_error_unless_its_schema_is_known(spark, tmp_p
 
 
 def test_a_few_arrival_ranges_cover_all_rows_and_leave_out_the_long_silence(spark):
-    seconds = [*range(0, 7_200, 70), 90_000]
+    seconds = [*range(0, 43_200, 700), 90_000]
     ranges = arrival_ranges(frame(spark, "queue_messages", [message(0, t, 1) for t in seconds]))
     instants = [START_MS * 1_000 + second * 1_000_000 for second in seconds]
     assert len(ranges) == MAX_RANGES
@@ -98,3 +100,23 @@ def test_an_arrival_log_reads_only_commits_of_the_same_times(spark, tmp_path):
         log.add(number, messages, once_per=["message_id"])
     assert rows(log.read(), "message_id") == [(1,), (2,), (3,), (4,)]
     assert not any("commit=1" in file for file in log.around(2, margin_us=0).inputFiles())
+
+
+def test_an_old_arrival_log_opens_few_files_and_still_knows_its_first_rows(
+    spark, tmp_path, monkeypatch
+):
+    def add_messages(number: int, *ids: int) -> None:
+        messages = frame(spark, "queue_messages", [message(each, each, 20) for each in ids])
+        ArrivalLog(spark, str(tmp_path)).add(number, messages, once_per=["message_id"])
+
+    monkeypatch.setattr(arrival_log, "MAX_RECENT_RANGES", 6)
+    for number in range(20):
+        add_messages(number, number)
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda *args: opened.append(args) or read_text(*args))
+    add_messages(20, 20)
+    assert len(opened) == 1
+    add_messages(21, 0, 7, 20, 21)
+    assert rows(Log(spark, str(tmp_path)).read(), "message_id") == [(n,) for n in range(22)]
+    assert len(opened) <= 5

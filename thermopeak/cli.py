@@ -1,4 +1,4 @@
-"""The command line: ``stream JOB`` runs a streaming job, and ``query NAME`` a ready-made query.
+"""The command line: ``stream`` and ``batch`` run a job, and ``query`` a ready-made query.
 
 A command's options are the parameters of the function behind it.
 """
@@ -13,10 +13,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from thermopeak.jobs.archive_upkeep import keep_up
+from thermopeak.jobs.feed_conversion import bridge_queue, merge_backlog
 from thermopeak.plans.catalog import all_plans
 from thermopeak.session import build_session
 from thermopeak.streaming import alerts, copies, current, live, queue_max, topic_max
 from thermopeak.streaming.feed_match import run_feed_match
+from thermopeak.streaming.receivers import run_result_receiver
 from thermopeak.streaming.runner import Pace, stop_between_batches
 from thermopeak.streaming.takeover import run_takeover
 
@@ -33,6 +36,8 @@ STREAMS = {
     "takeover": run_takeover,
     "live-queue-max": live.run_live_queue_max,
     "live-topic-max": live.run_live_topic_max,
+    "live-update-consumer": live.run_live_update_consumer,
+    "result-receiver": run_result_receiver,
     "record-highs": alerts.run_record_highs,
     "overheat-alerts": alerts.run_overheat_alerts,
     "rapid-rises": alerts.run_rapid_rises,
@@ -46,6 +51,7 @@ STREAMS = {
     "queue-archive": copies.run_queue_archive,
     "topic-mirror": copies.run_topic_mirror,
 }
+BATCHES = {"archive-upkeep": keep_up, "bridge-queue": bridge_queue, "merge-backlog": merge_backlog}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,6 +67,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in STREAMS.items():
         _add_command(jobs, name, job).set_defaults(handler=_run_stream)
 
+    batches = kinds.add_parser("batch", help="run a batch job on stored folders")
+    jobs = batches.add_subparsers(required=True, metavar="JOB")
+    for name, job in BATCHES.items():
+        _add_command(jobs, name, job).set_defaults(handler=_run_query, save=None)
+
     queries = kinds.add_parser("query", help="run a query over a data folder")
     plans = queries.add_subparsers(required=True, metavar="NAME")
     for name, plan in all_plans().items():
@@ -82,8 +93,9 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             command.add_argument("--every", default=default.every, help="keep running: '1 second'")
             command.add_argument("--files-per-batch", type=int, help="split a backlog into batches")
             command.add_argument("--disorder-ms", type=int, default=0, help="wait for late files")
+            command.add_argument("--mb-per-core", type=int, default=default.mb_per_core)
         elif isinstance(default, bool):
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif default is None:
             command.add_argument(flag)
         else:

@@ -12,7 +12,8 @@ RESULT_TOPIC = "kafka.max"
 POOLED_KEY = "temp"
 CONSUMER_GROUP = "max-service"
 
-# The line with which a receiver reports a maximum.
+# The receiver's consumer group, and the line with which it reports a maximum.
+RECEIVER_GROUP = "max-receiver"
 REPORT_FORMAT = "Received max = %s °C"
 
 # Window lengths. Consumers of the result topic expect windows of 5,000 seconds.

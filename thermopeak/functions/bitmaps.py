@@ -18,7 +18,11 @@ def bit_of(identifier: Column) -> Column:
     return identifier.bitwiseAND(63).cast("int")
 
 
+def bit_mask(identifier: Column) -> Column:
+    """A word that holds just this id."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit_of(identifier))
+
+
 def word_bits(identifier: Column) -> Column:
     """``bits``: an aggregate of the ids that share a word."""
-    one = F.lit(1).cast("long")
-    return F.bit_or(F.call_function("shiftleft", one, bit_of(identifier))).alias("bits")
+    return F.bit_or(bit_mask(identifier)).alias("bits")

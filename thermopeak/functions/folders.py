@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermopeak.functions.times import DAY_MS
-
 _PLAIN_NAME = r"\A[a-z]([a-z0-9._-]{0,62}[a-z0-9])?\z"
 
 
@@ -17,16 +15,3 @@ def folder_name(name: Column) -> Column:
     label = F.regexp_replace(F.substring(name, 1, 40), "[^A-Za-z0-9.-]", "_")
     digest = F.substring(F.sha2(name, 256), 1, 16)
     return F.when(name.rlike(_PLAIN_NAME), name).otherwise(F.concat_ws("~", label, digest))
-
-
-def section_by_time(epoch_ms: Column, span_ms: int = DAY_MS, sections: int = 4_096) -> Column:
-    """One section per span of time, so that a merge of recent rows rewrites only recent sections.
-
-    Section numbers wrap around, which keeps broken sender clocks from creating folders without end.
-    """
-    return F.pmod(F.floor(epoch_ms / span_ms), sections)
-
-
-def section_by_hash(key: str, sections: int) -> Column:
-    """Even sections for a table whose key holds no time."""
-    return F.pmod(F.xxhash64(key), sections)

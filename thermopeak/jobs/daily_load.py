@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import TOPIC_WINDOW_MS
-from thermopeak.functions.folders import section_by_time
-from thermopeak.functions.times import DAY_MS, utc_day
+from thermopeak.functions.times import utc_day
 from thermopeak.operators.maxima import window_max
 from thermopeak.session import scratch_folder
 from thermopeak.sources.tables import Log, Table, store
@@ -19,38 +18,49 @@ _KEYS = ["sensor_key", "window_start_ms"]
 
 
 def load_days(readings: DataFrame, folder: str, size_ms: int = TOPIC_WINDOW_MS) -> DataFrame:
-    """Load each UTC day of arrival after the last finished one, and return the whole history.
+    """Load the readings by UTC day of arrival, oldest first, and return the whole history.
 
-    Keeps ``folder/maxima`` and ``folder/history``. A day is loaded once, so pass only days that
-    are complete.
+    Keeps ``folder/maxima`` and ``folder/history``. The last day loaded stays open: readings that
+    turn up for it, or for a day before it, revise its history. Readings that raise nothing cause no
+    load, so the same input can be passed again, or just what is new.
     """
     spark = readings.sparkSession
     maxima = Table(spark, f"{folder}/maxima", MAXIMA_SCHEMA)
     history = Log(spark, f"{folder}/history", HISTORY_SCHEMA)
-    if (finished := maxima.latest()) is not None:
-        next_day = F.timestamp_millis(F.lit((finished + 1) * DAY_MS))
-        readings = readings.where(F.col("arrived_at") >= next_day)
+    load_day = utc_day("arrived_at")
+    if (last_load := history.latest()) is not None:
+        _apply(last_load, maxima, history)
+        load_day = F.greatest(load_day, F.date_from_unix_date(F.lit(history.note(last_load))))
 
     # One pass over the feed reduces all days, and each load reads only its own folder.
-    dated = readings.select("*", utc_day("arrived_at").alias("load_day"))
+    dated = readings.withColumn("load_day", load_day)
     reduced = window_max(dated, ["load_day", "sensor_key"], size_ms, "record_ts")
+    raising = _raises(reduced.withColumnRenamed("max_reading", "new_max"), maxima.read())
     day_number = F.unix_date("load_day")
     with scratch_folder(spark) as scratch:
-        pending = store(reduced, scratch, ["load_day"])
-        for (day,) in sorted(pending.select(day_number).distinct().collect()):
-            _load(day, pending.where(day_number == day), maxima, history)
-    return history.read()
-
-
-def _load(day: int, arrivals: DataFrame, maxima: Table, history: Log) -> None:
-    """The history is written first and the table from it, so a load cut short can be repeated."""
-    section = section_by_time(F.col("window_start_ms"))
-    stored = maxima.read_near(arrivals, section).withColumnRenamed("max_reading", "old_max")
-    changes = (
-        arrivals.withColumnRenamed("max_reading", "new_max")
-        .join(stored, _KEYS, "left")
+        pending = store(raising.drop("old_max"), scratch, ["load_day"])
+        days = sorted(day for (day,) in pending.select(day_number).distinct().collect())
+        for number, day in enumerate(days, 0 if last_load is None else last_load + 1):
+            arrivals = pending.where(day_number == day)
+            windows = arrivals.select("window_start_ms").distinct()
+            nearby = maxima.read().join(windows, "window_start_ms", "left_semi")
+            history.append(number, _raises(arrivals, nearby), note=day)
+            _apply(number, maxima, history)
+
+    first_change = F.min(F.struct("new_max", "old_max"))
+    changes = history.read().groupBy("load_day", *_KEYS)
+    return changes.agg(first_change["old_max"].alias("old_max"), F.max("new_max").alias("new_max"))
+
+
+def _raises(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    return (
+        arrivals.join(stored.withColumnRenamed("max_reading", "old_max"), _KEYS, "left")
         .where(F.col("old_max").isNull() | (F.col("new_max") > F.col("old_max")))
+        .select("load_day", *_KEYS, "old_max", "new_max")
     )
-    history.append(day, changes.select("load_day", *_KEYS, "old_max", "new_max"))
-    raised = history.read([day]).withColumnRenamed("new_max", "max_reading")
-    maxima.merge(day, raised, _KEYS, {"max_reading": F.max}, section)
+
+
+def _apply(number: int, maxima: Table, history: Log) -> None:
+    """The history is written first and the table from it, so a load cut short can be finished."""
+    raised = history.read([number]).withColumnRenamed("new_max", "max_reading")
+    maxima.merge(number, raised, _KEYS, {"max_reading": F.max})

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopeak.defaults import WINDOW_MS
-from thermopeak.functions.folders import section_by_time
 from thermopeak.functions.payloads import (
     DATA_BODY,
     has_supported_body,
@@ -14,11 +13,15 @@ from thermopeak.functions.payloads import (
     repair_reading,
 )
 from thermopeak.functions.times import window_start
-from thermopeak.operators.maxima import with_window_end
-from thermopeak.sources.tables import Log, Table, store
+from thermopeak.operators.maxima import window_max
+from thermopeak.operators.readings import only_readings
+from thermopeak.session import materialize
+from thermopeak.sources.tables import Table, store
 
 _ORIGIN = ["feed", "partition_id", "source_id", "arrived_at"]
 _BODY = ["body_kind", "body_text", "body_bytes"]
+_MAXIMA_SCHEMA = "window_start_ms BIGINT, max_reading INT, sent_max INT"
+_REPAIRED_SCHEMA = "source_id BIGINT, arrived_at TIMESTAMP, reading INT"
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -58,45 +61,73 @@ def store_accepted(judged: DataFrame, path: str) -> DataFrame:
 
 def store_rejected(judged: DataFrame, path: str) -> DataFrame:
     """Store each rejected input once, with its untouched body and the reason."""
+    return store(_rejects(judged), path)
+
+
+def _rejects(judged: DataFrame) -> DataFrame:
     rejected = judged.where(F.col("reason").isNotNull()).distinct()
-    return store(rejected.withColumn("payload_size", F.octet_length(message_payload())), path)
+    return rejected.withColumn("payload_size", F.octet_length(message_payload()))
 
 
-def replay_rejected(
-    spark: SparkSession,
-    quarantine_path: str,
-    maxima_path: str,
-    corrections_path: str,
-    size_ms: int = WINDOW_MS,
-) -> DataFrame:
-    """Repair padded and fractional queue payloads, and merge them into backfilled maxima.
+class RepairedMaxima:
+    """The tables ``maxima``, ``quarantine`` and ``repaired`` in one folder.
 
-    Returns the log of all windows created or raised so far. Repaired messages leave the quarantine,
-    so a second replay finds nothing. That happens last, so a replay cut short can be repeated.
+    A window's ``max_reading`` includes the repairs and its ``sent_max`` does not. Every step can be
+    repeated, so one that is cut short loses nothing, and one without news writes nothing.
     """
-    quarantine, maxima = Table(spark, quarantine_path), Table(spark, maxima_path)
-    corrections = Log(spark, corrections_path)
-    rejected = quarantine.read()
-    number = quarantine.latest() + 1
-    repaired = F.when(F.col("feed") == "queue", repair_reading(message_text()))
-
-    stored = maxima.read().select("window_start_ms", F.col("max_reading").alias("old_max"))
-    raised = (
-        rejected.where(repaired.isNotNull())
-        .groupBy(window_start("arrived_at", size_ms))
-        .agg(F.max(repaired).alias("new_max"), F.count("*").alias("repaired"))
-        .join(stored, "window_start_ms", "left")
-        .where(F.col("old_max").isNull() | (F.col("new_max") > F.col("old_max")))
-    )
-    corrections.append(number, raised.select("window_start_ms", "old_max", "new_max", "repaired"))
-
-    logged = corrections.read([number])
-    maxima.merge(
-        maxima.latest() + 1,
-        with_window_end(logged, size_ms).withColumnRenamed("new_max", "max_reading"),
-        ["window_start_ms", "window_end_ms"],
-        {"max_reading": F.max},
-        section_by_time(F.col("window_start_ms")),
-    )
-    quarantine.replace(rejected.where(repaired.isNull()), number=number)
-    return corrections.read()
+
+    def __init__(self, spark: SparkSession, folder: str, size_ms: int = WINDOW_MS):
+        self.maxima = Table(spark, f"{folder}/maxima", _MAXIMA_SCHEMA)
+        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self._repaired = Table(spark, f"{folder}/repaired", _REPAIRED_SCHEMA)
+        self._size_ms = size_ms
+
+    def take_in(self, messages: DataFrame) -> None:
+        """Merge one address's readings into the maxima, and quarantine the rejects not seen yet."""
+        windows = window_max(only_readings(messages, message_text()), size_ms=self._size_ms)
+        self._raise(windows.withColumn("sent_max", F.col("max_reading")), "sent_max")
+
+        rejects = _rejects(judge_messages(messages))
+        if self.quarantine.latest() is None:
+            self.quarantine.replace(rejects)
+            return
+        held = self.quarantine.read()
+        seen = held.select("source_id").union(self._repaired.read().select("source_id"))
+        new = materialize(rejects.join(seen, "source_id", "left_anti"))
+        if not new.isEmpty():
+            self.quarantine.replace(held.unionByName(new))
+
+    def replay(self) -> None:
+        """Repair padded and fractional payloads, merge them in, and end their quarantine."""
+        held, reading = self.quarantine.read(), repair_reading(message_text())
+        repaired = held.where(reading.isNotNull()).withColumn("reading", reading)
+        if repaired.isEmpty():
+            return
+        folds = {"arrived_at": F.max, "reading": F.max}
+        self._repaired.merge(_next(self._repaired), repaired, ["source_id"], folds)
+        windows = window_max(repaired, size_ms=self._size_ms)
+        self._raise(windows.withColumn("sent_max", F.lit(None).cast("int")), "max_reading")
+        self.quarantine.replace(held.where(reading.isNull()))
+
+    def corrections(self) -> DataFrame:
+        """The windows whose maximum the repairs so far have created or raised."""
+        windows = self._repaired.read().groupBy(window_start("arrived_at", self._size_ms))
+        raised = self.maxima.read().where(~F.col("max_reading").eqNullSafe(F.col("sent_max")))
+        return raised.join(windows.agg(F.count("*").alias("repaired")), "window_start_ms").select(
+            "window_start_ms",
+            F.col("sent_max").alias("old_max"),
+            F.col("max_reading").alias("new_max"),
+            "repaired",
+        )
+
+    def _raise(self, windows: DataFrame, column: str) -> None:
+        stored = self.maxima.read().select("window_start_ms", F.col(column).alias("stored"))
+        is_higher = F.col("stored").isNull() | (F.col(column) > F.col("stored"))
+        higher = materialize(windows.join(stored, "window_start_ms", "left").where(is_higher))
+        if not higher.isEmpty():
+            folds = {"max_reading": F.max, "sent_max": F.max}
+            self.maxima.merge(_next(self.maxima), higher, ["window_start_ms"], folds)
+
+
+def _next(table: Table) -> int:
+    return max(table.numbers(), default=-1) + 1

@@ -11,6 +11,7 @@ from thermopeak.defaults import WINDOW_MS
 from thermopeak.functions.times import utc_day, window_start
 from thermopeak.operators.joins import join_register
 from thermopeak.operators.ordered import MAX, before, previous, scan
+from thermopeak.operators.readings import identified
 from thermopeak.sources.schemas import MESSAGE_ORDER
 
 RAISED, CLEARED = "raised", "cleared"
@@ -49,12 +50,11 @@ def rapid_rises(readings: DataFrame, min_rise: int, size_ms: int = WINDOW_MS) ->
     """The windows whose maximum is ``min_rise`` or more above that of the window directly before.
 
     A sliding window of twice the size sees each two neighbours together. That takes one aggregate
-    and no join, so it also works on a watermarked stream.
+    and no join. Anonymous readings are left out.
     """
-    # A filter on the publisher would remove a stream's ticks too, so anonymous rows are blanked.
-    pairs = readings.select(
+    pairs = identified(readings).select(
         "publisher_id",
-        F.when(F.col("publisher_id").isNotNull(), F.col("reading")).alias("reading"),
+        "reading",
         window_start("arrived_at", size_ms),
         F.window("arrived_at", f"{2 * size_ms} milliseconds", f"{size_ms} milliseconds"),
     )

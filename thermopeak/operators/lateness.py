@@ -8,7 +8,7 @@ the input was split into batches.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermopeak.functions.times import SECOND_MS, floor_to, window_start
@@ -18,33 +18,62 @@ from thermopeak.operators.repeats import count_once
 from thermopeak.session import materialize
 from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
 
+# Up to this many deadlines, of some 100 bytes each, are worked out in one task and broadcast.
+FEW_DEADLINES = 500_000
 
-def flag_overdue(readings: DataFrame, size_ms: int, **waits_ms: int) -> DataFrame:
+
+def flag_overdue(
+    readings: DataFrame, size_ms: int, known: tuple[int, int] | None = None, /, **waits_ms: int
+) -> DataFrame:
     """Add one Boolean column per waiting time: whether the reading was overdue by that much.
 
     Rather than sort all readings to run the clock, this finds each window's deadline, the first
-    arrival that moved the clock far enough, and joins that small table back.
+    arrival that moved the clock far enough, and joins that small table back. If the number of
+    readings and the milliseconds that they span are ``known``, that may save measuring the table.
     """
     windowed = readings.withColumn("_window_end", window_start("record_ts", size_ms) + size_ms)
-    deadlines = _deadlines(readings, size_ms, waits_ms)
+    firsts = _first_arrivals(readings, size_ms, waits_ms)
+    if known and _most_deadlines(*known, size_ms, waits_ms) <= FEW_DEADLINES:
+        onwards = Window.orderBy(F.desc("_window_end"))
+        earliest = (F.min(f"_{name}").over(onwards).alias(name) for name in waits_ms)
+        deadlines = _closers(firsts.coalesce(1), waits_ms).select("_window_end", *earliest)
+        judged = windowed.join(F.broadcast(deadlines), "_window_end", "left")
+    else:
+        earliest = {name: from_here(MIN, f"_{name}") for name in waits_ms}
+        closers = materialize(_closers(firsts, waits_ms))
+        deadlines = scan(closers, [], ["_window_end"], **earliest).select("_window_end", *waits_ms)
+        judged = join_register(windowed, materialize(deadlines), "_window_end", "left")
     arrival = F.struct(*RECORD_ORDER)
-    return join_register(windowed, deadlines, "_window_end", "left").select(
+    return judged.select(
         *readings.columns,
         *(F.coalesce(arrival > F.col(name), F.lit(False)).alias(name) for name in waits_ms),
     )
 
 
-def _deadlines(readings: DataFrame, size_ms: int, waits_ms: dict[str, int]) -> DataFrame:
-    """Per window end and waiting time, the arrival that closed the window; null if none did."""
+def _most_deadlines(rows: int, span_ms: int, size_ms: int, waits_ms: dict[str, int]) -> int:
+    return min(rows * (1 + len(waits_ms)), (span_ms + max(waits_ms.values())) // size_ms + 3)
+
+
+def _first_arrivals(readings: DataFrame, size_ms: int, waits_ms: dict[str, int]) -> DataFrame:
+    """A reading lies in one window, and for each waiting time closes all that end up to some point.
+
+    Of the readings that agree in all these ``ends``, only the first ``arrival`` matters.
+    """
     time = F.unix_millis("record_ts")
-    # A reading lies in one window, and for each waiting time closes all that end up to some point.
     ends = [floor_to(time, size_ms) + size_ms]
     ends += [floor_to(time - wait, size_ms) for wait in waits_ms.values()]
     names = [f"_end_{index}" for index in range(len(ends))]
-    closers = materialize(
+    return (
         readings.groupBy(*(end.alias(name) for end, name in zip(ends, names)))
         .agg(F.min(F.struct(*RECORD_ORDER)).alias("arrival"))
-        .select("arrival", F.posexplode(F.array(*names)).alias("wait_no", "_window_end"))
+        .select("arrival", F.array(*names).alias("ends"))
+    )
+
+
+def _closers(firsts: DataFrame, waits_ms: dict[str, int]) -> DataFrame:
+    """Per window end and waiting time, the first arrival that closes windows just up to there."""
+    return (
+        firsts.select("arrival", F.posexplode("ends").alias("wait_no", "_window_end"))
         .groupBy("_window_end")
         .agg(
             *(
@@ -53,9 +82,6 @@ def _deadlines(readings: DataFrame, size_ms: int, waits_ms: dict[str, int]) -> D
             )
         )
     )
-    earliest = {name: from_here(MIN, f"_{name}") for name in waits_ms}
-    deadlines = scan(closers, [], ["_window_end"], **earliest)
-    return materialize(deadlines.select("_window_end", *waits_ms))
 
 
 def is_overdue(clock: Column, size_ms: int, wait_ms: int) -> Column:

@@ -14,6 +14,7 @@ from thermopeak.defaults import WINDOW_MS
 from thermopeak.functions.times import SECOND_MS, epoch_day, floor_to, utc_day, window_start
 from thermopeak.operators.ordered import MAX, SUM, scan, so_far
 from thermopeak.operators.repeats import count_once
+from thermopeak.operators.slices import Counted
 from thermopeak.sources.schemas import MESSAGE_ORDER, RECORD_ORDER
 
 
@@ -108,16 +109,20 @@ def keyed_window_max(readings: DataFrame, size_ms: int) -> DataFrame:
     return unpack_winner(windows.agg(F.max(contender()).alias("winner")))
 
 
-def max_changelog(readings: DataFrame, size_ms: int, weight: Column | int = 1) -> DataFrame:
+def max_changelog(
+    readings: DataFrame, size_ms: int, weight: Column | int = 1, like: Counted | None = None
+) -> DataFrame:
     """Give each topic reading its sensor's and window's maximum so far, in arrival order.
 
     Adds ``window_start_ms``, ``max_reading``, ``max_text`` and ``update_no``, which counts the
     window's readings from 1. A row that stands for several readings can be given that ``weight``.
     """
+    start = window_start("record_ts", size_ms)
     updates = scan(
-        readings.select("*", window_start("record_ts", size_ms)),
+        readings.select("*", start),
         ["window_start_ms", "sensor_key"],
         RECORD_ORDER,
+        like and Counted(like.rows.select("*", start), like.size),
         winner=so_far(MAX, contender()),
         update_no=so_far(SUM, F.lit(weight)),
     )

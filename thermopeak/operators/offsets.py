@@ -15,7 +15,7 @@ from thermopeak.operators.readings import decode_records
 from thermopeak.operators.repeats import count_once
 from thermopeak.session import materialize
 from thermopeak.sources.feeds import of_topic
-from thermopeak.sources.schemas import MESSAGE_ORDER
+from thermopeak.sources.schemas import MESSAGE_ORDER, RECORD_IDENTITY
 
 PARTITION = ["topic", "partition_id"]
 
@@ -113,6 +113,21 @@ def stop_points(records: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def with_partition_time(readings: DataFrame) -> DataFrame:
+    """Each reading once, with the greatest ``record_ts`` in its partition up to its offset."""
+    latest = so_far(MAX, "record_ts")
+    return scan(readings, ["partition_id"], ["record_offset"], partition_time=latest)
+
+
+def in_replay_order(readings: DataFrame) -> DataFrame:
+    """Merge one topic's partitions by ``partition_time``, and number the readings as ``replay_no``.
+
+    That time never falls within a partition, so each keeps the order of its offsets.
+    """
+    order = ["partition_time", *RECORD_IDENTITY]
+    return scan(materialize(with_partition_time(readings)), [], order, replay_no=row_number())
+
+
 def messages_as_records(
     messages: DataFrame, publishers: DataFrame, topic: str = SOURCE_TOPIC, partitions: int = 8
 ) -> DataFrame:

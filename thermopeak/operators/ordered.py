@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermopeak.functions.folds import Aggregate, folded
 from thermopeak.operators.repeats import count_once
-from thermopeak.operators.slices import SLICE, slice_groups
+from thermopeak.operators.slices import SLICE, Counted, slice_groups
 
 
 @dataclass(frozen=True)
@@ -126,15 +126,21 @@ def row_number() -> Measure:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    like: Counted | None = None,
+    /,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken along ``order`` within each group of ``keys``.
 
     ``order`` is a sort column, followed by the columns that identify a row in its group unless the
     first does so itself. All are integers or timestamps, and never null. Of a row's copies one is
-    kept; they lie side by side once sorted, so that takes no shuffle of its own.
+    kept; they lie side by side once sorted, so that takes no shuffle of its own. The cuts come from
+    a sample of ``like`` if that is given.
     """
-    sliced = slice_groups(rows, keys, order)
+    sliced = slice_groups(rows, keys, order, like)
     groups, identity = [*keys, SLICE], order[1:] or order
     same = (previous(name).within(groups, order).eqNullSafe(F.col(name)) for name in identity)
     measured = (

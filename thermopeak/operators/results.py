@@ -57,7 +57,7 @@ def published_max() -> Column:
     return parse_reading(F.col("body_bytes").cast("string")).alias("max_reading")
 
 
-def decode_results(messages: DataFrame) -> DataFrame:
+def decode_results(messages: DataFrame, *kept: str) -> DataFrame:
     """What a receiver makes of each result message: its ``outcome`` and its ``shown_text``.
 
     A value body is shown as it is, a data body only if it is a number, and others are discarded.
@@ -72,7 +72,7 @@ def decode_results(messages: DataFrame) -> DataFrame:
         .otherwise("shown")
     )
     return messages.withColumn("shown_text", shown).select(
-        "message_id", "arrived_at", outcome.alias("outcome"), "shown_text"
+        "message_id", "arrived_at", outcome.alias("outcome"), "shown_text", *kept
     )
 
 

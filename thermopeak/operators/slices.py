@@ -39,13 +39,23 @@ class Sliced:
     is_split: Column | None
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sliced:
+@dataclass(frozen=True)
+class Counted:
+    """Rows of a known ``size`` that are spread like those to be sliced, and cheaper to sample."""
+
+    rows: DataFrame
+    size: int
+
+
+def slice_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: Counted | None = None
+) -> Sliced:
     """Cut the groups that are larger than a slice, with a few cuts per shuffle partition in all."""
     group_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("long")
     integers = as_integers(rows, order)
     position = F.array(group_hash, *integers)
 
-    sample = _sample(rows, position)
+    sample = _sample(rows, position, like)
     rows = _thin_floods(rows, integers[-1], sample)
     cuts = _choose_cuts(sample)
     if not cuts:
@@ -63,17 +73,24 @@ def as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     ]
 
 
-def _sample(rows: DataFrame, position: Column) -> list[Position]:
-    """The positions of random rows, in one pass and without knowing how many rows there are.
+def _sample(rows: DataFrame, position: Column, like: Counted | None) -> list[Position]:
+    """The positions of random rows, in one pass.
 
-    Candidates compete for a fixed number of seats, which bounds the sample for any input.
+    If their number is not known, candidates compete for a fixed number of seats, which bounds the
+    sample for any input.
     """
     settings = rows.sparkSession.conf
     slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     tasks = int(settings.get("spark.sql.shuffle.partitions"))
     seats = _SAMPLES_PER_SLICE * (_SLICES_PER_TASK * tasks + _SPARE_SLICES)
+    share = min(_SAMPLES_PER_SLICE / slice_rows, 1.0)
+    if like and like.size <= slice_rows:
+        return []
+    if like:
+        drawn = like.rows.sample(min(share, seats / like.size), seed=0).select(position)
+        return [tuple(found) for (found,) in drawn.collect()]
     seated = (
-        rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
+        rows.sample(share, seed=0)
         .withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
         .groupBy(F.pmod("_lot", seats))
         .agg(F.min_by(position, "_lot"))

@@ -26,15 +26,12 @@ def placements(publishers: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_window_max(readings: DataFrame, placed: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Each zone's ``max_reading`` per window, and whether it is ``over_limit``."""
+    """Each zone's ``max_reading`` per window, and its ``limit_c``."""
     return (
         window_max(readings, ["publisher_id"], size_ms)
         .join(placed, "publisher_id")
         .groupBy("zone_id", "window_start_ms")
-        .agg(
-            F.max("max_reading").alias("max_reading"),
-            F.max(F.col("max_reading") > F.col("limit_c")).alias("over_limit"),
-        )
+        .agg(F.max("max_reading").alias("max_reading"), F.max("limit_c").alias("limit_c"))
     )
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from thermopeak.defaults import SOURCE_ADDRESS, SOURCE_TOPIC
 from thermopeak.functions.payloads import message_text
 from thermopeak.jobs import quarantine
-from thermopeak.jobs.backfill import backfill_maxima
+from thermopeak.jobs.archive_upkeep import keep_up
+from thermopeak.jobs.feed_conversion import bridge_queue, merge_backlog
 from thermopeak.operators import readings
-from thermopeak.operators.offsets import messages_as_records
 from thermopeak.operators.repeats import count_once
 from thermopeak.plans.places import Places
 from thermopeak.session import work_folder
 from thermopeak.sources.feeds import at_address, of_topic, read_table, table_path
-from thermopeak.sources.tables import Log, Table, store
+from thermopeak.sources.tables import Log, store
 from thermopeak.streaming import copies
 from thermopeak.streaming.runner import CATCH_UP, message_stream, record_stream, run_to_files
 
@@ -103,13 +103,10 @@ def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def reject_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store the maxima and the rejects, repair what can be, and list the windows that change."""
-    folder = work_folder(spark, work_dir)
-    maxima, rejected = f"{folder}/maxima", f"{folder}/quarantine"
-    if Table(spark, rejected).latest() is None:
-        messages = _queue(spark, data_dir)
-        backfill_maxima(readings.queue_readings(messages), maxima)
-        quarantine.store_rejected(quarantine.judge_messages(messages), rejected)
-    return quarantine.replay_rejected(spark, rejected, maxima, f"{folder}/corrections")
+    stored = quarantine.RepairedMaxima(spark, work_folder(spark, work_dir))
+    stored.take_in(_queue(spark, data_dir))
+    stored.replay()
+    return stored.corrections()
 
 
 def queue_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -124,6 +121,15 @@ def queue_archive(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return totals.select(*keys, "deliveries", F.col("count").alias("messages"), "body_size")
 
 
+def archive_upkeep(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, retention_days: int = 2
+) -> DataFrame:
+    """Archive the queue, compact its finished days, and reduce the oldest to their maxima."""
+    source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
+    copies.run_queue_archive(spark, source, at.output, at.checkpoint)
+    return keep_up(spark, at.output, retention_days)
+
+
 def topic_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Mirror all topics without repeats, and count what the mirror holds per partition."""
     source, at = table_path(data_dir, "topic_records"), Places.under(spark, work_dir)
@@ -137,14 +143,22 @@ def topic_mirror(spark: SparkSession, data_dir: str, work_dir: str | None = None
     )
 
 
-def queue_to_topic_bridge(
+def topic_backlog_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the queue's history, once, as keyed topic records that the topic job can read."""
-    bridged = Log(spark, f"{work_folder(spark, work_dir)}/records")
-    publishers = read_table(spark, data_dir, "publishers")
-    bridged.append(0, messages_as_records(_queue(spark, data_dir), publishers))
-    return bridged.read().select(
+    """Merge the topic's partitions into one feed in which none expires another's readings."""
+    source, output = table_path(data_dir, "topic_records"), f"{work_folder(spark, work_dir)}/feed"
+    merged = merge_backlog(spark, source, output)
+    return merged.select("partition_id", "record_offset", "partition_time", "replay_no", "expired")
+
+
+def queue_to_topic_bridge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, partitions: int = 8
+) -> DataFrame:
+    """Write each queue message, once, as a keyed topic record that the topic job can read."""
+    tables = (table_path(data_dir, name) for name in ("queue_messages", "publishers"))
+    output = f"{work_folder(spark, work_dir)}/records"
+    return bridge_queue(spark, *tables, output, partitions=partitions).select(
         "message_id",
         "topic",
         "partition_id",

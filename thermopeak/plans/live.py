@@ -1,4 +1,4 @@
-"""Both maximum jobs, on whichever transport the environment offers."""
+"""Both maximum jobs and their receiver, on whichever transport the environment offers."""
 
 import logging
 
@@ -11,9 +11,10 @@ from thermopeak.plans.places import Places
 from thermopeak.sources import brokers
 from thermopeak.sources.feeds import table_path
 from thermopeak.sources.tables import Log
-from thermopeak.streaming.clocks import stop_when_idle
+from thermopeak.streaming.clocks import stop_when_published
 from thermopeak.streaming.live import run_live_queue_max, run_live_topic_max
 from thermopeak.streaming.queue_max import read_results, run_queue_max
+from thermopeak.streaming.receivers import read_reports, run_result_receiver
 from thermopeak.streaming.runner import CATCH_UP
 from thermopeak.streaming.topic_max import run_topic_max
 
@@ -21,18 +22,19 @@ logger = logging.getLogger(__name__)
 
 
 def live_broker_max_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, close_last_window: bool = True
 ) -> DataFrame:
     """Catch both jobs up on the brokers named in the environment, and sum up what they published.
 
     If none are named, the jobs run from the stored feeds to folders. ``transport`` says which.
+    There, turn ``close_last_window`` off if a later run may bring more readings for that window.
     """
     at = Places.under(spark, work_dir)
-    if servers := brokers.bootstrap_servers():
-        transport, published = "kafka", _through_brokers(spark, servers, at)
+    if brokers.topic_broker():
+        transport, published = "kafka", _through_brokers(spark, at)
     else:
         logger.warning("The environment names no brokers; using the feeds in %s", data_dir)
-        transport, published = "folders", _through_folders(spark, data_dir, at)
+        transport, published = "folders", _through_folders(spark, data_dir, at, close_last_window)
     return (
         published.toDF("destination", "payload")
         .groupBy(F.lit(transport).alias("transport"), "destination")
@@ -43,21 +45,42 @@ def live_broker_max_job(
     )
 
 
-def _through_brokers(spark: SparkSession, servers: str, at: Places) -> DataFrame:
-    stop_when_idle(run_live_queue_max(spark, f"{at.checkpoint}/live_queue", servers))
-    run_live_topic_max(spark, f"{at.checkpoint}/live_topic", servers, CATCH_UP)
-    results = brokers.read_topic(spark, servers, f"{RESULT_ADDRESS},{RESULT_TOPIC}")
-    return results.select("topic", "value")
+def broker_receiver_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Follow the result queue and the result topic, and report every maximum received.
 
+    A feed is read from its broker if the environment names one, and otherwise from the data folder.
+    """
+    at = Places.under(spark, work_dir)
+    queue = brokers.queue_broker() or table_path(data_dir, "queue_messages")
+    topic = brokers.topic_broker() or table_path(data_dir, "remote_updates")
+    run_result_receiver(spark, queue, topic, at.output, at.checkpoint)
+    return read_reports(spark, at.output).drop("arrived_at")
 
-def _through_folders(spark: SparkSession, data_dir: str, at: Places) -> DataFrame:
+
+def _through_brokers(spark: SparkSession, at: Places) -> DataFrame:
+    """Run both jobs side by side, each up to the end of what it finds waiting."""
+    queue_job = run_live_queue_max(spark, f"{at.checkpoint}/live_queue")
+    try:
+        run_live_topic_max(spark, f"{at.checkpoint}/live_topic", pace=CATCH_UP)
+        stop_when_published(queue_job)
+    finally:
+        queue_job.stop()
+    messages = brokers.queue_broker().read(spark, RESULT_ADDRESS)
+    return messages.union(brokers.topic_broker().read(spark, RESULT_TOPIC)).select("topic", "value")
+
+
+def _through_folders(
+    spark: SparkSession, data_dir: str, at: Places, close_last_window: bool
+) -> DataFrame:
     messages, records = f"{at.output}/messages", f"{at.output}/records"
     run_queue_max(
         spark,
         table_path(data_dir, "queue_messages"),
         messages,
         f"{at.checkpoint}/queue",
-        close_last_window=True,
+        close_last_window=close_last_window,
     )
     run_topic_max(spark, table_path(data_dir, "topic_records"), records, f"{at.checkpoint}/topic")
     from_queue = read_results(spark, messages).select("address", "body_bytes")

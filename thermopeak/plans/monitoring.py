@@ -36,11 +36,16 @@ def stream_overheat_alerts(
 
 
 def stream_rapid_rises(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, close_last_window: bool = True
 ) -> DataFrame:
-    """Jumps of ten degrees or more from one of a publisher's windows to the next."""
+    """Jumps of ten degrees or more from one of a publisher's windows to the next.
+
+    Turn ``close_last_window`` off if a later run may bring more readings for that window.
+    """
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
-    alerts.run_rapid_rises(spark, source, at.output, at.checkpoint, close_last_window=True)
+    alerts.run_rapid_rises(
+        spark, source, at.output, at.checkpoint, close_last_window=close_last_window
+    )
     return alerts.read_rapid_rises(spark, at.output)
 
 
@@ -75,7 +80,7 @@ def stream_zone_max(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Five-second maxima per zone, each compared with the zone's limit."""
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
     current.run_zone_max(spark, source, at.output, at.checkpoint, *_registers(data_dir))
-    return Table(spark, at.output).read()
+    return current.read_zone_max(spark, at.output)
 
 
 def stream_both_feeds_max(

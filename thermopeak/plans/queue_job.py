@@ -7,15 +7,26 @@ from thermopeak.defaults import SOURCE_ADDRESS
 from thermopeak.operators.results import published_max, report_line
 from thermopeak.plans.places import Places
 from thermopeak.sources.feeds import at_address, read_table, table_path
-from thermopeak.sources.replay import deliveries
+from thermopeak.sources.files import Folder
+from thermopeak.sources.replay import busiest_moment, deliveries, even_moments
 from thermopeak.streaming import queue_max
-from thermopeak.streaming.clocks import stop_when_idle
+from thermopeak.streaming.clocks import await_published
+from thermopeak.streaming.runner import stop_between_batches
 
+LIVE_DELIVERIES = 3
 
-def queue_max_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the whole queue, and return the message published for every five seconds."""
+
+def queue_max_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, close_last_window: bool = True
+) -> DataFrame:
+    """Stream the whole queue, and return the message published for every five seconds.
+
+    Turn ``close_last_window`` off if a later run may bring more readings for that window.
+    """
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
-    queue_max.run_queue_max(spark, source, at.output, at.checkpoint, close_last_window=True)
+    queue_max.run_queue_max(
+        spark, source, at.output, at.checkpoint, close_last_window=close_last_window
+    )
     return queue_max.read_results(spark, at.output).select(
         "window_start_ms", "address", "body_kind", F.hex("body_bytes").alias("body_hex")
     )
@@ -31,13 +42,22 @@ def stream_window_max(spark: SparkSession, data_dir: str, work_dir: str | None =
 def wall_clock_max_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run the queue job on the live clock until the waiting messages' windows have closed.
+    """Run the queue job on the live clock while the stored queue lands in a few deliveries.
 
-    Messages are timed by when the job takes them, so a stored backlog falls into one window.
+    Messages are timed by when the job takes them. Each delivery waits until the one before is
+    published, so it gets a window of its own, and the idle windows in between give no row.
     """
-    source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
-    job = queue_max.run_wall_clock_max(spark, source, at.output, at.checkpoint, count_readings=True)
-    stop_when_idle(job)
+    at = Places.under(spark, work_dir)
+    messages = at_address(read_table(spark, data_dir, "queue_messages"), SOURCE_ADDRESS)
+    Folder(spark, at.inbox).create()
+    job = queue_max.run_wall_clock_max(
+        spark, at.inbox, at.output, at.checkpoint, count_readings=True
+    )
+    try:
+        for _ in deliveries(messages, at.inbox, even_moments(messages, LIVE_DELIVERIES)):
+            await_published(job)
+    finally:
+        stop_between_batches(job, patience_seconds=2)
     window_end = F.unix_millis("arrived_at").alias("window_end_ms")
     published = queue_max.read_results(spark, at.output)
     return published.select("window_start_ms", window_end, published_max(), "readings")
@@ -50,15 +70,24 @@ def max_receiver_job(spark: SparkSession, data_dir: str, work_dir: str | None =
     return queue_max.read_received(spark, at.output)
 
 
-def queue_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the maxima, receive them, and return the receiver's report."""
+def queue_round_trip(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, close_last_window: bool = True
+) -> DataFrame:
+    """Publish the maxima, receive them, and return the receiver's report.
+
+    Turn ``close_last_window`` off if a later run may bring more readings for that window.
+    """
     source, at = table_path(data_dir, "queue_messages"), Places.under(spark, work_dir)
-    queue_max.run_queue_round_trip(spark, source, at.output, at.checkpoint, close_last_window=True)
+    queue_max.run_queue_round_trip(
+        spark, source, at.output, at.checkpoint, close_last_window=close_last_window
+    )
     received = queue_max.read_received(spark, f"{at.output}/received")
     return received.select(F.col("message_id").alias("window_start_ms"), report_line())
 
 
-def queue_max_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def queue_max_restart(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, close_last_window: bool = True
+) -> DataFrame:
     """Stop the queue job in its busiest window, resume it, and run it again with nothing new.
 
     The job counts readings here, which shows that none was lost or taken twice.
@@ -72,11 +101,11 @@ def queue_max_restart(spark: SparkSession, data_dir: str, work_dir: str | None =
             at.output,
             at.checkpoint,
             count_readings=True,
-            close_last_window=complete,
+            close_last_window=complete and close_last_window,
         )
 
     messages = at_address(read_table(spark, data_dir, "queue_messages"), SOURCE_ADDRESS)
-    for complete in deliveries(messages, at.inbox):
+    for complete in deliveries(messages, at.inbox, [busiest_moment(messages)]):
         run(complete)
     run(complete=True)
     published = queue_max.read_results(spark, at.output)
@@ -89,6 +118,6 @@ def resume_from_checkpoint(
     """Run the queue job as a scheduler would, once per delivery, with the last window left open."""
     at = Places.under(spark, work_dir)
     messages = at_address(read_table(spark, data_dir, "queue_messages"), SOURCE_ADDRESS)
-    for _ in deliveries(messages, at.inbox):
+    for _ in deliveries(messages, at.inbox, [busiest_moment(messages)]):
         queue_max.run_queue_max(spark, at.inbox, at.output, at.checkpoint)
     return queue_max.read_results(spark, at.output).select("window_start_ms", published_max())

@@ -9,7 +9,7 @@ from thermopeak.operators.readings import topic_readings
 from thermopeak.operators.results import decode_updates, printable_record
 from thermopeak.plans.places import Places
 from thermopeak.sources.feeds import of_topic, read_table, table_path
-from thermopeak.sources.replay import deliveries
+from thermopeak.sources.replay import busiest_moment, deliveries
 from thermopeak.sources.tables import Log, Table
 from thermopeak.streaming import topic_max
 from thermopeak.streaming.takeover import run_takeover
@@ -46,7 +46,7 @@ def topic_max_restart(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Stop the topic job at its busiest moment, resume it, and run it again with nothing new."""
     at = Places.under(spark, work_dir)
     records = of_topic(read_table(spark, data_dir, "topic_records"), SOURCE_TOPIC)
-    for _ in deliveries(records, at.inbox):
+    for _ in deliveries(records, at.inbox, [busiest_moment(records)]):
         topic_max.run_topic_max(spark, at.inbox, at.output, at.checkpoint)
     topic_max.run_topic_max(spark, at.inbox, at.output, at.checkpoint)
     return decode_updates(Log(spark, at.output).read()).select(

@@ -1,48 +1,61 @@
 """A log that finds rows by arrival time, for example to store each message or record only once."""
 
 import functools
-import heapq
-import itertools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermopeak.functions.times import MINUTE_MS, window_start
-from thermopeak.sources.tables import Log
+from thermopeak.functions.times import HOUR_MS, window_start
+from thermopeak.sources.tables import Log, Table
 
-Ranges = list[tuple[int, int]]
+Ranges = Sequence[tuple[int, int]]
 
 MAX_RANGES = 8
+MAX_RECENT_RANGES = 64
+
+_INDEX_SCHEMA = "number BIGINT, first BIGINT, last BIGINT"
 
 
 def arrival_ranges(rows: DataFrame) -> Ranges:
     """A few closed ranges of epoch microseconds that cover every ``arrived_at``.
 
-    They are found from one row per minute of traffic, and leave out the longest silences.
+    Spark finds them from one row per hour of traffic, and leaves out the longest silences.
     """
-    micros = F.unix_micros("arrived_at")
-    busy = rows.groupBy(window_start("arrived_at", MINUTE_MS)).agg(F.min(micros), F.max(micros))
-    minutes = sorted((first, last) for _, first, last in busy.collect())
-    if not minutes:
-        return []
-    pauses = [(earlier[1], later[0]) for earlier, later in itertools.pairwise(minutes)]
-    silences = heapq.nlargest(MAX_RANGES - 1, pauses, key=lambda pause: pause[1] - pause[0])
-    bounds = [minutes[0][0], *itertools.chain(*sorted(silences)), minutes[-1][1]]
-    return list(zip(bounds[::2], bounds[1::2]))
+    micros, in_order = F.unix_micros("arrived_at"), Window.orderBy("first")
+    hours = rows.groupBy(window_start("arrived_at", HOUR_MS))
+    starts = sorted(
+        hours.agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
+        .coalesce(1)
+        .select(
+            "first",
+            F.lag("last").over(in_order).alias("previous"),
+            F.max("last").over(Window.partitionBy()).alias("end"),
+        )
+        .orderBy((F.col("first") - F.col("previous")).desc_nulls_first(), "first")
+        .take(MAX_RANGES)
+    )
+    ends = [start.previous for start in starts[1:]] + [start.end for start in starts[-1:]]
+    return [(start.first, end) for start, end in zip(starts, ends)]
 
 
-def _overlap(these: Ranges, those: Ranges) -> bool:
-    return any(first <= end and start <= last for first, last in these for start, end in those)
+def _overlaps(first: Column, last: Column, ranges: Sequence[tuple]) -> Column:
+    tests = ((first <= end) & (last >= start) for start, end in ranges)
+    return functools.reduce(operator.or_, tests, F.lit(False))
 
 
 class ArrivalLog(Log):
-    """A log that knows which arrival times each commit covers, and reads only those it needs."""
+    """A log that knows which arrival times each commit covers, and reads only those it needs.
+
+    Commits are numbered without gaps. Each notes the ranges of the last few; older ones move to an
+    index table, which is asked only about times that it reaches. So adding to the log opens one
+    note, however many commits there are.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._ranges: dict[int, Ranges] = {number: self.note(number) for number in self.numbers()}
+        self._index = Table(spark, f"{self.path}/_index", _INDEX_SCHEMA)
 
     def add(
         self,
@@ -56,28 +69,48 @@ class ArrivalLog(Log):
         Copies share their arrival time, so a batch is compared only with the stored rows of its own
         times. That is exact for any delivery order, and needs no watermark and no state store.
         """
-        if number in self._ranges:
+        if self.has(number):
             return
         ranges, columns = arrival_ranges(rows), rows.columns
+        note = self._shortened(number - 1) if number else {"recent": [], "indexed_until": None}
         if once_per:
             rows = rows.distinct()
-            if self._covering(ranges):
-                rows = rows.join(self._within(ranges), list(once_per), "left_anti").select(columns)
-        self.append(number, rows, partition_by, note=ranges)
-        self._ranges[number] = ranges
+            if covering := self._covering(ranges, note):
+                stored = self._within(covering, ranges)
+                rows = rows.join(stored, list(once_per), "left_anti").select(columns)
+        recent = note["recent"] + [[number, *each] for each in ranges]
+        self.append(number, rows, partition_by, note=note | {"recent": recent})
 
     def around(self, number: int, margin_us: int) -> DataFrame:
         """Stored rows that arrived during commit ``number``'s times, or within a margin of them."""
-        ranges = self._ranges[number]
-        return self._within([(first - margin_us, last + margin_us) for first, last in ranges])
-
-    def _covering(self, ranges: Ranges) -> list[int]:
-        return [number for number, stored in self._ranges.items() if _overlap(ranges, stored)]
-
-    def _within(self, ranges: Ranges) -> DataFrame:
-        tests = (
-            F.col("arrived_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
-            for bounds in ranges
-        )
-        inside = functools.reduce(operator.or_, tests, F.lit(False))
-        return self.read(self._covering(ranges)).where(inside)
+        note = self.note(number)
+        own = [(first, last) for commit, first, last in note["recent"] if commit == number]
+        ranges = [(first - margin_us, last + margin_us) for first, last in own]
+        return self._within(self._covering(ranges, note) or [number], ranges)
+
+    def _shortened(self, number: int) -> dict:
+        """A commit's note, after moving its ranges to the index if they have become many."""
+        note = self.note(number)
+        if len(note["recent"]) < MAX_RECENT_RANGES:
+            return note
+        entries = self._spark.createDataFrame(note["recent"], _INDEX_SCHEMA).coalesce(1)
+        self._index.merge(number, entries, ["number", "first"], {"last": F.max})
+        ends = [note["indexed_until"], *(last for _, _, last in note["recent"])]
+        return {"recent": [], "indexed_until": max(end for end in ends if end is not None)}
+
+    def _covering(self, ranges: Ranges, note: dict) -> list[int]:
+        numbers = {
+            number
+            for number, first, last in note["recent"]
+            if any(first <= end and last >= start for start, end in ranges)
+        }
+        reach = note["indexed_until"]
+        if reach is not None and any(start <= reach for start, _ in ranges):
+            indexed = self._index.read().where(_overlaps(F.col("first"), F.col("last"), ranges))
+            numbers.update(number for (number,) in indexed.select("number").distinct().collect())
+        return sorted(numbers)
+
+    def _within(self, numbers: Sequence[int], ranges: Ranges) -> DataFrame:
+        arrival = F.col("arrived_at")
+        instants = [[F.timestamp_micros(F.lit(bound)) for bound in bounds] for bounds in ranges]
+        return self.read(numbers).where(_overlaps(arrival, arrival, instants))

@@ -6,42 +6,74 @@ each address in a topic, since Spark has no AMQP or MQTT connector.
 
 import os
 from collections.abc import Mapping
+from dataclasses import dataclass, field
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermopeak.functions.payloads import DATA_BODY
 
 RECORDS_PER_BATCH = 1_000_000
+UPDATE_HEADER = "update_no"
 
 
-def bootstrap_servers(environment: Mapping[str, str] = os.environ) -> str | None:
-    """The brokers that the environment names, directly or as a Kubernetes service ``kafka``."""
-    if servers := environment.get("KAFKA_BOOTSTRAP_SERVERS"):
-        return servers
-    if host := environment.get("KAFKA_SERVICE_HOST"):
-        return f"{host}:{environment.get('KAFKA_SERVICE_PORT', 9092)}"
-    return None
+@dataclass(frozen=True)
+class Broker:
+    """A cluster's ``servers``, and the client ``settings`` that it needs, such as SASL or TLS."""
 
+    servers: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-def subscribe(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Stream a topic, from its earliest record on a first start."""
-    return spark.readStream.format("kafka").load(
-        subscribe=topic,
-        startingOffsets="earliest",
-        maxOffsetsPerTrigger=RECORDS_PER_BATCH,
-        minPartitions=spark.sparkContext.defaultParallelism,
-        **{"kafka.bootstrap.servers": servers},
-    )
+    @classmethod
+    def configured(cls, servers: str, config: str | None = None) -> "Broker":
+        """A broker whose settings are in the file ``config``, one ``name=value`` to a line."""
+        lines = map(str.strip, Path(config).read_text("utf-8").splitlines() if config else [])
+        pairs = (line.partition("=") for line in lines if line and not line.startswith("#"))
+        return cls(servers, {name.strip(): value.strip() for name, _, value in pairs})
+
+    def options(self, group: str | None = None) -> dict[str, str]:
+        """The connection as options of Spark's Kafka source and sink."""
+        settings = {**self.settings, "bootstrap.servers": self.servers}
+        settings |= {"group.id": group} if group else {}
+        return {f"kafka.{name.removeprefix('kafka.')}": value for name, value in settings.items()}
+
+    def subscribe(self, spark: SparkSession, topic: str, group: str | None = None) -> DataFrame:
+        """Stream a topic, from its earliest record on a first start."""
+        return spark.readStream.format("kafka").load(
+            subscribe=topic,
+            startingOffsets="earliest",
+            includeHeaders=True,
+            maxOffsetsPerTrigger=RECORDS_PER_BATCH,
+            minPartitions=spark.sparkContext.defaultParallelism,
+            **self.options(group),
+        )
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """All records that a topic holds now."""
+        return spark.read.format("kafka").load(subscribe=topic, **self.options())
+
+    def send(self, rows: DataFrame) -> None:
+        """Publish rows, at least once. A failed send fails the batch, which is then run again."""
+        rows.write.format("kafka").options(**self.options()).save()
+
+
+def topic_broker(environment: Mapping[str, str] = os.environ) -> Broker | None:
+    """The broker that the environment names, directly or as a Kubernetes service ``kafka``."""
+    servers = environment.get("KAFKA_BOOTSTRAP_SERVERS")
+    if not servers and (host := environment.get("KAFKA_SERVICE_HOST")):
+        servers = f"{host}:{environment.get('KAFKA_SERVICE_PORT', 9092)}"
+    return Broker.configured(servers, environment.get("KAFKA_CLIENT_CONFIG")) if servers else None
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """All records that a topic holds now."""
-    options = {"subscribe": topic, "kafka.bootstrap.servers": servers}
-    return spark.read.format("kafka").load(**options)
+def queue_broker(environment: Mapping[str, str] = os.environ) -> Broker | None:
+    """The queue's own broker if the environment names one, and otherwise the topic's."""
+    if servers := environment.get("QUEUE_BOOTSTRAP_SERVERS"):
+        return Broker.configured(servers, environment.get("QUEUE_CLIENT_CONFIG"))
+    return topic_broker(environment)
 
 
-def as_records(fetched: DataFrame) -> DataFrame:
+def as_records(fetched: DataFrame, *others: Column) -> DataFrame:
     """Rows of the Kafka source as topic records. They arrive with their micro-batch."""
     return fetched.select(
         F.col("offset").alias("record_offset"),
@@ -51,6 +83,7 @@ def as_records(fetched: DataFrame) -> DataFrame:
         F.col("value").alias("record_value"),
         F.col("timestamp").alias("record_ts"),
         F.current_timestamp().alias("arrived_at"),
+        *others,
     )
 
 
@@ -69,19 +102,31 @@ def as_messages(fetched: DataFrame) -> DataFrame:
     )
 
 
-def from_updates(updates: DataFrame) -> DataFrame:
+def from_updates(updates: DataFrame, in_order: bool = False) -> DataFrame:
     """One micro-batch of result records as rows for the Kafka sink.
 
-    Kafka keeps the order of a key's records only if one producer sends them, so each key goes
-    through one task. ``RECORDS_PER_BATCH`` bounds what that task gets.
+    All tasks send at once, and a header gives each update's number within its key. Kafka itself
+    keeps a key's order only if one producer sends it; ``in_order`` pays for that with one task per
+    key, which ``RECORDS_PER_BATCH`` bounds.
     """
-    return (
-        updates.repartition("record_key")
-        .sortWithinPartitions("record_key", "update_no")
-        .select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    if in_order:
+        updates = updates.repartition("record_key").sortWithinPartitions("record_key", "update_no")
+    number = F.col("update_no").cast("string").cast("binary")
+    header = F.struct(F.lit(UPDATE_HEADER).alias("key"), number.alias("value"))
+    return updates.select(
+        "topic",
+        F.col("record_key").alias("key"),
+        F.col("record_value").alias("value"),
+        F.array(header).alias("headers"),
     )
 
 
+def update_number() -> Column:
+    """``update_no``: the number in a fetched update's header; null if it has none."""
+    header = F.get(F.filter("headers", lambda each: each["key"] == UPDATE_HEADER), 0)
+    return header["value"].cast("string").try_cast("long").alias("update_no")
+
+
 def from_messages(messages: DataFrame) -> DataFrame:
     """One micro-batch of result messages, one per closed window, as rows for the Kafka sink."""
     return (
@@ -89,8 +134,3 @@ def from_messages(messages: DataFrame) -> DataFrame:
         .sortWithinPartitions("address", "message_id")
         .select(F.col("address").alias("topic"), F.col("body_bytes").alias("value"))
     )
-
-
-def send(rows: DataFrame, servers: str) -> None:
-    """Publish rows, at least once. A failed send fails the batch, which is then run again."""
-    rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save()

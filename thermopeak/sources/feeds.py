@@ -13,6 +13,9 @@ from thermopeak.sources.tables import store
 ADDRESS_FOLDER = "address_folder"
 TOPIC_FOLDER = "topic_folder"
 
+# By default Spark skips files dated over a week before the newest, such as restored ones.
+_ANY_AGE = "3650000d"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps one of the input tables, as a Parquet file or a folder of them."""
@@ -39,15 +42,23 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_feed(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    files_per_batch: int | None = None,
+    mb_per_core: int | None = None,
 ) -> DataFrame:
     """Stream the files under ``path``, oldest first, with the declared schema of ``table``.
 
-    Without ``files_per_batch`` a micro-batch takes every file that is waiting.
+    A micro-batch takes ``files_per_batch`` files, or else up to ``mb_per_core`` for each core, or
+    else all that are waiting. No file is too old to be read.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif mb_per_core:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * mb_per_core * 2**20)
     return _load(spark, reader, path, table)
 
 

@@ -1,6 +1,7 @@
-"""Replay a stored feed to a job in two deliveries, to rehearse a stop and a restart."""
+"""Replay a stored feed to a job in a few deliveries, to rehearse live traffic or a restart."""
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,21 @@ def busiest_moment(rows: DataFrame, size_ms: int = WINDOW_MS) -> int:
     return (busiest["first"] + busiest["last"]) // 2 if busiest else 0
 
 
-def deliveries(rows: DataFrame, inbox: str) -> Iterator[bool]:
-    """Land ``rows`` unchanged in ``inbox``: those up to the busiest moment, then the rest.
+def even_moments(rows: DataFrame, parts: int) -> list[int]:
+    """The arrival times, in epoch microseconds, that cut a feed into about equal ``parts``."""
+    shares = [part / parts for part in range(1, parts)]
+    return rows.agg(F.percentile_approx(F.unix_micros("arrived_at"), shares)).first()[0] or []
+
+
+def deliveries(rows: DataFrame, inbox: str, moments: Sequence[int]) -> Iterator[bool]:
+    """Land unchanged in ``inbox`` the rows that it lacks: up to each moment in turn, then the rest.
 
     After each delivery it yields whether the feed is now complete, so the caller can run its job.
     """
-    log = Log(rows.sparkSession, inbox)
-    early = F.col("arrived_at") <= F.timestamp_micros(F.lit(busiest_moment(rows)))
-    log.append(0, rows.where(early))
-    yield False
-    log.append(1, rows.where(~early))
-    yield True
+    log, first = Log(rows.sparkSession, inbox), 0
+    if landed := log.numbers():
+        rows, first = rows.exceptAll(log.read(landed)), landed[-1] + 1
+    arrival, bounds = F.unix_micros("arrived_at"), [-(2**63), *moments, 2**63 - 1]
+    for part, (after, until) in enumerate(itertools.pairwise(bounds)):
+        log.append(first + part, rows.where((arrival > after) & (arrival <= until)))
+        yield part == len(moments)

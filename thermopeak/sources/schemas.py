@@ -35,3 +35,4 @@ RECORD_IDENTITY = ("partition_id", "record_offset")
 # Arrival order within the queue, and within one topic. Rows equal in these columns are copies.
 MESSAGE_ORDER = ("arrived_at", "message_id")
 RECORD_ORDER = ("arrived_at", *RECORD_IDENTITY)
+ARRIVAL_ORDERS = {"queue_messages": MESSAGE_ORDER, "topic_records": RECORD_ORDER}

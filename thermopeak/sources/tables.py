@@ -10,16 +10,19 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thermopeak.functions.folds import Aggregate, folded
 from thermopeak.sources.files import Folder
 
+# So many commits of a table, each holding equally many merges, are compacted into one.
+COMPACTION_FAN_IN = 16
+
 _COMMIT = "commit="
 _SUMMARY_FILE = "_summary.json"
-_SECTION = "section"
+_SCHEMA_FILE = "_schema.json"
 
 
 def _commit_name(number: int) -> str:
@@ -58,7 +61,7 @@ class _Commits:
     def _summary(self, number: int | None) -> dict:
         number = self.latest() if number is None else number
         if number is None and self._schema:
-            return {"schema": StructType.fromDDL(self._schema).jsonValue(), "folders": []}
+            return {"schema": StructType.fromDDL(self._schema).jsonValue(), "parts": []}
         if number is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return json.loads(self._folder.read_text(f"{_commit_name(number)}/{_SUMMARY_FILE}"))
@@ -73,13 +76,16 @@ class _Commits:
         self._folder.write_text(f"{staged}/{_SUMMARY_FILE}", text)
         self._folder.rename(staged, _commit_name(number))
 
-    def _read(self, names: Sequence[str], summary: dict) -> DataFrame:
+    def _read(self, numbers: Sequence[int], summary: dict) -> DataFrame:
+        return self._load([f"{self.path}/{_commit_name(number)}" for number in numbers], summary)
+
+    def _load(self, paths: Sequence[str], summary: dict) -> DataFrame:
         schema = StructType.fromJson(summary["schema"])
-        if not names:
+        if not paths:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(0).select(*columns).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in names)).select(schema.names)
+        return reader.parquet(*paths).select(schema.names)
 
 
 class Log(_Commits):
@@ -91,16 +97,21 @@ class Log(_Commits):
         """Add ``rows`` as commit ``number``, unless that commit was already made."""
         if not self.has(number):
             self._publish(self._stage(rows, partition_by), number, rows.schema, note=note)
+        if not self._folder.has(_SCHEMA_FILE):
+            draft = f"_staging/{uuid.uuid4().hex}"
+            self._folder.write_text(draft, json.dumps({"schema": rows.schema.jsonValue()}))
+            self._folder.rename(draft, _SCHEMA_FILE)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given commits, by default of all."""
+        """The rows of the given commits. By default of all, which Spark then lists in parallel."""
+        if numbers is None and self._folder.has(_SCHEMA_FILE):
+            return self._load([self.path], json.loads(self._folder.read_text(_SCHEMA_FILE)))
         numbers = self.numbers() if numbers is None else numbers
-        names = [_commit_name(number) for number in numbers]
-        return self._read(names, self._summary(max(numbers, default=None)))
+        return self._read(numbers, self._summary(max(numbers, default=None)))
 
 
 class Table(_Commits):
-    """An output whose rows change. The newest commit names the folders that make it up.
+    """An output whose rows change. The newest commit names the commits that make it up.
 
     An instance removes the commits that it wrote itself once two later ones do without them, so a
     long-running job does not pile up versions. It never removes what another run wrote.
@@ -108,12 +119,16 @@ class Table(_Commits):
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         super().__init__(spark, path, schema)
-        self._own: set[str] = set()
+        self._own: set[int] = set()
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         summary = self._summary(None)
-        return self._read(summary["folders"], summary)
+        rows = self._read([number for number, _ in summary["parts"]], summary)
+        if len(summary["parts"]) < 2:
+            return rows
+        folds = {name: getattr(F, how) for name, how in summary["folds"].items()}
+        return rows.groupBy(*summary["keys"]).agg(*folded(folds))
 
     def includes(self, number: int) -> bool:
         """Whether the table has reached or passed commit ``number``."""
@@ -132,64 +147,45 @@ class Table(_Commits):
             number = max(self.numbers(), default=-1) + 1
         if not self.includes(number):
             staged = self._stage(rows, partition_by)
-            self._advance(staged, number, rows.schema, [_commit_name(number)], note)
+            self._advance(staged, number, rows.schema, [[number, 1]], note=note)
         return self
 
     def merge(
-        self,
-        number: int,
-        rows: DataFrame,
-        keys: Sequence[str],
-        folds: Mapping[str, Aggregate],
-        section: Column,
+        self, number: int, rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Aggregate]
     ) -> None:
         """Upsert ``rows`` by ``keys`` as commit ``number``, unless the table includes it.
 
-        ``folds`` gives each other column the aggregate that combines stored and new values.
-        ``section`` derives one of a limited number of sections from the keys, and only those that
-        ``rows`` touch are read and rewritten. A table divided in another way is rewritten whole.
+        ``folds`` gives each other column the built-in aggregate that combines old and new values.
+        A merge writes only its own keys, and readers fold the commits together. Now and then the
+        latest commits are compacted, so that both their number and the times that a row is
+        rewritten grow only with the logarithm of the merges.
         """
         if self.includes(number):
             return
-        merged = changes = rows.groupBy(*keys).agg(*folded(folds))
-        folders = self._current_folders()
-        try:
-            if folders:
-                touched = self._touched(changes.persist(), section)
-                stored = self._read(touched, self._summary(None))
-                merged = changes.unionByName(stored).groupBy(*keys).agg(*folded(folds))
-                folders = sorted(set(folders) - set(touched))
-            staged = self._stage(merged.withColumn(_SECTION, section), [_SECTION])
-        finally:
-            changes.unpersist()
-        written = [name for name in self._folder.names(staged) if name.startswith(_SECTION)]
-        folders += [f"{_commit_name(number)}/{name}" for name in written]
-        self._advance(staged, number, merged.schema, folders, note=str(section))
-
-    def read_near(self, rows: DataFrame, section: Column) -> DataFrame:
-        """The stored rows that a merge of ``rows`` would have to read."""
-        return self._read(self._touched(rows, section), self._summary(None))
-
-    def _touched(self, rows: DataFrame, section: Column) -> list[str]:
-        folders = self._current_folders()
-        if not folders or self.note() != str(section):
-            return folders
-        wanted = {f"{_SECTION}={value}" for (value,) in rows.select(section).distinct().collect()}
-        return [name for name in folders if name.partition("/")[2] in wanted]
-
-    def _current_folders(self) -> list[str]:
+        parts, merges, rows = self._parts(), 1, rows.select(*keys, *folds)
+        others = COMPACTION_FAN_IN - 1
+        while [held for _, held in parts[-others:]] == [merges] * others:
+            absorbed = [commit for commit, _ in parts[-others:]]
+            rows = rows.unionByName(self._read(absorbed, self._summary(None)))
+            parts, merges = parts[:-others], merges * COMPACTION_FAN_IN
+        merged = rows.groupBy(*keys).agg(*folded(folds))
+        names = {name: how.__name__ for name, how in folds.items()}
+        staged, parts = self._stage(merged, ()), [*parts, [number, merges]]
+        self._advance(staged, number, merged.schema, parts, keys=list(keys), folds=names)
+
+    def _parts(self) -> list[list[int]]:
+        """The commits that make up the table, each with the number of merges that it holds."""
         latest = self.latest()
-        return [] if latest is None else self._summary(latest)["folders"]
+        return [] if latest is None else self._summary(latest)["parts"]
 
     def _advance(
-        self, staged: str, number: int, schema: StructType, folders: list[str], note
+        self, staged: str, number: int, schema: StructType, parts: list[list[int]], **summary
     ) -> None:
-        previous = self._current_folders()
-        self._publish(staged, number, schema, folders=folders, note=note)
-        needed = {name.partition("/")[0] for name in previous + folders}
-        for name in self._own - needed:
-            self._folder.remove(name)
-        self._own = (self._own & needed) | {_commit_name(number)}
+        needed = {commit for commit, _ in self._parts() + parts}
+        self._publish(staged, number, schema, parts=parts, **summary)
+        for outdated in self._own - needed:
+            self._folder.remove(_commit_name(outdated))
+        self._own = (self._own & needed) | {number}
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

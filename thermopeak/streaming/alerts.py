@@ -1,12 +1,13 @@
 """Streams that watch each publisher of the queue: highs, limits, jumps, bursts and silences."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import SOURCE_ADDRESS, WINDOW_MS
-from thermopeak.functions.folders import section_by_time
-from thermopeak.functions.times import DAY_MS, HOUR_MS, MICROS_PER_MS, SECOND_MS, utc_day
+from thermopeak.functions.times import HOUR_MS, MICROS_PER_MS, SECOND_MS, utc_day
 from thermopeak.operators.alerts import (
     RAISED,
     alert_changes,
@@ -15,16 +16,16 @@ from thermopeak.operators.alerts import (
     record_highs,
 )
 from thermopeak.operators.intervals import merge_events
-from thermopeak.operators.readings import identified, publisher_readings
+from thermopeak.operators.readings import identified, publisher_readings, queue_readings
 from thermopeak.operators.repeats import once_per_message
 from thermopeak.operators.zones import placements
 from thermopeak.session import materialize
 from thermopeak.sources.feeds import at_address, read_feed
 from thermopeak.sources.schemas import MESSAGE_ORDER
 from thermopeak.sources.tables import Log, Table
-from thermopeak.streaming.clocks import StoredClock
-from thermopeak.streaming.in_order import OrderedJob, run_in_order
-from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, run_to_files
+from thermopeak.streaming.closed_windows import WindowJob, run_closed_windows
+from thermopeak.streaming.in_order import Extent, OrderedJob, run_in_order
+from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream
 
 RISE_SCHEMA = (
     "publisher_id BIGINT, window_start_ms BIGINT, previous_max INT, max_reading INT, rise BIGINT"
@@ -52,18 +53,18 @@ def run_record_highs(
 ) -> StreamingQuery:
     """Log a reading only when it raises its publisher's maximum for the UTC day."""
 
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
         highs = record_highs(rows).where(~F.col("carried"))
         columns = ("message_id", "publisher_id", "utc_day", "max_reading", "previous_max")
-        today = rows.where(utc_day("arrived_at") == utc_day(now))
+        today = rows.where(utc_day("arrived_at") == utc_day(extent.now))
         return (
             highs.withColumnRenamed("reading", "max_reading").select(*columns),
             _greatest_per_publisher(today, "reading", *MESSAGE_ORDER),
         )
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    job = OrderedJob(MESSAGE_ORDER, step, Log(spark, output).append)
-    return run_in_order(readings, job, output, checkpoint, pace)
+    job = OrderedJob("queue_messages", step, Log(spark, output).append)
+    return run_in_order(readings, job, source, output, checkpoint, pace)
 
 
 def run_overheat_alerts(
@@ -88,14 +89,14 @@ def run_overheat_alerts(
         )
         return decisive_readings(batch, placed, clear_margin)
 
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
         changes = alert_changes(rows).where(~F.col("carried")).drop("carried")
         states = _greatest_per_publisher(rows, *MESSAGE_ORDER, "alert")
         return changes, states.where(F.col("alert") == RAISED)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    job = OrderedJob(MESSAGE_ORDER, step, Log(spark, output).append, decisive)
-    return run_in_order(readings, job, output, checkpoint, pace)
+    job = OrderedJob("queue_messages", step, Log(spark, output).append, decisive)
+    return run_in_order(readings, job, source, output, checkpoint, pace)
 
 
 def run_rapid_rises(
@@ -110,14 +111,15 @@ def run_rapid_rises(
     close_last_window: bool = False,
 ) -> StreamingQuery:
     """Log a warning when a publisher's maximum jumps from one window to the next."""
-    clock = StoredClock(spark, source, checkpoint, pace, address, size_ms)
-    rises = clock.closed_windows(lambda readings: rapid_rises(readings, min_rise, size_ms))
-    return clock.run(lambda: run_to_files(rises, output, checkpoint, pace), close_last_window)
+    readings = queue_readings(message_stream(spark, source, pace), address)
+    finish = partial(rapid_rises, min_rise=min_rise, size_ms=size_ms)
+    job = WindowJob(size_ms, ["publisher_id"], {"reading": F.max}, finish, looks_back=1)
+    return run_closed_windows(readings, job, source, output, checkpoint, pace, close_last_window)
 
 
 def read_rapid_rises(spark: SparkSession, output: str) -> DataFrame:
     """The warnings that ``run_rapid_rises`` has written."""
-    return spark.read.schema(RISE_SCHEMA).parquet(output)
+    return Log(spark, output, RISE_SCHEMA).read()
 
 
 def run_sessions(
@@ -128,7 +130,6 @@ def run_sessions(
     pace: Pace = CATCH_UP,
     address: str = SOURCE_ADDRESS,
     gap_ms: int = 30 * SECOND_MS,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of the bursts in which each publisher sent, open ones included.
 
@@ -140,12 +141,12 @@ def run_sessions(
     def prepare(batch: DataFrame) -> DataFrame:
         return _as_instants(batch).withColumn("readings", F.lit(1))
 
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
         once = once_per_message(rows.where(~F.col("carried"))).unionByName(rows.where("carried"))
         sessions = materialize(
             merge_events(once, ["publisher_id"], gap, readings=F.sum, reading=F.max)
         )
-        return sessions, sessions.where(F.col("end") + gap >= F.unix_micros(now))
+        return sessions, sessions.where(F.col("end") + gap >= F.unix_micros(extent.now))
 
     def publish(batch_id: int, sessions: DataFrame) -> None:
         revised = sessions.withColumns(
@@ -157,12 +158,11 @@ def run_sessions(
         )
         # A session only ever grows, so its greatest values are its newest.
         folds = dict.fromkeys(("ended_at", "readings", "max_reading"), F.max)
-        section = section_by_time(F.unix_millis("started_at"), section_ms)
-        table.merge(batch_id, revised, ["publisher_id", "started_at"], folds, section)
+        table.merge(batch_id, revised, ["publisher_id", "started_at"], folds)
 
     readings = publisher_readings(message_stream(spark, source, pace), address)
-    job = OrderedJob(MESSAGE_ORDER, step, publish, prepare)
-    return run_in_order(readings, job, output, checkpoint, pace)
+    job = OrderedJob("queue_messages", step, publish, prepare)
+    return run_in_order(readings, job, source, output, checkpoint, pace)
 
 
 def run_silence_alerts(
@@ -177,15 +177,15 @@ def run_silence_alerts(
     """Log an alert as soon as others' messages show that a publisher has been silent too long."""
     silence = silence_ms * MICROS_PER_MS
 
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
         active = materialize(merge_events(rows, ["publisher_id"], silence))
         due_at = F.timestamp_micros(F.col("end") + silence)
-        alerts = active.where(due_at < now).select(
+        alerts = active.where(due_at < extent.now).select(
             "publisher_id", F.timestamp_micros("end").alias("last_seen"), due_at.alias("due_at")
         )
-        return alerts, active.where(due_at >= now)
+        return alerts, active.where(due_at >= extent.now)
 
     messages = identified(at_address(message_stream(spark, source, pace), address))
     sends = _as_instants(messages.select("publisher_id", *MESSAGE_ORDER))
-    job = OrderedJob(MESSAGE_ORDER, step, Log(spark, output).append)
-    return run_in_order(sends, job, output, checkpoint, pace)
+    job = OrderedJob("queue_messages", step, Log(spark, output).append)
+    return run_in_order(sends, job, source, output, checkpoint, pace)

@@ -1,127 +1,76 @@
-"""The clocks that close the queue's windows.
+"""The live clock, which closes the queue's windows on time even while no sensor sends.
 
 Spark publishes a window once the watermark passes its end, and only rows can move a watermark. So
-the readings are joined by *ticks*: rows that hold nothing but a time. One tick closes the last
-window of a finished feed, and a tick a second keeps a live job on time while no sensor sends.
+the readings are joined by *ticks*: one row a second that holds nothing but the time.
 """
 
+import json
 import time
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import WINDOW_MS
-from thermopeak.functions.times import DAY_MS, SECOND_MS, window_start
-from thermopeak.operators.readings import queue_readings
-from thermopeak.sources.feeds import at_address, read_feed
-from thermopeak.sources.files import Folder
+from thermopeak.functions.times import SECOND_MS
 from thermopeak.sources.tables import Log
-from thermopeak.streaming.runner import Pace, message_stream, stop_between_batches
-
-# Spark's watermark starts in 1970 and would discard earlier rows, so stored times pass through it
-# 2,000 years ahead. That shows only in a query's progress reports.
-WATERMARK_LEAD_MS = 730_485 * DAY_MS
-
-
-@dataclass(frozen=True)
-class StoredClock:
-    """Closes the windows of one address by the ``arrived_at`` stored with its messages."""
-
-    spark: SparkSession
-    source: str
-    checkpoint: str
-    pace: Pace
-    address: str
-    size_ms: int
-
-    def closed_windows(
-        self, aggregate: Callable[[DataFrame], DataFrame], strict: bool = False
-    ) -> DataFrame:
-        """Stream the readings through a windowed aggregate that gives ``window_start_ms``."""
-        Folder(self.spark, self._ticks.path).create()
-        tick_reader = self.spark.readStream.schema("arrived_at TIMESTAMP")
-        ticks = tick_reader.parquet(self._ticks.path, recursiveFileLookup=True)
-        messages = message_stream(self.spark, self.source, self.pace)
-        readings = queue_readings(messages, self.address, strict)
-        lead_ms = WATERMARK_LEAD_MS - WATERMARK_LEAD_MS % self.size_ms
-        windows = aggregate(_with_ticks(readings, ticks, lead_ms, self.pace.disorder_ms))
-        return windows.withColumn("window_start_ms", F.col("window_start_ms") - lead_ms)
-
-    def run(self, start: Callable[[], StreamingQuery], close_last_window: bool) -> StreamingQuery:
-        """Run the query that ``start`` starts on the closed windows.
-
-        The newest window stays open for the next run unless ``close_last_window`` declares it
-        complete. Later runs can then go on with later windows only.
-        """
-        if close_last_window:
-            if self.pace.every:
-                raise ValueError("A job that keeps running has no last window to close.")
-            end_ms = self._end_of_last_window()
-            if self.pace.files_per_batch:
-                # The tick must not overtake files that are left for later batches.
-                start()
-            if end_ms is not None:
-                tick_ms = end_ms + self.pace.disorder_ms
-                self._ticks.append(tick_ms, _tick(self.spark, tick_ms))
-        return start()
-
-    @property
-    def _ticks(self) -> Log:
-        return Log(self.spark, f"{self.checkpoint}/ticks")
-
-    def _end_of_last_window(self) -> int | None:
-        stored = at_address(read_feed(self.spark, self.source, "queue_messages"), self.address)
-        return stored.agg(F.max(window_start("arrived_at", self.size_ms)) + self.size_ms).first()[0]
+from thermopeak.streaming.runner import stop_between_batches
 
 
 def on_live_clock(readings: DataFrame) -> DataFrame:
     """A stream of readings, timed by when the job takes them and watermarked by the wall clock."""
     arrival = F.current_timestamp().alias("arrived_at")
     seconds = readings.sparkSession.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1)
-    return _with_ticks(readings.withColumn("arrived_at", arrival), seconds.select(arrival))
+    both = readings.withColumn("arrived_at", arrival).unionByName(seconds.select(arrival), True)
+    return both.withWatermark("arrived_at", "0 seconds")
 
 
 def first_start_ms(spark: SparkSession, checkpoint: str) -> int:
     """The second in which the job with this checkpoint was first started."""
     starts = Log(spark, f"{checkpoint}/first_start")
     if starts.latest() is None:
-        now_ms = int(time.time()) * SECOND_MS
-        starts.append(now_ms, _tick(spark, now_ms))
+        starts.append(int(time.time()) * SECOND_MS, spark.range(0, 0, numPartitions=1))
     return starts.latest()
 
 
-def stop_when_idle(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
-    """Stop a job on the live clock once it has published every window that got input."""
+def await_published(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
+    """Wait until a job on the live clock has published the windows of all input waiting now.
+
+    Input that comes later is not waited for, so this returns under steady traffic too.
+    """
+    called, goal, taken_at = datetime.now(UTC), None, None
+    for batch in _batches(query):
+        started, source = datetime.fromisoformat(batch["timestamp"]), batch["sources"][0]
+        if started < called:
+            continue
+        goal = goal or source.get("latestOffset") or source["endOffset"]
+        if taken_at is None and _has_reached(source["endOffset"], goal):
+            taken_at = started + timedelta(milliseconds=batch["durationMs"]["triggerExecution"])
+        watermark = batch.get("eventTime", {}).get("watermark")
+        if taken_at and watermark:
+            if datetime.fromisoformat(watermark) >= taken_at + timedelta(milliseconds=size_ms):
+                return
+
+
+def stop_when_published(query: StreamingQuery, size_ms: int = WINDOW_MS) -> None:
+    """Stop a job on the live clock once it has published the windows of all input waiting now."""
     try:
-        while not query.awaitTermination(0.1) and not _is_idle(query, size_ms):
-            pass
+        await_published(query, size_ms)
     finally:
         stop_between_batches(query, patience_seconds=2)
 
 
-def _with_ticks(
-    readings: DataFrame, ticks: DataFrame, lead_ms: int = 0, delay_ms: int = 0
-) -> DataFrame:
-    both = readings.unionByName(ticks, allowMissingColumns=True)
-    ahead = both.withColumn("arrived_at", F.timestamp_millis(F.unix_millis("arrived_at") + lead_ms))
-    return ahead.withWatermark("arrived_at", f"{delay_ms} milliseconds")
-
-
-def _tick(spark: SparkSession, epoch_ms: int) -> DataFrame:
-    one_row = spark.range(0, 1, numPartitions=1)
-    return one_row.select(F.timestamp_millis(F.lit(epoch_ms)).alias("arrived_at"))
+def _batches(query: StreamingQuery) -> Iterator[dict]:
+    """The latest batch's progress report, again and again while the query runs."""
+    while not query.awaitTermination(0.1):
+        if progress := query.lastProgress:
+            yield json.loads(progress.json)
 
 
-def _is_idle(query: StreamingQuery, size_ms: int) -> bool:
-    """Whether the watermark is a whole window past the last batch that took anything."""
-    batches = query.recentProgress
-    if not batches or "watermark" not in batches[-1].eventTime:
-        return False
-    busy = [each for each in batches if each.sources[0].startOffset != each.sources[0].endOffset]
-    last_busy = datetime.fromisoformat((busy[-1] if busy else batches[0]).timestamp)
-    watermark = datetime.fromisoformat(batches[-1].eventTime["watermark"])
-    return watermark >= last_busy + timedelta(milliseconds=size_ms)
+def _has_reached(offset: dict | int | None, goal: dict | int | None) -> bool:
+    """Compare two offsets of a source, which are numbers or maps of them by topic and partition."""
+    if isinstance(goal, dict):
+        return all(_has_reached((offset or {}).get(key), each) for key, each in goal.items())
+    return goal is None or (offset is not None and offset >= goal)

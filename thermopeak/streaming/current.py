@@ -6,13 +6,12 @@ These jobs therefore need no watermark and drop nothing: the table is all the st
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import SOURCE_ADDRESS, SOURCE_TOPIC, WINDOW_MS
-from thermopeak.functions.folders import section_by_hash, section_by_time
-from thermopeak.functions.times import DAY_MS, window_start
+from thermopeak.functions.times import window_start
 from thermopeak.operators.readings import (
     only_readings,
     publisher_readings,
@@ -21,20 +20,25 @@ from thermopeak.operators.readings import (
 )
 from thermopeak.operators.results import keyed_updates
 from thermopeak.operators.zones import placements, zone_window_max
-from thermopeak.sources.feeds import of_topic, read_feed, stream_feed
+from thermopeak.sources.feeds import of_topic, read_feed
 from thermopeak.sources.schemas import RECORD_ORDER
 from thermopeak.sources.tables import Table
-from thermopeak.streaming.runner import CATCH_UP, Pace, message_stream, record_stream, run_batches
+from thermopeak.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    message_stream,
+    paced_feed,
+    record_stream,
+    run_batches,
+)
 
 
-def _keep_greatest(
-    table: Table, keys: Sequence[str], section: Column
-) -> Callable[[DataFrame, int], None]:
+def _keep_greatest(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A batch function that keeps, per key, the greatest value of every other column."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         folds = {name: F.max for name in batch.columns if name not in keys}
-        table.merge(batch_id, batch, keys, folds, section)
+        table.merge(batch_id, batch, keys, folds)
 
     return process
 
@@ -46,7 +50,6 @@ def run_latest_readings(
     checkpoint: str,
     pace: Pace = CATCH_UP,
     topic: str = SOURCE_TOPIC,
-    sections: int = 8,
 ) -> StreamingQuery:
     """Keep a table of every sensor's current temperature and all-time maximum."""
     readings = sensor_readings(record_stream(spark, source, pace), topic).select(
@@ -54,8 +57,7 @@ def run_latest_readings(
         F.struct("record_ts", *RECORD_ORDER, "reading").alias("latest"),
         F.col("reading").alias("max_reading"),
     )
-    section = section_by_hash("sensor_key", sections)
-    process = _keep_greatest(Table(spark, output), ["sensor_key"], section)
+    process = _keep_greatest(Table(spark, output), ["sensor_key"])
     return run_batches(readings, process, output, checkpoint, pace)
 
 
@@ -80,25 +82,31 @@ def run_zone_max(
     pace: Pace = CATCH_UP,
     address: str = SOURCE_ADDRESS,
     size_ms: int = WINDOW_MS,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of each zone's window maxima, compared with its limit.
 
-    The registers are read anew for every batch, so changes to them need no restart.
+    The registers are read anew for every batch, so changes to them need no restart. A window is
+    held against the limit that applied when it last got a reading.
     """
-    section = section_by_time(F.col("window_start_ms"), section_ms)
-    merge = _keep_greatest(Table(spark, output), ["zone_id", "window_start_ms"], section)
+    merge = _keep_greatest(Table(spark, output), ["zone_id", "window_start_ms"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         placed = placements(
             read_feed(spark, publishers, "publishers"), read_feed(spark, zones, "zones")
         )
-        merge(zone_window_max(batch, placed, size_ms), batch_id)
+        limit = F.struct(F.lit(batch_id).cast("long").alias("batch_id"), "limit_c").alias("latest")
+        merge(zone_window_max(batch, placed, size_ms).select("*", limit).drop("limit_c"), batch_id)
 
     readings = publisher_readings(message_stream(spark, source, pace), address).drop("message_id")
     return run_batches(readings, process, output, checkpoint, pace)
 
 
+def read_zone_max(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows of the table that ``run_zone_max`` keeps."""
+    over_limit = F.col("max_reading") > F.col("latest.limit_c")
+    return Table(spark, output).read().withColumn("over_limit", over_limit).drop("latest")
+
+
 def run_both_feeds_max(
     spark: SparkSession,
     queue_source: str,
@@ -109,7 +117,6 @@ def run_both_feeds_max(
     address: str = SOURCE_ADDRESS,
     topic: str = SOURCE_TOPIC,
     size_ms: int = WINDOW_MS,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of window maxima over the queue and the topic, whichever of them is ahead."""
 
@@ -124,8 +131,7 @@ def run_both_feeds_max(
         .unionByName(side(from_topic, "topic_max"), allowMissingColumns=True)
         .withColumn("max_reading", F.coalesce("queue_max", "topic_max"))
     )
-    section = section_by_time(F.col("window_start_ms"), section_ms)
-    process = _keep_greatest(Table(spark, output), ["window_start_ms"], section)
+    process = _keep_greatest(Table(spark, output), ["window_start_ms"])
     return run_batches(both, process, output, checkpoint, pace)
 
 
@@ -135,7 +141,6 @@ def run_compaction(
     output: str,
     checkpoint: str,
     pace: Pace = CATCH_UP,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Fold a result topic into a table of the latest record per windowed key.
 
@@ -143,11 +148,9 @@ def run_compaction(
     """
     keys = ["source_key", "window_start_ms"]
     deleted = F.col("record_value").isNull().alias("deleted")
-    updates = keyed_updates(stream_feed(spark, source, "remote_updates", pace.files_per_batch))
+    updates = keyed_updates(paced_feed(spark, source, "remote_updates", pace))
     latest = updates.select(*keys, F.struct(*RECORD_ORDER, deleted, "value_text").alias("latest"))
-    # Damaged keys decode to windows all over time, so the sections wrap around sooner here.
-    section = section_by_time(F.col("window_start_ms"), section_ms, sections=32)
-    process = _keep_greatest(Table(spark, output), keys, section)
+    process = _keep_greatest(Table(spark, output), keys)
     return run_batches(latest, process, output, checkpoint, pace)
 
 

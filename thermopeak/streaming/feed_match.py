@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import SOURCE_ADDRESS, SOURCE_TOPIC
-from thermopeak.functions.folders import section_by_time
-from thermopeak.functions.times import DAY_MS, MICROS_PER_MS, SECOND_MS
+from thermopeak.functions.times import MICROS_PER_MS, SECOND_MS
 from thermopeak.operators.joins import join_register
 from thermopeak.operators.readings import only_readings, publisher_readings, record_texts
 from thermopeak.operators.spans import span_totals
@@ -53,7 +52,6 @@ def run_feed_match(
     address: str = SOURCE_ADDRESS,
     topic: str = SOURCE_TOPIC,
     tolerance_ms: int = SECOND_MS,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of the queue readings that have a twin in the topic.
 
@@ -70,8 +68,7 @@ def run_feed_match(
         # Readings at the very edge may be undercounted, which the stored maximum ignores.
         confirmed = count_twins(seen.around(batch_id, 2 * tolerance), tolerance)
         keys = ["message_id", "arrived_at", *_MATCHED_ON]
-        section = section_by_time(F.unix_millis("arrived_at"), section_ms)
-        table.merge(batch_id, confirmed, keys, {"twins": F.max}, section)
+        table.merge(batch_id, confirmed, keys, {"twins": F.max})
 
     readings = _both_feeds(
         publisher_readings(message_stream(spark, queue_source, pace), address),

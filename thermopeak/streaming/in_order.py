@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.functions.times import MICROS_PER_MS
 from thermopeak.operators.slices import as_integers
+from thermopeak.sources.backlog import Backlog
+from thermopeak.sources.schemas import ARRIVAL_ORDERS
 from thermopeak.sources.tables import Log, Table
 from thermopeak.streaming.runner import Pace, run_batches
 
@@ -24,37 +26,64 @@ logger = logging.getLogger(__name__)
 Publish = Callable[[int, DataFrame], None]
 
 
+@dataclass(frozen=True)
+class Extent:
+    """What one pass over a step's rows has found out, so that the step need not look again.
+
+    Attributes:
+        rows: their number.
+        now: the latest arrival time that the job has reached.
+        clock: the greatest ``record_ts``, or arrival time in a feed that has no other.
+        span_ms: how far the least such time lies before the greatest.
+    """
+
+    rows: int
+    now: Column
+    clock: Column
+    span_ms: int
+
+
 @dataclass(frozen=True)
 class OrderedJob:
     """What a job does with the rows of one micro-batch.
 
     Attributes:
-        order: the columns of the arrival order, starting with ``arrived_at``.
-        step: gets the carried and new rows, told apart by the column ``carried``, and the latest
-            arrival time. It returns the rows to publish and the rows to carry on. New rows come in
-            no particular order, copies included.
+        feed: the input table, which decides the arrival order.
+        step: gets the carried and new rows, told apart by the column ``carried``. It returns the
+            rows to publish and the rows to carry on. New rows come in no particular order, copies
+            included.
         publish: writes a batch's results under its number. It may see the last batch twice.
         prepare: work on the new rows that should be done once, as a step reads them several times.
     """
 
-    order: Sequence[str]
-    step: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+    feed: str
+    step: Callable[[DataFrame, Extent], tuple[DataFrame, DataFrame]]
     publish: Publish
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
 
-class InArrivalOrder:
+def set_aside(rows: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Report rows that came after their turn, and keep them in the log ``behind``."""
+    behind = Log(rows.sparkSession, f"{checkpoint}/behind")
+    behind.append(batch_id, rows)
+    logger.warning("Set late rows of batch %d aside in %s", batch_id, behind.path)
+
+
+class _InArrivalOrder:
     """A ``foreachBatch`` function that shows a job each row in one batch only.
 
-    The newest ``disorder_ms`` of arrivals are held back for rows that are stored out of order. Rows
-    from before the position already consumed are normally redeliveries. In case they are not, they
-    are reported and kept in the log ``behind``.
+    Rows are held back while an earlier one still waits in the backlog, and so are the newest
+    ``disorder_ms`` of arrivals, for files that have not even landed. Rows from before the position
+    already consumed are normally redeliveries; in case they are not, they are set aside.
     """
 
-    def __init__(self, spark: SparkSession, job: OrderedJob, checkpoint: str, disorder_ms: int = 0):
-        self._job = job
+    def __init__(
+        self, spark: SparkSession, job: OrderedJob, source: str, checkpoint: str, disorder_ms: int
+    ):
+        self._job, self._checkpoint = job, checkpoint
+        self._order: Sequence[str] = ARRIVAL_ORDERS[job.feed]
+        self._backlog = Backlog(spark, source, job.feed, checkpoint)
         self._memory = Table(spark, f"{checkpoint}/carried")
-        self._behind = Log(spark, f"{checkpoint}/behind")
         self._disorder_us = disorder_ms * MICROS_PER_MS
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,57 +91,58 @@ class InArrivalOrder:
             return
         batch = (self._job.prepare(batch) if self._job.prepare else batch).persist()
         try:
-            self._process(batch.withColumn("carried", F.lit(False)), batch_id)
+            self._process(batch, batch_id)
         finally:
             batch.unpersist()
 
-    def _process(self, new: DataFrame, batch_id: int) -> None:
-        carried, consumed = new.limit(0), []
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        rows, consumed = batch.withColumn("carried", F.lit(False)), []
         if self._memory.latest() is not None:
-            remembered, consumed = self._memory.read(), self._memory.note()
-            carried = remembered.where("carried")
-            new = self._beyond(consumed, new, batch_id)
-            new = new.union(remembered.where(~F.col("carried")).select(new.columns))
-
-        due, held, reached = self._hold_back(new)
-        reached = max(reached, consumed)
-        now = F.timestamp_micros(F.lit(reached[0] if reached else None).cast("long"))
-        results, to_carry = self._job.step(due.unionByName(carried, allowMissingColumns=True), now)
+            rows = rows.unionByName(self._memory.read(), allowMissingColumns=True)
+            consumed = self._memory.note()
+
+        position, carried = F.array(*as_integers(batch, self._order)), F.col("carried")
+        ahead = position > F.lit(consumed) if consumed else F.lit(True)
+        is_due = self._is_due(rows.where(~carried), batch_id)
+        in_step = carried | (ahead & is_due)
+        time = F.unix_micros("record_ts" if "record_ts" in rows.columns else "arrived_at")
+        behind, count, last, least, greatest = rows.agg(
+            F.count_if(~carried & ~ahead),
+            F.count_if(in_step),
+            F.max(F.when(~carried & in_step, position)),
+            F.min(F.when(in_step, time)),
+            F.max(F.when(in_step, time)),
+        ).first()
+        if behind:
+            set_aside(batch.where(~ahead), self._checkpoint, batch_id)
+
+        reached = last or consumed
+        span_ms = ((greatest or 0) - (least or 0)) // MICROS_PER_MS
+        now = _instant(reached[0] if reached else None)
+        extent = Extent(count, now, _instant(greatest), span_ms)
+        results, to_carry = self._job.step(rows.where(in_step), extent)
         self._job.publish(batch_id, results)
 
-        to_carry = to_carry.withColumn("carried", F.lit(True))
-        memory = to_carry.unionByName(held, allowMissingColumns=True)
+        held = rows.where(~carried & ahead & ~is_due).select(*batch.columns, "carried")
+        memory = to_carry.withColumn("carried", F.lit(True)).unionByName(held, True)
         self._memory.replace(memory, number=batch_id, note=reached)
 
-    def _beyond(self, consumed: list[int], rows: DataFrame, batch_id: int) -> DataFrame:
-        """The rows after the position consumed. Those before it are set aside."""
-        if not consumed:
-            return rows
-        behind = rows.where(self._position(rows) < F.lit(consumed))
-        if not behind.isEmpty():
-            self._behind.append(batch_id, behind.drop("carried"))
-            logger.warning("Set old rows of batch %d aside in %s", batch_id, self._behind.path)
-        return rows.where(self._position(rows) > F.lit(consumed))
-
-    def _hold_back(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, list[int]]:
-        """The rows that are due, those that have to wait, and the last position that is due."""
-        newest = self._last_position(rows)
-        if not (newest and self._disorder_us):
-            return rows, rows.limit(0), newest
-        is_due = F.unix_micros("arrived_at") < newest[0] - self._disorder_us
-        return rows.where(is_due), rows.where(~is_due), self._last_position(rows.where(is_due))
+    def _is_due(self, new: DataFrame, batch_id: int) -> Column:
+        arrival = F.unix_micros("arrived_at")
+        horizons = [self._backlog.earliest_arrival(batch_id)]
+        if self._disorder_us:
+            horizons.append(new.agg(F.max(arrival) - self._disorder_us).first()[0])
+        known = [horizon for horizon in horizons if horizon is not None]
+        return arrival < min(known) if known else F.lit(True)
 
-    def _position(self, rows: DataFrame) -> Column:
-        return F.array(*as_integers(rows, self._job.order))
 
-    def _last_position(self, rows: DataFrame) -> list[int]:
-        last = rows.orderBy(*map(F.desc, self._job.order)).select(self._position(rows)).first()
-        return last[0] if last else []
+def _instant(epoch_us: int | None) -> Column:
+    return F.timestamp_micros(F.lit(epoch_us).cast("long"))
 
 
 def run_in_order(
-    stream: DataFrame, job: OrderedJob, output: str, checkpoint: str, pace: Pace
+    stream: DataFrame, job: OrderedJob, source: str, output: str, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Run an ordered job whose results go to the folder ``output``."""
-    process = InArrivalOrder(stream.sparkSession, job, checkpoint, pace.disorder_ms)
+    """Run an ordered job on a stream of the files under ``source``, into the folder ``output``."""
+    process = _InArrivalOrder(stream.sparkSession, job, source, checkpoint, pace.disorder_ms)
     return run_batches(stream, process, output, checkpoint, pace)

@@ -1,22 +1,35 @@
-"""The queue job and the topic job between Kafka topics instead of folders."""
+"""The queue job, the topic job and its consumer on Kafka topics instead of folders."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermopeak.defaults import RESULT_ADDRESS, RESULT_TOPIC, SOURCE_ADDRESS, SOURCE_TOPIC
+from thermopeak.defaults import (
+    RESULT_ADDRESS,
+    RESULT_TOPIC,
+    RETENTION_MS,
+    SOURCE_ADDRESS,
+    SOURCE_TOPIC,
+    TOPIC_WINDOW_MS,
+)
+from thermopeak.operators.lateness import is_overdue
+from thermopeak.operators.offsets import with_partition_time
 from thermopeak.operators.readings import queue_readings, rekey, topic_readings
 from thermopeak.operators.results import encode_results
 from thermopeak.sources import brokers
-from thermopeak.streaming.in_order import InArrivalOrder
+from thermopeak.sources.brokers import Broker
+from thermopeak.sources.schemas import RECORD_IDENTITY
+from thermopeak.sources.tables import Table
 from thermopeak.streaming.queue_max import wall_clock_maxima
 from thermopeak.streaming.runner import LIVE, Pace, launch
-from thermopeak.streaming.topic_max import changelog_job
+from thermopeak.streaming.topic_max import consume_updates, window_updates, window_winners
 
 Send = Callable[[DataFrame], None]
 
+_BEFORE_ALL_US = -(2**62)
+
 
 def start_queue_job(
     fetched: DataFrame, send: Send, checkpoint: str, address: str, result_address: str
@@ -32,45 +45,122 @@ def start_queue_job(
 
 
 def start_topic_job(
-    fetched: DataFrame, send: Send, checkpoint: str, topic: str, result_topic: str, pace: Pace
+    fetched: DataFrame,
+    send: Send,
+    checkpoint: str,
+    topic: str,
+    result_topic: str,
+    pace: Pace,
+    in_order: bool = False,
 ) -> StreamingQuery:
-    """Run the topic job from rows of the Kafka source to rows for its sink."""
-
-    def publish(batch_id: int, updates: DataFrame) -> None:
-        send(brokers.from_updates(updates))
+    """Run the topic job from rows of the Kafka source to rows for its sink.
+
+    Kafka does not say in which order the records of different partitions arrived, and a batch may
+    be days further in one than in another. So a reading expires only by the time of its own
+    partition, whatever the batches are. As any partition may still bring readings for an old
+    window, the winner of every window is remembered, which is 17 rows a day.
+    """
+    memory = Table(fetched.sparkSession, f"{checkpoint}/winners")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if memory.includes(batch_id):
+            return
+        resumed = memory.latest() is not None
+        reached = memory.note() if resumed else {}
+        timed = _continue_partitions(batch, reached).persist()
+        try:
+            ends = timed.groupBy(F.col("partition_id").cast("string")).agg(
+                F.array(F.max("record_offset"), F.max(F.unix_micros("arrived_at")))
+            )
+            reached = reached | dict(ends.collect())
+            kept = timed.where(~is_overdue(F.col("arrived_at"), TOPIC_WINDOW_MS, RETENTION_MS))
+            rows = kept.withColumns({"carried": F.lit(False), "others": F.lit(0)})
+            if resumed:
+                long_ago = F.timestamp_micros(F.lit(_BEFORE_ALL_US))
+                first = {"carried": F.lit(True), "arrived_at": long_ago}
+                rows = rows.unionByName(memory.read().withColumns(first))
+            updates = window_updates(rows, result_topic, TOPIC_WINDOW_MS)
+            send(brokers.from_updates(updates, in_order))
+            winners = window_winners(rows, TOPIC_WINDOW_MS).drop("arrived_at")
+            memory.replace(winners, number=batch_id, note=reached)
+        finally:
+            timed.unpersist()
 
     readings = rekey(topic_readings(brokers.as_records(fetched), topic))
-    process = InArrivalOrder(fetched.sparkSession, changelog_job(publish, result_topic), checkpoint)
     return launch(readings.writeStream.foreachBatch(process), checkpoint, pace)
 
 
-def _connect(spark: SparkSession, servers: str | None, topic: str) -> tuple[DataFrame, Send]:
-    servers = servers or brokers.bootstrap_servers()
-    if not servers:
+def _continue_partitions(readings: DataFrame, reached: dict[str, list[int]]) -> DataFrame:
+    """The readings past each partition's offset in ``reached``, arriving at its time."""
+    known = F.map_from_arrays(
+        F.lit(list(reached)).cast("array<long>"),
+        F.lit(list(reached.values())).cast("array<array<long>>"),
+    )[F.col("partition_id")]
+    new = readings.where(known.isNull() | (F.col("record_offset") > known[0]))
+    time = F.greatest("partition_time", F.timestamp_micros(known[1]))
+    return with_partition_time(new).withColumn("arrived_at", time).drop("partition_time")
+
+
+def start_update_consumer(
+    fetched: DataFrame, output: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Keep each window's latest update from rows of the Kafka source, going by their numbers."""
+    records = brokers.as_records(fetched, brokers.update_number())
+    return consume_updates(records, ["update_no", *RECORD_IDENTITY], output, checkpoint, pace)
+
+
+def _choose(servers: str | None, config: str | None, named: Broker | None) -> Broker:
+    if not (servers or named):
         raise ValueError("Name the brokers, or set KAFKA_BOOTSTRAP_SERVERS.")
-    return brokers.subscribe(spark, servers, topic), partial(brokers.send, servers=servers)
+    return Broker.configured(servers or named.servers, config) if servers or config else named
 
 
 def run_live_queue_max(
     spark: SparkSession,
     checkpoint: str,
     servers: str | None = None,
+    config: str | None = None,
     address: str = SOURCE_ADDRESS,
     result_address: str = RESULT_ADDRESS,
 ) -> StreamingQuery:
-    """Run the queue job against brokers that carry each address in a topic of the same name."""
-    fetched, send = _connect(spark, servers, address)
-    return start_queue_job(fetched, send, checkpoint, address, result_address)
+    """Run the queue job against brokers that carry each address in a topic of the same name.
+
+    ``config`` is a file of client settings. Both default to what the environment names.
+    """
+    broker = _choose(servers, config, brokers.queue_broker())
+    fetched = broker.subscribe(spark, address)
+    return start_queue_job(fetched, broker.send, checkpoint, address, result_address)
 
 
 def run_live_topic_max(
     spark: SparkSession,
     checkpoint: str,
     servers: str | None = None,
+    config: str | None = None,
     pace: Pace = LIVE,
     topic: str = SOURCE_TOPIC,
     result_topic: str = RESULT_TOPIC,
+    in_order: bool = False,
+) -> StreamingQuery:
+    """Run the topic job against the brokers given, or else those named in the environment.
+
+    Updates are sent in parallel and carry their numbers in a header. ``in_order`` has one task send
+    each window instead, for compacted topics and consumers that go by offset.
+    """
+    broker = _choose(servers, config, brokers.topic_broker())
+    fetched = broker.subscribe(spark, topic)
+    return start_topic_job(fetched, broker.send, checkpoint, topic, result_topic, pace, in_order)
+
+
+def run_live_update_consumer(
+    spark: SparkSession,
+    output: str,
+    checkpoint: str,
+    servers: str | None = None,
+    config: str | None = None,
+    pace: Pace = LIVE,
+    topic: str = RESULT_TOPIC,
 ) -> StreamingQuery:
-    """Run the topic job against the brokers given, or else those named in the environment."""
-    fetched, send = _connect(spark, servers, topic)
-    return start_topic_job(fetched, send, checkpoint, topic, result_topic, pace)
+    """Keep a table of each window's latest update from the live topic job."""
+    fetched = _choose(servers, config, brokers.topic_broker()).subscribe(spark, topic)
+    return start_update_consumer(fetched, output, checkpoint, pace)

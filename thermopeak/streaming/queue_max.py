@@ -1,20 +1,19 @@
 """The queue job, which publishes one final maximum per window of arrival time, and its receiver."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_ADDRESS, SOURCE_ADDRESS, WINDOW_MS
-from thermopeak.functions.bitmaps import word_bits, word_of
+from thermopeak.functions.bitmaps import bit_mask, word_bits, word_of
 from thermopeak.operators.readings import queue_readings
 from thermopeak.operators.results import decode_results, encode_results
 from thermopeak.sources.arrival_log import ArrivalLog
 from thermopeak.sources.feeds import ADDRESS_FOLDER, at_address, with_address_folder
 from thermopeak.sources.schemas import SCHEMAS
 from thermopeak.sources.tables import Log
-from thermopeak.streaming.clocks import StoredClock, first_start_ms, on_live_clock
+from thermopeak.streaming.clocks import first_start_ms, on_live_clock
+from thermopeak.streaming.closed_windows import WindowJob, run_closed_windows
 from thermopeak.streaming.runner import (
     CATCH_UP,
     LIVE,
@@ -55,10 +54,6 @@ def stream_window_max(
     )
 
 
-def _publish(messages: DataFrame, output: str, checkpoint: str, pace: Pace) -> StreamingQuery:
-    return run_to_files(with_address_folder(messages), output, checkpoint, pace, (ADDRESS_FOLDER,))
-
-
 def run_queue_max(
     spark: SparkSession,
     source: str,
@@ -77,10 +72,20 @@ def run_queue_max(
     The newest window waits for more input unless ``close_last_window`` is set. ``count_readings``
     adds their number to each message, and ``strict`` fails the job on a malformed payload.
     """
-    clock = StoredClock(spark, source, checkpoint, pace, address, size_ms)
-    aggregate = partial(stream_window_max, size_ms=size_ms, count_readings=count_readings)
-    messages = encode_results(clock.closed_windows(aggregate, strict), result_address, size_ms)
-    return clock.run(lambda: _publish(messages, output, checkpoint, pace), close_last_window)
+    keys, folds, totals = [], {"reading": F.max}, [F.max("reading").alias("max_reading")]
+    readings = queue_readings(message_stream(spark, source, pace), address, strict)
+    if count_readings:
+        message_id = F.col("message_id")
+        readings = readings.select("*", word_of(message_id), bit_mask(message_id).alias("bits"))
+        keys, folds = ["word"], folds | {"bits": F.bit_or}
+        totals.append(F.sum(F.bit_count("bits")).alias("readings"))
+
+    def finish(groups: DataFrame) -> DataFrame:
+        maxima = groups.groupBy("window_start_ms").agg(*totals)
+        return with_address_folder(encode_results(maxima, result_address, size_ms))
+
+    job = WindowJob(size_ms, keys, folds, finish, partition_by=[ADDRESS_FOLDER])
+    return run_closed_windows(readings, job, source, output, checkpoint, pace, close_last_window)
 
 
 def read_results(spark: SparkSession, output: str) -> DataFrame:
@@ -115,7 +120,8 @@ def run_wall_clock_max(
         raise ValueError("A job on the live clock has to keep running; give it an interval.")
     readings = queue_readings(message_stream(spark, source, pace), address)
     maxima = wall_clock_maxima(readings, checkpoint, size_ms, count_readings)
-    return _publish(encode_results(maxima, result_address, size_ms), output, checkpoint, pace)
+    messages = with_address_folder(encode_results(maxima, result_address, size_ms))
+    return run_to_files(messages, output, checkpoint, pace, (ADDRESS_FOLDER,))
 
 
 def run_receiver(

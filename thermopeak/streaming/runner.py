@@ -18,28 +18,36 @@ class Pace:
     Attributes:
         every: an interval such as ``"1 second"``, at which the job keeps running after its function
             has returned. By default it works through what is waiting, and returns once stopped.
-        files_per_batch: splits a backlog into several micro-batches.
-        disorder_ms: how far a file may lag behind the newest arrival in earlier batches. Jobs that
-            depend on arrival order delay their results by this much; others have no need of it.
+        files_per_batch: splits a backlog into micro-batches by files instead of by size.
+        disorder_ms: how far a file that has not landed yet may lag behind the newest arrival. Jobs
+            that depend on arrival order delay their results by this much. Files that are already
+            waiting need no allowance, whatever their order.
+        mb_per_core: how much of a backlog one micro-batch takes; 0 for all of it.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
     disorder_ms: int = 0
+    mb_per_core: int = 64
 
 
 CATCH_UP = Pace()
-LIVE = Pace(every="1 second")
+LIVE = Pace(every="1 second", mb_per_core=0)
+
+
+def paced_feed(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
+    """The files under ``source`` as a stream, with the declared schema of ``table``."""
+    return stream_feed(spark, source, table, pace.files_per_batch, pace.mb_per_core)
 
 
 def message_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The queue messages under ``source`` as a stream."""
-    return stream_feed(spark, source, "queue_messages", pace.files_per_batch)
+    return paced_feed(spark, source, "queue_messages", pace)
 
 
 def record_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The topic records under ``source`` as a stream."""
-    return stream_feed(spark, source, "topic_records", pace.files_per_batch)
+    return paced_feed(spark, source, "topic_records", pace)
 
 
 def claim_output(spark: SparkSession, output: str, checkpoint: str) -> None:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import CONSUMER_GROUP, SOURCE_TOPIC, TOPIC_WINDOW_MS
-from thermopeak.functions.folders import section_by_time
-from thermopeak.functions.times import DAY_MS, window_start
+from thermopeak.functions.times import window_start
 from thermopeak.operators.joins import join_register
 from thermopeak.operators.offsets import committed_positions
 from thermopeak.operators.readings import decode_records
@@ -27,7 +26,6 @@ def run_takeover(
     group: str = CONSUMER_GROUP,
     topic: str = SOURCE_TOPIC,
     size_ms: int = TOPIC_WINDOW_MS,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Consume each partition from a group's committed offset, or from its start if there is none.
 
@@ -54,11 +52,10 @@ def run_takeover(
             F.col("reading").alias("max_reading"),
         )
         folds = {"readings": F.sum, "first_offset": F.min, "max_reading": F.max}
-        section = section_by_time(F.col("window_start_ms"), section_ms)
-        maxima.merge(batch_id, readings, ["partition_id", "window_start_ms"], folds, section)
+        maxima.merge(batch_id, readings, ["partition_id", "window_start_ms"], folds)
 
         reached = fresh.select("partition_id", (offset + 1).alias("next_offset")).union(starts)
-        positions.merge(batch_id, reached, ["partition_id"], {"next_offset": F.max}, F.lit(0))
+        positions.merge(batch_id, reached, ["partition_id"], {"next_offset": F.max})
 
     records = decode_records(of_topic(record_stream(spark, source, pace), topic))
     return run_batches(

@@ -1,23 +1,25 @@
 """The topic job: one update per record, and the jobs that share its rule for late records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import RESULT_TOPIC, RETENTION_MS, SOURCE_TOPIC, TOPIC_WINDOW_MS, WINDOW_MS
-from thermopeak.functions.folders import section_by_time
 from thermopeak.functions.folds import folded
-from thermopeak.functions.times import DAY_MS, MINUTE_MS, window_start
+from thermopeak.functions.times import MINUTE_MS, window_start
 from thermopeak.operators.lateness import flag_overdue, is_overdue
 from thermopeak.operators.maxima import contender, max_changelog, unpack_winner
 from thermopeak.operators.readings import rekey, sensor_readings, topic_readings
 from thermopeak.operators.repeats import count_once
 from thermopeak.operators.results import encode_updates, keyed_updates
+from thermopeak.operators.slices import Counted
 from thermopeak.session import materialize
 from thermopeak.sources.feeds import TOPIC_FOLDER, of_topic, with_topic_folder
 from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
 from thermopeak.sources.tables import Log, Table
-from thermopeak.streaming.in_order import OrderedJob, Publish, run_in_order
+from thermopeak.streaming.in_order import Extent, OrderedJob, run_in_order
 from thermopeak.streaming.runner import CATCH_UP, Pace, record_stream, run_batches
 
 CONSUMED_SCHEMA = (
@@ -25,41 +27,26 @@ CONSUMED_SCHEMA = (
 )
 
 
-def _clock(rows: DataFrame) -> Column:
-    return rows.agg(F.max("record_ts")).scalar()
+def window_updates(
+    kept: DataFrame, result_topic: str, size_ms: int, like: Counted | None = None
+) -> DataFrame:
+    """One result record per new reading. A carried winner also counts for its ``others``."""
+    changelog = max_changelog(kept, size_ms, 1 + F.col("others"), like)
+    return encode_updates(changelog.where(~F.col("carried")), result_topic).select(
+        "topic", "record_key", "record_value", "record_ts", *RECORD_ORDER, "update_no"
+    )
 
 
-def changelog_job(
-    publish: Publish,
-    result_topic: str = RESULT_TOPIC,
-    size_ms: int = TOPIC_WINDOW_MS,
-    retention_ms: int = RETENTION_MS,
-) -> OrderedJob:
-    """The job that publishes one result record per reading that is in time.
+def window_winners(kept: DataFrame, size_ms: int) -> DataFrame:
+    """What stands in for a window's readings: the winner, and the number of ``others``.
 
-    It carries one row per retained window: the winner, with the number of ``others`` that it has
-    beaten and the window's latest ``record_ts``, which restores the clock as well. Expired windows
-    are not carried on.
+    It has the window's latest ``record_ts``, which restores the clock as well.
     """
-
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-        kept = flag_overdue(rows, size_ms, expired=retention_ms).where(~F.col("expired"))
-        changelog = max_changelog(kept, size_ms, weight=1 + F.col("others"))
-        updates = encode_updates(changelog.where(~F.col("carried")), result_topic).select(
-            "topic", "record_key", "record_value", "record_ts", *RECORD_ORDER, "update_no"
-        )
-        retained = rows.where(~is_overdue(_clock(rows), size_ms, retention_ms)).select(
-            "*", window_start("record_ts", size_ms), contender().alias("winner")
-        )
-        folds = dict.fromkeys(("winner", "record_ts", "others"), F.max)
-        windows = count_once(retained, ["sensor_key", "window_start_ms"], RECORD_IDENTITY, **folds)
-        others = (F.col("others") + F.col("count") - 1).alias("others")
-        return updates, windows.select("sensor_key", "winner.*", "record_ts", others)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("others", F.lit(0))
-
-    return OrderedJob(RECORD_ORDER, step, publish, prepare)
+    rows = kept.select("*", window_start("record_ts", size_ms), contender().alias("winner"))
+    folds = dict.fromkeys(("winner", "record_ts", "others"), F.max)
+    windows = count_once(rows, ["sensor_key", "window_start_ms"], RECORD_IDENTITY, **folds)
+    others = (F.col("others") + F.col("count") - 1).alias("others")
+    return windows.select("sensor_key", "winner.*", "record_ts", others)
 
 
 def run_topic_max(
@@ -90,8 +77,15 @@ def run_topic_max(
     def publish(batch_id: int, updates: DataFrame) -> None:
         results.append(batch_id, with_topic_folder(updates), [TOPIC_FOLDER])
 
-    job = changelog_job(publish, result_topic, size_ms, retention_ms)
-    return run_in_order(readings, job, output, checkpoint, pace)
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
+        flagged = flag_overdue(rows, size_ms, (extent.rows, extent.span_ms), expired=retention_ms)
+        kept, like = flagged.where(~F.col("expired")), Counted(rows, extent.rows)
+        retained = rows.where(~is_overdue(extent.clock, size_ms, retention_ms))
+        return window_updates(kept, result_topic, size_ms, like), window_winners(retained, size_ms)
+
+    job = OrderedJob("topic_records", step, publish)
+    readings = readings.withColumn("others", F.lit(0))
+    return run_in_order(readings, job, source, output, checkpoint, pace)
 
 
 def run_update_consumer(
@@ -101,19 +95,23 @@ def run_update_consumer(
     checkpoint: str,
     pace: Pace = CATCH_UP,
     topic: str = RESULT_TOPIC,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of each window's ``latest`` update from the topic job, and of their number."""
-    table = Table(spark, output)
-    keys = ["source_key", "window_start_ms"]
-    updates = keyed_updates(of_topic(record_stream(spark, source, pace), topic)).select(
-        *keys, F.struct(*RECORD_ORDER, "value_text").alias("latest"), F.lit(1).alias("updates")
+    records = of_topic(record_stream(spark, source, pace), topic)
+    return consume_updates(records, RECORD_ORDER, output, checkpoint, pace)
+
+
+def consume_updates(
+    records: DataFrame, order: Sequence[str], output: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Merge a stream of result records into a table of each window's last one by ``order``."""
+    table, keys = Table(records.sparkSession, output), ["source_key", "window_start_ms"]
+    updates = keyed_updates(records).select(
+        *keys, F.struct(*order, "value_text").alias("latest"), F.lit(1).alias("updates")
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        folds = {"latest": F.max, "updates": F.sum}
-        section = section_by_time(F.col("window_start_ms"), section_ms)
-        table.merge(batch_id, batch, keys, folds, section)
+        table.merge(batch_id, batch, keys, {"latest": F.max, "updates": F.sum})
 
     return run_batches(updates, process, output, checkpoint, pace)
 
@@ -146,7 +144,6 @@ def run_late_updates(
     topic: str = SOURCE_TOPIC,
     size_ms: int = TOPIC_WINDOW_MS,
     retention_ms: int = RETENTION_MS,
-    section_ms: int = DAY_MS,
 ) -> StreamingQuery:
     """Keep a table of each sensor's window maxima, which late readings revise until they expire.
 
@@ -155,8 +152,9 @@ def run_late_updates(
     """
     table = Table(spark, output)
 
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
-        flagged = flag_overdue(rows, size_ms, late=0, expired=retention_ms)
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
+        known = (extent.rows, extent.span_ms)
+        flagged = flag_overdue(rows, size_ms, known, late=0, expired=retention_ms)
         kept = flagged.where(~F.col("expired") & ~F.col("carried")).select(
             "sensor_key",
             window_start("record_ts", size_ms),
@@ -170,12 +168,11 @@ def run_late_updates(
 
     def publish(batch_id: int, revisions: DataFrame) -> None:
         keys, folds = ["sensor_key", "window_start_ms"], {"winner": F.max, "late_readings": F.sum}
-        section = section_by_time(F.col("window_start_ms"), section_ms)
-        table.merge(batch_id, revisions, keys, folds, section)
+        table.merge(batch_id, revisions, keys, folds)
 
     readings = sensor_readings(record_stream(spark, source, pace), topic)
-    job = OrderedJob(RECORD_ORDER, step, publish)
-    return run_in_order(readings, job, output, checkpoint, pace)
+    job = OrderedJob("topic_records", step, publish)
+    return run_in_order(readings, job, source, output, checkpoint, pace)
 
 
 def read_late_updates(spark: SparkSession, output: str) -> DataFrame:
@@ -197,9 +194,9 @@ def run_closed_window_max(
 ) -> StreamingQuery:
     """Log one final maximum per window of sensor time, after waiting for stragglers."""
 
-    def step(rows: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    def step(rows: DataFrame, extent: Extent) -> tuple[DataFrame, DataFrame]:
         kept = (
-            flag_overdue(rows, size_ms, overdue=wait_ms)
+            flag_overdue(rows, size_ms, (extent.rows, extent.span_ms), overdue=wait_ms)
             .where(~F.col("overdue") & ~F.col("carried"))
             .withColumn("window_start_ms", window_start("record_ts", size_ms))
         )
@@ -210,7 +207,7 @@ def run_closed_window_max(
             .groupBy("window_start_ms")
             .agg(*folded({"count": F.sum, **folds}))
         )
-        closed = is_overdue(_clock(windows), size_ms, wait_ms)
+        closed = is_overdue(extent.clock, size_ms, wait_ms)
         final = windows.where(closed).select(
             "window_start_ms",
             F.col("reading").alias("max_reading"),
@@ -220,5 +217,5 @@ def run_closed_window_max(
 
     readings = topic_readings(record_stream(spark, source, pace), topic)
     numbers = readings.drop("sensor_key", "payload_text")
-    job = OrderedJob(RECORD_ORDER, step, Log(spark, output).append)
-    return run_in_order(numbers, job, output, checkpoint, pace)
+    job = OrderedJob("topic_records", step, Log(spark, output).append)
+    return run_in_order(numbers, job, source, output, checkpoint, pace)
