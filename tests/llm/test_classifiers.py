@@ -29,7 +29,8 @@ def table(spark, data_dir: str, name: str):
 
 
 def test_held_out_languages_are_found_and_their_labels_never_read(spark, medium_dir, tmp_path):
-    docs, found = table(spark, medium_dir, "documents"), queries.document_languages(spark, medium_dir)
+    docs = table(spark, medium_dir, "documents")
+    found = queries.document_languages(spark, medium_dir)
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
     assert found.where("held_out").join(docs, "doc_id").agg(F.avg(right)).first()[0] > 0.97
 

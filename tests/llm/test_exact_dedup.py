@@ -17,8 +17,9 @@ from thermopeak.llm.quotient_filter import QuotientFilter
 @given(st.sampled_from([1, 6, 40]), st.lists(st.lists(st.integers(0, 2**40 - 1)), min_size=1))
 def test_filters_merge_without_loss(bits, parts):
     parts = [np.array(part, np.int64) % 2**bits for part in parts]
-    packed = [QuotientFilter.build(part, np.full_like(part, 200), bits).to_bytes() for part in parts]
-    fingerprints, counts = QuotientFilter.merge(map(QuotientFilter.from_bytes, packed), bits).items()
+    filters = [QuotientFilter.build(part, np.full_like(part, 200), bits) for part in parts]
+    shipped = [QuotientFilter.from_bytes(each.to_bytes()) for each in filters]
+    fingerprints, counts = QuotientFilter.merge(shipped, bits).items()
     wanted = Counter(np.concatenate(parts).tolist())
     assert list(zip(fingerprints, counts / 200)) == sorted(wanted.items())
 

@@ -68,7 +68,9 @@ def test_odd_rows_each_get_a_verdict_that_the_mix_follows(spark):
     assert in_order(mixed.select("doc_id", "source").collect()) == in_order(taken)
 
 
-@pytest.mark.parametrize("wrong", [{"weights": []}, {"weights": [-1]}, {"weights": [1], "max_epochs": 0}])
+@pytest.mark.parametrize(
+    "wrong", [{"weights": []}, {"weights": [-1]}, {"weights": [1], "max_epochs": 0}]
+)
 def test_an_impossible_recipe_is_refused(wrong):
     with pytest.raises(ValueError):
         Recipe(**wrong)

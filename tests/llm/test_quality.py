@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, in_order, odd_documents, prose, split_words
 from thermopeak.llm.quality import Rule, assess, keep_passing
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def plain_measures(doc_id: int, text: str | None) -> tuple:
@@ -58,7 +58,8 @@ def test_each_rule_names_the_text_that_breaks_it(spark):
 
 def test_a_threshold_itself_is_allowed_and_the_base_rules_always_apply(spark):
     docs = documents(spark, [(n, prose(n, n)) for n in (9, 10, 11, 12)])
-    assert {row.doc_id for row in keep_passing(docs, [Rule("n_words", most=11)]).collect()} == {10, 11}
+    kept = keep_passing(docs, [Rule("n_words", most=11)])
+    assert {row.doc_id for row in kept.collect()} == {10, 11}
     assert keep_passing(docs, []).count() == 3
     with pytest.raises(ValueError, match="No measure"):
         assess(docs, [Rule("beauty")])

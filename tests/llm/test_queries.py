@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from thermopeak.llm import bpe, queries
 
 REPORTS = (

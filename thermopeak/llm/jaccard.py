@@ -141,7 +141,8 @@ def _sets(docs: DataFrame, own: DataFrame, n: int, threshold: Fraction) -> DataF
     texts = docs.select("doc_id", "text").join(own, "doc_id", "left").fillna(0, "own")
     texts = texts.select(identity().alias("identity"), whole_text().alias("text"), "own")
     key = texts.schema["identity"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"identity {key}, size long, set_hash binary, columns array<long>")
+    schema = f"identity {key}, size long, set_hash binary, columns array<long>"
+    return texts.mapInArrow(describe, schema)
 
 
 class _Product:
@@ -176,7 +177,7 @@ class _Product:
         return cells.join(self._stage(heights), "column")
 
     def _find_prefixes(self) -> DataFrame:
-        """Each row's rarest shared columns. Those that it has alone take up the rest of its slack."""
+        """Each row's rarest shared columns. Those that it has alone use up part of its slack."""
         cells = self._matrix.select("row", "size", F.explode("columns").alias("column"))
         by_rarity = F.sort_array(F.collect_list(F.struct("height", "column")))["column"]
         rows = self._shared(cells).repartition("row").groupBy("row", "size")
@@ -213,7 +214,7 @@ class _Product:
         return placed.join(settled, "row", "left").select("row", "size", bundle.alias("bundle"))
 
     def _tiles(self, placed: DataFrame) -> DataFrame:
-        """The pairs of blocks to multiply. The smaller one travels, as ``guest``, to its ``host``."""
+        """The pairs of blocks to multiply. The smaller travels, as ``guest``, to its ``host``."""
         bundle = F.col("block").dropFields("part").alias("bundle")
         reach = (
             self._prefixes.join(placed.select("row", bundle), "row")
@@ -271,7 +272,7 @@ def _components(links: DataFrame, stage: Stage) -> DataFrame:
 
 
 def _summarize(matrix: DataFrame, links: DataFrame, stage: Stage) -> DataFrame:
-    """For each ``set_hash``, its component's ``leader`` and the ``n_links`` of each of its copies."""
+    """Per ``set_hash``, its component's ``leader`` and the ``n_links`` of each of its copies."""
     rows = (
         matrix.join(_components(links, stage), "row", "left")
         .join(links.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")

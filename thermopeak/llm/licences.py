@@ -56,16 +56,19 @@ def train(docs: DataFrame, max_background: int = 1000) -> LicenceModel:
     )
     notices = _notices()
     known = _table(spark, [{"text": text} for _, text in notices], "text string")
-    vocabulary = sorted({gram for (grams,) in known.select(_ngrams("text")).collect() for gram in grams})
+    vocabulary = sorted({gram for (gram,) in known.select(F.explode(_ngrams("text"))).collect()})
 
     examples = _examples(notices, sorted(text for (text,) in background.collect()))
     examples = _table(spark, examples, "label double, held_out boolean, text string")
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
     examples = vectorizer.transform(examples.withColumn("ngrams", _ngrams("text")))
-    learner = LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, maxIter=40)
+    learner = LogisticRegression(
+        family="multinomial", regParam=3e-4, standardization=False, maxIter=40
+    )
     fitted = learner.fit(examples.where("NOT held_out"))
 
-    held_out = fitted.transform(examples.where("held_out")).select("label", "rawPrediction").collect()
+    predicted = fitted.transform(examples.where("held_out"))
+    held_out = predicted.select("label", "rawPrediction").collect()
     temperature, shift = _calibrate([(int(label), logits.tolist()) for label, logits in held_out])
     weights = (fitted.coefficientMatrix.toArray().T / temperature).tolist()
     intercepts = _calibrated(fitted.interceptVector.toArray().tolist(), temperature, shift)
@@ -89,7 +92,8 @@ def scan(
         return F.when(wanted, F.struct(number.alias("paragraph_no"), paragraph.alias("paragraph")))
 
     candidates = F.array_compact(F.transform(_paragraphs(), candidate)).alias("candidates")
-    rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), candidates))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(docs.select("doc_id", row, candidates))
     notice = F.struct("paragraph_no", "licence", "probability", "similarity")
     found = (
         _classify(rows.select("row", F.inline("candidates")), model)
@@ -114,17 +118,19 @@ def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     spark = paragraphs.sparkSession
     weights = [{"ngram": ngram, "weights": each} for ngram, each in model.weights.items()]
     templates = [{"licence": family, "templates": each} for family, each in model.templates.items()]
+    weights = _table(spark, weights, "ngram string, weights array<double>")
+    templates = _table(spark, templates, "licence string, templates array<array<string>>")
     sums = (F.sum(F.col("weights")[k]) + intercept for k, intercept in enumerate(model.intercepts))
     top = F.array_max("logits")
     odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
     shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "known")) / F.size(t))
     return (
         paragraphs.select("row", "paragraph_no", F.explode(_ngrams("paragraph")).alias("ngram"))
-        .join(F.broadcast(_table(spark, weights, "ngram string, weights array<double>")), "ngram")
+        .join(F.broadcast(weights), "ngram")
         .groupBy("row", "paragraph_no")
         .agg(F.array(*sums).alias("logits"), F.collect_list("ngram").alias("known"))
         .withColumn("licence", F.lit(FAMILIES)[F.array_position("logits", top) - 1])
-        .join(F.broadcast(_table(spark, templates, "licence string, templates array<array<string>>")), "licence")
+        .join(F.broadcast(templates), "licence")
         .withColumns({"probability": F.round(1 / odds, 6), "similarity": F.array_max(shares)})
     )
 

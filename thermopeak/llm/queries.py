@@ -67,7 +67,7 @@ def token_round_trips(
 
 
 def with_token_digests(coded: DataFrame) -> DataFrame:
-    """Add the number of ``ids``, and digests by which they and the ``decoded`` text can be audited."""
+    """Add the number of ``ids``, and digests by which to audit them and the ``decoded`` text."""
     return coded.withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),

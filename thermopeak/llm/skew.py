@@ -33,7 +33,8 @@ def running_totals(rows: DataFrame, order: Sequence[str], **amounts: Column) ->
     The rows are sorted into ranges, each range is summed on its own, and one row per range carries
     the totals on. The ranges are stored, because Spark samples their bounds anew on each run.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ranged.groupBy("_range").agg(
         *(F.sum(F.sum(amount)).over(earlier).alias(name) for name, amount in amounts.items())

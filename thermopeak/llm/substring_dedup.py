@@ -79,7 +79,7 @@ def _id_ranges(bounds: list[int]) -> list[Column]:
 
 def _by_document(ties: DataFrame) -> DataFrame:
     tie = F.struct("start", F.col("windows").cast("int").alias("windows"), "lead")
-    return ties.groupBy(_DOCUMENT).agg(F.collect_list(tie).alias("ties"))
+    return ties.groupBy(_DOCUMENT).agg(F.collect_set(tie).alias("ties"))
 
 
 def _remove(

@@ -138,7 +138,8 @@ def first_occurrences(
     anchors, padded = starts + leads + shape.window, np.pad(data, shape.window)
     around = np.lib.stride_tricks.sliding_window_view(padded, shape.window)
     forward_rank, forward_common = _ranks_and_common_prefixes(around[anchors])
-    backward_rank, backward_common = _ranks_and_common_prefixes(around[anchors - shape.window, ::-1])
+    preceding = around[anchors - shape.window, ::-1]
+    backward_rank, backward_common = _ranks_and_common_prefixes(preceding)
 
     is_first = np.zeros((len(starts), shape.slack + 1), bool)
     for before in range(shape.slack + 1):

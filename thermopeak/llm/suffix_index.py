@@ -84,7 +84,8 @@ class SuffixIndex:
         target = min(set(range(len(self.levels) + 1)) - set(self.levels))
         folders = [self._level_folder(level) for level in self.levels]
         sort = functools.partial(_sorted_runs, shape=shape, shards=self._shards)
-        blocks = self.texts(docs).drop("doc_id").mapInArrow(sort, _BLOCKS).union(self._read(folders))
+        runs = self.texts(docs).drop("doc_id").mapInArrow(sort, _BLOCKS)
+        blocks = runs.union(self._read(folders))
         merged = blocks.groupBy("shard").applyInArrow(lambda b: _absorb(b, shape, target), _BLOCKS)
         with releasing_shuffles(self._spark):
             self._log.append(self._batches, merged, ["level"], note=self._settings)
@@ -96,7 +97,7 @@ class SuffixIndex:
         return self._batches - 1
 
     def ties(self, from_batch: int = 0) -> DataFrame:
-        """The suffixes that share their head with a suffix of batch ``from_batch`` or a later one."""
+        """The suffixes that share their head with one of batch ``from_batch`` or a later batch."""
 
         def logged(batches: range) -> DataFrame:
             blocks = self._read([f"commit={batch}/level={_TIED}" for batch in batches])
@@ -118,7 +119,7 @@ class SuffixIndex:
         folder = Folder(self._spark, self._log.path)
         paths = [f"{folder.path}/{name}" for name in names if folder.has(name)]
         reader = self._spark.read.schema(_BLOCKS)
-        blocks = reader.option("basePath", folder.path).parquet(*paths) if paths else reader.parquet()
+        blocks = (reader.option("basePath", folder.path) if paths else reader).parquet(*paths)
         return blocks.select("shard", "level", "records")
 
 

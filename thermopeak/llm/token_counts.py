@@ -73,7 +73,7 @@ def _lexicon(texts: DataFrame, shared: Broadcast) -> DataFrame:
 
 
 def _commonest(lexicon: DataFrame, limit: int) -> pa.Table:
-    """The short pre-tokens from the lowest power of two in frequency that admits at most ``limit``."""
+    """At most ``limit`` short pre-tokens: all whose frequency reaches some power of two."""
     short = lexicon.where(F.length("pretoken") <= MAX_COMMON_BYTES)
     short = short.withColumn("power", F.floor(F.log2("frequency")))
     histogram = dict(short.groupBy("power").count().collect())

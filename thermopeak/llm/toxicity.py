@@ -71,6 +71,7 @@ def train(
     They are dealt into shards of bounded size, a classifier is trained on each, and their weights
     are averaged. ``penalty`` is the cost of squared weights, in errors on one confirmed text.
     Without texts of either kind, or anything to tell them apart, every text will get the prior.
+    Rows that agree in id and text count once in the fit.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     spark, texts = unlabelled.sparkSession, _with_lots(unlabelled)
@@ -87,7 +88,8 @@ def train(
         return pa.table({"index": np.arange(len(fitted)), "weight": fitted})
 
     shards = -(-n_unlabelled // UNLABELLED_PER_CLASSIFIER)
-    dealt = _vectors(texts, cues).withColumn("shard", F.pmod("lot", F.lit(shards)))
+    vectors = _vectors(texts, cues).distinct()
+    dealt = vectors.withColumn("shard", F.pmod("lot", F.lit(shards)))
     fitted = dealt.groupBy("shard").applyInArrow(fit, "index long, weight double")
     *weights, bias = (w for _, w in sorted(fitted.groupBy("index").avg("weight").collect()))
     return ToxicityModel(cues, np.array(weights), bias)
@@ -136,7 +138,7 @@ def _choose_cues(confirmed: DataFrame, texts: DataFrame, n_texts: int, limit: in
 
 
 def _originals(texts: DataFrame) -> DataFrame:
-    """One text per least shingle hash, so that a much-copied text does not vouch for all its words."""
+    """One text per least shingle hash, so that a much-copied text cannot make its words cues."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -182,7 +184,7 @@ def _examples(vectors: pa.Table) -> _Examples:
 def _featurize(
     batches: Iterator[pa.RecordBatch], cues: np.ndarray | None
 ) -> Iterator[tuple[pa.RecordBatch, _Examples]]:
-    """Slices of texts with their values for ``cues``, by position; without ``cues``, for all buckets.
+    """Slices of texts with their values for ``cues``, by position, or else for all buckets.
 
     A value grows with the root of the cue's count per ``_USUAL_WORDS`` words, so that a long text
     is not condemned by stray matches.
@@ -224,7 +226,8 @@ def _fit(
     shrinkage = np.append(np.full(n_cues, penalty * prior / positives.size), 0)
     mean, square = np.zeros((2, n_cues + 1))
     for step in range(_STEPS):
-        toxic, mixed = (_sigmoid(e.logits(fitted[:-1], fitted[-1])) for e in (positives, unlabelled))
+        toxic = _sigmoid(positives.logits(fitted[:-1], fitted[-1]))
+        mixed = _sigmoid(unlabelled.logits(fitted[:-1], fitted[-1]))
         toxic_pull = prior * positives.mean_gradient(toxic * (1 - toxic), n_cues)
         gradient = shrinkage * fitted - toxic_pull
         if mixed.mean() > prior * toxic.mean():

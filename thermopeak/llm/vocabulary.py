@@ -61,7 +61,7 @@ class Vocabulary(NamedTuple):
             numbers = np.flatnonzero(pc.equal(words, token.encode()))
             lengths[numbers] = 0
             yield numbers, np.full((len(numbers), 1), token_id)
-        yield from self._merge_short(data, offsets, np.where(lengths > SHORT_WORD_BYTES, 0, lengths))
+        yield from self._merge_short(data, offsets, lengths * (lengths <= SHORT_WORD_BYTES))
         long_words = np.flatnonzero(lengths > SHORT_WORD_BYTES)
         if len(long_words):
             rank_of = dict(zip(self.sorted_pairs.tolist(), self.pair_ranks.tolist()))
@@ -140,7 +140,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     ranks = np.argsort(pairs).astype(np.int32)
     special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     to_byte = {letter: byte for byte, letter in enumerate(alphabet)}
-    spelled = {n: bytes(map(to_byte.get, token)) for token, n in ids.items() if token not in special}
+    spelled = {n: bytes(map(to_byte.get, text)) for text, n in ids.items() if text not in special}
     spelled |= {n: token.encode() for token, n in special.items()}
     return Vocabulary(
         byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
