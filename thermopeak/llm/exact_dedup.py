@@ -75,6 +75,7 @@ def _suspects(digests: DataFrame, bits: int) -> DataFrame:
     rows = digests.withColumn("fingerprint", leading % (shards << bits))
     repeated = (
         rows.select("fingerprint")
+        .coalesce(shards)
         .mapInArrow(functools.partial(_build_filters, bits=bits), "shard long, filter binary")
         .groupBy("shard")
         .applyInArrow(lambda filters: _repeated_fingerprints(filters, bits), "fingerprint long")
