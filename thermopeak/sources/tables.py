@@ -56,7 +56,7 @@ class _Commits:
 
     def note(self, number: int | None = None):
         """What the writer noted with a commit, by default the newest."""
-        return self._summary(number)["note"]
+        return self._summary(number).get("note")
 
     def _summary(self, number: int | None) -> dict:
         number = self.latest() if number is None else number
