@@ -138,7 +138,8 @@ def _sets(docs: DataFrame, own: DataFrame, n: int, threshold: Fraction) -> DataF
             described = {"size": sizes, "set_hash": pa.array(hashes, pa.binary()), "columns": kept}
             yield pa.record_batch({"identity": batch["identity"], **described})
 
-    texts = docs.select("doc_id", "text").join(own, "doc_id", "left").fillna(0, "own")
+    # The counts grow with the corpus and look small only when compressed, so none are broadcast.
+    texts = docs.select("doc_id", "text").join(own.hint("merge"), "doc_id", "left").fillna(0, "own")
     texts = texts.select(identity().alias("identity"), whole_text().alias("text"), "own")
     key = texts.schema["identity"].dataType.simpleString()
     schema = f"identity {key}, size long, set_hash binary, columns array<long>"
