@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from tests.support import at, frame, land, message, rows
+from tests.support import START_MS, at, frame, land, message, rows, settings
+from thermopeak.sources.backlog import Backlog
 from thermopeak.sources.feeds import at_address, read_feed, stream_feed
-from thermopeak.streaming.runner import CATCH_UP, run_to_files
+from thermopeak.streaming.runner import CATCH_UP, run_batches, run_to_files
 
 TABLE = "queue_messages"
 MESSAGES = [message(1, 0, 21), message(2, 1, 22, publisher=None), message(3, 2, 9, address="a/b")]
@@ -48,3 +49,21 @@ def test_a_file_dated_a_month_back_is_still_read(spark, tmp_path):
         stream = stream_feed(spark, path, TABLE)
         run_to_files(stream, f"{tmp_path}/out", f"{tmp_path}/state", CATCH_UP)
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == MESSAGES
+
+
+def test_the_backlog_knows_the_earliest_waiting_row_across_restarts(spark, tmp_path):
+    def run(*seconds: int) -> list[int | None]:
+        def note(batch, batch_id: int) -> None:
+            micros = backlog.earliest_arrival(batch_id)
+            earliest.append(micros and (micros // 1_000 - START_MS) // 1_000)
+
+        for second in seconds:
+            source = land(tmp_path / "50% é", TABLE, [message(second, second, 20)])
+        backlog, earliest = Backlog(spark, source, TABLE, f"{tmp_path}/state"), []
+        stream = stream_feed(spark, source, TABLE, files_per_batch=1)
+        run_batches(stream, note, f"{tmp_path}/out", f"{tmp_path}/state", CATCH_UP)
+        return earliest
+
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "3"}):
+        assert run(30, 10, 40, 20) == [10, 20, 20, None]
+        assert run(70, 60, 50) == [50, 50, None]
