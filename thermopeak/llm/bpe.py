@@ -22,7 +22,9 @@ SLICE_BYTES = 3 * 2**20
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's text; none for a null or empty one.
 
-    No special token is added, but one that is spelled out in a text gets its own id.
+    No special token is added, but one that is spelled out in a text gets its own id. Of equal ranks
+    the leftmost merges first, and nothing is truncated. Repeated rows and null ids pass through,
+    other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
     return _convert(texts, vocabulary, "ids array<int>", _encode)

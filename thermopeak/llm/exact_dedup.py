@@ -31,6 +31,7 @@ def find_copies(docs: DataFrame, fingerprint_bits: int = 32) -> DataFrame:
     without white space. Exactly one row of a group is kept, also among repeated rows: the longest
     in code points, then the one with the least id, null last. Null, empty and blank texts form one
     group. ``fingerprint_bits`` (within a shard) changes only how many texts are compared in vain.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, fingerprint_bits).drop("identity")
 

@@ -46,7 +46,8 @@ def similarity_join(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     Repeated rows are copies of each other.
 
     Copies cost nothing extra, but counting the links among different texts that all resemble each
-    other takes a product for each pair of their blocks.
+    other takes a product for each pair of their blocks. Texts of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     classes = _classes(docs, n, threshold, count_links=True)
     return classes.select(

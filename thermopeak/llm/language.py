@@ -75,7 +75,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language ``lang_pred`` and its posterior ``score`` for each row.
 
     Only the text counts. One that is null or has no letter gets ``und`` and 0, as does every text
-    under a model without languages. A tie goes to the first language in code point order.
+    under a model without languages. A tie goes to the first language in code point order. Long
+    texts are read whole, repeated rows and null ids pass through, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

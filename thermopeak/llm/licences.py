@@ -84,7 +84,8 @@ def scan(
     ``min_similarity`` of the word pairs of one of that family's templates. Returns ``doc_id``, all
     ``notices`` in order, and the ``licence``, ``probability`` and ``similarity`` of the likeliest.
     A text without any, such as a null or empty one, gets ``unknown`` and nulls. Repeated rows and
-    rows without an id are scanned each on its own.
+    rows without an id are scanned each on its own. A tie goes to the closer template, then the
+    later name. Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
 
     def candidate(paragraph: Column, number: Column) -> Column:

@@ -44,7 +44,9 @@ def allot(docs: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFr
 
     Returns ``doc_id``, ``size``, ``source_size``, the source's ``target``, ``taken``, ``copies``
     and ``source``. Documents are taken whole, and those of size 0 never. Null is a source like any
-    other, a repeated row queues once for each repeat, and ties go by a hash, so reruns agree.
+    other, a repeated row queues once for each repeat, and ties go by a hash, so reruns agree. A
+    null text has size 0, null ids pass through, other columns are ignored, and no rows give no
+    rows.
     """
     turns = _turns(docs, recipe, size)
     rows = turns.groupBy("slot", "doc_id", "size", "source_size", "target", "source")

@@ -49,7 +49,8 @@ def assess(
     Returns ``doc_id``, the counts and ratios that rules may name, ``base_failed`` (under ten words,
     or over a fifth of them in repeated five-word windows), ``failed_rules`` and ``kept``. A null or
     empty text measures 0 throughout and fails. Rows are judged one by one, so repeated rows and
-    null ids are like any others.
+    null ids are like any others. A text of any length is measured whole, other columns are ignored,
+    and no rows give no rows.
     """
     verdicts = docs.select("doc_id", _verdict(rules, stop_words).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

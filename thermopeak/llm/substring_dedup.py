@@ -40,7 +40,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, batches: int = 4) -> D
     Returns ``doc_id``, ``n_bytes``, the removed ``spans`` as byte ranges ``[start, end)``, the
     ``kept`` bytes, and those as ``text``, with U+FFFD where a cut went through a character. Rows
     that agree in id and text are one document, and each gets its result. Different texts under one
-    id are ordered by a hash, and null ids come last.
+    id are ordered by a hash, and null ids come last. A null text is empty, a long one is indexed
+    whole, other columns are ignored, and no rows give no rows.
     """
     spark, doc_id = docs.sparkSession, F.col("doc_id")
     quantiles = F.percentile_approx(doc_id, [k / batches for k in range(batches)])

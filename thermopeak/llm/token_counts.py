@@ -30,7 +30,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, max_common: int = 500_
 
     The count equals the length of the BPE encoding. At most ``max_common`` pre-tokens of up to
     ``MAX_COMMON_BYTES`` are broadcast, which changes no result. Repeated rows and rows without an
-    id are counted each on its own.
+    id are counted each on its own. Nothing is truncated, other columns are ignored, and no rows
+    give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
