@@ -108,7 +108,7 @@ class ArrivalLog(Log):
         if reach is not None and any(start <= reach for start, _ in ranges):
             indexed = self._index.read().where(_overlaps(F.col("first"), F.col("last"), ranges))
             numbers.update(number for (number,) in indexed.select("number").distinct().collect())
-        return sorted(numbers)
+        return sorted(filter(self.has, numbers))
 
     def _within(self, numbers: Sequence[int], ranges: Ranges) -> DataFrame:
         arrival = F.col("arrived_at")

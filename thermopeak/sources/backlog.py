@@ -23,6 +23,7 @@ class Backlog:
     def __init__(self, spark: SparkSession, source: str, table: str, checkpoint: str):
         self._spark, self._source, self._table = spark, source, table
         self._file_log = Folder(spark, f"{checkpoint}/sources/0")
+        self._answers, self._own_answer = Folder(spark, f"{checkpoint}/waiting"), None
         self._taken: set[str] = set()
         self._taken_through = -1
         self._earliest: dict[str, int | None] = {}
@@ -30,8 +31,19 @@ class Backlog:
     def earliest_arrival(self, batch_id: int) -> int | None:
         """The least ``arrived_at`` in the files that come after this batch, in epoch microseconds.
 
-        Only that column of the waiting files is read, and each file only once.
+        The answer is stored, so that a batch which is run again makes the same decisions even if
+        more files have landed since.
         """
+        name = str(batch_id)
+        if not self._answers.has(name):
+            self._answers.write_text(name, json.dumps(self._look_ahead(batch_id)))
+            if self._own_answer:
+                self._answers.remove(self._own_answer)
+            self._own_answer = name
+        return json.loads(self._answers.read_text(name))
+
+    def _look_ahead(self, batch_id: int) -> int | None:
+        """Only one column of the waiting files is read, and each file only once."""
         self._note_taken(batch_id)
         feed = read_feed(self._spark, self._source, self._table)
         waiting = {re.sub(_SCHEME, "", file) for file in feed.inputFiles()} - self._taken

@@ -1,5 +1,7 @@
 """The few file operations that the tables need, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -50,12 +52,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a small text file that must not exist yet."""
-        stream = self._system.create(self._locate(name), False)
+        """Write a small text file that must not exist yet. It appears whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that must not be taken yet."""
@@ -65,5 +69,5 @@ class Folder:
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
     def remove(self, name: str) -> None:
-        """Remove a folder that the caller has written itself."""
+        """Remove a file or folder that the caller has written itself."""
         self._system.delete(self._locate(name), True)

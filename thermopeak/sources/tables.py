@@ -98,9 +98,7 @@ class Log(_Commits):
         if not self.has(number):
             self._publish(self._stage(rows, partition_by), number, rows.schema, note=note)
         if not self._folder.has(_SCHEMA_FILE):
-            draft = f"_staging/{uuid.uuid4().hex}"
-            self._folder.write_text(draft, json.dumps({"schema": rows.schema.jsonValue()}))
-            self._folder.rename(draft, _SCHEMA_FILE)
+            self._folder.write_text(_SCHEMA_FILE, json.dumps({"schema": rows.schema.jsonValue()}))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits. By default of all, which Spark then lists in parallel."""

@@ -67,7 +67,7 @@ def start_topic_job(
             return
         resumed = memory.latest() is not None
         reached = memory.note() if resumed else {}
-        timed = _continue_partitions(batch, reached).persist()
+        timed = _continue_partitions(batch.persist(), reached).persist()
         try:
             ends = timed.groupBy(F.col("partition_id").cast("string")).agg(
                 F.array(F.max("record_offset"), F.max(F.unix_micros("arrived_at")))
@@ -85,6 +85,7 @@ def start_topic_job(
             memory.replace(winners, number=batch_id, note=reached)
         finally:
             timed.unpersist()
+            batch.unpersist()
 
     readings = rekey(topic_readings(brokers.as_records(fetched), topic))
     return launch(readings.writeStream.foreachBatch(process), checkpoint, pace)
