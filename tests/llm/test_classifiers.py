@@ -71,7 +71,7 @@ def test_unconfirmed_toxic_texts_are_found_by_several_classifiers(spark, monkeyp
     rows = [(n, prose(n, 80) + f" Grumbl{chr(97 + n % 26)}" * (n % 5 == 0)) for n in range(600)]
     monkeypatch.setattr(toxicity, "UNLABELLED_PER_CLASSIFIER", 250)
     docs = documents(spark, rows)
-    model = toxicity.train(documents(spark, rows[:200:5]), docs, prior=0.2, max_positives=30)
+    model = toxicity.train(docs, documents(spark, rows[:200:5]), prior=0.2, max_positives=30)
     flagged = toxicity.score(docs, model).where("score >= 0.7").select("doc_id")
     assert in_order(flagged.collect()) == [(n,) for n in range(0, 600, 5)]
 
@@ -83,7 +83,7 @@ def test_unconfirmed_toxic_texts_are_found_by_several_classifiers(spark, monkeyp
 def test_without_anything_to_learn_every_text_gets_the_prior(spark):
     docs = odd_documents(spark)
     for positives in (docs.limit(0), docs):
-        scores = toxicity.score(docs, toxicity.train(positives, docs, prior=0.25)).collect()
+        scores = toxicity.score(docs, toxicity.train(docs, positives, prior=0.25)).collect()
         assert [row.score for row in scores] == pytest.approx([0.25] * len(ODD_ROWS))
 
 

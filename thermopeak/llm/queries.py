@@ -110,8 +110,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    confirmed = docs.join(labels.where(is_toxic).select("doc_id"), "doc_id", "left_semi")
-    scores = toxicity.score(docs, toxicity.train(confirmed, docs.where(~held_out), prior))
+    model = toxicity.train(docs.where(~held_out), labels.where(is_toxic), prior)
+    scores = toxicity.score(docs, model)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -58,26 +58,27 @@ class _Examples(NamedTuple):
 
 
 def train(
-    positives: DataFrame,
-    unlabelled: DataFrame,
+    docs: DataFrame,
+    toxic_ids: DataFrame,
     prior: float,
     max_positives: int = 20_000,
     max_cues: int = 256,
     penalty: float = 0.002,
 ) -> ToxicityModel:
-    """Learn from confirmed toxic texts, and from texts of which a share ``prior`` is toxic.
+    """Learn from ``docs``, of which a share ``prior`` is toxic and ``toxic_ids`` confirms some.
 
-    At most ``max_positives`` confirmed documents are used, drawn by hash; all unlabelled ones are.
-    They are dealt into shards of bounded size, a classifier is trained on each, and their weights
-    are averaged. ``penalty`` is the cost of squared weights, in errors on one confirmed text.
-    Without texts of either kind, or anything to tell them apart, every text will get the prior.
-    Rows that agree in id and text count once in the fit.
+    At most ``max_positives`` of those ids are used, drawn by hash, while all of ``docs`` serve as
+    unlabelled text. They are dealt into shards of bounded size, a classifier is trained on each,
+    and their weights are averaged. ``penalty`` is the cost of squared weights, in errors on one
+    confirmed text. Rows that agree in id and text count once in the fit. Without confirmed texts,
+    or anything to tell them apart, every text will get the prior.
     """
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    spark, texts = unlabelled.sparkSession, _with_lots(unlabelled)
+    spark, texts, n_unlabelled = docs.sparkSession, _with_lots(docs), docs.count()
+    drawn = toxic_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
     with staging(spark) as stage:
-        confirmed = _sample(stage(_with_lots(positives).distinct()), max_positives)
-        n_unlabelled = unlabelled.count()
+        positives = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+        confirmed = stage(_with_lots(positives).distinct())
         cues = _choose_cues(confirmed, texts, n_unlabelled, max_cues)
         if not len(cues):
             return ToxicityModel(cues, np.empty(0), _logit(prior))
@@ -114,11 +115,6 @@ def _with_lots(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("lot"), whole_text().alias("text"))
 
 
-def _sample(texts: DataFrame, limit: int) -> DataFrame:
-    last = texts.select("lot").orderBy("lot").limit(limit).agg(F.max("lot")).first()[0]
-    return texts.where(F.col("lot") <= F.lit(last))
-
-
 def _choose_cues(confirmed: DataFrame, texts: DataFrame, n_texts: int, limit: int) -> np.ndarray:
     """The buckets whose excess in the confirmed texts over all texts is least likely by chance."""
     seen = _totals(_originals(confirmed), None).where("texts > 1").orderBy(F.desc("total"), "cue")
