@@ -46,14 +46,8 @@ def train(docs: DataFrame, max_background: int = 1000) -> LicenceModel:
     """
     spark = docs.sparkSession
     templates = _templates(spark)
-    paragraph = F.col("paragraph")
-    background = (
-        docs.select(F.explode(_paragraphs()).alias("paragraph"))
-        .where(F.length(paragraph).between(1, MAX_BACKGROUND_CHARS))
-        .orderBy(F.xxhash64(paragraph))
-        .limit(max_background)
-        .where(~_may_match(paragraph, templates, min_similarity=0.5))
-    )
+    background = _draw_paragraphs(docs, max_background)
+    background = background.where(~_may_match(F.col("paragraph"), templates, min_similarity=0.5))
     notices = _notices()
     known = _table(spark, [{"text": text} for _, text in notices], "text string")
     vocabulary = sorted({gram for (gram,) in known.select(F.explode(_ngrams("text"))).collect()})
@@ -114,6 +108,19 @@ def scan(
     )
 
 
+def _draw_paragraphs(docs: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` paragraphs of about as many documents, which compete for hashed seats."""
+    share = min(1.0, limit / max(docs.count(), 1))
+    drawn = docs.where(F.xxhash64("doc_id", "text") / 2.0**64 + 0.5 <= share)
+    return (
+        drawn.select(F.explode(_paragraphs()).alias("paragraph"))
+        .where(F.length("paragraph").between(1, MAX_BACKGROUND_CHARS))
+        .groupBy(F.pmod(F.xxhash64("paragraph"), F.lit(max(limit, 1))))
+        .agg(F.min_by("paragraph", F.xxhash64("paragraph")).alias("paragraph"))
+        .select("paragraph")
+    )
+
+
 def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     """Each paragraph's likeliest known family, with its probability and its closest template."""
     spark = paragraphs.sparkSession
