@@ -94,18 +94,20 @@ def test_thousands_of_slices_as_on_a_large_cluster(spark):
     assert linked.where(F.col("previous") == F.col("id") - 1).count() == 99_999
 
 
+@pytest.mark.parametrize("slice_rows", ["16", "1000000"])
 @pytest.mark.parametrize("length", [1, 7, 400])
-def test_span_totals_equal_brute_force(spark, length):
+def test_span_totals_equal_brute_force(spark, length, slice_rows):
     data = [(key, time, number, number * 7 % 50) for key, time, number, _ in skewed_rows()]
-    found = span_totals(
-        table(spark, "key time id reading", data),
-        ["key"],
-        identity=["id"],
-        time=F.col("time"),
-        length=length,
-        is_event=F.col("id") < 600,
-        is_probe=F.col("id") >= 300,
-    )
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: slice_rows}):
+        found = span_totals(
+            table(spark, "key time id reading", data + data[::5] + [data[400]] * 40),
+            ["key"],
+            identity=["id"],
+            time=F.col("time"),
+            length=length,
+            is_event=F.col("id") < 600,
+            is_probe=F.col("id") >= 300,
+        )
     wanted = []
     for key, time, number, _ in data[300:]:
         span = [row[3] for row in data[:600] if row[0] == key and time - length < row[1] <= time]

@@ -7,6 +7,7 @@ import pytest
 from tests.support import settings
 from thermopeak.operators.maxima import window_max
 from thermopeak.operators.readings import queue_readings
+from thermopeak.operators.slices import MIN_SLICE_ROWS_SETTING
 from thermopeak.plans.catalog import all_plans
 from thermopeak.sources.feeds import read_table
 
@@ -33,6 +34,13 @@ def test_the_window_maximum_is_one_pruned_scan_and_one_reduced_shuffle(spark, sm
     assert not re.search("ReadSchema.*(message_id|publisher_id)", plan)
 
 
+def test_trailing_spans_copy_their_rows_only_after_the_one_shuffle(spark, small_dir, explain):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1000000"}):
+        plan = explain(all_plans()["trailing_max"](spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert plan.index("explode([0,1,2])") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from thermopeak.functions.times import floor_to
 from thermopeak.operators.ordered import MAX, SUM, after, scan, so_far
+from thermopeak.operators.slices import SLICE, Counted, slice_groups
+
+BLOCKS_PER_STRETCH = 32
 
 # The parts that a row can play in a block. At equal times, events sort before probes.
 _OWN_EVENT, _EARLIER_EVENT, _PROBE = range(3)
@@ -29,31 +32,61 @@ def span_totals(
     A range join or a sliding frame would visit every pair, which is quadratic for a busy key.
     With time cut into blocks of one ``length``, a span is instead the end of one block plus the
     start of the next, and both are running aggregates (van Herk, 1992; Gil and Werman, 1993).
+
+    Rows are shuffled by stretches of many blocks, so only the events of a stretch's last block
+    travel twice. A stretch that is too crowded for one task is shuffled block by block, in slices.
     """
-    part = F.col("_part")
-    parts = F.explode(F.lit([_OWN_EVENT, _EARLIER_EVENT, _PROBE]))
-    own, earlier, probe = part == _OWN_EVENT, part == _EARLIER_EVENT, part == _PROBE
-    placed = (
-        rows.withColumn("_part", parts)
-        .where(F.when(probe, is_probe).otherwise(is_event))
+    stretch_length = BLOCKS_PER_STRETCH * length
+    reached = (time, time + is_event.cast("long") * length)
+    stretches = F.array_distinct(F.array(*(floor_to(each, stretch_length) for each in reached)))
+    dealt = rows.withColumn("_time", time).withColumn("_stretch", F.explode(stretches))
+    sliced = slice_groups(dealt, ["_stretch", *keys], ["_time", *identity])
+
+    def totals(part: DataFrame, like: Counted | None) -> DataFrame:
+        placed = _place(part, length, is_event, is_probe)
+        inside = placed.where(floor_to(F.col("_block"), stretch_length) == F.col("_stretch"))
+        measured = _block_totals(inside, ["_stretch", "_block", *keys], identity, like)
+        return measured.select(*rows.columns, "span_events", "span_max")
+
+    quiet = sliced.rows if sliced.is_split is None else sliced.rows.where(~sliced.is_split)
+    found = totals(quiet.drop(SLICE).repartition("_stretch", *keys), Counted(quiet, size=0))
+    if sliced.is_split is None:
+        return found
+    return found.union(totals(sliced.rows.where(sliced.is_split).drop(SLICE), None))
+
+
+def _place(rows: DataFrame, length: int, is_event: Column, is_probe: Column) -> DataFrame:
+    """A row for each part that a row plays, with its block and its phase within that block."""
+    part, time = F.col("_part"), F.col("_time")
+    return (
+        rows.withColumn("_part", F.explode(F.lit([_OWN_EVENT, _EARLIER_EVENT, _PROBE])))
+        .where(F.when(part == _PROBE, is_probe).otherwise(is_event))
         .withColumns(
             {
-                "_block": floor_to(time, length) + earlier.cast("long") * length,
+                "_block": floor_to(time, length) + (part == _EARLIER_EVENT).cast("long") * length,
                 "_phase": F.pmod(time, length),
             }
         )
     )
+
+
+def _block_totals(
+    placed: DataFrame, block: Sequence[str], identity: Sequence[str], like: Counted | None
+) -> DataFrame:
+    own, earlier = F.col("_part") == _OWN_EVENT, F.col("_part") == _EARLIER_EVENT
     totals = scan(
         placed,
-        ["_block", *keys],
+        block,
         ["_phase", "_part", *identity],
+        like,
         _own_events=so_far(SUM, own.cast("long")),
         _own_max=so_far(MAX, F.when(own, F.col("reading"))),
         _earlier_events=after(SUM, earlier.cast("long")),
         _earlier_max=after(MAX, F.when(earlier, F.col("reading"))),
     )
-    return totals.where(probe).select(
-        *rows.columns,
-        (F.col("_own_events") + F.zeroifnull("_earlier_events")).alias("span_events"),
-        F.greatest("_own_max", "_earlier_max").alias("span_max"),
+    return totals.where(F.col("_part") == _PROBE).withColumns(
+        {
+            "span_events": F.col("_own_events") + F.zeroifnull("_earlier_events"),
+            "span_max": F.greatest("_own_max", "_earlier_max"),
+        }
     )
