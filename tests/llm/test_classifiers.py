@@ -99,6 +99,25 @@ def test_notices_in_new_words_get_their_family_and_look_alikes_none(spark, licen
     assert [row.licence for row in found.collect()] == list(NOTICES.values())
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n * "])
+def test_a_notice_is_found_wherever_its_line_wraps(spark, licence_model, line_break):
+    wrapped = {
+        f"{prose(1, 10)} {notice[: gap.start()]}{line_break}{notice[gap.end() :]}": family
+        for notice, family in NOTICES.items()
+        for gap in re.finditer(" ", notice)
+    }
+    found = licences.scan(documents(spark, enumerate(wrapped)), licence_model).orderBy("doc_id")
+    families = [[notice.licence for notice in row.notices] for row in found.collect()]
+    assert families == [[family] * (family != "unknown") for family in wrapped.values()]
+
+
+def test_one_paragraph_may_hold_notices_of_two_families(spark, licence_model):
+    # The header is made up for the test.
+    header = "The code in this folder is under the MIT License\nLogos: all rights reserved."
+    (found,) = licences.scan(documents(spark, [(1, header)]), licence_model).collect()
+    assert [notice[:2] for notice in found.notices] == [(0, "MIT"), (0, "proprietary")]
+
+
 def test_every_notice_of_a_corpus_is_found(spark, licence_model, medium_dir, capsys):
     docs = table(spark, medium_dir, "documents")
     found = licences.scan(docs, licence_model)

@@ -25,6 +25,8 @@ UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *sorted(NAMES | CLAUSES)]
 MAX_BACKGROUND_CHARS = 2000
 
+# A line break after a sentence or a short line. Any other one only wraps its paragraph.
+_PARAGRAPH_END = r"\n(?:(?<=[.!?]\r?\n)|(?<![^\n]{40}\n))"
 _TEMPERATURES = [0.4, 0.5, 0.63, 0.8, 1.0, 1.25, 1.6, 2.0]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-6, 7)]
 
@@ -72,7 +74,10 @@ def train(docs: DataFrame, max_background: int = 1000) -> LicenceModel:
 def scan(
     docs: DataFrame, model: LicenceModel, min_probability: float = 0.5, min_similarity: float = 0.8
 ) -> DataFrame:
-    """The licence notices of each row. A paragraph is a line, and holds one notice at most.
+    """The licence notices of each row, at most one per paragraph and family.
+
+    A paragraph ends with a line that ends a sentence or has under 40 characters. One that is
+    wrapped, as in the header of a source file, is judged both as a whole and line by line.
 
     It is a notice if the classifier gives a family ``min_probability``, and it has the share
     ``min_similarity`` of the word pairs of one of that family's templates. Returns ``doc_id``, all
@@ -90,9 +95,15 @@ def scan(
     row = F.monotonically_increasing_id().alias("row")
     rows = materialize(docs.select("doc_id", row, candidates))
     notice = F.struct("paragraph_no", "licence", "probability", "similarity")
+    whole_and_lines = F.array_union(F.array("paragraph"), F.split("paragraph", "\n"))
+    passages = rows.select("row", F.inline("candidates")).select(
+        "row", "paragraph_no", F.posexplode(whole_and_lines).alias("passage_no", "passage")
+    )
     found = (
-        _classify(rows.select("row", F.inline("candidates")), model)
+        _classify(passages, model)
         .where((F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
+        .groupBy("row", "paragraph_no", "licence")
+        .agg(F.max("probability").alias("probability"), F.max("similarity").alias("similarity"))
         .groupBy("row")
         .agg(
             F.max(F.struct("probability", "similarity", "licence")).alias("best"),
@@ -121,9 +132,9 @@ def _draw_paragraphs(docs: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """Each paragraph's likeliest known family, with its probability and its closest template."""
-    spark = paragraphs.sparkSession
+def _classify(passages: DataFrame, model: LicenceModel) -> DataFrame:
+    """Each passage's likeliest known family, with its probability and its closest template."""
+    spark = passages.sparkSession
     weights = [{"ngram": ngram, "weights": each} for ngram, each in model.weights.items()]
     templates = [{"licence": family, "templates": each} for family, each in model.templates.items()]
     weights = _table(spark, weights, "ngram string, weights array<double>")
@@ -133,9 +144,9 @@ def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
     shares = F.transform("templates", lambda t: F.size(F.array_intersect(t, "known")) / F.size(t))
     return (
-        paragraphs.select("row", "paragraph_no", F.explode(_ngrams("paragraph")).alias("ngram"))
+        passages.withColumn("ngram", F.explode(_ngrams("passage")))
         .join(F.broadcast(weights), "ngram")
-        .groupBy("row", "paragraph_no")
+        .groupBy("row", "paragraph_no", "passage_no")
         .agg(F.array(*sums).alias("logits"), F.collect_list("ngram").alias("known"))
         .withColumn("licence", F.lit(FAMILIES)[F.array_position("logits", top) - 1])
         .join(F.broadcast(templates), "licence")
@@ -165,7 +176,7 @@ def _plain(text: Column) -> Column:
 
 
 def _paragraphs() -> Column:
-    return F.split(_plain(whole_text()), "\n")
+    return F.split(_plain(whole_text()), _PARAGRAPH_END)
 
 
 def _ngrams(column: str) -> Column:
