@@ -1,8 +1,8 @@
-"""Joins and running totals that stay parallel when one key holds much of the table."""
+"""Groups, joins and running totals that stay parallel when one key holds much of the table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermopeak.session import materialize
@@ -13,6 +13,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def group_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, and deal the groups to the tasks in turn.
+
+    Hashing about as many groups as there are tasks would give some tasks several and others none.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").groupBy("_task", number)
+
+
 def salted_join(
     rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, batches: int = 4) -> D
     quantiles = F.percentile_approx(doc_id, [k / batches for k in range(batches)])
     size, bounds = docs.agg(F.sum(F.octet_length("text")), quantiles).first()
     unique_ids = docs.agg(F.count("*") == F.count_distinct(doc_id)).first()[0]
-    shards = max(shuffle_partitions(spark), (size or 0) // TEXT_BYTES_PER_SHARD)
+    tasks = shuffle_partitions(spark)
+    shards = tasks * max(1, round((size or 0) / TEXT_BYTES_PER_SHARD / tasks))
 
     with staging(spark) as stage:
         with scratch_folder(spark) as folder:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from thermopeak.llm import suffix_arrays
 from thermopeak.llm.arrays import binary_array, flat_bytes, run_offsets, slices
+from thermopeak.llm.skew import group_evenly
 from thermopeak.llm.staging import releasing_shuffles
 from thermopeak.llm.suffix_arrays import TIE, Shape
 from thermopeak.sources.files import Folder
@@ -85,8 +86,8 @@ class SuffixIndex:
         folders = [self._level_folder(level) for level in self.levels]
         sort = functools.partial(_sorted_runs, shape=shape, shards=self._shards)
         runs = self.texts(docs).drop("doc_id").mapInArrow(sort, _BLOCKS)
-        blocks = runs.union(self._read(folders))
-        merged = blocks.groupBy("shard").applyInArrow(lambda b: _absorb(b, shape, target), _BLOCKS)
+        shards = group_evenly(runs.union(self._read(folders)), "shard")
+        merged = shards.applyInArrow(lambda blocks: _absorb(blocks, shape, target), _BLOCKS)
         with releasing_shuffles(self._spark):
             self._log.append(self._batches, merged, ["level"], note=self._settings)
 
