@@ -99,7 +99,9 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for each row, from its text alone.
 
-    A text without any cue, such as a null or empty one, gets the model's lowest score.
+    A text without any cue, such as a null or empty one, gets the model's lowest score. Long texts
+    are read whole, equal texts score alike, repeated rows and null ids pass through, other columns
+    are ignored, and no rows give no rows.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
