@@ -76,6 +76,50 @@ def test_skipping_settled_blocks_loses_no_link(spark, monkeypatch):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(wanted)
 
 
+@pytest.fixture
+def tiles_multiplied(monkeypatch) -> list[int]:
+    """Make blocks tiny, and note how many pairs of them each pass multiplies."""
+    counts, multiply = [], jaccard._Product._multiply
+
+    def counting(product, placed, tiles):
+        counts.append(tiles.count())
+        return multiply(product, placed, tiles)
+
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(jaccard._Product, "_multiply", counting)
+    return counts
+
+
+@pytest.mark.parametrize("edits, are_linked", [((1, 2), True), ((6, 8), False)])
+def test_products_grow_only_in_proportion_to_a_crowd(spark, tiles_multiplied, edits, are_linked):
+    def variant(number: int) -> str:
+        words = prose(1, 300).split()
+        for at in random.Random(number).sample(range(3, 297, 3), edits[number % 2]):
+            words[at] = f"edit{number}"
+        return " ".join(words)
+
+    def products(size: int) -> int:
+        tiles_multiplied.clear()
+        found = similarity_join(documents(spark, enumerate(map(variant, range(size)))), 3, 0.9)
+        wanted = [(n, 0, size - 1) if are_linked else (n, n, 0) for n in range(size)]
+        assert in_order(found.select("doc_id", "component_id", "n_links").collect()) == wanted
+        return sum(tiles_multiplied)
+
+    assert products(1200) < 5 * products(300)
+
+
+def test_the_core_and_the_fringe_of_a_crowd_count_each_link_once(spark, monkeypatch):
+    chance, texts = random.Random(3), []
+    for _ in range(250):
+        words = prose(1, chance.randrange(190, 210)).split()
+        for at in chance.sample(range(190), chance.randrange(5)):
+            words[at] = f"edit{chance.randrange(3)}"
+        texts += [" ".join(words)] * chance.choice([1, 1, 3])
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 16)
+    found = similarity_join(documents(spark, enumerate(texts)), 3, 0.9)
+    assert in_order(found.collect()) == plain_join(list(enumerate(texts)), 3, 0.9)
+
+
 def test_odd_rows_link_like_any_others_unless_they_have_no_words(spark):
     docs = odd_documents(spark)
     assert in_order(similarity_join(docs).collect()) == plain_join(ODD_ROWS, 5, 0.8)

@@ -14,6 +14,7 @@ LINKS = "row long, neighbour long, links long"
 # A column that adds to more than this share of a tile's cells is quicker to multiply as dense.
 _DENSE_SHARE = 1 / 32
 _PRODUCTS_AT_ONCE = 2**21
+_PARTY_ROWS, _PARTY_CELLS = 512, 2**17
 
 
 class Block:
@@ -67,24 +68,40 @@ def linked(left: Block, right: Block, threshold: Fraction) -> np.ndarray:
 
 
 def link_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Multiply each ``host`` block with itself and then with its guests, which follow it.
+    """Multiply each ``host`` block with its guests, which follow it, and with itself.
 
     Pairs never leave the task. A row comes out with the number of documents that it ``links`` to,
-    and with one ``neighbour``; these edges connect exactly what the links connect.
+    and with one ``neighbour``; these edges connect exactly what the links connect. The links within
+    a host whose bundle is ``settled`` are known already, and left out.
     """
     tiles = (tile for batch in batches for tile in zip(batch["host"].to_pylist(), batch["members"]))
-    for _, visits in itertools.groupby(tiles, key=lambda tile: tile[0]):
-        blocks = (Block(members.values) for _, members in visits)
-        host = next(blocks)
-        pairs = linked(host, host, threshold)
-        roots, links = _unite(np.arange(len(host.rows)), pairs), pairs @ host.copies - host.copies
-        for guest in blocks:
+    for name, visits in itertools.groupby(tiles, key=lambda tile: tile[0]):
+        blocks = (members.values for _, members in visits)
+        host = Block(next(blocks))
+        roots, links = np.arange(len(host.rows)), np.zeros_like(host.copies)
+        if not name["bundle"]["settled"]:
+            pairs = linked(host, host, threshold)
+            roots, links = _unite(roots, pairs), pairs @ host.copies - host.copies
+        for guest in _parties(blocks):
             pairs = linked(guest, host, threshold)
             roots, links = _unite(roots, pairs), links + guest.copies @ pairs
             yield _links(guest.rows, host.rows[pairs.argmax(axis=1)], pairs @ host.copies)
         yield _links(host.rows, host.rows[roots], links)
 
 
+def _parties(guests: Iterator[pa.StructArray]) -> Iterator[Block]:
+    """Small guests put together, since a product with one row costs almost as much as with many."""
+    party, rows, cells = [], 0, 0
+    for members in guests:
+        party.append(members)
+        rows, cells = rows + len(members), cells + len(members.field("columns").flatten())
+        if rows >= _PARTY_ROWS or cells >= _PARTY_CELLS:
+            yield Block(pa.concat_arrays(party))
+            party, rows, cells = [], 0, 0
+    if party:
+        yield Block(pa.concat_arrays(party))
+
+
 def _unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Give one root to all columns of ``pairs`` that a row of it connects."""
     roots, none = roots.astype(np.int32), np.int32(len(roots))

@@ -6,10 +6,14 @@ Its product with its transpose holds the overlaps. A set of size ``s`` can lack
 the product before it is computed:
 
 1. A document with more shingles of its very own than its slack gets no row.
-2. Two linked rows share one of the ``slack + 1`` rarest columns of each, their *prefixes*
-   (Bayardo, Ma and Srikant, 2007).
+2. The rarest column that two linked rows share is among the ``slack + 1`` rarest of each, their
+   *prefixes* (Bayardo, Ma and Srikant, 2007). The later it comes in a row, the less overlap is left
+   and the smaller the partner must be. A cell *leads* if it admits one as large as its own row, so
+   the column leads in the smaller of the two (Xiao, Wang, Lin and Yu, 2008).
 3. Rows with like prefixes are packed into blocks of bounded size. Two blocks are multiplied only if
-   their prefixes meet in rows of compatible sizes.
+   their prefixes meet in that way.
+4. In a large group of near copies, the rows close to its centre are linked for certain, and are
+   only counted.
 """
 
 import functools
@@ -23,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.llm.arrays import list_array, offsets_of, slices
+from thermopeak.llm.cliques import clique_links, find_cliques
 from thermopeak.llm.documents import fetch, id_of, identity, whole_text
 from thermopeak.llm.hashing import shingle_sets
 from thermopeak.llm.incidence import LINKS, link_tiles
@@ -45,9 +50,10 @@ def similarity_join(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Data
     text of fewer than ``n`` words is one shingle; one without words has none and links to nothing.
     Repeated rows are copies of each other.
 
-    Copies cost nothing extra, but counting the links among different texts that all resemble each
-    other takes a product for each pair of their blocks. Texts of any length are read whole,
-    other columns are ignored, and no rows give no rows.
+    A huge group costs time in proportion to its size if its texts are equal, are clearly near
+    copies, or only share boilerplate. Texts so near the threshold that no bound decides are
+    multiplied with all of their group. Texts of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     classes = _classes(docs, n, threshold, count_links=True)
     return classes.select(
@@ -157,18 +163,23 @@ class _Product:
     def links(self, complete: bool) -> DataFrame:
         """Edges that connect what links connect. Their ``links`` add up only if ``complete``.
 
-        Rows are bundled by the most popular column of their prefixes, which near copies mostly
-        have in common. Unless all links are wanted, each large bundle is first multiplied with one
-        of its blocks, and the large components that this reveals become *settled* bundles.
+        Rows are bundled by their most popular leading column, which near copies mostly have in
+        common. A few products per block reveal the large components. These become *settled*
+        bundles, which need no product with themselves; if all links are wanted, only their cliques.
         """
-        popular = F.max(F.struct("height", "column"))["column"]
+        popular = F.xxhash64(F.max(F.struct(_leads(), "height", "column")))
         bundles = self._prefixes.groupBy("row", "size").agg(_bundle(popular, settled=False))
         placed = self._place(self._stage(bundles))
-        if complete or placed.where("parts > 1").isEmpty():
+        if placed.where("parts > 1").isEmpty():
             return self._multiply(placed, self._tiles(placed))
-        probed = self._multiply(placed, self._probes(placed))
-        placed = self._place(self._stage(self._settle(placed, probed)))
-        return probed.union(self._multiply(placed, self._tiles(placed)))
+
+        known = self._multiply(placed, self._probes(placed))
+        settled = self._large_components(known)
+        if complete:
+            settled = self._stage(find_cliques(self._matrix.join(settled, "row"), self._threshold))
+            known = self._stage(clique_links(settled))
+        placed = self._place(self._stage(_settle(placed, settled)))
+        return known.union(self._multiply(placed, self._tiles(placed)))
 
     def _shared(self, cells: DataFrame) -> DataFrame:
         """The cells whose column has others, with its ``height``.
@@ -179,15 +190,23 @@ class _Product:
         return cells.join(self._stage(heights), "column")
 
     def _find_prefixes(self) -> DataFrame:
-        """Each row's rarest shared columns. Those that it has alone use up part of its slack."""
+        """Each row's rarest shared columns. Those that it has alone use up part of its slack.
+
+        ``max_partner`` is the largest size that a partner can have which shares no rarer column.
+        """
         cells = self._matrix.select("row", "size", F.explode("columns").alias("column"))
         by_rarity = F.sort_array(F.collect_list(F.struct("height", "column")))["column"]
         rows = self._shared(cells).repartition("row").groupBy("row", "size")
         part, whole = self._threshold.as_integer_ratio()
         least_overlap = F.expr(f"(size * {part} + {whole - 1}) div {whole}")
         length = F.greatest(F.size("columns") - least_overlap + 1, F.lit(0)).cast("int")
-        prefix = F.explode(F.slice("columns", 1, length)).alias("column")
-        return rows.agg(by_rarity.alias("columns")).select("row", "size", prefix)
+        prefix = F.posexplode(F.slice("columns", 1, length)).alias("rarer", "column")
+        max_partner = F.expr(f"bigint(shared - rarer) * {part + whole} div {part} - size")
+        return (
+            rows.agg(by_rarity.alias("columns"))
+            .select("row", "size", F.size("columns").alias("shared"), prefix)
+            .select("row", "size", "column", max_partner.alias("max_partner"))
+        )
 
     def _place(self, rows: DataFrame) -> DataFrame:
         """Give each row a ``block`` of its bundle. Blocks sort by the size of their bundles."""
@@ -199,21 +218,18 @@ class _Product:
         return self._stage(placed.select("row", "size", "parts", block.alias("block")))
 
     def _probes(self, placed: DataFrame) -> DataFrame:
-        blocks = placed.where("parts > 1").select("block").distinct()
-        probes = blocks.groupBy("block.bundle").agg(F.min("block").alias("probe"))
-        return blocks.join(probes, F.col("block.bundle") == F.col("bundle")).select(
-            F.col("block").alias("host"),
-            F.explode(F.array_distinct(F.array("block", "probe"))).alias("guest"),
-        )
-
-    def _settle(self, placed: DataFrame, probed: DataFrame) -> DataFrame:
-        components = _components(probed, self._stage)
-        large = components.groupBy("component").count().where(F.col("count") > BLOCK_ROWS // 16)
-        settled = salted_join(components, large, "component", "row")
-        component = F.col("component")
-        bundle = F.when(component.isNull(), F.col("block.bundle"))
-        bundle = bundle.otherwise(_bundle(component, settled=True))
-        return placed.join(settled, "row", "left").select("row", "size", bundle.alias("bundle"))
+        """Tiles that pair the blocks of each large bundle with its first, and those firsts."""
+        large, block = placed.where("parts > 1"), F.col("block")
+        guests = F.explode(F.array(block, block.withField("part", F.lit(0).cast("long"))))
+        within = large.select(block.alias("host"), guests.alias("guest"))
+        return within.union(self._tiles(large.where("block.part = 0"))).distinct()
+
+    def _large_components(self, links: DataFrame) -> DataFrame:
+        """Each ``row`` of a ``component`` that is worth its own bundle, with its ``n_rows``."""
+        components = _components(links, self._stage)
+        sizes = components.groupBy("component").agg(F.count("*").alias("n_rows"))
+        large = sizes.where(F.col("n_rows") > BLOCK_ROWS // 16)
+        return self._stage(salted_join(components, large, "component", "row"))
 
     def _tiles(self, placed: DataFrame) -> DataFrame:
         """The pairs of blocks to multiply. The smaller travels, as ``guest``, to its ``host``."""
@@ -221,15 +237,20 @@ class _Product:
         reach = (
             self._prefixes.join(placed.select("row", bundle), "row")
             .groupBy("column", "bundle")
-            .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+            .agg(
+                F.min("size").alias("least"),
+                F.max("max_partner").alias("max_partner"),
+                F.max(_leads()).alias("leads"),
+            )
         )
-        part, whole = self._threshold.as_integer_ratio()
+        pair = "a.bundle", "b.bundle"
         meetings = (
-            reach.alias("a")
+            reach.where("leads")
+            .alias("a")
             .join(reach.alias("b"), "column")
-            .where("a.bundle > b.bundle OR (a.bundle = b.bundle AND NOT a.bundle.bundle.settled)")
-            .where(f"a.most * {whole} >= b.least * {part} AND b.most * {whole} >= a.least * {part}")
-            .select(F.col("a.bundle").alias("hosts"), F.col("b.bundle").alias("guests"))
+            .where("a.max_partner >= b.least AND b.max_partner >= a.least")
+            .where("a.bundle != b.bundle OR NOT a.bundle.bundle.settled")
+            .select(F.greatest(*pair).alias("hosts"), F.least(*pair).alias("guests"))
             .distinct()
         )
         blocks = placed.select(bundle, "block").distinct()
@@ -253,10 +274,22 @@ class _Product:
         )
 
 
+def _leads() -> Column:
+    return F.col("max_partner") >= F.col("size")
+
+
 def _bundle(name: Column, settled: bool) -> Column:
     return F.struct(F.lit(settled).alias("settled"), name.alias("name")).alias("bundle")
 
 
+def _settle(placed: DataFrame, settled: DataFrame) -> DataFrame:
+    """Move the ``settled`` rows into one bundle per ``component``."""
+    component = F.col("component")
+    bundle = F.when(component.isNull(), F.col("block.bundle"))
+    bundle = bundle.otherwise(_bundle(component, settled=True))
+    return placed.join(settled, "row", "left").select("row", "size", bundle.alias("bundle"))
+
+
 def _components(links: DataFrame, stage: Stage) -> DataFrame:
     """The ``component`` of each ``row`` that has a link.
 
