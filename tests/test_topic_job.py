@@ -112,3 +112,17 @@ def test_a_takeover_starts_at_the_latest_commit_and_saves_positions(spark, tmp_p
     maxima = Table(spark, f"{output}/maxima").read().drop("window_start_ms")
     assert rows(maxima) == [(0, 1, 2, 22), (1, 1, 0, 25), (2, 1, 0, 26)]
     assert rows(Table(spark, f"{output}/positions").read()) == [(0, 4), (1, 1), (2, 1), (3, 8)]
+
+
+def test_a_takeover_counts_repeats_in_later_runs_once_and_logs_few_rows(spark, tmp_path):
+    # Every tenth payload is made unreadable for the test.
+    records = [record(offset, 0, offset if offset % 10 else "warm") for offset in range(640)]
+    commits, output = land(tmp_path, "offset_commits", []), f"{tmp_path}/out"
+    for delivery in (records[::2], records[300:], records[:400] * 2):
+        source = land(tmp_path, "topic_records", delivery)
+        run_takeover(spark, source, output, f"{tmp_path}/checkpoint", commits)
+
+    maxima = Table(spark, f"{output}/maxima").read().drop("window_start_ms")
+    assert rows(maxima) == [(0, 576, 1, 639)]
+    assert rows(Table(spark, f"{output}/positions").read()) == [(0, 640)]
+    assert Log(spark, f"{tmp_path}/checkpoint/consumed").read().count() < len(records) / 4

@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thermopeak.defaults import CONSUMER_GROUP, SOURCE_TOPIC, TOPIC_WINDOW_MS
-from thermopeak.functions.times import window_start
+from thermopeak.functions.bitmaps import word_bits, word_of
+from thermopeak.functions.folds import folded
+from thermopeak.functions.times import SECOND_MS, window_start
 from thermopeak.operators.joins import join_register
 from thermopeak.operators.offsets import committed_positions
 from thermopeak.operators.readings import decode_records
 from thermopeak.sources.arrival_log import ArrivalLog
 from thermopeak.sources.feeds import of_topic, read_feed
-from thermopeak.sources.schemas import RECORD_IDENTITY, RECORD_ORDER
+from thermopeak.sources.schemas import RECORD_ORDER
 from thermopeak.sources.tables import Table
 from thermopeak.streaming.runner import CATCH_UP, Pace, record_stream, run_batches
 
+# Copies share their arrival time, so they meet in the log however coarsely that time is kept.
+_ARRIVAL_GRAIN_MS = 30 * SECOND_MS
+_WINDOW = ["partition_id", "window_start_ms"]
+_EXTREMES = {"first_offset": F.min, "max_reading": F.max}
+
 
 def run_takeover(
     spark: SparkSession,
@@ -31,33 +38,51 @@ def run_takeover(
 
     Keeps the tables ``output/maxima``, per partition and window, and ``output/positions``, which
     move past rejected records too. The group's commits are read on the first start only.
+    To count a repeated record once, the checkpoint logs the consumed offsets, up to 64 to a row.
     """
     committed = committed_positions(read_feed(spark, commits, "offset_commits"), group, topic)
     starts = Table(spark, f"{checkpoint}/starts").replace(committed, number=0).read()
     consumed = ArrivalLog(spark, f"{checkpoint}/consumed")
     maxima, positions = Table(spark, f"{output}/maxima"), Table(spark, f"{output}/positions")
-    offset = F.col("record_offset")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        due = F.coalesce(offset >= F.col("next_offset"), F.lit(True))
+        due = F.coalesce(F.col("record_offset") >= F.col("next_offset"), F.lit(True))
         waiting = join_register(batch, starts, "partition_id", "left").where(due)
-        consumed.add(batch_id, waiting.drop("next_offset"), once_per=RECORD_IDENTITY)
-        fresh = consumed.read([batch_id])
-
-        readings = fresh.dropna(subset=["record_ts", "reading"]).select(
-            "partition_id",
-            window_start("record_ts", size_ms),
-            F.lit(1).alias("readings"),
-            offset.alias("first_offset"),
-            F.col("reading").alias("max_reading"),
-        )
-        folds = {"readings": F.sum, "first_offset": F.min, "max_reading": F.max}
-        maxima.merge(batch_id, readings, ["partition_id", "window_start_ms"], folds)
+        consumed.add(batch_id, _offset_bitmaps(waiting, size_ms, batch_id))
 
-        reached = fresh.select("partition_id", (offset + 1).alias("next_offset")).union(starts)
+        readings = _new_readings(consumed.around(batch_id, 0), batch_id)
+        maxima.merge(batch_id, readings, _WINDOW, {"readings": F.sum, **_EXTREMES})
+
+        reached = consumed.read([batch_id]).select("partition_id", "next_offset").union(starts)
         positions.merge(batch_id, reached, ["partition_id"], {"next_offset": F.max})
 
     records = decode_records(of_topic(record_stream(spark, source, pace), topic))
     return run_batches(
         records.select(*RECORD_ORDER, "record_ts", "reading"), process, output, checkpoint, pace
     )
+
+
+def _offset_bitmaps(records: DataFrame, size_ms: int, batch_id: int) -> DataFrame:
+    """The records' offsets by partition, window and arrival. Rejected records have no window."""
+    offset = F.col("record_offset")
+    window = F.when(F.col("reading").isNotNull(), window_start("record_ts", size_ms))
+    arrival = F.timestamp_millis(window_start("arrived_at", _ARRIVAL_GRAIN_MS))
+    return (
+        records.withColumns({"window_start_ms": window, "arrived_at": arrival})
+        .groupBy(*_WINDOW, "arrived_at", word_of(offset))
+        .agg(
+            word_bits(offset),
+            F.min(offset).alias("first_offset"),
+            (F.max(offset) + 1).alias("next_offset"),
+            F.max("reading").alias("max_reading"),
+        )
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+    )
+
+
+def _new_readings(bitmaps: DataFrame, batch_id: int) -> DataFrame:
+    """Per window and word of offsets, the number of ``readings`` that no earlier batch had."""
+    earlier = F.when(F.col("batch_id") < batch_id, F.col("bits")).otherwise(0)
+    added = F.bit_count(F.bit_or("bits")) - F.bit_count(F.bit_or(earlier))
+    words = bitmaps.dropna(subset="window_start_ms").groupBy(*_WINDOW, "word")
+    return words.agg(added.alias("readings"), *folded(_EXTREMES)).where("readings > 0")
