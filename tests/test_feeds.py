@@ -51,7 +51,12 @@ def test_a_file_dated_a_month_back_is_still_read(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == MESSAGES
 
 
-def test_the_backlog_knows_the_earliest_waiting_row_across_restarts(spark, tmp_path):
+@pytest.mark.parametrize("max_named_files", [2, 100])
+def test_the_backlog_knows_the_earliest_waiting_row_across_restarts(
+    spark, tmp_path, monkeypatch, max_named_files
+):
+    monkeypatch.setattr("thermopeak.sources.backlog.MAX_NAMED_FILES", max_named_files)
+
     def run(*seconds: int) -> list[int | None]:
         def note(batch, batch_id: int) -> None:
             micros = backlog.earliest_arrival(batch_id)

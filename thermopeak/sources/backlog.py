@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from thermopeak.sources.feeds import read_feed
 from thermopeak.sources.files import Folder
 
+MAX_NAMED_FILES = 10_000
+
 # Spark spells the start of a file's address in several ways.
 _SCHEME = r"^[^:/]+:/+"
 
@@ -43,14 +45,16 @@ class Backlog:
         return json.loads(self._answers.read_text(name))
 
     def _look_ahead(self, batch_id: int) -> int | None:
-        """Only one column of the waiting files is read, and each file only once."""
+        """Read one column of the newly waiting files, or of all if a plan cannot name so many."""
         self._note_taken(batch_id)
         feed = read_feed(self._spark, self._source, self._table)
         waiting = {re.sub(_SCHEME, "", file) for file in feed.inputFiles()} - self._taken
         if unread := waiting - self._earliest.keys():
             file = F.regexp_replace("_metadata.file_path", _SCHEME, "")
-            files = feed.where(file.isin(list(unread))).groupBy(file)
-            self._earliest.update(files.agg(F.min(F.unix_micros("arrived_at"))).collect())
+            if len(unread) <= MAX_NAMED_FILES:
+                feed = feed.where(file.isin(list(unread)))
+            earliest = feed.groupBy(file).agg(F.min(F.unix_micros("arrived_at")))
+            self._earliest.update(earliest.collect())
         self._earliest = {name: self._earliest.get(name) for name in waiting}
         return min((time for time in self._earliest.values() if time is not None), default=None)
 
