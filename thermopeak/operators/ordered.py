@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermopeak.functions.folds import Aggregate, folded
 from thermopeak.operators.repeats import count_once
-from thermopeak.operators.slices import SLICE, Counted, slice_groups
+from thermopeak.operators.slices import SLICE, Counted, Sliced, slice_groups
 
 
 @dataclass(frozen=True)
@@ -140,7 +140,14 @@ def scan(
     kept; they lie side by side once sorted, so that takes no shuffle of its own. The cuts come from
     a sample of ``like`` if that is given.
     """
-    sliced = slice_groups(rows, keys, order, like)
+    return scan_slices(slice_groups(rows, keys, order, like), keys, order, **measures)
+
+
+def scan_slices(
+    sliced: Sliced, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
+) -> DataFrame:
+    """``scan`` for rows that are sliced already."""
+    columns = [name for name in sliced.rows.columns if name != SLICE]
     groups, identity = [*keys, SLICE], order[1:] or order
     same = (previous(name).within(groups, order).eqNullSafe(F.col(name)) for name in identity)
     measured = (
@@ -149,7 +156,7 @@ def scan(
         .withColumns({name: each.within(groups, order) for name, each in measures.items()})
     )
     if sliced.is_split is None:
-        return measured.select(*rows.columns, *measures)
+        return measured.select(*columns, *measures)
 
     # At most two rows per cut, whatever the size of the input: safe to broadcast.
     carried = _summaries(sliced.rows.where(sliced.is_split), groups, order, identity, measures)
@@ -161,7 +168,7 @@ def scan(
     return (
         measured.join(F.broadcast(carried), F.struct(*groups) == F.col("_into"), "left")
         .withColumns(whole)
-        .select(*rows.columns, *measures)
+        .select(*columns, *measures)
     )
 
 

@@ -1,10 +1,11 @@
-"""Split large groups of ordered rows into slices of even size.
+"""Split large groups of ordered rows into slices of even size, and deal rows out to tasks.
 
-A small sample decides where the cuts fall. It affects only how evenly the work is spread: every row
-is kept, and lands in exactly one slice.
+A small sample decides where the cuts fall and how many tasks there are. It affects only how evenly
+the work is spread: every row is kept, and lands in exactly one slice.
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,6 +18,9 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.thermopeak.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 32_768
 
+TASK_ROWS_SETTING = "spark.thermopeak.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # Slices are hashed to tasks, which evens out only if there are many more of them than tasks.
 _SLICES_PER_TASK = 4
 _SPARE_SLICES = 128
@@ -33,10 +37,12 @@ class Sliced:
     """Rows with a ``SLICE`` number that rises along their order, and a test for the split groups.
 
     The number is null in the other groups. ``is_split`` is None if no group had to be split.
+    ``size`` estimates the number of rows.
     """
 
     rows: DataFrame
     is_split: Column | None
+    size: int
 
 
 @dataclass(frozen=True)
@@ -55,13 +61,31 @@ def slice_groups(
     integers = as_integers(rows, order)
     position = F.array(group_hash, *integers)
 
-    sample = _sample(rows, position, like)
+    sample, size = _sample(rows, position, like)
     rows = _thin_floods(rows, integers[-1], sample)
     cuts = _choose_cuts(sample)
     if not cuts:
-        return Sliced(rows.withColumn(SLICE, F.lit(None).cast("int")), None)
+        return Sliced(rows.withColumn(SLICE, F.lit(None).cast("int")), None, size)
     is_split = group_hash.isin(list({cut[0] for cut in cuts}))
-    return Sliced(_number_slices(rows, F.when(is_split, position), cuts), is_split)
+    return Sliced(_number_slices(rows, F.when(is_split, position), cuts), is_split, size)
+
+
+def fits_one_task(rows: DataFrame, size: int) -> bool:
+    """Whether ``size`` rows are so few that it does not matter how they are spread."""
+    return size <= _task_rows(rows)
+
+
+def deal(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Shuffle about ``size`` rows by ``keys``, to so many tasks that each share fits in memory.
+
+    Spark sizes tasks by compressed bytes. Readings compress so well that it would give each task
+    many millions, and every sort or hash table after the shuffle would spill.
+    """
+    if fits_one_task(rows, size):
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(size / (_task_rows(rows) * cores))
+    return rows.repartition(waves * cores, *keys)
 
 
 def as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
@@ -73,8 +97,12 @@ def as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     ]
 
 
-def _sample(rows: DataFrame, position: Column, like: Counted | None) -> list[Position]:
-    """The positions of random rows, in one pass.
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _sample(rows: DataFrame, position: Column, like: Counted | None) -> tuple[list[Position], int]:
+    """The positions of random rows and an estimate of the number of all rows, in one pass.
 
     If their number is not known, candidates compete for a fixed number of seats, which bounds the
     sample for any input.
@@ -85,17 +113,19 @@ def _sample(rows: DataFrame, position: Column, like: Counted | None) -> list[Pos
     seats = _SAMPLES_PER_SLICE * (_SLICES_PER_TASK * tasks + _SPARE_SLICES)
     share = min(_SAMPLES_PER_SLICE / slice_rows, 1.0)
     if like and like.size <= slice_rows:
-        return []
+        return [], like.size
     if like:
         drawn = like.rows.sample(min(share, seats / like.size), seed=0).select(position)
-        return [tuple(found) for (found,) in drawn.collect()]
+        return [tuple(found) for (found,) in drawn.collect()], like.size
     seated = (
         rows.sample(share, seed=0)
         .withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
         .groupBy(F.pmod("_lot", seats))
-        .agg(F.min_by(position, "_lot"))
+        .agg(F.min_by(position, "_lot"), F.count("*"))
+        .collect()
     )
-    return [tuple(found) for _, found in seated.collect()]
+    candidates = sum(count for *_, count in seated)
+    return [tuple(found) for _, found, _ in seated], round(candidates / share)
 
 
 def _thin_floods(rows: DataFrame, identifier: Column, sample: list[Position]) -> DataFrame:

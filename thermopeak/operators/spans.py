@@ -1,13 +1,14 @@
 """Aggregates over a span of time that ends at each row, in time linear in the input."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermopeak.functions.times import floor_to
-from thermopeak.operators.ordered import MAX, SUM, after, scan, so_far
-from thermopeak.operators.slices import SLICE, Counted, slice_groups
+from thermopeak.operators.ordered import MAX, SUM, after, scan_slices, so_far
+from thermopeak.operators.slices import SLICE, Counted, deal, slice_groups
 
 BLOCKS_PER_STRETCH = 32
 
@@ -35,6 +36,7 @@ def span_totals(
 
     Rows are shuffled by stretches of many blocks, so only the events of a stretch's last block
     travel twice. A stretch that is too crowded for one task is shuffled block by block, in slices.
+    The number of tasks follows the number of rows, so that the sorts stay in memory.
     """
     stretch_length = BLOCKS_PER_STRETCH * length
     reached = (time, time + is_event.cast("long") * length)
@@ -49,7 +51,8 @@ def span_totals(
         return measured.select(*rows.columns, "span_events", "span_max")
 
     quiet = sliced.rows if sliced.is_split is None else sliced.rows.where(~sliced.is_split)
-    found = totals(quiet.drop(SLICE).repartition("_stretch", *keys), Counted(quiet, size=0))
+    by_stretch = deal(quiet.drop(SLICE), ["_stretch", *keys], sliced.size)
+    found = totals(by_stretch, Counted(quiet, size=0))
     if sliced.is_split is None:
         return found
     return found.union(totals(sliced.rows.where(sliced.is_split).drop(SLICE), None))
@@ -73,12 +76,17 @@ def _place(rows: DataFrame, length: int, is_event: Column, is_probe: Column) ->
 def _block_totals(
     placed: DataFrame, block: Sequence[str], identity: Sequence[str], like: Counted | None
 ) -> DataFrame:
+    """With ``like``, the rows of each block lie in one task already."""
+    order = ["_phase", "_part", *identity]
+    sliced = slice_groups(placed, block, order, like)
+    if like is None:
+        groups = block if sliced.is_split is None else [*block, SLICE]
+        sliced = replace(sliced, rows=deal(sliced.rows, groups, sliced.size))
     own, earlier = F.col("_part") == _OWN_EVENT, F.col("_part") == _EARLIER_EVENT
-    totals = scan(
-        placed,
+    totals = scan_slices(
+        sliced,
         block,
-        ["_phase", "_part", *identity],
-        like,
+        order,
         _own_events=so_far(SUM, own.cast("long")),
         _own_max=so_far(MAX, F.when(own, F.col("reading"))),
         _earlier_events=after(SUM, earlier.cast("long")),
