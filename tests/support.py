@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import contextlib
+import json
 import math
 import os
 from collections.abc import Iterable, Iterator
@@ -142,6 +143,32 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextlib.contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that afterwards holds the metrics of the block's tasks, from an event log."""
+    folder.mkdir()
+    jvm, context, found = spark._jvm, spark._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield found
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+    found.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
 def forget_last_batch(checkpoint: str | Path) -> None:
     """Make Spark run the last batch of each stream again, as after a crash at the worst moment."""
     folders = list(Path(checkpoint).rglob("commits"))

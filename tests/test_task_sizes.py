@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, settings
+from tests.support import land, message, rows, settings, task_metrics
 from thermopeak.operators import series
 from thermopeak.operators.slices import MIN_SLICE_ROWS_SETTING
+from thermopeak.streaming.copies import read_archive, run_queue_archive
 
 TASK_ROWS = 1_000
 MESSAGES = 30_000
@@ -33,3 +34,20 @@ def test_trailing_maxima_are_sorted_in_tasks_of_bounded_size(spark, step_ms):
     wanted = [(n, 0, -n, min(span - 1 - n, 0), min(n + 1, span)) for n in range(MESSAGES)]
     assert [row[:-1] for row in found] == wanted
     assert max(Counter(row[-1] for row in found).values()) < 2 * TASK_ROWS
+
+
+def test_the_archive_is_written_without_sorting_rows_in_memory(spark, tmp_path):
+    sent = [message(n, 86_400 * (n % 4), 20, address=f"line{n % 5}") for n in range(200)]
+    source, before = land(tmp_path, "queue_messages", sent), spark.conf.getAll
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        run_queue_archive(spark, source, f"{tmp_path}/archive", f"{tmp_path}/checkpoint")
+    assert {task["Peak Execution Memory"] for task in tasks} == {0}
+    assert rows(read_archive(spark, f"{tmp_path}/archive").drop("utc_day")) == sent
+    assert spark.conf.getAll == before
+
+
+def test_the_archive_takes_more_folders_than_a_task_keeps_open(spark, tmp_path):
+    sent = [message(n, n, 20, address=f"line{n % 70}") for n in range(200)]
+    source = land(tmp_path, "queue_messages", sent)
+    run_queue_archive(spark, source, f"{tmp_path}/archive", f"{tmp_path}/checkpoint")
+    assert rows(read_archive(spark, f"{tmp_path}/archive").drop("utc_day")) == sent

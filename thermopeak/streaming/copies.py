@@ -1,5 +1,8 @@
 """Streams that copy a feed unchanged into long-term storage."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,14 +29,35 @@ from thermopeak.streaming.runner import (
 
 ARCHIVE_SCHEMA = f"{SCHEMAS['queue_messages']}, {ADDRESS_FOLDER} STRING, utc_day DATE"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 64
+
 
 def run_queue_archive(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Store every delivery of the queue in folders by address and UTC day, without a shuffle."""
+    """Store every delivery of the queue in folders by address and UTC day, without a shuffle.
+
+    Unless the session has its own ``OPEN_FILES_SETTING``, the job sets that while it catches up.
+    A job that keeps running needs it for every batch, and leaves it set.
+    """
     messages = with_address_folder(message_stream(spark, source, pace))
     dated = messages.select("*", utc_day("arrived_at"))
-    return run_to_files(dated, output, checkpoint, pace, (ADDRESS_FOLDER, "utc_day"))
+    with _writing_unsorted(spark, pace):
+        return run_to_files(dated, output, checkpoint, pace, (ADDRESS_FOLDER, "utc_day"))
+
+
+@contextlib.contextmanager
+def _writing_unsorted(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """Let a task keep a file open per folder. By default it first sorts all its rows by folder."""
+    ours = spark.conf.get(OPEN_FILES_SETTING, None) is None
+    if ours:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        if ours and not pace.every:
+            spark.conf.unset(OPEN_FILES_SETTING)
 
 
 def read_archive(spark: SparkSession, archive: str, address: str | None = None) -> DataFrame:
