@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import land, message, rows, settings, task_metrics
+from tests.support import assert_as_stated, land, message, rows, settings, task_metrics
 from thermopeak.operators import series
+from thermopeak.operators.repeats import distinct_rows
 from thermopeak.operators.slices import MIN_SLICE_ROWS_SETTING
+from thermopeak.plans import intake
 from thermopeak.streaming.copies import read_archive, run_queue_archive
 
 TASK_ROWS = 1_000
@@ -21,6 +23,19 @@ def small_tasks(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory) -> str:
+    """A queue with a few redeliveries, and one message that is redelivered without end."""
+    folder = tmp_path_factory.mktemp("flooded")
+    sent = [message(n, n / 10, n % 100) for n in range(MESSAGES)]
+    land(folder, "queue_messages", sent + sent[::100] + sent[7:8] * 10 * TASK_ROWS)
+    return str(folder)
+
+
+def most_rows_dealt(tasks: list[dict]) -> int:
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 @pytest.mark.parametrize("step_ms", [2_500, 1])
 def test_trailing_maxima_are_sorted_in_tasks_of_bounded_size(spark, step_ms):
     readings = spark.range(MESSAGES).select(
@@ -51,3 +66,16 @@ def test_the_archive_takes_more_folders_than_a_task_keeps_open(spark, tmp_path):
     source = land(tmp_path, "queue_messages", sent)
     run_queue_archive(spark, source, f"{tmp_path}/archive", f"{tmp_path}/checkpoint")
     assert rows(read_archive(spark, f"{tmp_path}/archive").drop("utc_day")) == sent
+
+
+def test_decoding_drops_copies_in_tasks_of_bounded_size(spark, flooded_dir, tmp_path):
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        decoded = intake.decode_readings(spark, flooded_dir, str(tmp_path))
+    assert assert_as_stated(decoded, "decode_readings", flooded_dir) == MESSAGES
+    assert most_rows_dealt(tasks) < 3 * TASK_ROWS
+
+
+def test_rows_that_share_or_lack_an_id_stay_apart_beside_a_flood(spark):
+    data = [(n // 2, n) for n in range(3 * TASK_ROWS)] + [(None, 0), (None, 1)]
+    repeated = spark.createDataFrame(data * 2 + data[:1] * TASK_ROWS, "id BIGINT, value BIGINT")
+    assert rows(distinct_rows(repeated, "id")) == data

@@ -15,6 +15,7 @@ from thermopeak.functions.payloads import (
 from thermopeak.functions.times import window_start
 from thermopeak.operators.maxima import window_max
 from thermopeak.operators.readings import only_readings
+from thermopeak.operators.repeats import distinct_rows
 from thermopeak.session import materialize
 from thermopeak.sources.tables import Table, store
 
@@ -56,7 +57,7 @@ def store_accepted(judged: DataFrame, path: str) -> DataFrame:
     """Store each usable input once, with its ``reading`` in place of its body."""
     accepted = judged.where(F.col("reason").isNull())
     readings = accepted.withColumn("reading", message_text().try_cast("int"))
-    return store(readings.drop("reason", *_BODY).distinct(), path)
+    return store(distinct_rows(readings.drop("reason", *_BODY), "source_id"), path)
 
 
 def store_rejected(judged: DataFrame, path: str) -> DataFrame:

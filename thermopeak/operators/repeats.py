@@ -1,6 +1,6 @@
 """Brokers deliver at least once. These operators make a repeated delivery count once.
 
-Both reduce copies before the shuffle, so even a flood of one message loads no single task.
+All reduce a flood of one message before the shuffle, so that it loads no single task.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 
 from thermopeak.functions.bitmaps import word_bits, word_of
 from thermopeak.functions.folds import Aggregate, folded
+from thermopeak.operators.slices import gather_copies
+
+
+def distinct_rows(rows: DataFrame, identifier: str) -> DataFrame:
+    """``distinct`` for rows of which few differ without differing in the integer ``identifier``.
+
+    Nearly all of a feed's rows are distinct, so a plain ``distinct`` would hold a task's whole
+    input in a hash table before the shuffle, and save next to nothing.
+    """
+    return gather_copies(rows, identifier).distinct()
 
 
 def once_per_message(messages: DataFrame) -> DataFrame:

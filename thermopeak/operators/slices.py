@@ -70,24 +70,32 @@ def slice_groups(
     return Sliced(_number_slices(rows, F.when(is_split, position), cuts), is_split, size)
 
 
-def fits_one_task(rows: DataFrame, size: int) -> bool:
-    """Whether ``size`` rows are so few that it does not matter how they are spread."""
-    return size <= _task_rows(rows)
-
-
 def deal(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Shuffle about ``size`` rows by ``keys``, to so many tasks that each share fits in memory.
 
     Spark sizes tasks by compressed bytes. Readings compress so well that it would give each task
     many millions, and every sort or hash table after the shuffle would spill.
     """
-    if fits_one_task(rows, size):
+    if size <= _task_rows(rows):
         return rows.repartition(*keys)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(size / (_task_rows(rows) * cores))
     return rows.repartition(waves * cores, *keys)
 
 
+def gather_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """Deal a large table out by an integer id, so that each task can drop copies on its own.
+
+    A small table or a stream is left as it is.
+    """
+    if rows.isStreaming:
+        return rows
+    sample, size = _sample(rows, F.array(identifier), None)
+    if size <= _task_rows(rows):
+        return rows
+    return deal(_thin_floods(rows, F.col(identifier), sample), [identifier], size)
+
+
 def as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """Integer or timestamp columns as 64-bit integers that sort the same way."""
     types = dict(rows.dtypes)
@@ -133,7 +141,7 @@ def _thin_floods(rows: DataFrame, identifier: Column, sample: list[Position]) ->
     floods = [position[-1] for position, seen in Counter(sample).items() if seen >= _FLOOD_SAMPLES]
     if not floods:
         return rows
-    flooded = identifier.isin(floods)
+    flooded = F.coalesce(identifier.isin(floods), F.lit(False))
     return rows.where(~flooded).union(rows.where(flooded).distinct())
 
 

@@ -9,7 +9,7 @@ from thermopeak.jobs import quarantine
 from thermopeak.jobs.archive_upkeep import keep_up
 from thermopeak.jobs.feed_conversion import bridge_queue, merge_backlog
 from thermopeak.operators import readings
-from thermopeak.operators.repeats import count_once
+from thermopeak.operators.repeats import count_once, distinct_rows
 from thermopeak.plans.places import Places
 from thermopeak.session import work_folder
 from thermopeak.sources.feeds import at_address, of_topic, read_table, table_path
@@ -59,7 +59,8 @@ def decode_readings(spark: SparkSession, data_dir: str, work_dir: str | None = N
     decoded = readings.decode_messages(read_table(spark, data_dir, "queue_messages")).select(
         "message_id", "address", "arrived_at", "payload_text", "reading", "status"
     )
-    return store(decoded.distinct(), f"{work_folder(spark, work_dir)}/queue_readings")
+    once = distinct_rows(decoded, "message_id")
+    return store(once, f"{work_folder(spark, work_dir)}/queue_readings")
 
 
 def parse_topic_readings(
@@ -68,7 +69,7 @@ def parse_topic_readings(
     """Store each record of the temperature topic once, with its sensor, reading and a status."""
     columns = ("record_ts", "sensor_key", "payload_text", "reading", "status")
     decoded = readings.decode_records(_topic(spark, data_dir))
-    once = decoded.select("partition_id", "record_offset", *columns).distinct()
+    once = distinct_rows(decoded.select("partition_id", "record_offset", *columns), "record_offset")
     return store(once, f"{work_folder(spark, work_dir)}/topic_readings")
 
 
@@ -81,13 +82,14 @@ def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unsupported(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature messages that remain without unsupported and malformed bodies."""
     usable, _ = readings.split_rejects(readings.decode_messages(_queue(spark, data_dir)))
-    return usable.select("message_id", "body_kind", "reading").distinct()
+    return distinct_rows(usable.select("message_id", "body_kind", "reading"), "message_id")
 
 
 def rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's readings pooled under one key, as the topic job sees them."""
     pooled = readings.rekey(readings.topic_readings(read_table(spark, data_dir, "topic_records")))
-    return pooled.select("partition_id", "record_offset", "sensor_key", "reading").distinct()
+    fetches = pooled.select("partition_id", "record_offset", "sensor_key", "reading")
+    return distinct_rows(fetches, "record_offset")
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from thermopeak.operators.readings import (
     sensor_readings,
     topic_readings,
 )
+from thermopeak.operators.repeats import distinct_rows
 from thermopeak.plans.places import Places
 from thermopeak.session import work_folder
 from thermopeak.sources.feeds import (
@@ -65,7 +66,7 @@ def decode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a receiver would print for the messages stored at the result address."""
     messages = at_address(read_table(spark, data_dir, "queue_messages"), RESULT_ADDRESS)
     shown = results.decode_results(messages).where(F.col("outcome") == "shown")
-    return shown.select("message_id", results.report_line()).distinct()
+    return distinct_rows(shown.select("message_id", results.report_line()), "message_id")
 
 
 def windowed_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def decode_windowed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = results.decode_updates(read_table(spark, data_dir, "remote_updates"))
     columns = ("status", "source_key", "window_start_ms", "window_end_ms", "value_text")
     windows = with_window_end(decoded, TOPIC_WINDOW_MS)
-    return windows.select("partition_id", "record_offset", *columns).distinct()
+    return distinct_rows(windows.select("partition_id", "record_offset", *columns), "record_offset")
 
 
 def changelog_compaction(
