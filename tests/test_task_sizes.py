@@ -9,7 +9,7 @@ from tests.support import assert_as_stated, land, message, rows, settings, task_
 from thermopeak.operators import series
 from thermopeak.operators.repeats import distinct_rows
 from thermopeak.operators.slices import MIN_SLICE_ROWS_SETTING
-from thermopeak.plans import intake
+from thermopeak.plans import estimates, intake
 from thermopeak.streaming.copies import read_archive, run_queue_archive
 
 TASK_ROWS = 1_000
@@ -79,3 +79,13 @@ def test_rows_that_share_or_lack_an_id_stay_apart_beside_a_flood(spark):
     data = [(n // 2, n) for n in range(3 * TASK_ROWS)] + [(None, 0), (None, 1)]
     repeated = spark.createDataFrame(data * 2 + data[:1] * TASK_ROWS, "id BIGINT, value BIGINT")
     assert rows(distinct_rows(repeated, "id")) == data
+
+
+def test_quantiles_count_each_message_once_in_tasks_of_bounded_size(spark, flooded_dir, tmp_path):
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        ((_, count, p50, p95, p99, greatest),) = rows(
+            estimates.approx_reading_quantiles(spark, flooded_dir)
+        )
+    assert (count, greatest) == (MESSAGES, 99)
+    assert p50 in (49, 50) and p95 in (94, 95) and p99 in (98, 99)
+    assert most_rows_dealt(tasks) < 3 * TASK_ROWS

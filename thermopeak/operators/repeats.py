@@ -24,7 +24,7 @@ def distinct_rows(rows: DataFrame, identifier: str) -> DataFrame:
 
 def once_per_message(messages: DataFrame) -> DataFrame:
     """One copy of each queue message or reading."""
-    return messages.dropDuplicates(["message_id"])
+    return gather_copies(messages, "message_id").dropDuplicates(["message_id"])
 
 
 def count_once(

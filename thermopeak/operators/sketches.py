@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thermopeak.functions.times import HOUR_MS, floor_to, utc_day, window_start
 from thermopeak.operators.joins import lookup_side
 from thermopeak.operators.readings import identified
-from thermopeak.operators.repeats import once_per_message
+from thermopeak.operators.repeats import distinct_rows, once_per_message
 from thermopeak.operators.traffic import delay_ms
 from thermopeak.sources.schemas import RECORD_ORDER
 
@@ -38,10 +38,9 @@ def reading_quantiles(readings: DataFrame) -> DataFrame:
 
 def delay_quantiles(records: DataFrame) -> DataFrame:
     """Percentiles of the records' delay per topic and UTC day of arrival."""
+    timed = records.where(F.col("record_ts").isNotNull())
     return (
-        records.where(F.col("record_ts").isNotNull())
-        .select("topic", *RECORD_ORDER, "record_ts")
-        .distinct()
+        distinct_rows(timed.select("topic", *RECORD_ORDER, "record_ts"), "record_offset")
         .groupBy("topic", utc_day("arrived_at"))
         .agg(
             F.count("*").alias("records"),
